@@ -1,0 +1,278 @@
+"""The command line: ``python -m tastewatch <command> --help``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tastewatch.operators.alerts import AlertRule
+from tastewatch.operators.anomalies import Band
+from tastewatch.operators.model import ModelStore
+from tastewatch.operators.ratings import RatingColumns
+from tastewatch.operators.recommend import LIST_LENGTH
+from tastewatch.operators.training import RANKS, REGULARISATIONS, AlsSettings, TrainingSet, settings_grid
+from tastewatch.plans import end_to_end, latencies, ratings, recommender
+from tastewatch.queries.catalogue import QUERIES
+from tastewatch.session import build_session
+from tastewatch.sources.store import Table
+from tastewatch.sources.tables import watch_table
+from tastewatch.sources.text import watch_lines
+from tastewatch.sources.topics import Topics
+from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
+from tastewatch.streaming.live import LiveMonitor
+from tastewatch.streaming.presence import SessionMonitor, SilenceWatch
+from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, RatingFileLoader
+from tastewatch.streaming.refresh import ModelRefresher
+from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
+
+Command = Callable[[SparkSession, Namespace], None]
+Options = dict[str, dict]
+
+INPUT: Options = {"input": {"help": "a Parquet path, or a table that another command wrote"}}
+TEXT_INPUT: Options = {"input": {"help": "a folder of user::item::rating text files"}}
+STREAM_INPUT: Options = {"input": {"help": "a folder in which Parquet files land"}}
+OUTPUT: Options = {"output": {"help": "the folder to write to"}}
+MODEL: Options = {"--model": {"required": True, "help": "a folder written by export-model"}}
+HISTORY: Options = {"--history": {"required": True, "help": "the table of past ratings"}}
+ROWS: Options = {"--rows": {"type": int, "default": 20, "help": "how many rows to print"}}
+ROLES: Options = {
+    "--user": {"default": RatingColumns.user, "help": "the user column"},
+    "--item": {"default": RatingColumns.item, "help": "the item column"},
+    "--rating": {"default": RatingColumns.rating, "help": "the rating column"},
+    "--row-id": {"help": "a unique column; without one, rows are numbered first"},
+}
+GRID: Options = {
+    "--ranks": {"type": int, "nargs": "+", "default": RANKS, "help": "vector lengths to try"},
+    "--regs": {"type": float, "nargs": "+", "default": REGULARISATIONS, "help": "regularisations to try"},
+}
+FIT: Options = {
+    "--rank": {"type": int, "default": AlsSettings.rank, "help": "the length of the vectors"},
+    "--reg": {"type": float, "default": AlsSettings.reg, "help": "the regularisation"},
+    "--iterations": {"type": int, "default": AlsSettings.iterations, "help": "updates of both sides"},
+}
+RULE: Options = {
+    "--sigmas": {"type": float, "default": Band.sigmas, "help": "half the width of the normal band, in deviations"},
+    "--min-stddev": {"type": float, "default": Band.min_stddev, "help": "the least deviation to assume"},
+    "--window-seconds": {"type": int, "default": AlertRule.window_seconds, "help": "the length of a window"},
+    "--threshold": {"type": int, "default": AlertRule.threshold, "help": "alert above this many abnormal values"},
+}
+TOPICS: Options = {
+    "--topics": {"default": "", "help": "comma-separated topic names"},
+    "--topic-pattern": {"help": "a regular expression, in place of names"},
+    "--brokers": {"help": "comma-separated host:port of Kafka brokers"},
+    "--folder": {"help": "a folder of message files, in place of brokers"},
+}
+TRIGGER: Options = {
+    "--every": {"default": "1 second", "help": "the time between batches"},
+    "--once": {"dest": "every", "action": "store_const", "const": None, "help": "work off what has arrived, then end"},
+}
+
+_COMMANDS: dict[str, tuple[Command, Options]] = {}
+
+
+def command(name: str, *groups: Options) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, {option: spec for group in groups for option, spec in group.items()}
+        return run
+
+    return register
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
+def _roles(args: Namespace) -> RatingColumns:
+    return RatingColumns(args.user, args.item, args.rating, args.row_id)
+
+
+def _rule(args: Namespace) -> AlertRule:
+    return AlertRule(Band(args.sigmas, min_stddev=args.min_stddev), args.window_seconds, args.threshold)
+
+
+def _settings(args: Namespace) -> AlsSettings:
+    return AlsSettings(args.rank, args.reg, args.iterations)
+
+
+def _topics(args: Namespace) -> Topics:
+    names = tuple(name.strip() for name in args.topics.split(",")) if args.topics else ()
+    return Topics(names, args.topic_pattern, args.brokers, args.folder)
+
+
+@command("import", TEXT_INPUT, OUTPUT)
+def import_text(spark: SparkSession, args: Namespace) -> None:
+    """Load rating text files into a typed table and quarantine bad lines."""
+    ratings.import_text(spark, args.input, args.output).read().show()
+
+
+@command("explore", INPUT, OUTPUT, ROLES, {"--bucket-width": {"type": float, "default": 0.5, "help": "in rating units"}})
+def explore(spark: SparkSession, args: Namespace) -> None:
+    """Profile a ratings table: schema, statistics, per-key summaries and histograms."""
+    histograms = ratings.explore(_read(spark, args.input), args.output, _roles(args), args.bucket_width)
+    histograms.read().orderBy("side", "bucket").select("side", "label", "n_keys").show(100)
+
+
+@command("train", INPUT, OUTPUT, ROLES, GRID)
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Choose recommender settings by cross-validation and measure their error on a hold-out set."""
+    grid = settings_grid(args.ranks, args.regs)
+    tuning = recommender.train(_read(spark, args.input), args.output, _roles(args), grid)
+    print(f"rank {tuning.best.rank}, regularisation {tuning.best.reg}: hold-out RMSE {tuning.test_rmse}")
+
+
+@command("export-model", INPUT, OUTPUT, ROLES, FIT)
+def export_model(spark: SparkSession, args: Namespace) -> None:
+    """Train on all ratings and save the vectors with their id maps."""
+    recommender.export(TrainingSet.of(_roles(args).select(_read(spark, args.input))), args.output, _settings(args))
+
+
+@command(
+    "recommend",
+    OUTPUT,
+    MODEL,
+    {"--length": {"type": int, "default": LIST_LENGTH, "help": "items per list"}},
+    {"--seen": {"help": "a table of user_key and item_key pairs to leave out"}},
+)
+def recommend(spark: SparkSession, args: Namespace) -> None:
+    """Store every user's best items under a saved model."""
+    seen = _read(spark, args.seen) if args.seen else None
+    recommender.RecommendationLists(spark, args.output, args.length).publish(ModelStore(spark, args.model).load(), seen)
+
+
+@command("end-to-end", TEXT_INPUT, OUTPUT, GRID)
+def recommend_from_text(spark: SparkSession, args: Namespace) -> None:
+    """Go from rating text files to a tuned model and stored lists; resumes after a stop."""
+    end_to_end.recommend_from_text(spark, args.input, args.output, settings_grid(args.ranks, args.regs)).read().show()
+
+
+@command("publish-messages", INPUT, OUTPUT, TOPICS)
+def publish_messages(spark: SparkSession, args: Namespace) -> None:
+    """Send recorded latencies to a topic; those that cannot be encoded go to the output."""
+    latencies.publish_readings(_read(spark, args.input), _topics(args), args.output)
+
+
+@command("backfill-alerts", INPUT, OUTPUT, RULE)
+def backfill_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the alert table from recorded latencies."""
+    latencies.backfill_alerts(_read(spark, args.input), args.output, _rule(args))
+
+
+@command("monitor", OUTPUT, TOPICS, RULE, TRIGGER, {"--grace-seconds": {"type": int, "default": 0, "help": "for lag"}})
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Watch latency topics and keep the alert, quarantine and dashboard tables."""
+    LatencyMonitor(spark, args.output, _rule(args), args.grace_seconds).run(_topics(args).watch(spark), args.every)
+
+
+@command("monitor-live", OUTPUT, TOPICS, RULE)
+def monitor_live(spark: SparkSession, args: Namespace) -> None:
+    """Watch latency topics by the wall clock and print the current alerts every second."""
+    LiveMonitor(spark, args.output, _rule(args)).run(_topics(args).watch(spark), every="1 second")
+
+
+READING_JOBS = {
+    "flags": lambda spark, output, rule: LatencyFlagger(spark, output, rule.band),
+    "statistics": lambda spark, output, rule: SensorStatistics(spark, output, rule.band),
+    "sessions": lambda spark, output, rule: SessionMonitor(spark, output, rule.band),
+    "silences": lambda spark, output, rule: SilenceWatch(spark, output),
+    "minutes": lambda spark, output, rule: MinuteRollup(spark, output),
+    "notifications": AlertNotifier,
+    "alerts": EventTimeMonitor,
+}
+
+
+@command("watch-readings", {"job": {"choices": READING_JOBS}}, STREAM_INPUT, OUTPUT, RULE, TRIGGER)
+def watch_readings(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the streaming jobs on typed sensor readings."""
+    job = READING_JOBS[args.job](spark, args.output, _rule(args))
+    job.run(watch_table(spark, args.input, "sensor_readings"), args.every)
+
+
+@command("watch-files", TEXT_INPUT, OUTPUT, TRIGGER)
+def watch_files(spark: SparkSession, args: Namespace) -> None:
+    """Load rating text files as they land, each exactly once."""
+    RatingFileLoader(spark, args.output).run(watch_lines(spark, args.input), args.every)
+
+
+@command("watch-items", STREAM_INPUT, OUTPUT, HISTORY, TRIGGER)
+def watch_items(spark: SparkSession, args: Namespace) -> None:
+    """Keep every item's mean rating current from the rating feed."""
+    job = ItemSummaries(spark, args.output)
+    job.start_from(_read(spark, args.history))
+    job.run(watch_table(spark, args.input, "new_ratings"), args.every)
+
+
+@command("watch-model", STREAM_INPUT, OUTPUT, MODEL, TRIGGER)
+def watch_model(spark: SparkSession, args: Namespace) -> None:
+    """Track a saved model's daily error on the rating feed."""
+    job = ModelErrorTracker(spark, args.output, ModelStore(spark, args.model).load())
+    job.run(watch_table(spark, args.input, "new_ratings"), args.every)
+
+
+@command(
+    "refresh-model",
+    STREAM_INPUT,
+    OUTPUT,
+    MODEL,
+    HISTORY,
+    FIT,
+    TRIGGER,
+    {"--retrain-after": {"type": int, "required": True, "help": "new ratings between retrainings"}},
+)
+def refresh_model(spark: SparkSession, args: Namespace) -> None:
+    """Score the rating feed, retrain from time to time and put each better model into service."""
+    job = ModelRefresher(spark, args.output, _read(spark, args.history), args.retrain_after, _settings(args))
+    job.start_from(ModelStore(spark, args.model).load())
+    job.run(watch_table(spark, args.input, "new_ratings"), args.every)
+
+
+@command("show", INPUT, ROWS)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print the schema and the first rows of a table."""
+    table = _read(spark, args.input)
+    table.printSchema()
+    table.show(args.rows)
+
+
+@command(
+    "query",
+    {"name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"}},
+    {"tables": {"help": "the folder that holds the shop's tables"}},
+    {"--output": {"help": "write the result to this table instead of printing it"}},
+    ROWS,
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on the shop's tables."""
+    result = QUERIES[args.name](spark, args.tables)
+    if args.output:
+        Table(spark, args.output).replace(result)
+    else:
+        result.show(args.rows)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tastewatch", description="Ratings, recommendations and latency alerts.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, options) in _COMMANDS.items():
+        subparser = subparsers.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+        )
+        subparser.set_defaults(run=run)
+        for option, spec in options.items():
+            subparser.add_argument(option, **spec)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tastewatch").setLevel(logging.INFO)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except ValueError as problem:
+        parser.error(str(problem))

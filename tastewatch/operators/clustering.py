@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions.vectors import distance, mean_vector
+from tastewatch.operators.ordered import number_rows
 from tastewatch.operators.skew import lookup
 from tastewatch.operators.splits import SEED
 from tastewatch.operators.vector_index import Vectors
@@ -35,25 +36,27 @@ def cluster_vectors(vectors: Vectors, n_clusters: int = N_CLUSTERS, seed: int =
     Equal vectors are clustered as one weighted point. The points are laid out by their content, so the
     result does not depend on how the input was stored.
     """
-    n_partitions = max(1, math.ceil(vectors.count / VECTORS_PER_PARTITION))
-    points = (
-        vectors.rows.groupBy("vector")
-        .agg(F.min("id").alias("point"), F.count("*").alias("weight"))
-        .repartition(n_partitions, "point")
-        .sortWithinPartitions("point")
-        .withColumn("features", array_to_vector("vector"))
-    )
-    if vectors.count:
-        kmeans = KMeans(k=n_clusters, seed=seed, maxIter=MOST_ITERATIONS, weightCol="weight", predictionCol="cluster")
-        points = kmeans.fit(points).transform(points)
+    distinct = vectors.rows.groupBy("vector").agg(F.min("id").alias("point"), F.count("*").alias("weight"))
+    points, found = materialize_and_measure(distinct, n_points=F.count("*"))
+    if found["n_points"] > n_clusters:
+        labelled = _fill_empty_clusters(_k_means(points, found["n_points"], n_clusters, seed), n_clusters, vectors.rank)
     else:
-        points = points.withColumn("cluster", F.lit(0))
-    labels = _fill_empty_clusters(points.drop("features"), n_clusters, vectors.rank).select("vector", "cluster")
+        labelled = number_rows(points, [], ["point"], "place").selectExpr("vector", "int(place - 1) AS cluster")
 
-    assigned = lookup(vectors.rows, (labels, "vector"))
+    assigned = lookup(vectors.rows, (labelled.select("vector", "cluster"), "vector"))
     centres = materialize(_centres(assigned, vectors.rank))
-    members = assigned.join(F.broadcast(centres), "cluster")
-    return Clustering(members.select("key", "cluster", distance("vector", "centre", vectors.rank).alias("distance")), centres)
+    to_centre = distance("vector", "centre", vectors.rank).alias("distance")
+    return Clustering(assigned.join(F.broadcast(centres), "cluster").select("key", "cluster", to_centre), centres)
+
+
+def _k_means(points: DataFrame, n_points: int, n_clusters: int, seed: int) -> DataFrame:
+    laid_out = (
+        points.repartition(math.ceil(n_points / VECTORS_PER_PARTITION), "point")
+        .sortWithinPartitions("point")
+        .withColumn("features", array_to_vector("vector"))
+    )
+    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=MOST_ITERATIONS, weightCol="weight", predictionCol="cluster")
+    return kmeans.fit(laid_out).transform(laid_out).drop("features")
 
 
 def _centres(assigned: DataFrame, rank: int) -> DataFrame:
@@ -63,13 +66,11 @@ def _centres(assigned: DataFrame, rank: int) -> DataFrame:
 def _fill_empty_clusters(points: DataFrame, n_clusters: int, rank: int) -> DataFrame:
     """K-means may leave clusters empty. Number the others without gaps and give each free number an outlier."""
     while True:
-        points, found = materialize_and_measure(points, n_points=F.count("*"), used=F.collect_set("cluster"))
-        used = sorted(found["used"])
-        if used == list(range(min(n_clusters, found["n_points"]))):
+        points, found = materialize_and_measure(points, used=F.sort_array(F.collect_set("cluster")))
+        used = found["used"]
+        if len(used) == n_clusters:
             return points
-        cluster = (F.array_position(F.lit(used), F.col("cluster")) - 1).cast("int")
-        if len(used) < min(n_clusters, found["n_points"]):
-            in_company = points.join(F.broadcast(_centres(points, rank).where("size > 1")), "cluster")
-            outlier = in_company.orderBy(distance("vector", "centre", rank).desc(), "point").first().point
-            cluster = F.when(F.col("point") == outlier, len(used)).otherwise(cluster)
-        points = points.withColumn("cluster", cluster)
+        in_company = points.join(F.broadcast(_centres(points, rank).where("size > 1")), "cluster")
+        outlier = in_company.orderBy(distance("vector", "centre", rank).desc(), "point").first().point
+        renumbered = (F.array_position(F.lit(used), F.col("cluster")) - 1).cast("int")
+        points = points.withColumn("cluster", F.when(F.col("point") == outlier, len(used)).otherwise(renumbered))

@@ -38,8 +38,7 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], we
     return (
         sliced.withColumn(name, up_to_here(*keys, SLICE))
         .join(F.broadcast(carried), [*keys, SLICE], "left")
-        .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-        .drop(SLICE, "_carried")
+        .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
     )
 
 
@@ -73,8 +72,7 @@ def with_history(
     return (
         moments.merge_preceding(sliced, own, Window.partitionBy(*keys, SLICE).orderBy(*order), name)
         .join(F.broadcast(carried.drop("_whole")), [*keys, SLICE], "left")
-        .withColumn(name, moments.merge("_carried", name))
-        .drop(SLICE, "_carried")
+        .select(*rows.columns, moments.merge("_carried", name).alias(name))
     )
 
 

@@ -186,13 +186,13 @@ class Table:
         self._log.publish_text(_file_name(version), json.dumps(asdict(version)))
         self._own_versions.append(version)
         if len(self._own_versions) > KEPT_VERSIONS:
-            self._retire(self._own_versions.pop(0), successor=self._own_versions[0])
+            self._retire_oldest()
 
-    def _retire(self, version: Version, successor: Version) -> None:
-        """Remove an old version of this writer. Files of earlier runs are never touched."""
-        self._log.discard(_file_name(version))
-        outdated = {part.name for part in version.parts} - {part.name for part in successor.parts}
-        for name in outdated & self._own_parts:
+    def _retire_oldest(self) -> None:
+        """Remove this writer's oldest version and its parts that are out of use. Earlier runs' files stay."""
+        self._log.discard(_file_name(self._own_versions.pop(0)))
+        in_use = {part.name for version in self._own_versions for part in version.parts}
+        for name in self._own_parts - in_use:
             self._folder.discard(name)
             self._own_parts.remove(name)
 

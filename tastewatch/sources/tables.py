@@ -34,3 +34,8 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema where it has one, which spares a job to infer it."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(folder, name))
+
+
+def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stream of the Parquet files that land in ``folder``, which have the schema of the table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tastewatch.session import build_session
 from tastewatch.workspace import SLICE_ROWS_SETTING
+from tests.shop import awkward_shop, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,13 @@ def slice_rows(spark: SparkSession) -> Iterator[Callable[[int | None], None]]:
 
     yield shrink
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_shop(tmp_path_factory.mktemp("awkward"), awkward_shop())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty"), {})
