@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastewatch.functions.numbers import as_column
+from tastewatch.functions.columns import as_column
 
 
 def string_hash(key: Column | str) -> Column:

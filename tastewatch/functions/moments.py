@@ -6,38 +6,28 @@ add up deviations, so the variance is never negative and is exactly 0 when all v
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tastewatch.functions.numbers import as_column
-
-LAYOUT = "struct<n bigint, mean double, m2 double>"
+DATA_TYPE = "struct<n bigint, mean double, m2 double>"
 
 
 def _pack(n: Column, mean: Column, m2: Column) -> Column:
-    return F.struct(n.cast("long").alias("n"), mean.alias("mean"), m2.alias("m2"))
-
-
-def of_value(value: Column | str) -> Column:
-    """The moments of one value, or of no value where it is null."""
-    value = as_column(value)
-    return _pack(value.isNotNull(), value, F.lit(0.0))
+    return F.struct(n.alias("n"), mean.alias("mean"), m2.alias("m2"))
 
 
-def of_group(value: Column | str) -> Column:
-    """Aggregate: the moments of a group's non-null values."""
-    steady = F.min(value).eqNullSafe(F.max(value))
-    return _pack(
-        F.count(value),
-        F.when(steady, F.min(value)).otherwise(F.avg(value)),
-        F.when(steady, 0.0).otherwise(F.var_pop(value) * F.count(value)),
+def of_group(value: Column | str, frame: WindowSpec | None = None) -> Column:
+    """Aggregate: the moments of the non-null values of a group, or of the window ``frame``."""
+    n, lowest, highest, mean, variance = (
+        aggregate(value) if frame is None else aggregate(value).over(frame)
+        for aggregate in (F.count, F.min, F.max, F.avg, F.var_pop)
     )
+    is_steady = lowest.eqNullSafe(highest)
+    return _pack(n, F.when(is_steady, lowest).otherwise(mean), F.when(is_steady, 0.0).otherwise(variance * n))
 
 
 def merge(left: str, right: str) -> Column:
-    """The moments of two disjoint sets together. A null side stands for the empty set."""
+    """The moments of two disjoint sets together, given by column name. A null side stands for the empty set."""
     n, step = f"({left}.n + {right}.n)", f"({right}.mean - {left}.mean)"
     share = f"try_divide({right}.n, {n})"
     return F.expr(
@@ -51,38 +41,24 @@ def merge(left: str, right: str) -> Column:
     )
 
 
-def merge_preceding(rows: DataFrame, part: Column, window: WindowSpec, name: str) -> DataFrame:
-    """Add the column ``name``: the moments ``part`` merged over all earlier rows of the ordered window.
+def merge_preceding(rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
+    """Replace the moments in the column ``name`` by those of all earlier rows of the ordered window together.
 
-    Sums are taken around the window's first value, which keeps them small.
+    Sums are taken around the window's first mean, which keeps them small.
     """
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
+    part = F.col(name)
     offset = part["mean"] - F.col("_origin")
-    shift = F.try_divide("_sum", "_n")
-    return (
-        rows.withColumn("_origin", F.first(part["mean"], ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "_n": F.coalesce(F.sum(part["n"]).over(before), F.lit(0)),
-                "_sum": F.sum(part["n"] * offset).over(before),
-                "_squares": F.sum(part["m2"] + part["n"] * offset * offset).over(before),
-            }
-        )
-        .withColumn(
-            name,
-            _pack(
-                F.col("_n"),
-                F.col("_origin") + shift,
-                F.greatest(F.col("_squares") - shift * F.col("_sum"), F.lit(0.0)),
-            ),
-        )
-        .drop("_origin", "_n", "_sum", "_squares")
-    )
-
-
-def stddev(moments: Column | str) -> Column:
-    """The sample standard deviation: null below two values, infinite where the squares overflow."""
-    moments = as_column(moments)
-    variance = F.try_divide(moments["m2"], moments["n"] - 1)
-    return F.when(moments["n"] > 1, F.nanvl(F.sqrt(variance), F.lit(math.inf)))
+    n = F.coalesce(F.sum(part["n"]).over(before), F.lit(0))
+    total = F.sum(part["n"] * offset).over(before)
+    squares = F.sum(part["m2"] + part["n"] * offset * offset).over(before)
+    shift = F.try_divide(total, n)
+    merged = _pack(n, F.col("_origin") + shift, F.greatest(squares - shift * total, F.lit(0.0)))
+    origin = F.first(part["mean"], ignorenulls=True).over(so_far)
+    return rows.withColumn("_origin", origin).withColumn(name, merged).drop("_origin")
+
+
+def stddev(name: str) -> Column:
+    """The sample deviation of the moments in a column: null below two values, infinite where squares overflow."""
+    return F.expr(f"IF({name}.n > 1, nanvl(sqrt(try_divide({name}.m2, {name}.n - 1)), double('inf')), NULL)")

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastewatch.functions.columns import as_column
+
 # Spark's own casts are more lenient: they also take 'NaN', '1d', hexadecimal and tab-padded text.
 # The possessive quantifiers keep matching linear on long runs of digits.
 DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -16,10 +18,6 @@ INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
 PLAIN_DECIMAL_FORMAT = "0.0" + "#" * 339
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """True for a number, false for NaN and infinities, null for null. Parquet scans take it as a pushed filter."""
     value = as_column(value)
@@ -34,7 +32,8 @@ def parse_decimal(text: Column | str) -> Column:
     """ASCII decimal text, with optional sign, point, exponent and padding, as a finite double; else null."""
     text = as_column(text)
     number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return finite_or_null(number)
+    # The remainder by infinity keeps finite numbers and turns an overflow into NaN, without parsing twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_int32(text: Column | str) -> Column:

@@ -28,6 +28,8 @@ class Moments(NamedTuple):
 
 
 class Limits(NamedTuple):
+    """The width of the normal band, the history it needs, and the least deviation it assumes."""
+
     sigmas: float
     warm_up: int
     min_stddev: float
@@ -55,15 +57,15 @@ def walk(
 def flag_frozen(
     limits: Limits, starts: Mapping[tuple[int, int], Moments], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``n_baseline`` and ``abnormal`` to rows sorted by ``sensor``, ``piece`` and time, in constant memory."""
+    """Add ``n_baseline`` and ``abnormal`` to rows sorted by ``sensor``, ``slice`` and time, in constant memory."""
     group, baseline = None, Moments()
     for batch in batches:
-        sensors, pieces, latencies = (values(batch[name]) for name in ("sensor", "piece", "latency"))
-        changes = np.flatnonzero((sensors[1:] != sensors[:-1]) | (pieces[1:] != pieces[:-1])) + 1
+        sensors, slices, latencies = (values(batch[name]) for name in ("sensor", "slice", "latency"))
+        changes = np.flatnonzero((sensors[1:] != sensors[:-1]) | (slices[1:] != slices[:-1])) + 1
         sizes, flags = np.empty(len(batch), np.int64), np.empty(len(batch), np.int32)
         for start, end in pairwise([0, *changes, len(batch)]):
-            if (sensors[start], pieces[start]) != group:
-                group = (sensors[start], pieces[start])
+            if (sensors[start], slices[start]) != group:
+                group = (sensors[start], slices[start])
                 baseline = starts.get(group, Moments())
             sizes[start:end], flags[start:end], baseline = walk(limits, baseline, latencies[start:end].tolist(), False)
         yield batch.append_column("n_baseline", pa.array(sizes)).append_column("abnormal", pa.array(flags))

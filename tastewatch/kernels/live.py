@@ -11,10 +11,12 @@ from pyspark.sql.streaming.state import GroupState
 from tastewatch.kernels.bands import Limits, Moments, walk
 
 STATE = "n bigint, mean double, m2 double, seconds array<bigint>, counts array<bigint>"
-OUTPUT = "sensor bigint, second bigint, latency double, abnormal int, n_abnormal bigint"
+OUTPUT = "sensor bigint, second bigint, n_abnormal bigint"
 
 
 class LiveRule(NamedTuple):
+    """An alert rule as plain values, and the columns that put messages in order."""
+
     limits: Limits
     window_seconds: int
     threshold: int
@@ -24,21 +26,21 @@ class LiveRule(NamedTuple):
 def watch_sensor(
     rule: LiveRule, key: tuple[int], messages: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Yield the sensor's flagged latencies of this batch and, while it alerts, one row with ``n_abnormal``.
+    """Take a batch's messages into the sensor's state, and yield one row if it alerts now.
 
-    A sensor with abnormal latencies in its window asks to be woken, so it is checked even if it sends nothing.
+    The state is the moments of all its latencies and the abnormal ones of each second in the window. An alerting
+    sensor asks to be woken, so it is checked again even if it sends nothing.
     """
     now = state.getCurrentProcessingTimeMs() // 1000
     *history, seconds, counts = state.get if state.exists else (*Moments(), [], [])
     window = {second: count for second, count in zip(seconds, counts) if second > now - rule.window_seconds}
-    blank = {"sensor": key[0], "second": now, "latency": None, "abnormal": None, "n_abnormal": None}
     if not state.hasTimedOut:
         latencies = pd.concat(messages).sort_values(list(rule.arrival))["latency"].tolist()
         _, flags, history = walk(rule.limits, Moments(*history), latencies, adapt=True)
         if any(flags):
             window[now] = window.get(now, 0) + sum(flags)
-        yield pd.DataFrame({**blank, "latency": latencies, "abnormal": list(map(int, flags))})
     state.update((*history, list(window), list(window.values())))
-    if sum(window.values()) > rule.threshold:
+    n_abnormal = sum(window.values())
+    if n_abnormal > rule.threshold:
         state.setTimeoutDuration(1)
-        yield pd.DataFrame([{**blank, "n_abnormal": sum(window.values())}])
+        yield pd.DataFrame({"sensor": key, "second": now, "n_abnormal": n_abnormal})

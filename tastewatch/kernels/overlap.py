@@ -2,47 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tastewatch.kernels.arrays import expand_ranges, flat_values, list_lengths, place_in_run, values
+from tastewatch.kernels.arrays import expand_ranges, list_lengths, place_in_run, values
 
+# What a basket says about each of its items.
+ITEM_FIELDS = ("id", "n_raters", "heavy_bits")
 # Item-neighbour meetings counted at one time.
-TILE_MEETINGS = 1 << 21
+TILE_MEETINGS = 1 << 18
 
 
 def count_common_raters(k: int, min_common: int, visits: pa.Table) -> pa.Table:
-    """Count how often each ``own`` item meets each ``other`` item in the rows, which are raters' baskets.
+    """Count how often each ``own`` item meets each of the ``others`` in the rows, which are raters' baskets.
 
-    Items come with their number of raters and a bit for each heavy rater. An item that is ``whole`` in this
-    bucket yields only its ``k`` best neighbours; the others yield partial counts for Spark to add up.
+    An item that ``is_whole`` in this bucket yields only its ``k`` best neighbours. The others yield partial
+    counts for Spark to add up. ``n_both`` is the sum of the two items' numbers of raters.
     """
-    own, other = ({field: flat_values(visits[f"{side}_{field}"]) for field in ("id", "raters", "heavy")} for side in ("own", "other"))
-    is_whole = flat_values(visits["own_whole"])
-    basket_sizes = list_lengths(visits["other_id"])
-    basket_starts = np.cumsum(basket_sizes) - basket_sizes
-    _, first_entry, neighbour = np.unique(other["id"], return_index=True, return_inverse=True)
-    tagged = neighbour * 2 + np.repeat(values(visits["counts"]), basket_sizes)
+    own, others = _fields(visits["own"]), _fields(visits["others"])
+    found = []
+    for item, neighbour, n_light in _meetings(visits, own["id"], others["id"]):
+        n_heavy = np.bitwise_count(own["heavy_bits"][item] & others["heavy_bits"][neighbour]).astype(np.int64)
+        may_qualify = (n_light + n_heavy >= min_common) | ~own["is_whole"][item]
+        kept = may_qualify & (own["id"][item] != others["id"][neighbour])
+        item, neighbour, n_light, n_heavy = item[kept], neighbour[kept], n_light[kept], n_heavy[kept]
+
+        n_common, n_both = n_light + n_heavy, own["n_raters"][item] + others["n_raters"][neighbour]
+        ranked = np.lexsort((others["id"][neighbour], -n_common, -n_common / (n_both - n_common), item))
+        best = ranked[(place_in_run(item[ranked]) < k) | ~own["is_whole"][item[ranked]]]
+        found.append((own["id"][item[best]], others["id"][neighbour[best]], n_light[best], n_heavy[best], n_both[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["id", "neighbour_id", "n_light", "n_heavy", "n_both"])
 
-    order = np.argsort(own["id"], kind="stable")
-    basket = np.repeat(np.arange(len(visits)), list_lengths(visits["own_id"]))[order]
-    item_start = np.arange(len(order)) - place_in_run(own["id"][order])
-    tile = (np.cumsum(basket_sizes[basket]) // TILE_MEETINGS)[item_start]
 
-    found = []
-    for span in np.split(np.arange(len(order)), np.flatnonzero(np.diff(tile)) + 1):
-        sizes = basket_sizes[basket[span]]
-        meetings = np.repeat(item_start[span] << 32, sizes) + tagged[expand_ranges(basket_starts[basket[span]], sizes)]
-        meetings.sort()
+def _fields(lists: pa.ChunkedArray) -> dict[str, np.ndarray]:
+    entries = pc.list_flatten(lists).combine_chunks()
+    return {field.name: values(entries.field(field.name)) for field in entries.type}
+
+
+def _meetings(visits: pa.Table, own_ids: np.ndarray, other_ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few own items at a time: an entry of the item, an entry of a neighbour, and the baskets they share."""
+    basket_sizes = list_lengths(visits["others"])
+    basket_starts = np.cumsum(basket_sizes) - basket_sizes
+    _, neighbour_entry, neighbour = np.unique(other_ids, return_index=True, return_inverse=True)
+    # A meeting is one sortable number: the item, then the neighbour, then a bit for whether the basket counts.
+    low_bits = neighbour * 2 + np.repeat(values(visits["counts"]), basket_sizes)
+
+    by_item = np.argsort(own_ids, kind="stable")
+    basket = np.repeat(np.arange(len(visits)), list_lengths(visits["own"]))[by_item]
+    item = np.arange(len(by_item)) - place_in_run(own_ids[by_item])
+    tile = (np.cumsum(basket_sizes[basket]) // TILE_MEETINGS)[item]
+
+    for span in np.split(np.arange(len(by_item)), np.flatnonzero(np.diff(tile)) + 1):
+        starts, sizes = basket_starts[basket[span]], basket_sizes[basket[span]]
+        meetings = np.sort(np.repeat(item[span] << 32, sizes) + low_bits[expand_ranges(starts, sizes)])
         firsts = np.flatnonzero(np.diff(meetings >> 1, prepend=-1))
-        n_light = np.add.reduceat(meetings & 1, firsts)
-        a, b = order[meetings[firsts] >> 32], first_entry[(meetings[firsts] & 0xFFFFFFFF) >> 1]
-        n_heavy = np.bitwise_count(own["heavy"][a] & other["heavy"][b]).astype(np.int64)
-        keep = ((n_light + n_heavy >= min_common) | ~is_whole[a]) & (own["id"][a] != other["id"][b])
-        a, b, n_light, n_heavy = a[keep], b[keep], n_light[keep], n_heavy[keep]
-
-        n_common, n_both = n_light + n_heavy, own["raters"][a] + other["raters"][b]
-        ranked = np.lexsort((other["id"][b], -n_common, -n_common / (n_both - n_common), a))
-        best = ranked[(place_in_run(a[ranked]) < k) | ~is_whole[a[ranked]]]
-        found.append((own["id"][a[best]], other["id"][b[best]], n_light[best], n_heavy[best], n_both[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["id", "neighbour_id", "n_light", "n_heavy", "n_both"])
+        pairs = meetings[firsts]
+        yield by_item[pairs >> 32], neighbour_entry[(pairs & 0xFFFFFFFF) >> 1], np.add.reduceat(meetings & 1, firsts)

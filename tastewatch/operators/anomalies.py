@@ -34,18 +34,20 @@ class Band:
             raise ValueError(f"a band needs positive sigmas and warm-up and no negative deviation, got {self}")
 
     def limits(self) -> Limits:
+        """The band as plain numbers, for use inside tasks."""
         return Limits(self.sigmas * (1 - EDGE_MARGIN), self.warm_up, self.min_stddev)
 
-    def is_warm(self, history: str = "history") -> Column:
-        return F.col(history)["n"] > self.warm_up
+    def is_warm(self) -> Column:
+        """Whether the moments in the column ``history`` hold enough values to make a band."""
+        return F.col("history.n") > self.warm_up
 
-    def deviation(self, history: str = "history") -> Column:
-        return F.greatest(moments.stddev(history), F.lit(float(self.min_stddev)))
+    def deviation(self) -> Column:
+        return F.greatest(moments.stddev("history"), F.lit(float(self.min_stddev)))
 
-    def flag(self, latency: str = "latency", history: str = "history") -> Column:
-        """1 if the latency is abnormal against the moments in ``history``; else, and for null, 0."""
-        outside = F.abs(F.col(latency) - F.col(history)["mean"]) >= self.limits().sigmas * self.deviation(history)
-        return F.when(self.is_warm(history) & outside, 1).otherwise(0)
+    def flag(self) -> Column:
+        """1 if ``latency`` is abnormal against the moments in ``history``; else, and for null, 0."""
+        is_outside = F.abs(F.col("latency") - F.col("history.mean")) >= self.limits().sigmas * self.deviation()
+        return F.when(self.is_warm() & is_outside, 1).otherwise(0)
 
 
 def with_latency(readings: DataFrame) -> DataFrame:
@@ -72,7 +74,12 @@ def with_sensor_history(readings: DataFrame) -> DataFrame:
 def running_stats(readings: DataFrame, band: Band = Band()) -> DataFrame:
     """The count, mean, deviation and band that each reading was met with; all but the count null in warm-up."""
     mean, reach = F.col("history.mean"), band.sigmas * band.deviation()
-    figures = {"mean": mean, "stddev": moments.stddev("history"), "lower_bound": mean - reach, "upper_bound": mean + reach}
+    figures = {
+        "mean": mean,
+        "stddev": moments.stddev("history"),
+        "lower_bound": mean - reach,
+        "upper_bound": mean + reach,
+    }
     return with_sensor_history(readings).select(
         "reading_id",
         "sensor",
@@ -89,26 +96,28 @@ def flag_against_past(readings: DataFrame, band: Band = Band()) -> DataFrame:
 def flag_against_recent(readings: DataFrame, band: Band = Band(), seconds: int = 60) -> DataFrame:
     """``n_baseline`` and ``abnormal`` against what the sensor measured in the ``seconds`` before each reading.
 
-    Spark re-adds a sliding frame for every row. Instead, time is cut into periods of the frame's length: a
-    baseline is the start of the reading's own period plus the end of the one before, two running scans.
-    Each reading takes part as a question and as data for both, and at equal phase questions come first.
+    Spark re-adds a sliding frame for every row. Instead, time is cut into periods of the frame's length, and
+    a reading's phase is its time within its period. Its baseline is the period before from that phase on, plus
+    its own period below that phase: one running scan backwards and one forwards. In each scan a reading stands
+    once as a question and once as a value, which lets the sort order settle equal phases.
     """
+    groups = ["sensor", "period"]
     phase = F.pmod(F.unix_micros("measured_at"), F.lit(seconds * MICROS))
-    parts = """stack(3, 0, period,     double(NULL), double(NULL),
-                        1, period,     latency,      double(NULL),
-                        2, period + 1, double(NULL), latency) AS (part, period, current, previous)"""
-    rows = (
-        measured(readings)
-        .withColumns({"period": epoch_period("measured_at", seconds), "phase": phase})
-        .selectExpr("reading_id", "sensor", "latency", "phase", parts)
+    timed = measured(readings).select(
+        "reading_id", "sensor", "latency", epoch_period("measured_at", seconds).alias("period"), phase.alias("phase")
     )
-    groups = ["sensor", "period"]
-    rows = with_history(rows, groups, ["phase", "part", "reading_id"], "current", "since_start").where("part != 1")
-    rows = rows.withColumn("backwards", F.expr("struct(-phase AS phase, -part AS part, reading_id)"))
+    is_value = F.col("is_value")
+    in_both_roles, value = F.explode(F.lit([False, True])), F.when(is_value, F.col("latency"))
+
+    backwards = timed.withColumn("is_value", in_both_roles).withColumns(
+        {"period": F.col("period") + is_value.cast("int"), "to_end": -F.col("phase"), "is_question": ~is_value}
+    )
+    backwards = with_history(backwards, groups, ["to_end", "is_question", "reading_id"], value, "last_period")
+    forwards = backwards.where(~is_value).withColumn("is_value", in_both_roles)
     return (
-        with_history(rows, groups, ["backwards"], "previous", "before_start")
-        .where("part = 0")
-        .withColumn("history", moments.merge("before_start", "since_start"))
+        with_history(forwards, groups, ["phase", "is_value", "reading_id"], value, "this_period")
+        .where(~is_value)
+        .withColumn("history", moments.merge("last_period", "this_period"))
         .select("reading_id", "sensor", F.col("history.n").alias("n_baseline"), band.flag().alias("abnormal"))
     )
 
@@ -117,9 +126,7 @@ def slow_runs(readings: DataFrame, band: Band = Band(), longer_than: int = 5) ->
     """The runs of more than ``longer_than`` consecutive readings of a sensor that lie above its band."""
     is_slow = (band.flag() == 1) & (F.col("latency") > F.col("history.mean"))
     slow = with_sensor_history(readings).where(is_slow)
-    slow = slow.select(
-        "sensor", "measured_at", "latency", F.col("history.n").alias("place"), F.struct(*MEASUREMENT_ORDER).alias("first")
-    )
+    slow = slow.withColumns({"place": F.col("history.n"), "first": F.struct(*MEASUREMENT_ORDER)})
     n_readings = F.col("run_end") - F.col("run_start") + 1
     return (
         consecutive_runs(slow, ["sensor"], "place", {"first": F.min, "measured_at": F.max, "latency": F.sum})

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions.vectors import distance, mean_vector
-from tastewatch.operators.ordered import number_rows
-from tastewatch.operators.skew import lookup
 from tastewatch.operators.splits import SEED
 from tastewatch.operators.vector_index import Vectors
-from tastewatch.workspace import materialize, materialize_and_measure
+from tastewatch.workspace import cached, materialize
 
 N_CLUSTERS = 8
-MOST_ITERATIONS = 20
-VECTORS_PER_PARTITION = 50_000
+MAX_ITERATIONS = 20
+VECTORS_PER_PARTITION = 25_000
 
 
 @dataclass(frozen=True)
@@ -33,44 +31,42 @@ class Clustering:
 def cluster_vectors(vectors: Vectors, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> Clustering:
     """Divide vectors into ``n_clusters`` non-empty clusters, or one per distinct vector if these are fewer.
 
-    Equal vectors are clustered as one weighted point. The points are laid out by their content, so the
-    result does not depend on how the input was stored.
+    K-means may leave clusters empty. Each of those is then given the vector that lies farthest from its centre.
     """
-    distinct = vectors.rows.groupBy("vector").agg(F.min("id").alias("point"), F.count("*").alias("weight"))
-    points, found = materialize_and_measure(distinct, n_points=F.count("*"))
-    if found["n_points"] > n_clusters:
-        labelled = _fill_empty_clusters(_k_means(points, found["n_points"], n_clusters, seed), n_clusters, vectors.rank)
-    else:
-        labelled = number_rows(points, [], ["point"], "place").selectExpr("vector", "int(place - 1) AS cluster")
-
-    assigned = lookup(vectors.rows, (labelled.select("vector", "cluster"), "vector"))
-    centres = materialize(_centres(assigned, vectors.rank))
-    to_centre = distance("vector", "centre", vectors.rank).alias("distance")
-    return Clustering(assigned.join(F.broadcast(centres), "cluster").select("key", "cluster", to_centre), centres)
-
-
-def _k_means(points: DataFrame, n_points: int, n_clusters: int, seed: int) -> DataFrame:
-    laid_out = (
-        points.repartition(math.ceil(n_points / VECTORS_PER_PARTITION), "point")
-        .sortWithinPartitions("point")
-        .withColumn("features", array_to_vector("vector"))
-    )
-    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=MOST_ITERATIONS, weightCol="weight", predictionCol="cluster")
-    return kmeans.fit(laid_out).transform(laid_out).drop("features")
+    assigned = _k_means(vectors, n_clusters, seed)
+    while True:
+        centres = _centres(assigned, vectors.rank)
+        members = assigned.join(F.broadcast(centres), "label")
+        members = members.withColumn("distance", distance("vector", "centre", vectors.rank))
+        found = centres.collect()
+        if len(found) == n_clusters or not any(centre.is_mixed for centre in found):
+            return Clustering(members.select("key", "cluster", "distance"), centres.select("cluster", "size", "centre"))
+        outlier = members.where("is_mixed").orderBy(F.desc("distance"), "id").first().vector
+        new_label = max(centre.label for centre in found) + 1
+        is_outlier = F.col("vector") == F.lit(outlier)
+        assigned = assigned.withColumn("label", F.when(is_outlier, new_label).otherwise(F.col("label")))
+
+
+def _k_means(vectors: Vectors, n_clusters: int, seed: int) -> DataFrame:
+    """Add ``label``. The points are laid out by id, so the result does not depend on how the input was stored."""
+    n_partitions = max(1, math.ceil(vectors.count / VECTORS_PER_PARTITION))
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="label")
+    laid_out = vectors.rows.repartition(n_partitions, "id").sortWithinPartitions("id")
+    with cached(laid_out.withColumn("features", array_to_vector("vector"))) as points:
+        if points.isEmpty():
+            return points.withColumn("label", F.lit(0))
+        return materialize(k_means.fit(points).transform(points).drop("features"))
 
 
 def _centres(assigned: DataFrame, rank: int) -> DataFrame:
-    return assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean_vector("vector", rank).alias("centre"))
-
-
-def _fill_empty_clusters(points: DataFrame, n_clusters: int, rank: int) -> DataFrame:
-    """K-means may leave clusters empty. Number the others without gaps and give each free number an outlier."""
-    while True:
-        points, found = materialize_and_measure(points, used=F.sort_array(F.collect_set("cluster")))
-        used = found["used"]
-        if len(used) == n_clusters:
-            return points
-        in_company = points.join(F.broadcast(_centres(points, rank).where("size > 1")), "cluster")
-        outlier = in_company.orderBy(distance("vector", "centre", rank).desc(), "point").first().point
-        renumbered = (F.array_position(F.lit(used), F.col("cluster")) - 1).cast("int")
-        points = points.withColumn("cluster", F.when(F.col("point") == outlier, len(used)).otherwise(renumbered))
+    """One fetched row per label in use, numbered without gaps as ``cluster``. A mixed one has differing vectors."""
+    fingerprint = F.xxhash64("vector")
+    summaries = assigned.groupBy("label").agg(
+        F.count("*").alias("size"),
+        mean_vector("vector", rank).alias("centre"),
+        (F.min(fingerprint) < F.max(fingerprint)).alias("is_mixed"),
+    )
+    fetched = summaries.toArrow()
+    labels = F.lit(sorted(fetched["label"].to_pylist())).cast("array<int>")
+    cluster = (F.array_position(labels, F.col("label")) - 1).cast("int")
+    return assigned.sparkSession.createDataFrame(fetched).withColumn("cluster", cluster)

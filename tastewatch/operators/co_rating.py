@@ -1,67 +1,84 @@
 """Item neighbours by the overlap of their raters, exactly, without a row for every pair in a basket.
 
-Items are dealt into buckets. A rater's basket travels once to each bucket that holds one of their items,
-and the bucket's task counts overlaps and keeps each item's best. Two kinds of key get special care:
+A basket is all that one user has rated. Items are dealt into buckets, a basket travels once to each bucket
+that holds one of its items, and the bucket's task counts overlaps and keeps each item's best. Large keys get
+special care:
 
 - The few heaviest raters have no basket. Each is one bit on the items, and bits are compared instead.
+- Other large baskets travel in pages.
 - An item whose raters' baskets would overflow a bucket is split over several, and its counts are summed.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions.hashing import shard_of
-from tastewatch.kernels.overlap import count_common_raters
+from tastewatch.kernels.overlap import ITEM_FIELDS, count_common_raters
 from tastewatch.operators.graph import rating_links
 from tastewatch.operators.ordered import number_rows, top_k
 from tastewatch.operators.skew import lookup
-from tastewatch.workspace import materialize, materialize_and_measure, shuffle_partitions, slice_rows
+from tastewatch.workspace import core_count, materialize, slice_rows
 
-MOST_HEAVY_RATERS = 8
-# A bucket takes this many slices of item-neighbour meetings, which cost far less than rows.
+MAX_HEAVY_RATERS = 8
+# Work is counted in meetings of an item with a neighbour, which cost far less than rows.
 SLICES_PER_BUCKET = 32
 
 COUNTS = "id bigint, neighbour_id bigint, n_light bigint, n_heavy bigint, n_both bigint"
-_ITEM_FIELDS = ("id", "raters", "heavy")
 
 
 def co_rated_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
     """Each item's ``k`` neighbours by Jaccard similarity of raters, among those with ``min_common`` in common."""
     if k < 1 or min_common < 1:
         raise ValueError(f"k and min_common must be at least 1, got {k} and {min_common}")
-    spark = ratings.sparkSession
-    bucket_work = SLICES_PER_BUCKET * slice_rows(spark)
+    bucket_work = SLICES_PER_BUCKET * slice_rows(ratings.sparkSession)
     page_size = math.isqrt(bucket_work)
 
-    links = rating_links(ratings)
-    raters = materialize(links.groupBy("user_key").agg(F.count("*").alias("basket")))
-    heaviest = raters.where(F.col("basket") > page_size // 4).orderBy(F.desc("basket")).limit(MOST_HEAVY_RATERS)
-    heavy_keys = [rater.user_key for rater in heaviest.collect()]
-    links = lookup(links, (raters, "user_key")).withColumn("bit", _bit_of(heavy_keys))
+    links, n_heavy_raters = _links_with_raters(rating_links(ratings), heavy_above=page_size // 4)
+    items = _numbered_items(links, min_common, heavy_work=page_size)
+    total_work = items.agg(F.zeroifnull(F.sum("work"))).first()[0]
+    buckets = _Buckets(max(core_count(ratings.sparkSession), math.ceil(total_work / bucket_work)), bucket_work)
+
+    page = shard_of(F.ceil(F.col("basket_size") / page_size), "id").alias("page")
+    entries = lookup(links.where("bit = 0"), (items, "item_key"), how="inner")
+    entries = entries.select("user_key", *ITEM_FIELDS, "work", page)
+    visits = buckets.visits(entries, entries).withColumn("counts", F.lit(1))
+    if n_heavy_raters >= min_common:
+        introductions = buckets.visits(*_heavy_only_entries(items, k, min_common))
+        visits = visits.unionByName(introductions.withColumn("counts", F.lit(0)))
+
+    tasks = visits.repartitionById(buckets.count, "bucket").groupBy("bucket")
+    counts = tasks.applyInArrow(lambda bucket: count_common_raters(k, min_common, bucket), COUNTS)
+    return _best_neighbours(counts, items, k, min_common)
 
-    is_light = F.col("bit") == 0
-    per_item = links.groupBy("item_key").agg(
-        F.count("*").alias("raters"),
-        F.bit_or("bit").alias("heavy"),
-        F.sum(F.when(is_light, F.col("basket")).otherwise(page_size)).alias("work"),
-    )
-    items, total = materialize_and_measure(number_rows(per_item, [], ["item_key"], "id"), work=F.sum("work"))
-    n_buckets = max(shuffle_partitions(spark), math.ceil((total["work"] or 0) / bucket_work))
 
-    entries = lookup(links.where(is_light), (items, "item_key")).select(
-        "user_key", *_ITEM_FIELDS, "work", shard_of(F.ceil(F.col("basket") / page_size), "id").alias("page")
-    )
-    visits = _visits(entries, entries, n_buckets, bucket_work).withColumn("counts", F.lit(1))
-    if len(heavy_keys) >= min_common:
-        meetings = _visits(*_heavy_only_entries(items, k, min_common), n_buckets, bucket_work)
-        visits = visits.unionByName(meetings.withColumn("counts", F.lit(0)))
-    buckets = visits.repartitionById(n_buckets, "bucket").groupBy("bucket")
-    counts = buckets.applyInArrow(lambda bucket: count_common_raters(k, min_common, bucket), COUNTS)
-    return _best_neighbours(counts, items, k, min_common)
+@dataclass(frozen=True)
+class _Buckets:
+    """``count`` buckets that take about ``work`` meetings each."""
+
+    count: int
+    work: int
+
+    def visits(self, owners: DataFrame, neighbours: DataFrame) -> DataFrame:
+        """One row per bucket and page of a basket: the basket's ``own`` items in the bucket, and the page."""
+        n_pieces = F.ceil(F.col("work") / self.work)
+        bucket = shard_of(self.count, "id", shard_of(n_pieces, "user_key")).alias("bucket")
+        own_items = F.collect_list(F.struct(*ITEM_FIELDS, (n_pieces == 1).alias("is_whole")))
+        own = owners.groupBy("user_key", bucket).agg(own_items.alias("own"))
+        pages = neighbours.groupBy("user_key", "page").agg(F.collect_list(F.struct(*ITEM_FIELDS)).alias("others"))
+        return own.join(pages, "user_key").select("bucket", "own", "others")
+
+
+def _links_with_raters(links: DataFrame, heavy_above: int) -> tuple[DataFrame, int]:
+    """Add each link's ``basket_size`` and its rater's ``bit``, 0 unless heavy; and count the heavy raters."""
+    raters = materialize(links.groupBy("user_key").agg(F.count("*").alias("basket_size")))
+    heaviest = raters.where(F.col("basket_size") > heavy_above).orderBy(F.desc("basket_size")).limit(MAX_HEAVY_RATERS)
+    heavy_keys = [rater.user_key for rater in heaviest.collect()]
+    return lookup(links, (raters.withColumn("bit", _bit_of(heavy_keys)), "user_key")), len(heavy_keys)
 
 
 def _bit_of(heavy_keys: list[str]) -> Column:
@@ -69,27 +86,25 @@ def _bit_of(heavy_keys: list[str]) -> Column:
     return F.shiftright(F.call_function("shiftleft", F.lit(1), place), 1)
 
 
+def _numbered_items(links: DataFrame, min_common: int, heavy_work: int) -> DataFrame:
+    """The items with enough raters to have a neighbour, with ids in key order so that ids can break ties."""
+    items = links.groupBy("item_key").agg(
+        F.count("*").alias("n_raters"),
+        F.bit_or("bit").alias("heavy_bits"),
+        F.sum(F.when(F.col("bit") == 0, F.col("basket_size")).otherwise(heavy_work)).alias("work"),
+    )
+    return number_rows(items.where(F.col("n_raters") >= min_common), ["item_key"], "id")
+
+
 def _heavy_only_entries(items: DataFrame, k: int, min_common: int) -> tuple[DataFrame, DataFrame]:
     """Items that could qualify through heavy raters alone, and the only neighbours they could gain that way.
 
     Among items with the same bits, those with the fewest raters are the most similar to any other item,
     so the first ``k + 1`` of each of the few bit patterns are enough. They form one basket that counts nothing.
     """
-    sharing = items.where(F.bit_count("heavy") >= min_common).withColumns({"user_key": F.lit(""), "page": F.lit(0)})
-    return sharing, top_k(sharing, ["heavy"], ["raters", "id"], k + 1)
-
-
-def _visits(owners: DataFrame, neighbours: DataFrame, n_buckets: int, bucket_work: int) -> DataFrame:
-    """One row per bucket and page of a rater's basket: the rater's items in the bucket, and that page."""
-    n_pieces = F.ceil(F.col("work") / bucket_work)
-    bucket = shard_of(n_buckets, "id", shard_of(n_pieces, "user_key"))
-    own = owners.groupBy("user_key", bucket.alias("bucket")).agg(
-        F.collect_list(F.struct(*_ITEM_FIELDS, (n_pieces == 1).alias("whole"))).alias("own")
-    )
-    own = own.select("user_key", "bucket", *(F.col(f"own.{f}").alias(f"own_{f}") for f in (*_ITEM_FIELDS, "whole")))
-    pages = neighbours.groupBy("user_key", "page").agg(F.collect_list(F.struct(*_ITEM_FIELDS)).alias("other"))
-    pages = pages.select("user_key", *(F.col(f"other.{f}").alias(f"other_{f}") for f in _ITEM_FIELDS))
-    return own.join(pages, "user_key").drop("user_key")
+    sharing = items.where(F.bit_count("heavy_bits") >= min_common)
+    sharing = sharing.withColumns({"user_key": F.lit(""), "page": F.lit(0)})
+    return sharing, top_k(sharing, ["heavy_bits"], ["n_raters", "id"], k + 1)
 
 
 def _best_neighbours(counts: DataFrame, items: DataFrame, k: int, min_common: int) -> DataFrame:

@@ -8,18 +8,20 @@ at least one more, so the outcome is exactly that of one long walk; in practice
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastewatch.functions import moments
 from tastewatch.kernels.bands import Moments, flag_frozen
 from tastewatch.operators.anomalies import MEASUREMENT_ORDER, Band, measured
 from tastewatch.operators.skew import SLICE, slice_groups
-from tastewatch.workspace import shuffle_partitions
+from tastewatch.workspace import cached, shuffle_partitions
 
-WALKED = "reading_id bigint, sensor bigint, piece int, latency double, n_baseline bigint, abnormal int"
+WALKED = "reading_id bigint, sensor bigint, slice int, latency double, n_baseline bigint, abnormal int"
 
 Baselines = dict[tuple[int, int], Moments]
 
@@ -27,20 +29,16 @@ Baselines = dict[tuple[int, int], Moments]
 def flag_against_accepted(readings: DataFrame, band: Band = Band()) -> DataFrame:
     """``n_baseline`` and ``abnormal`` against the sensor's earlier readings that were not abnormal themselves."""
     used = measured(readings).select("reading_id", "sensor", "measured_at", "latency")
-    sliced = slice_groups(used, ["sensor"], MEASUREMENT_ORDER)
-    if sliced is None:
-        sliced, starts = used.withColumn(SLICE, F.lit(0)), {}
-    else:
-        starts = _settle_baselines(sliced.where(F.isnotnull(SLICE)), band)
+    sliced, hot_rows = slice_groups(used, ["sensor"], MEASUREMENT_ORDER)
+    starts = {} if hot_rows is None else _settle_baselines(hot_rows, band)
     return _walk(_in_walking_order(sliced), band, starts).select("reading_id", "sensor", "n_baseline", "abnormal")
 
 
 def _in_walking_order(sliced: DataFrame) -> DataFrame:
     return (
-        sliced.withColumn("piece", F.coalesce(SLICE, F.lit(0)))
-        .repartition(shuffle_partitions(sliced.sparkSession), "sensor", "piece")
-        .sortWithinPartitions("sensor", "piece", *MEASUREMENT_ORDER)
-        .select("reading_id", "sensor", "piece", "latency")
+        sliced.repartition(shuffle_partitions(sliced.sparkSession), "sensor", SLICE)
+        .sortWithinPartitions("sensor", SLICE, *MEASUREMENT_ORDER)
+        .select("reading_id", "sensor", F.col(SLICE).alias("slice"), "latency")
     )
 
 
@@ -48,25 +46,27 @@ def _walk(ordered: DataFrame, band: Band, starts: Baselines) -> DataFrame:
     return ordered.mapInArrow(partial(flag_frozen, band.limits(), starts), WALKED)
 
 
-def _settle_baselines(hot: DataFrame, band: Band) -> Baselines:
+def _settle_baselines(hot_rows: DataFrame, band: Band) -> Baselines:
     """The baseline at the start of each slice. One row per slice is fetched in each pass."""
-    ordered = _in_walking_order(hot).persist()
     is_accepted = F.col("abnormal") == 0
-    outcome = (
-        moments.of_group(F.when(is_accepted, F.col("latency"))),
-        F.bit_xor(F.when(is_accepted, F.xxhash64("reading_id"))),
-    )
+    accepted = moments.of_group(F.when(is_accepted, F.col("latency"))).alias("accepted")
+    checksum = F.bit_xor(F.when(is_accepted, F.xxhash64("reading_id"))).alias("checksum")
     starts: Baselines = {}
     last_checksums = None
-    try:
+    with cached(_in_walking_order(hot_rows)) as ordered:
         while True:
-            slices = sorted(_walk(ordered, band, starts).groupBy("sensor", "piece").agg(*outcome).collect())
-            checksums = [checksum for *_, checksum in slices]
+            slices = sorted(_walk(ordered, band, starts).groupBy("sensor", "slice").agg(accepted, checksum).collect())
+            checksums = [row.checksum for row in slices]
             if checksums == last_checksums:
                 return starts
-            last_checksums, starts, so_far = checksums, {}, {}
-            for sensor, piece, accepted, _ in slices:
-                starts[sensor, piece] = so_far.get(sensor, Moments())
-                so_far[sensor] = starts[sensor, piece].merge(Moments(*accepted))
-    finally:
-        ordered.unpersist()
+            starts, last_checksums = _accumulate(slices), checksums
+
+
+def _accumulate(slices: Iterable[Row]) -> Baselines:
+    """What each sensor had accepted before each of its slices, given in order."""
+    starts: Baselines = {}
+    so_far: dict[int, Moments] = defaultdict(Moments)
+    for row in slices:
+        starts[row.sensor, row.slice] = so_far[row.sensor]
+        so_far[row.sensor] = so_far[row.sensor].merge(Moments(*row.accepted))
+    return starts

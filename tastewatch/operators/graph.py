@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions.hashing import shard_of
 from tastewatch.kernels.graphs import label_components, peel
-from tastewatch.operators.ratings import PAIR, SIDES, by_side, one_side, usable
+from tastewatch.operators.ratings import ENTITY, PAIR, SIDES, by_side, one_side, usable
 from tastewatch.operators.skew import lookup
-from tastewatch.workspace import materialize, materialize_and_measure, materialize_and_size, slice_rows
+from tastewatch.workspace import materialize, slice_rows
 
 # Keys with fewer than this many times the required links are close enough to follow in a cascade.
 FRAGILE_FACTOR = 3
@@ -22,17 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every node into the neighbour with the smallest hash, which shrinks any graph, long
     chains too, by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected component
-    analysis"). Once a single slice of edges is left, one task finishes it.
+    analysis"). Once no more than one slice of edges is left, that remainder is finished in memory.
     """
-    edges, n_edges = materialize_and_size(edges.select("a", "b"))
+    edges = materialize(edges.select("a", "b"))
     merges: list[DataFrame] = []
-    while n_edges > slice_rows(edges.sparkSession):
+    while edges.count() > slice_rows(edges.sparkSession):
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         chosen = F.min_by("near", F.xxhash64(F.lit(len(merges)), "near"))
         merge = materialize(around.groupBy("node").agg(chosen.alias("merged")))
         merged = lookup(edges, (merge.toDF("a", "new_a"), "a"), (merge.toDF("b", "new_b"), "b"))
         between = merged.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges, n_edges = materialize_and_size(between.distinct())
+        edges = materialize(between.distinct())
         merges.append(merge)
 
     node_type = edges.schema["a"].dataType.simpleString()
@@ -71,28 +71,29 @@ def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
     Returns ``(side, entity_key, n_core, n_links)``. Each pass removes the keys with too few links, and lets
     tasks follow the chain reaction among fragile keys, so long cascades take few passes.
     """
+    degree = F.col("degree")
+    is_weak, is_fragile = degree < min_links, degree < FRAGILE_FACTOR * min_links
     links = rating_links(ratings)
-    all_degrees = None
+    degrees = first_degrees = _degrees(links)
     while True:
-        degree = F.col("degree")
-        is_weak, is_fragile = degree < min_links, degree < FRAGILE_FACTOR * min_links
-        degrees, found = materialize_and_measure(
-            by_side(links).groupBy("side", "entity_key").agg(F.count("*").alias("degree")),
-            n_weak=F.count_if(is_weak),
-            fragile_ends=F.sum(F.when(is_fragile, degree)),
-        )
-        all_degrees = all_degrees or degrees
-        if not found["n_weak"]:
+        n_weak, n_fragile_ends = degrees.agg(F.count_if(is_weak), F.sum(F.when(is_fragile, degree))).first()
+        if not n_weak:
             core = degrees.withColumnRenamed("degree", "n_core")
-            return core.join(all_degrees.withColumnRenamed("degree", "n_links"), ["side", "entity_key"])
-        n_tasks = math.ceil(found["fragile_ends"] / 2 / slice_rows(links.sparkSession))
+            return core.join(first_degrees.withColumnRenamed("degree", "n_links"), list(ENTITY))
+        n_tasks = math.ceil(n_fragile_ends / 2 / slice_rows(links.sparkSession))
         fallen = _cascade(links, degrees.where(is_fragile), min_links, n_tasks)
-        staying = materialize(degrees.where(~is_weak).join(fallen, ["side", "entity_key"], "left_anti"))
-        links = materialize(lookup(links, *((one_side(staying, s), f"{s}_key") for s in SIDES), how="left_semi"))
+        staying = materialize(degrees.where(~is_weak).join(fallen, list(ENTITY), "left_anti"))
+        ends = ((one_side(staying, side), f"{side}_key") for side in SIDES)
+        links = materialize(lookup(links, *ends, how="left_semi"))
+        degrees = _degrees(links)
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    return materialize(by_side(links).groupBy(*ENTITY).agg(F.count("*").alias("degree")))
 
 
 def _cascade(links: DataFrame, fragile: DataFrame, min_links: int, n_tasks: int) -> DataFrame:
+    """The fragile keys that are sure to fall, as far as each task can tell from its share of their links."""
     ends = ((one_side(fragile, side, F.col("degree").alias(f"{side}_degree")), f"{side}_key") for side in SIDES)
-    among_fragile = lookup(links, *ends, how="inner").withColumn("task", shard_of(n_tasks, "user_key"))
-    tasks = among_fragile.groupBy("task")
-    return tasks.applyInArrow(lambda links: peel(min_links, links), "side string, entity_key string")
+    tasks = lookup(links, *ends, how="inner").withColumn("task", shard_of(n_tasks, "user_key")).groupBy("task")
+    return tasks.applyInArrow(lambda share: peel(min_links, share), "side string, entity_key string")

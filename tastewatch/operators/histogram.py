@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions.numbers import plain_decimal
 
-MOST_BUCKETS = 2**31 - 1
+MAX_BUCKETS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Buckets:
         span = math.ceil(high - low) if whole_units else high - low
         # As decimals: in binary, 2.1 / 0.3 comes out just above 7.
         count = max(1, math.ceil(Fraction(str(span)) / Fraction(str(width))))
-        if count > MOST_BUCKETS:
+        if count > MAX_BUCKETS:
             raise ValueError(f"ratings from {low} to {high} need too many buckets of width {width}")
         return cls(low, width, count)
 

@@ -49,7 +49,8 @@ def chart_table(rows: DataFrame, watched: Sequence[int]) -> DataFrame:
         return F.avg(F.when(sensors, F.col("latency"))).alias(name)
 
     cells = [mean_of(F.col("sensor") == sensor, f"sensor_{sensor}") for sensor in dict.fromkeys(watched)]
-    return rows.groupBy("timestamp", "time").agg(*cells, mean_of(~F.col("sensor").isin(list(watched)), "other_sensors"))
+    others = mean_of(~F.col("sensor").isin(list(watched)), "other_sensors")
+    return rows.groupBy("timestamp", "time").agg(*cells, others)
 
 
 def percentiles(readings: DataFrame) -> DataFrame:
@@ -107,12 +108,13 @@ def audit_log(messages: DataFrame) -> DataFrame:
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
     )
+    # Each offset marks itself as present and the next one, which may lie in the next word, as preceded.
+    marks = """stack(2, word,     bit, shiftleft(bit, 1),
+                        word + 1, 0L,  shiftrightunsigned(bit, 63)) AS (word, present, preceded)"""
+    places = ("shiftright(msg_offset, 6) AS word", "shiftleft(1L, int(msg_offset & 63)) AS bit")
     runs = (
-        messages.selectExpr(*partition, "shiftright(msg_offset, 6) AS word", "shiftleft(1L, int(msg_offset & 63)) AS bit")
-        .selectExpr(
-            *partition,
-            "stack(2, word, bit, shiftleft(bit, 1), word + 1, 0L, shiftrightunsigned(bit, 63)) AS (word, present, preceded)",
-        )
+        messages.selectExpr(*partition, *places)
+        .selectExpr(*partition, marks)
         .where("(present | preceded) != 0")
         .groupBy(*partition, "word")
         .agg(F.expr("bit_count(bit_or(present) & ~bit_or(preceded))").alias("n_runs"))

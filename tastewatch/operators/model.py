@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions.vectors import dot
 from tastewatch.kernels.linear import solve_ridge
-from tastewatch.operators.ratings import SIDES, one_side
+from tastewatch.operators.ratings import ENTITY, SIDES, one_side
 from tastewatch.operators.skew import lookup
 from tastewatch.sources.store import Table, Version
 
@@ -29,19 +30,8 @@ class FactorModel:
     @classmethod
     def of(cls, users: DataFrame, items: DataFrame) -> FactorModel:
         """Count both sides and check that all vectors are equally long."""
-        user_sizes, item_sizes = (
-            vectors.select(F.lit(side).alias("side"), F.array_size("features").alias("size"))
-            for side, vectors in zip(SIDES, (users, items))
-        )
-        size = F.coalesce("size", F.lit(0))
-        shortest, longest, n_users, n_items = (
-            user_sizes.union(item_sizes)
-            .agg(F.min(size), F.max(size), *(F.count_if(F.col("side") == side) for side in SIDES))
-            .first()
-        )
-        if shortest != longest or shortest == 0:
-            raise ValueError(f"a model's vectors need one positive length, but they have {shortest} to {longest}")
-        return cls(users, items, longest or 1, n_users, n_items)
+        rank, (n_users, n_items) = measure_factors(users, items)
+        return cls(users, items, rank, n_users, n_items)
 
     def vectors(self, side: str) -> DataFrame:
         return {"user": self.users, "item": self.items}[side]
@@ -73,7 +63,7 @@ class ModelStore:
     """A saved model. Vectors, id maps and notes change together, and each side is clustered by key."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, key=["side", "entity_key"])
+        self.table = Table(spark, path, ENTITY)
 
     def save(self, model: FactorModel, notes: Mapping[str, Any] | None = None, batch_id: int | None = None) -> None:
         shape = {"rank": model.rank, "n_users": model.n_users, "n_items": model.n_items}
@@ -87,6 +77,17 @@ class ModelStore:
         return FactorModel(users, items, version.notes["rank"], version.notes["n_users"], version.notes["n_items"])
 
 
+def measure_factors(*tables: DataFrame) -> tuple[int, list[int]]:
+    """The length that all ``features`` share, 1 if there are none, and the number of rows of each table."""
+    length = F.zeroifnull(F.array_size("features")).alias("length")
+    lengths = (table.select(F.lit(number).alias("table"), length) for number, table in enumerate(tables))
+    counts = (F.count_if(F.col("table") == number) for number in range(len(tables)))
+    shortest, longest, *sizes = reduce(DataFrame.union, lengths).agg(F.min("length"), F.max("length"), *counts).first()
+    if shortest != longest or shortest == 0:
+        raise ValueError(f"a model's vectors need one positive length, but they have {shortest} to {longest}")
+    return longest or 1, sizes
+
+
 def with_predictions(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: int, by: str) -> DataFrame:
     """Add ``prediction``, looking the vectors up by 'key' or by 'id'."""
     sides = (

@@ -1,57 +1,55 @@
-"""Running totals, running moments, runs and top-k over groups of any size.
+"""Numbering, running totals, running moments, runs and top-k over tables and groups of any size.
 
-A plain window sorts a whole group in one task. Here each slice of a hot group is scanned on its own and
-then adds a summary of the slices before it. These summaries are broadcast: there is one per slice, and
-the number of slices follows from the number of shuffle partitions, not from the data.
+A plain window sorts a whole group in one task. Here each slice of a large group is scanned on its own and
+then adds a summary of the slices before it. There is one summary per slice, and the number of slices
+follows from the number of shuffle partitions, not from the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastewatch.functions import moments
+from tastewatch.functions.columns import long_array
 from tastewatch.functions.numbers import floor_div
-from tastewatch.operators.skew import SLICE, lookup, slice_groups
-from tastewatch.workspace import slice_rows
-
-
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over the row and those before it in its group, by ascending ``order``."""
-
-    def up_to_here(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    sliced = slice_groups(rows, keys, order)
-    if sliced is None:
-        return rows.withColumn(name, up_to_here(*keys))
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where(F.isnotnull(SLICE))
-        .groupBy(*keys, SLICE)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*keys, SLICE, F.sum("_total").over(earlier_slices).alias("_carried"))
-    )
-    return (
-        sliced.withColumn(name, up_to_here(*keys, SLICE))
-        .join(F.broadcast(carried), [*keys, SLICE], "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
-    )
+from tastewatch.operators.skew import SLICE, slice_groups
+from tastewatch.workspace import materialize, slice_rows
+
+# ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
+ROW_IN_PARTITION = 2**33 - 1
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: the row's place in the whole table, from 1. The result is stored and cheap to read again."""
+    place = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _add_earlier_slices(ranges.withColumns({SLICE: F.spark_partition_id(), name: place}), name)
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], count: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the non-negative integers ``count`` over the row and all before it in the table."""
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return _add_earlier_slices(ranges.withColumn(name, F.sum(count).over(so_far)), name)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: the row's place in its group, from 1."""
-    return running_total(rows, keys, order, F.lit(1), name)
+def _add_earlier_slices(sliced: DataFrame, name: str) -> DataFrame:
+    """Continue the count ``name`` across slices. These are stored first, as another run would cut them elsewhere."""
+    stored = materialize(sliced)
+    totals = dict(stored.groupBy(SLICE).agg(F.max(name)).collect())
+    offsets = long_array(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
+    return stored.withColumn(name, F.col(name) + offsets[F.col(SLICE)]).drop(SLICE)
 
 
 def with_history(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
+    value: Column | str,
     name: str = "history",
     prior: DataFrame | None = None,
 ) -> DataFrame:
@@ -59,21 +57,33 @@ def with_history(
 
     ``prior`` holds, by key and in a column ``moments``, what groups had seen before their first row.
     """
+    sliced, hot_rows = slice_groups(rows, keys, order)
+    before = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = sliced.withColumn(name, moments.of_group(value, before))
+
+    starts = None
+    if hot_rows is not None:
+        summaries = hot_rows.groupBy(*keys, SLICE).agg(moments.of_group(value).alias("_start"))
+        starts = moments.merge_preceding(summaries, "_start", Window.partitionBy(*keys).orderBy(SLICE))
     if prior is not None:
-        known = prior.select(*keys, F.col("moments").alias("_prior"))
-        rows = with_history(lookup(rows, (known, keys)), keys, order, value, name)
-        return rows.withColumn(name, moments.merge("_prior", name)).drop("_prior")
-    own = moments.of_value(value)
-    sliced = slice_groups(rows, keys, order)
-    if sliced is None:
-        return moments.merge_preceding(rows, own, Window.partitionBy(*keys).orderBy(*order), name)
-    per_slice = sliced.where(F.isnotnull(SLICE)).groupBy(*keys, SLICE).agg(moments.of_group(value).alias("_whole"))
-    carried = moments.merge_preceding(per_slice, F.col("_whole"), Window.partitionBy(*keys).orderBy(SLICE), "_carried")
-    return (
-        moments.merge_preceding(sliced, own, Window.partitionBy(*keys, SLICE).orderBy(*order), name)
-        .join(F.broadcast(carried.drop("_whole")), [*keys, SLICE], "left")
-        .select(*rows.columns, moments.merge("_carried", name).alias(name))
-    )
+        starts = _starting_from(prior.select(*keys, "moments"), starts, keys)
+    if starts is not None:
+        scanned = scanned.join(starts, [*keys, SLICE], "left").withColumn(name, moments.merge("_start", name))
+    return scanned.select(*rows.columns, name)
+
+
+def _starting_from(prior: DataFrame, starts: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The moments at the start of each slice, once ``prior`` is put before the first."""
+    first = prior.select(*keys, F.lit(0).alias(SLICE), F.col("moments").alias("_start"))
+    if starts is None:
+        return first
+    later = starts.where(F.col(SLICE) > 0).join(prior, list(keys), "left")
+    return first.union(later.select(*keys, SLICE, moments.merge("moments", "_start")))
+
+
+def count_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: how many rows of its group come before the row."""
+    return with_history(rows, keys, order, F.lit(0.0), name).withColumn(name, F.col(name)["n"])
 
 
 def consecutive_runs(
@@ -94,12 +104,11 @@ def consecutive_runs(
         .agg(F.min(position).alias("run_start"), F.max(position).alias("run_end"), *totals)
     )
     page_start = F.col("_page") * page_size
-    enclosed = (F.col("run_start") > page_start) & (F.col("run_end") < page_start + (page_size - 1))
-    covered = F.sum(F.col("run_end") - F.col("run_start") + 1).over(
-        Window.partitionBy(*keys, "_alone").orderBy("run_start")
-    )
+    is_enclosed = (F.col("run_start") > page_start) & (F.col("run_end") < page_start + (page_size - 1))
+    in_order = Window.partitionBy(*keys, "_alone").orderBy("run_start")
+    covered = F.sum(F.col("run_end") - F.col("run_start") + 1).over(in_order)
     return (
-        pieces.withColumn("_alone", F.when(enclosed, F.col("run_start")))
+        pieces.withColumn("_alone", F.when(is_enclosed, F.col("run_start")))
         .withColumn("_run", F.col("run_end") - covered)
         .groupBy(*keys, "_alone", "_run")
         .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), *totals)

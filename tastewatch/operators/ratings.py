@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastewatch.functions.columns import named_column
 from tastewatch.functions.numbers import finite_or_null, is_finite
 from tastewatch.operators.ordered import number_rows, top_k
 from tastewatch.workspace import materialize
 
 SIDES = ("user", "item")
 PAIR = ("user_key", "item_key")
+ENTITY = ("side", "entity_key")
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,6 @@ class RatingColumns:
         return renamed.withColumns({role: F.col(role).try_cast(data_type) for role, data_type in types.items()})
 
 
-def named_column(name: str) -> Column:
-    """A top-level column, even if its name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def has_both_keys() -> Column:
     return F.isnotnull("user_key") & F.isnotnull("item_key")
 
@@ -50,6 +47,7 @@ def is_usable() -> Column:
 
 
 def usable(ratings: DataFrame) -> DataFrame:
+    """The rows that a model can learn from."""
     return ratings.where(is_usable())
 
 
@@ -62,8 +60,9 @@ def with_rating_ids(ratings: DataFrame) -> DataFrame:
     """Number the rows of a table that has no ``rating_id``. The same rows get the same ids in any layout."""
     if "rating_id" in ratings.columns:
         return ratings
+    # Equal rows are told apart first, so that sorting can spread a mass of them over many tasks.
     told_apart = materialize(ratings.withColumn("_copy", F.monotonically_increasing_id()))
-    return materialize(number_rows(told_apart, [], [*PAIR, "rating", "_copy"], "rating_id").drop("_copy"))
+    return number_rows(told_apart, [*PAIR, "rating", "_copy"], "rating_id").drop("_copy")
 
 
 def by_side(ratings: DataFrame, *columns: Column | str) -> DataFrame:

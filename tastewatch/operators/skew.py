@@ -7,113 +7,114 @@ are the same whatever the sample holds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastewatch.functions.hashing import every_shard, shard_of
-from tastewatch.workspace import estimated_bytes, materialize, shuffle_partitions, slice_rows
+from tastewatch.workspace import cached, estimated_bytes, fits_broadcast, shuffle_partitions, slice_rows
 
 SLICE = "_slice"
 
 SAMPLES_PER_SLICE = 20
+SLICES_PER_PARTITION = 16
 # Input that is estimated below this many bytes per row of a slice is too small to be worth sampling.
 BYTES_PER_ROW = 32
 # Bounds on what is collected and broadcast. A key beyond the hottest 1,000 holds under 0.1% of the rows.
-MOST_SALTED_KEYS = 1_000
-MOST_SLICES = 50_000
+MAX_SALTED_KEYS = 1_000
+MAX_SLICES = 50_000
 
 
-def _sample(rows: DataFrame) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows for every slice's worth of input, or None for small input."""
-    limit = slice_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= limit * BYTES_PER_ROW:
-        return None
-    return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / limit), seed=0)
+class Slices(NamedTuple):
+    """All ``rows`` with the column ``SLICE``, and those of them whose group was cut; None if no group was."""
+
+    rows: DataFrame
+    hot_rows: DataFrame | None
 
 
-def lookup(facts: DataFrame, *sides: tuple[DataFrame, str | Sequence[str]], how: str = "left") -> DataFrame:
+def lookup(facts: DataFrame, *tables: tuple[DataFrame, str | Sequence[str]], how: str = "left") -> DataFrame:
     """Join ``facts`` to each ``(table, key)`` in turn, where the tables have few rows per key.
 
-    The facts of a hot key, null included, are salted and its table rows repeated for every salt. Adaptive
-    execution does not do this when a table is an aggregate or the join feeds one. The salt is a hash of
-    the fact row, so keep an id in the facts or aggregate equal rows first.
+    Where a table is too large to broadcast, the facts of a hot key, null included, are salted and its table
+    rows repeated for every salt. Adaptive execution does not do this when a table is an aggregate or the
+    join feeds one. The salt is a hash of the fact row, so keep an id in the facts or merge equal rows first.
     """
-    keys = [[key] if isinstance(key, str) else list(key) for _, key in sides]
-    fingerprints = [F.xxhash64(*key) for key in keys]
-    hot = _hot_fingerprints(facts, fingerprints)
+    joins = [(table, [key] if isinstance(key, str) else list(key)) for table, key in tables]
+    hot_hashes: list[list[int]] = [[] for _ in joins]
+    if _is_large(facts) and not all(fits_broadcast(table) for table, _ in joins):
+        hot_hashes = _hot_key_hashes(facts, [key for _, key in joins])
+
     n_salts = 2 * shuffle_partitions(facts.sparkSession)
     joined = facts
-    for (table, _), key, fingerprint, hot_values in zip(sides, keys, fingerprints, hot):
-        if not hot_values:
+    for (table, key), hashes in zip(joins, hot_hashes):
+        if hashes:
+            table = table.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in key})
+            is_hot = F.xxhash64(*key).isin(hashes)
+            salted = joined.withColumn("_salt", F.when(is_hot, shard_of(n_salts, *facts.columns)).otherwise(0))
+            repeated = table.withColumn("_salt", every_shard(F.when(is_hot, n_salts).otherwise(1)))
+            joined = salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+        else:
             joined = joined.join(table, key, how)
-            continue
-        salts = F.when(fingerprint.isin(hot_values), n_salts).otherwise(1)
-        same_types = table.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in key})
-        joined = (
-            joined.withColumn("_salt", shard_of(salts, *facts.columns))
-            .join(same_types.withColumn("_salt", every_shard(salts)), [*key, "_salt"], how)
-            .drop("_salt")
-        )
     return joined
 
 
-def _hot_fingerprints(facts: DataFrame, fingerprints: Sequence[Column]) -> list[list[int]]:
-    hot: list[list[int]] = [[] for _ in fingerprints]
-    sample = _sample(facts)
-    if sample is not None:
-        counts = sample.select(F.posexplode(F.array(*fingerprints))).groupBy("pos", "col").count()
-        hottest = counts.where(F.col("count") > SAMPLES_PER_SLICE).orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
-        for side, fingerprint, _ in hottest.collect():
-            hot[side].append(fingerprint)
-    return hot
-
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    """Cut each hot group into consecutive ranges of ``order``, numbered upwards; other groups are one slice, 0.
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Cut each hot group into consecutive ranges of ``order``, numbered upwards in the column ``SLICE``.
-
-    ``SLICE`` is null in all other groups, and the result is None if no group is hot. Cuts follow the
-    rows and not the clock, so a burst within one second is split as evenly as a year of traffic.
-    Without ``keys`` the table is one group, which is always cut.
+    Cuts follow the rows and not the clock, so a burst within one second is split as evenly as a year of
+    traffic. The keys must not be null.
     """
-    if not keys:
-        return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-    cuts = _cut_points(rows.select(*keys, F.struct(*order).alias("_at")), keys)
+    position = F.struct(*order)
+    unsliced = rows.withColumn(SLICE, F.lit(0))
+    cuts = _cut_points(rows.select(*keys, position.alias("_at")), keys)
     if cuts is None:
-        return None
-    steps = F.lit([1 << power for power in reversed(range(MOST_SLICES.bit_length() + 1))])
-    cuts_passed = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get("_cuts", passed + step - 1) <= F.struct(*order), passed + step).otherwise(
-            passed
-        ),
-    )
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left")
-    return sliced.withColumn(SLICE, F.when(F.isnotnull("_cuts"), cuts_passed)).drop("_cuts")
-
-
-def _cut_points(positions: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        return Slices(unsliced, None)
+
+    # A binary search with its steps written out, which Spark compiles and runs without copying the cuts.
+    located = unsliced.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
+    for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+        located = located.withColumn(SLICE, _advanced(F.col(SLICE), 2**power, position))
+    return Slices(located.drop("_cuts"), located.where("_cuts IS NOT NULL").drop("_cuts"))
+
+
+def _advanced(cuts_passed: Column, step: int, position: Column) -> Column:
+    return cuts_passed + F.when(F.get("_cuts", cuts_passed + (step - 1)) <= position, step).otherwise(0)
+
+
+def _is_large(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) > slice_rows(rows.sparkSession) * BYTES_PER_ROW
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    """About ``SAMPLES_PER_SLICE`` rows for every slice's worth of input."""
+    return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows(rows.sparkSession)), seed=0)
+
+
+def _hot_key_hashes(facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each of ``keys``, the hashes of its values that fill more than a slice."""
+    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key", "hash")
+    counts = _sample(facts).select(hashes).groupBy("key", "hash").count()
+    hottest = counts.where(F.col("count") > SAMPLES_PER_SLICE).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
+    return [[row.hash for row in hottest if row.key == index] for index in range(len(keys))]
+
+
+def _cut_points(positions: DataFrame, keys: Sequence[str]) -> pa.Table | None:
     """Per hot group the sorted array ``_cuts``. They are fetched once, so that every task sees the same ones."""
-    sample = _sample(positions)
-    if sample is None:
+    if not _is_large(positions):
         return None
-    spark = positions.sparkSession
-    sample.persist()
-    try:
+    n_wanted = SAMPLES_PER_SLICE * min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession))
+    with cached(_sample(positions)) as sample:
         n_sampled = sample.count()
         if n_sampled <= SAMPLES_PER_SLICE:
             return None
-        wanted = SAMPLES_PER_SLICE * min(MOST_SLICES, 4 * shuffle_partitions(spark))
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_at"))
         cuts = (
-            sample.sample(fraction=min(1.0, wanted / n_sampled), seed=1)
-            .withColumn("_place", place)
+            sample.sample(fraction=min(1.0, n_wanted / n_sampled), seed=1)
+            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_at")))
             .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set("_at")).alias("_cuts"))
+            .toArrow()
         )
-        fetched = cuts.toArrow()
-    finally:
-        sample.unpersist()
-    return spark.createDataFrame(fetched, cuts.schema) if fetched.num_rows else None
+    return cuts if cuts.num_rows else None

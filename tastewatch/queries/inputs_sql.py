@@ -36,7 +36,8 @@ PARSED_LINES = f"""(
 DECODED_MESSAGES = f"""(
     SELECT *, CASE WHEN sensor IS NULL THEN 'bad_key' WHEN latency IS NULL THEN 'bad_value' ELSE 'ok' END AS status
     FROM (
-        SELECT *, CASE WHEN regexp_full_match(msg_key, '[+-]?[0-9]+') THEN try_cast(msg_key AS int)::bigint END AS sensor,
+        SELECT *,
+               CASE WHEN regexp_full_match(msg_key, '[+-]?[0-9]+') THEN try_cast(msg_key AS int)::bigint END AS sensor,
                {_decimal("msg_value")} AS latency
         FROM sensor_messages))"""
 VALID_MESSAGES = f"(SELECT * FROM {DECODED_MESSAGES} WHERE status = 'ok')"

@@ -74,9 +74,14 @@ def dashboard_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latency_reports.chart_series(_readings(spark, sf_dir))
 
 
+def recent_latencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dashboard's rows for the last thirty recorded seconds, as needed to refill it after an outage."""
+    return latency_reports.most_recent(_readings(spark, sf_dir))
+
+
 def dashboard_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last thirty seconds as a chart table, with a column for each watched sensor and one for the rest."""
-    return latency_reports.chart_table(latency_reports.most_recent(_readings(spark, sf_dir)), WATCHED_SENSORS)
+    return latency_reports.chart_table(recent_latencies(spark, sf_dir), WATCHED_SENSORS)
 
 
 def publish_sensor_messages(spark: SparkSession, sf_dir: str) -> DataFrame:

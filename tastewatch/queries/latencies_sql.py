@@ -62,7 +62,8 @@ LATENCY_ALERTS = f"SELECT * EXCLUDE (start) FROM {_ALERTS}"
 
 ALERT_INCIDENTS = f"""
 WITH marked AS (
-    SELECT *, coalesce(start - lag(start) OVER (PARTITION BY sensor ORDER BY start) > 10, true) AS opens FROM {_ALERTS}),
+    SELECT *, coalesce(start - lag(start) OVER (PARTITION BY sensor ORDER BY start) > 10, true) AS opens
+    FROM {_ALERTS}),
 spans AS (
     SELECT sensor, min(window_start) AS started_at, max(window_end) AS ended_at, count(*) AS n_windows
     FROM (SELECT *, sum(opens::int) OVER (PARTITION BY sensor ORDER BY start) AS incident FROM marked)
@@ -98,6 +99,10 @@ DASHBOARD_SERIES = f"""
 SELECT sensor, timestamp, {time_of_day("timestamp")} AS time, avg(latency) AS avg_latency, count(*) AS n_readings
 FROM {_STAMPED} GROUP BY sensor, timestamp"""
 
+RECENT_LATENCIES = f"""
+SELECT sensor, latency, timestamp, {time_of_day("timestamp")} AS time
+FROM {_STAMPED} QUALIFY timestamp > max(timestamp) OVER () - 30"""
+
 DASHBOARD_PIVOT = f"""
 SELECT timestamp, {time_of_day("timestamp")} AS time,
        {", ".join(f"avg(latency) FILTER (sensor = {sensor}) AS sensor_{sensor}" for sensor in range(1, 6))},

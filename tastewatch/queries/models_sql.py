@@ -27,7 +27,9 @@ BASELINE_RMSE = " UNION ALL ".join(
     f"""
 SELECT '{predictor}' AS predictor, count(mean) AS n_kept, count(*) - count(mean) AS n_dropped,
        sqrt(avg((mean - rating) ** 2)) AS rmse
-FROM (SELECT rating, (SELECT avg(past.rating) FROM {USABLE_RATINGS} past WHERE {same}) AS mean FROM {USABLE_FEED} feed)"""
+FROM (
+    SELECT rating, (SELECT avg(past.rating) FROM {USABLE_RATINGS} past WHERE {same}) AS mean
+    FROM {USABLE_FEED} feed)"""
     for predictor, same in (
         ("global_mean", "true"),
         ("user_mean", "past.user_key = feed.user_key"),

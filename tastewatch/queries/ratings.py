@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastewatch.operators import graph, ids, profile, splits
 from tastewatch.operators.histogram import Buckets, histogram
-from tastewatch.operators.ratings import PAIR, SIDES, RatingColumns, usable
+from tastewatch.operators.ratings import ENTITY, PAIR, SIDES, RatingColumns, usable
 from tastewatch.operators.skew import lookup
 from tastewatch.plans import ratings as plans
 from tastewatch.queries.inputs import rated_pairs, rating_files
@@ -52,6 +52,11 @@ def user_rating_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.key_summary(load_table(spark, sf_dir, "ratings"), "user_key")
 
 
+def user_rating_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All users, ranked by how highly they rate and then by how much."""
+    return profile.rank_by_rating(user_rating_summary(spark, sf_dir), "user_key")
+
+
 def item_rating_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole catalogue, ranked by mean rating and then by number of ratings."""
     return profile.rank_by_rating(profile.key_summary(load_table(spark, sf_dir, "ratings"), "item_key"), "item_key")
@@ -115,9 +120,9 @@ def dense_id_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def indexed_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ratings with integer user and item ids that are checked to be free of collisions."""
     ratings = load_table(spark, sf_dir, "ratings").select("rating_id", *PAIR, "rating")
-    indexed = ids.attach_ids(ratings, ids.dense_ids(ratings))
-    ids.check_ids(ids.id_assignments(indexed))
-    return indexed.select(*ratings.columns, "user_id", "item_id")
+    id_maps = ids.dense_ids(ratings)
+    ids.check_ids(id_maps)
+    return ids.attach_ids(ratings, id_maps).select(*ratings.columns, "user_id", "item_id")
 
 
 def extend_id_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,11 +134,11 @@ def extend_id_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
         for side in SIDES
     )
     in_service = users.union(items)
-    id_maps = Table(spark, scratch_folder(spark, "ids"), plans.ENTITY)
+    id_maps = Table(spark, scratch_folder(spark, "ids"), ENTITY)
     id_maps.replace(in_service)
     plans.add_new_keys(id_maps, rated_pairs(spark, sf_dir))
-    marks = in_service.select(*plans.ENTITY, F.lit(False).alias("is_new"))
-    return id_maps.read().join(marks, list(plans.ENTITY), "left").fillna({"is_new": True})
+    marks = in_service.select(*ENTITY, F.lit(False).alias("is_new"))
+    return id_maps.read().join(marks, list(ENTITY), "left").fillna({"is_new": True})
 
 
 def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,6 +56,10 @@ FROM (SELECT {column}::double AS value FROM {table}) WHERE isfinite(value)"""
 
 USER_RATING_SUMMARY = f"SELECT user_key, {_MEAN_AND_COUNT} FROM ratings GROUP BY user_key"
 
+USER_RATING_RANKING = f"""
+SELECT *, row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, num_ratings DESC, user_key NULLS LAST) AS position
+FROM ({USER_RATING_SUMMARY})"""
+
 ITEM_RATING_SUMMARY = f"""
 SELECT *, row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, num_ratings DESC, item_key NULLS LAST) AS position
 FROM (SELECT item_key, {_MEAN_AND_COUNT} FROM ratings GROUP BY item_key)"""

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastewatch.operators import evaluation, recommend
 from tastewatch.operators.co_rating import co_rated_neighbours
-from tastewatch.operators.matching import similarity_groups
+from tastewatch.operators.grouping import similarity_groups
+from tastewatch.operators.matching import APPROXIMATE
 from tastewatch.operators.training import TrainingSet
 from tastewatch.operators.vector_index import Vectors
 from tastewatch.plans.end_to_end import recommend_from_text
 from tastewatch.plans.recommender import RecommendationLists, export, segment
 from tastewatch.queries.inputs import rated_pairs, rating_files, stored_model, stored_vectors
 from tastewatch.sources.tables import load_table
-from tastewatch.workspace import materialize, scratch_folder
+from tastewatch.workspace import scratch_folder
 
 # From this cosine on, the model can hardly tell two items apart.
 NEARLY_THE_SAME = 0.99
@@ -39,7 +40,7 @@ def unseen_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearly the ten best items per user, from scoring only the promising part of the catalogue."""
-    return recommend.top_items(stored_model(spark, sf_dir), haste=recommend.APPROXIMATE)
+    return recommend.top_items(stored_model(spark, sf_dir), pruning=APPROXIMATE)
 
 
 def item_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About the ten nearest users of each user, from comparing only users of a similar direction."""
-    return recommend.most_similar(stored_vectors(spark, sf_dir, "user"), "user_key", haste=recommend.APPROXIMATE)
+    return recommend.most_similar(stored_vectors(spark, sf_dir, "user"), "user_key", pruning=APPROXIMATE)
 
 
 def co_rated_items(spark: SparkSession, sf_dir: str) -> DataFrame:

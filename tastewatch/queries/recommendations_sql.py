@@ -17,7 +17,8 @@ _COSINES = """(
 
 def _top_ten(scores: str) -> str:
     return f"""
-SELECT user_key, row_number() OVER (PARTITION BY user_key ORDER BY score DESC, item_id)::int AS position, item_key, score
+SELECT user_key, row_number() OVER (PARTITION BY user_key ORDER BY score DESC, item_id)::int AS position,
+       item_key, score
 FROM {scores} QUALIFY position <= 10"""
 
 
@@ -26,7 +27,8 @@ PUBLISH_RECOMMENDATIONS = _top_ten(_SCORES)
 UNSEEN_RECOMMENDATIONS = _top_ten(f"{_SCORES} ANTI JOIN ratings USING (user_key, item_key)")
 
 ITEM_AUDIENCES = f"""
-SELECT item_key, row_number() OVER (PARTITION BY item_key ORDER BY score DESC, user_id)::int AS position, user_key, score
+SELECT item_key, row_number() OVER (PARTITION BY item_key ORDER BY score DESC, user_id)::int AS position,
+       user_key, score
 FROM {_SCORES} QUALIFY position <= 10"""
 
 COLD_USER_RECOMMENDATIONS = f"""
@@ -60,7 +62,8 @@ FROM hits"""
 RECOMMENDATION_EXPOSURE = f"""
 WITH listed AS (SELECT item_key, count(*) AS n, min(position) AS best FROM ({PUBLISH_RECOMMENDATIONS}) GROUP BY ALL),
 rated AS (SELECT item_key, count(*) AS n FROM ratings WHERE isfinite(rating) GROUP BY ALL)
-SELECT item_key, coalesce(listed.n, 0) AS n_lists, n_lists / nullif((SELECT count(*) FROM user_factors), 0) AS user_share,
+SELECT item_key, coalesce(listed.n, 0) AS n_lists,
+       n_lists / nullif((SELECT count(*) FROM user_factors), 0) AS user_share,
        best AS best_position, coalesce(rated.n, 0) AS n_ratings
 FROM item_factors LEFT JOIN listed USING (item_key) LEFT JOIN rated USING (item_key)"""
 
@@ -80,7 +83,8 @@ pairs AS (
     FROM links a JOIN links b ON a.user_key = b.user_key AND a.item_key <> b.item_key
     GROUP BY a.item_key, b.item_key HAVING n_common >= 3)
 SELECT item_key,
-       row_number() OVER (PARTITION BY item_key ORDER BY similarity DESC, n_common DESC, neighbour_key)::int AS position,
+       row_number() OVER (PARTITION BY item_key ORDER BY similarity DESC, n_common DESC, neighbour_key)::int
+           AS position,
        neighbour_key, n_common, similarity
 FROM pairs QUALIFY position <= 10"""
 

@@ -11,7 +11,7 @@ from tastewatch.sources.replay import Replay
 from tastewatch.sources.tables import MESSAGE_ARRIVAL, RATING_ARRIVAL, READING_ARRIVAL, load_table
 from tastewatch.sources.topics import EVERY_TOPIC, Topics, decode_messages
 from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
-from tastewatch.streaming.dashboard import VIEW, LatencyDashboard
+from tastewatch.streaming.dashboard import LatencyDashboard
 from tastewatch.streaming.live import LiveMonitor
 from tastewatch.streaming.presence import SessionMonitor, SilenceWatch
 from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, RatingFileLoader
@@ -21,8 +21,8 @@ from tastewatch.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# The most recorded data that the live monitor is given in one batch.
-LIVE_BATCH_BYTES = 4 << 20
+# The most recorded data that the live monitor is given in one batch: about a million messages.
+LIVE_BATCH_BYTES = 16 << 20
 RETRAIN_AFTER_RATINGS = 100
 
 
@@ -45,18 +45,28 @@ def monitor_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitor.close()
 
 
-def monitor_live_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The alerts that the live monitor reports, batch by batch, by the wall clock."""
+def _replayed_live_monitor(spark: SparkSession, sf_dir: str) -> LiveMonitor:
     replay = _messages(spark, sf_dir, LIVE_BATCH_BYTES)
     monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
     monitor.backfill(replay, Topics(pattern=EVERY_TOPIC, folder=replay.inbox).watch(spark))
-    return monitor.alerts.read()
+    return monitor
+
+
+def monitor_live_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alerts that the live monitor reports, batch by batch, by the wall clock."""
+    return _replayed_live_monitor(spark, sf_dir).alerts.read()
+
+
+def live_monitor_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A snapshot of the live monitor's state store after the last message: each sensor's count, mean and deviation."""
+    return _replayed_live_monitor(spark, sf_dir).state()
 
 
 def publish_latency_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a dashboard gets from ``sensor_data``: the last thirty seconds of the messages."""
-    LatencyDashboard(spark, scratch_folder(spark, "dashboard")).backfill(_messages(spark, sf_dir))
-    return spark.sql(f"SELECT * FROM {VIEW}")
+    dashboard = LatencyDashboard(spark, scratch_folder(spark, "dashboard"))
+    dashboard.backfill(_messages(spark, sf_dir))
+    return dashboard.recent.shown()
 
 
 def notify_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

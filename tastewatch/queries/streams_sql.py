@@ -23,6 +23,10 @@ MONITOR_LATENCY = f"""
 SELECT sensor, window_start, window_end, n_abnormal
 FROM {alerting_windows(flagged(VALID_MESSAGES, _MESSAGE_ARRIVAL), "appended_at")}"""
 
+LIVE_MONITOR_STATE = f"""
+SELECT sensor, count(*) AS n, avg(latency) AS mean, stddev_samp(latency) AS stddev
+FROM {VALID_MESSAGES} GROUP BY sensor"""
+
 PUBLISH_LATENCY_DASHBOARD = f"""
 SELECT *, {time_of_day("timestamp")} AS time
 FROM (SELECT sensor, latency, {second("appended_at")} AS timestamp FROM {VALID_MESSAGES})
@@ -65,7 +69,8 @@ FROM {flagged("sessions", _READING_ARRIVAL, "sensor, session")} GROUP BY sensor,
 
 STREAM_SILENT_SENSORS = """
 WITH signs AS (SELECT DISTINCT sensor, received_at FROM sensor_readings WHERE sensor IS NOT NULL)
-SELECT sensor, received_at AS last_seen_at, lead(received_at) OVER (PARTITION BY sensor ORDER BY received_at) AS resumed_at
+SELECT sensor, received_at AS last_seen_at,
+       lead(received_at) OVER (PARTITION BY sensor ORDER BY received_at) AS resumed_at
 FROM signs
 QUALIFY epoch_us(coalesce(resumed_at, max(received_at) OVER ())) - epoch_us(received_at) > 10000000"""
 

@@ -1,14 +1,17 @@
-"""A folder on any file system that Spark can read."""
+"""Folders on any file system that Spark can read, through Hadoop's file system API."""
 
 from __future__ import annotations
 
 import uuid
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    def __init__(self, spark: SparkSession, path: str):
+    """A folder that may not exist yet. ``folder / name`` is a subfolder."""
+
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         if not path or not str(path).strip():
             raise ValueError("a folder needs a path")
         self.spark = spark
@@ -20,19 +23,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _entry(self, name: str):
-        return self._to_path(self._location, name)
-
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
-        self.create()
-        self._files.deleteOnExit(self._location)
-
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._location):
@@ -46,7 +39,7 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_text(self, name: str, text: str) -> OwnEntry:
         """Make a new file appear whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
@@ -55,6 +48,11 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, self, name)
+        return OwnEntry(self, name)
+
+    def reserve(self, prefix: str) -> OwnEntry:
+        """A name in this folder that nothing has had before, for the caller to write to."""
+        return OwnEntry(self, f"{prefix}-{uuid.uuid4().hex}")
 
     def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
         """Rename an entry into ``target`` without ever replacing another."""
@@ -64,6 +62,24 @@ class Folder:
         if not self._files.rename(self._entry(name), destination):
             raise OSError(f"could not move {self.path}/{name} to {destination.toString()}")
 
-    def discard(self, name: str) -> None:
-        """Remove an entry that the caller wrote earlier in this run."""
-        self._files.delete(self._entry(name), True)
+    def _entry(self, name: str):
+        return self._to_path(self._location, name)
+
+
+class OwnEntry:
+    """A file or folder that this run has made itself. Nothing else is ever removed."""
+
+    def __init__(self, parent: Folder, name: str):
+        self.name = name
+        self.path = f"{parent.path}/{name}"
+        self._files = parent._files
+        self._location = parent._entry(name)
+
+    def create_temporary(self) -> None:
+        """Create it as a folder that is removed when the application ends, at the latest."""
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

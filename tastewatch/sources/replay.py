@@ -5,78 +5,78 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastewatch.functions.hashing import shard_of
 from tastewatch.functions.numbers import floor_div
 from tastewatch.sources.folder import Folder
 from tastewatch.sources.text import watch_lines, write_lines
-from tastewatch.workspace import estimated_bytes, scratch_folder
+from tastewatch.workspace import core_count, estimated_bytes, scratch_folder
 
-FILE_BYTES = 32 << 20
-FEWEST_DELIVERIES = 2
+# A delivery has up to one file per core, each between these sizes.
+MIN_FILE_BYTES = 1 << 19
+MAX_FILE_BYTES = 16 << 20
+MIN_DELIVERIES = 2
 
 
 class Replay:
     """Staged files that are moved, one delivery at a time, into the folder ``inbox`` that ``stream`` watches.
 
-    Explicit deliveries keep the order on any file system; modification times would not.
+    A delivery is a single folder, so it appears whole wherever renames are atomic, as streaming checkpoints need.
     """
 
-    def __init__(self, staged: Folder, inbox: Folder, deliveries: Sequence[Sequence[str]], stream: DataFrame):
+    def __init__(self, staged: Folder, inbox: Folder, stream: DataFrame):
         self.inbox = inbox.path
         self.stream = stream
         self._staged = staged
         self._inbox = inbox
-        self._waiting = [names for names in deliveries if names] or [()]
 
     @classmethod
     def of_table(
         cls,
         rows: DataFrame,
         arrival: Sequence[str],
-        deliveries: int = FEWEST_DELIVERIES,
+        deliveries: int = MIN_DELIVERIES,
         delivery_bytes: int | None = None,
     ) -> Replay:
-        """Cut ``rows`` into at least ``deliveries`` consecutive ranges of ``arrival``.
-
-        Unless ``delivery_bytes`` says otherwise, a delivery holds at most about one file per core.
-        """
+        """Cut ``rows`` into at least ``deliveries`` ranges of ``arrival``, none above ``delivery_bytes``."""
         spark = rows.sparkSession
-        size = estimated_bytes(rows)
-        delivery_bytes = delivery_bytes or FILE_BYTES * spark.sparkContext.defaultParallelism
-        deliveries = max(deliveries, math.ceil(size / delivery_bytes))
-        files_each = max(1, math.ceil(size / deliveries / FILE_BYTES))
-        staged, inbox = _folders(rows)
-        (
-            rows.repartitionByRange(deliveries * files_each, *arrival)
-            .withColumn("delivery", F.format_string("%010d", floor_div(F.spark_partition_id(), files_each)))
-            .write.partitionBy("delivery")
-            .parquet(staged.path)
-        )
+        deliveries = max(deliveries, _deliveries_needed(rows, delivery_bytes))
+        files_each = max(1, min(core_count(spark), estimated_bytes(rows) // deliveries // MIN_FILE_BYTES))
+        staged, inbox = _new_folders(spark)
+        files = rows.repartitionByRange(deliveries * files_each, *arrival)
+        files = files.withColumn("delivery", _sortable(floor_div(F.spark_partition_id(), files_each)))
+        files.write.partitionBy("delivery").parquet(staged.path)
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
-        return cls(staged, inbox, [[name] for name in staged.names() if name.startswith("delivery=")], stream)
+        return cls(staged, inbox, stream)
 
     @classmethod
-    def of_text_files(cls, lines: DataFrame, deliveries: int = FEWEST_DELIVERIES) -> Replay:
+    def of_text_files(cls, lines: DataFrame, deliveries: int = MIN_DELIVERIES) -> Replay:
         """Restore archived ``(file_name, line)`` rows as text files and deal these out over the deliveries."""
-        staged, inbox = _folders(lines)
-        write_lines(lines, staged.path)
-        names = [name for name in staged.names() if name.startswith("file_name=")]
-        stream = watch_lines(lines.sparkSession, inbox.path)
-        return cls(staged, inbox, [names[start::deliveries] for start in range(deliveries)], stream)
-
-    def deliver(self) -> Iterator[Sequence[str]]:
-        """Make the next delivery at each step and name what it held. An empty recording has one empty delivery."""
-        while self._waiting:
-            names = self._waiting.pop(0)
-            for name in names:
+        deliveries = max(deliveries, _deliveries_needed(lines))
+        staged, inbox = _new_folders(lines.sparkSession)
+        write_lines(lines.withColumn("delivery", _sortable(shard_of(deliveries, "file_name"))), staged.path, "delivery")
+        return cls(staged, inbox, watch_lines(lines.sparkSession, inbox.path))
+
+    def deliver(self) -> Iterator[str]:
+        """Make the next delivery at each step, and name it."""
+        for name in self._staged.names():
+            if name.startswith("delivery="):
                 self._staged.move(name, self._inbox)
-            yield names
+                yield name
+
+
+def _deliveries_needed(rows: DataFrame, delivery_bytes: int | None = None) -> int:
+    return math.ceil(estimated_bytes(rows) / (delivery_bytes or MAX_FILE_BYTES * core_count(rows.sparkSession)))
+
+
+def _sortable(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 8, "0")
 
 
-def _folders(rows: DataFrame) -> tuple[Folder, Folder]:
-    root = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
+def _new_folders(spark: SparkSession) -> tuple[Folder, Folder]:
+    root = Folder(spark, scratch_folder(spark, "replay"))
     inbox = root / "inbox"
     inbox.create()
     return root / "staged", inbox

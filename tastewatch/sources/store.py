@@ -1,26 +1,29 @@
 """Result tables that change atomically.
 
 Plain Parquet output cannot be replaced or updated safely: an overwrite that is interrupted loses the old
-rows, and a replayed micro-batch doubles them. A :class:`Table` therefore writes every change to a new
-Parquet folder and then publishes a small JSON file that lists the folders now in force. Readers see the
-old version or the new one, never a mixture. One writer at a time is assumed.
+rows, and a replayed micro-batch doubles them. A :class:`Table` therefore has Spark write every change to a
+new Parquet folder, and then publishes a small JSON file that lists the folders now in force. Readers see
+the old version or the new one, never a mixture. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastewatch.sources.folder import Folder
+from tastewatch.sources.folder import Folder, OwnEntry
+from tastewatch.workspace import in_parallel, literal_table
 
-# This many parts of one generation are rewritten as a single part, so reads touch few folders.
+# A stream adds a folder with every batch. This many of similar age are rewritten as one, so reads touch few.
 MERGE_FAN_IN = 16
 # A writer keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 20
@@ -28,16 +31,16 @@ KEPT_VERSIONS = 20
 
 @dataclass(frozen=True)
 class Part:
-    """One Parquet folder. ``mark`` is a number of the writer's choosing by which the part can expire."""
+    """One Parquet folder, how often its rows have been merged, and the time of the newest, if they can expire."""
 
     name: str
-    generation: int = 0
-    mark: int | None = None
+    merges: int = 0
+    newest: int | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a table after one change, with the writer's notes on it."""
+    """The content of a table after one change, the last micro-batch in it, and the writer's notes."""
 
     number: int
     batch_id: int | None
@@ -46,30 +49,40 @@ class Version:
     parts: list[Part]
     notes: dict[str, Any]
 
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        fields = json.loads(text)
+        return cls(**{**fields, "parts": [Part(**part) for part in fields["parts"]]})
+
+    def includes(self, batch_id: int | None) -> bool:
+        return None not in (self.batch_id, batch_id) and self.batch_id >= batch_id
+
+
+_UNWRITTEN = Version(number=0, batch_id=None, schema={}, key=[], parts=[], notes={})
+
 
 class Table:
     """A versioned Parquet table. With a ``key``, rows are clustered for look-up and can be upserted.
 
     A change that names a ``batch_id`` is ignored if that batch or a later one is already in the table.
-    With a ``layout``, a table that nothing has been written to reads as empty.
+    With a ``schema``, a table that nothing has been written to reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | PathLike, key: Sequence[str] = (), schema: str | None = None):
         self.spark = spark
         self.key = list(key)
-        self.layout = layout
+        self.schema = schema
         self._folder = Folder(spark, path)
-        self._log = self._folder / "_versions"
-        self._own_versions: list[Version] = []
-        self._own_parts: set[str] = set()
+        self._versions = self._folder / "_versions"
+        self._own_versions: deque[tuple[Version, OwnEntry]] = deque()
+        self._own_parts: dict[str, OwnEntry] = {}
 
     def version(self, before_batch: int | None = None) -> Version | None:
         """The newest version, or the newest that micro-batch ``before_batch`` had no part in."""
-        for name in reversed(self._log.names()):
+        for name in reversed(self._versions.names()):
             if name.endswith(".json"):
-                fields = json.loads(self._log.read_text(name))
-                version = Version(**{**fields, "parts": [Part(**part) for part in fields["parts"]]})
-                if not _covers(version, before_batch):
+                version = Version.from_json(self._versions.read_text(name))
+                if not version.includes(before_batch):
                     return version
         return None
 
@@ -77,17 +90,18 @@ class Table:
         return self.version() is not None
 
     def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of ``version``, by default the newest."""
         version = version or self.version()
         if version is None:
-            return self.blank()
-        rows = self._scan(version.parts, version.schema, version.key)
-        return rows.where("_removed IS NULL").drop("_version", "_removed")
+            return self.empty()
+        schema = StructType.fromJson(version.schema)
+        return self._scan(version.parts, schema, version.key).where("_removed IS NULL").drop("_version", "_removed")
 
-    def blank(self) -> DataFrame:
+    def empty(self) -> DataFrame:
         """The content before the first change."""
-        if self.layout is None:
+        if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        return self.spark.range(1).select(F.lit(None).cast(f"struct<{self.layout}>").alias("row")).select("row.*").limit(0)
+        return literal_table(self.spark, [], self.schema).limit(0)
 
     def replace(
         self,
@@ -97,21 +111,17 @@ class Table:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Make ``rows`` the whole content. A table with ``partition_by`` can only be replaced again."""
-        head = self.version()
-        if not _covers(head, batch_id):
-            self._publish(head, batch_id, rows.schema.jsonValue(), [Part(self._write(rows, partition_by))], notes)
+        current = self.version() or _UNWRITTEN
+        if not current.includes(batch_id):
+            self._publish(current, batch_id, rows.schema, [Part(self._write(rows, partition_by))], notes or {})
 
     def append(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        mark: int | None = None,
-        expire_below: int | None = None,
+        self, rows: DataFrame, batch_id: int | None = None, newest: int | None = None, expire_before: int | None = None
     ) -> None:
-        """Add ``rows``, and let go of earlier ones that were added with a mark under ``expire_below``."""
+        """Add ``rows``, and let go of earlier additions whose ``newest`` time lies before ``expire_before``."""
         if self.key:
             raise ValueError("a keyed table takes upserts, not appends")
-        self._add(rows, rows.schema.jsonValue(), batch_id, mark, expire_below)
+        self._add(rows, rows.schema, batch_id, newest, expire_before)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, cleared: DataFrame | None = None) -> None:
         """Replace all rows of each key in ``rows``. Keys in ``cleared`` lose their old rows in any case."""
@@ -121,43 +131,40 @@ class Table:
         if cleared is not None:
             removals = cleared.select(*self.key, F.lit(True).alias("_removed"))
             changes = rows.unionByName(removals, allowMissingColumns=True)
-        self._add(changes, rows.schema.jsonValue(), batch_id)
+        self._add(changes, rows.schema, batch_id)
 
     def unused_folders(self) -> list[str]:
         """Parquet folders that the newest version does not need, such as those of earlier runs."""
-        head = self.version()
-        needed = {part.name for part in head.parts} if head else set()
+        needed = {part.name for part in (self.version() or _UNWRITTEN).parts}
         names = (name for name in self._folder.names() if name.startswith("rows-") and name not in needed)
         return [f"{self._folder.path}/{name}" for name in names]
 
     def _add(
         self,
         changes: DataFrame,
-        schema: dict[str, Any],
+        schema: StructType,
         batch_id: int | None,
-        mark: int | None = None,
-        expire_below: int | None = None,
+        newest: int | None = None,
+        expire_before: int | None = None,
     ) -> None:
-        head = self.version()
-        if _covers(head, batch_id):
+        current = self.version() or _UNWRITTEN
+        if current.includes(batch_id):
             return
-        parts = [part for part in head.parts if expire_below is None or part.mark >= expire_below] if head else []
-        parts.append(Part(self._write(changes.withColumn("_version", F.lit(_next_number(head)))), mark=mark))
-        while len(parts) >= MERGE_FAN_IN and parts[-MERGE_FAN_IN].generation == parts[-1].generation:
+        parts = [part for part in current.parts if expire_before is None or part.newest >= expire_before]
+        parts.append(Part(self._write(changes.withColumn("_version", F.lit(current.number + 1))), newest=newest))
+        while len(parts) >= MERGE_FAN_IN and parts[-MERGE_FAN_IN].merges == parts[-1].merges:
             merged = self._scan(parts[-MERGE_FAN_IN:], schema, self.key)
-            parts[-MERGE_FAN_IN:] = [Part(self._write(merged), parts[-1].generation + 1, mark)]
-        self._publish(head, batch_id, schema, parts, head.notes if head else None)
+            parts[-MERGE_FAN_IN:] = [Part(self._write(merged), parts[-1].merges + 1, newest)]
+        self._publish(current, batch_id, schema, parts, current.notes)
 
-    def _scan(self, parts: Sequence[Part], schema: dict[str, Any], key: list[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part], schema: StructType, key: Sequence[str]) -> DataFrame:
         """The rows of ``parts``; with a key, only those of the last part that mentions the key."""
-        stored_schema = StructType.fromJson(schema).add("_version", "integer").add("_removed", "boolean")
-
-        def read(some: Sequence[Part]) -> DataFrame:
-            return self.spark.read.schema(stored_schema).parquet(*(f"{self._folder.path}/{p.name}" for p in some))
-
+        stored_schema = StructType([*schema]).add("_version", "integer").add("_removed", "boolean")
+        paths = [f"{self._folder.path}/{part.name}" for part in parts]
+        reader = self.spark.read.schema(stored_schema)
         if not key or len(parts) == 1:
-            return read(parts)
-        base, changes = read(parts[:1]), read(parts[1:])
+            return reader.parquet(*paths)
+        base, changes = reader.parquet(paths[0]), reader.parquet(*paths[1:])
         untouched = base.join(changes, [base[column].eqNullSafe(changes[column]) for column in key], "left_anti")
         if len(parts) > 2:
             age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
@@ -165,45 +172,34 @@ class Table:
         return untouched.unionByName(changes)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
+        folder = self._folder.reserve("rows")
         if self.key:
             rows = rows.repartition(*self.key).sortWithinPartitions(*self.key)
-        rows.write.partitionBy(*partition_by).parquet(f"{self._folder.path}/{name}")
-        self._own_parts.add(name)
-        return name
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        self._own_parts[folder.name] = folder
+        return folder.name
 
     def _publish(
-        self,
-        head: Version | None,
-        batch_id: int | None,
-        schema: dict[str, Any],
-        parts: list[Part],
-        notes: Mapping[str, Any] | None,
+        self, current: Version, batch_id: int | None, schema: StructType, parts: list[Part], notes: Mapping[str, Any]
     ) -> None:
-        if batch_id is None and head:
-            batch_id = head.batch_id
-        version = Version(_next_number(head), batch_id, schema, self.key, parts, dict(notes or {}))
-        self._log.publish_text(_file_name(version), json.dumps(asdict(version)))
-        self._own_versions.append(version)
+        last_batch = current.batch_id if batch_id is None else batch_id
+        version = Version(current.number + 1, last_batch, schema.jsonValue(), self.key, parts, dict(notes))
+        file = self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._own_versions.append((version, file))
         if len(self._own_versions) > KEPT_VERSIONS:
             self._retire_oldest()
 
     def _retire_oldest(self) -> None:
         """Remove this writer's oldest version and its parts that are out of use. Earlier runs' files stay."""
-        self._log.discard(_file_name(self._own_versions.pop(0)))
-        in_use = {part.name for version in self._own_versions for part in version.parts}
-        for name in self._own_parts - in_use:
-            self._folder.discard(name)
-            self._own_parts.remove(name)
-
-
-def _covers(version: Version | None, batch_id: int | None) -> bool:
-    return version is not None and None not in (version.batch_id, batch_id) and version.batch_id >= batch_id
-
-
-def _next_number(head: Version | None) -> int:
-    return head.number + 1 if head else 1
-
-
-def _file_name(version: Version) -> str:
-    return f"{version.number:010d}.json"
+        _, file = self._own_versions.popleft()
+        file.remove()
+        in_use = {part.name for version, _ in self._own_versions for part in version.parts}
+        for name in self._own_parts.keys() - in_use:
+            self._own_parts.pop(name).remove()
+
+
+def write_all(spark: SparkSession, output: str | PathLike, results: Mapping[str, DataFrame]) -> dict[str, Table]:
+    """Replace the table ``output/<name>`` with each result, side by side."""
+    tables = {name: Table(spark, f"{output}/{name}") for name in results}
+    in_parallel(spark, [partial(tables[name].replace, rows) for name, rows in results.items()])
+    return tables

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastewatch.functions.columns import computed_once
 from tastewatch.functions.numbers import parse_decimal
 
 DELIMITER = "::"
@@ -26,13 +27,14 @@ def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_file_name(spark.readStream.option("recursiveFileLookup", True).text(folder))
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Unpack ``(file_name, line)`` rows into a new folder of text files, each in as many pieces as it needs."""
+def write_lines(lines: DataFrame, folder: str, *subfolders: str) -> None:
+    """Unpack ``(file_name, line)`` rows into a new folder of text files, each in as many pieces as it needs.
+
+    ``subfolders`` names further columns by which the files are filed.
+    """
     # Readers swallow a byte order mark at the start of a file, so lines that begin with one go last.
-    ordered = lines.select("file_name", "line").sortWithinPartitions(
-        "file_name", F.col("line").startswith(BYTE_ORDER_MARK)
-    )
-    ordered.write.partitionBy("file_name").text(folder)
+    ordered = lines.sortWithinPartitions(*subfolders, "file_name", F.col("line").startswith(BYTE_ORDER_MARK))
+    ordered.select(*subfolders, "file_name", "line").write.partitionBy(*subfolders, "file_name").text(folder)
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
@@ -56,30 +58,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Empty fields at the end of a line do not count.
     """
-    # Splitting goes left to right, so an odd run of closing colons leaves a last field of ':'.
-    length = F.length("line")
-    closing_colons = length - F.length(F.rtrim("line", F.lit(":")))
-    n_fields = (
-        F.when(closing_colons % 2 == 1, F.size("_fields"))
-        .when(closing_colons == length, 0)
-        .otherwise(F.size("_fields") - F.shiftright(closing_colons, 1))
-    )
     reason = F.when(F.col("n_fields") != 3, "field_count").when(F.isnull("rating"), "rating_not_numeric")
     return (
-        lines.withColumn("_fields", F.split("line", DELIMITER))
-        .withColumns(
-            {
-                "user_key": F.get("_fields", 0),
-                "item_key": F.get("_fields", 1),
-                "rating": parse_decimal(F.get("_fields", 2)),
-                "n_fields": n_fields,
-            }
-        )
+        lines.withColumn("_fields", computed_once(F.split("line", DELIMITER)))
+        .withColumns({"user_key": F.get("_fields", 0), "item_key": F.get("_fields", 1)})
+        .withColumn("rating", computed_once(parse_decimal(F.get("_fields", 2))))
+        .withColumn("n_fields", _without_empty_tail(F.size("_fields"), F.col("line")))
         .withColumn("reason", reason)
         .drop("_fields")
     )
 
 
+def _without_empty_tail(n_fields: Column, line: Column) -> Column:
+    # Splitting goes left to right, so an odd run of closing colons leaves a last field of ':'.
+    closing_colons = F.length(line) - F.length(F.rtrim(line, F.lit(":")))
+    return (
+        F.when(line == "", 0)
+        .when(~line.endswith(DELIMITER) | (closing_colons % 2 == 1), n_fields)
+        .when(closing_colons == F.length(line), 0)
+        .otherwise(n_fields - F.shiftright(closing_colons, 1))
+    )
+
+
 def good_ratings(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").select("user_key", "item_key", "rating")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastewatch.functions.columns import computed_once
 from tastewatch.functions.numbers import is_finite, parse_decimal, parse_int32
 from tastewatch.sources.tables import MESSAGE_SCHEMA
 
@@ -18,6 +20,7 @@ class Topics:
     """Which topics to use (``names`` or a regular expression) and where they are (``brokers`` or ``folder``).
 
     The two limits bound a micro-batch. A folder's files are taken in order of modification time.
+    ``options`` go to the Kafka connector as they are, for security settings or the starting offsets.
     """
 
     names: tuple[str, ...] = ()
@@ -26,6 +29,7 @@ class Topics:
     folder: str | None = None
     messages_per_batch: int = 1_000_000
     files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if isinstance(self.names, str) or not all(name and name.strip() for name in self.names):
@@ -40,8 +44,9 @@ class Topics:
                 raise ValueError(f"a broker is given as host:port, got {address!r}")
 
     def kafka_options(self) -> dict[str, str]:
+        """The connector's options for reading the topics."""
         choice = {"subscribe": ",".join(self.names)} if self.names else {"subscribePattern": self.pattern}
-        return {"kafka.bootstrap.servers": self.brokers, "maxOffsetsPerTrigger": str(self.messages_per_batch), **choice}
+        return {**choice, "maxOffsetsPerTrigger": str(self.messages_per_batch), **self._connection()}
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """All chosen topics as one stream of undecoded messages."""
@@ -62,17 +67,21 @@ class Topics:
     def send(self, messages: DataFrame) -> None:
         """Add the output of :func:`encode_readings`. A folder keeps the reading's id as the offset."""
         if self.brokers:
-            to_kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
+            to_kafka_records(messages).write.format("kafka").options(**self._connection()).save()
             return
         messages.selectExpr(
             "reading_id AS msg_offset", "topic", "0 AS msg_partition", "msg_key", "msg_value", "sent_at AS appended_at"
         ).write.mode("append").parquet(self.folder)
 
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, **self.options}
+
     def _is_chosen(self) -> Column:
         return F.col("topic").isin(*self.names) if self.names else F.col("topic").rlike(rf"\A(?:{self.pattern})\z")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The connector's rows in the columns of a message table."""
     return records.selectExpr(
         "offset AS msg_offset",
         "topic",
@@ -84,14 +93,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that the connector writes."""
     return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``sensor``, ``latency`` and a ``status`` of 'ok', 'bad_key' or 'bad_value'. Bad text never fails a job."""
     status = F.when(F.isnull("sensor"), "bad_key").when(F.isnull("latency"), "bad_value").otherwise("ok")
-    decoded = {"sensor": parse_int32("msg_key").cast("long"), "latency": parse_decimal("msg_value")}
-    return messages.withColumns(decoded).withColumn("status", status)
+    return (
+        messages.withColumn("sensor", computed_once(parse_int32("msg_key").cast("long")))
+        .withColumn("latency", computed_once(parse_decimal("msg_value")))
+        .withColumn("status", status)
+    )
 
 
 def encode_readings(readings: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:

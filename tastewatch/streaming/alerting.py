@@ -9,32 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tastewatch.functions.clock import MICROS, epoch_second
+from tastewatch.functions.clock import epoch_second
 from tastewatch.operators.alerts import AlertRule
 from tastewatch.operators.anomalies import MEASUREMENT_ORDER, is_punctual, measured, with_latency
 from tastewatch.sources.tables import MESSAGE_ARRIVAL, READING_ARRIVAL
 from tastewatch.sources.topics import decode_messages
 from tastewatch.streaming.dashboard import RecentLatencies
-from tastewatch.streaming.job import StreamJob, each_batch, each_timed_batch
-from tastewatch.streaming.state import CLOSING_BATCH, DUSK, Carried, OpenWindows, SensorHistories
+from tastewatch.streaming.job import BATCH_INTERVAL, Batch, StreamJob, each_batch
+from tastewatch.streaming.state import AFTER_ALL, CLOSING_BATCH, OpenWindows, SensorHistories, State
 from tastewatch.workspace import in_parallel
 
+ALERTS = "sensor bigint, window_start timestamp, window_end timestamp, n_abnormal bigint"
+NOTIFICATIONS = "sensor bigint, window_end timestamp, n_abnormal bigint"
+PENDING = "sensor bigint, latency double, measured_at timestamp, reading_id bigint"
+
 
 class AlertingJob(StreamJob):
     """Flags latencies against their sensor's history and appends finished alert windows to ``alerts``."""
 
     alert_table = "alerts"
+    alert_schema = ALERTS
 
     def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule()):
         super().__init__(spark, output)
         self.rule = rule
-        self.alerts = self.table(self.alert_table)
+        self.alerts = self.table(self.alert_table, schema=self.alert_schema)
         self.histories = SensorHistories(self, rule.band)
         self.windows = OpenWindows(self, rule)
 
-    def start(self, stream: DataFrame, every: str | None = "1 second") -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, every: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
         version = self.alerts.version()
-        if version and version.batch_id == CLOSING_BATCH:
+        if version and version.includes(CLOSING_BATCH):
             raise RuntimeError(f"the stream under {self.output.path} has been closed")
         return super().start(stream, every)
 
@@ -76,15 +81,15 @@ class LatencyMonitor(AlertingJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self.recent.publish()
-        return {"monitor": each_batch(decode_messages(stream), self._process)}
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where("status = 'ok'").select("sensor", "latency", *MESSAGE_ARRIVAL)
-        steps = [partial(self.quarantine.append, batch.where("status != 'ok'"), batch_id)]
-        newest = valid.agg(epoch_second(F.max("appended_at"))).first()[0]
-        if newest is not None:
-            steps += self._alerting_steps(valid, MESSAGE_ARRIVAL, newest - self.grace_seconds, batch_id)
-            steps.append(partial(self.recent.add, valid, "appended_at", newest, batch_id))
+        time_if_valid = F.when(F.col("status") == "ok", F.col("appended_at"))
+        return {"monitor": each_batch(decode_messages(stream), self._process, time_if_valid)}
+
+    def _process(self, batch: Batch) -> None:
+        steps = [partial(self.quarantine.append, batch.rows.where("status != 'ok'"), batch.id)]
+        if batch.newest is not None:
+            valid = batch.rows.where("status = 'ok'").select("sensor", "latency", *MESSAGE_ARRIVAL)
+            steps += self._alerting_steps(valid, MESSAGE_ARRIVAL, batch.newest_second - self.grace_seconds, batch.id)
+            steps.append(partial(self.recent.add, valid, "appended_at", batch.newest_second, batch.id))
         in_parallel(self.spark, steps)
 
 
@@ -92,17 +97,18 @@ class AlertNotifier(AlertingJob):
     """Puts a row into ``outbox`` whenever a sensor starts alerting, for a mailer or pager to pick up."""
 
     alert_table = "outbox"
+    alert_schema = NOTIFICATIONS
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         used = with_latency(stream).select("sensor", "latency", *READING_ARRIVAL)
-        return {"notifier": each_timed_batch(used, "received_at", self._process)}
+        return {"notifier": each_batch(used, self._process, "received_at")}
 
-    def _process(self, batch: DataFrame, batch_id: int, newest: int) -> None:
-        in_parallel(self.spark, self._alerting_steps(batch, READING_ARRIVAL, newest // MICROS, batch_id))
+    def _process(self, batch: Batch) -> None:
+        in_parallel(self.spark, self._alerting_steps(batch.rows, READING_ARRIVAL, batch.newest_second, batch.id))
 
     def _write_alerts(self, windows: DataFrame, batch_id: int) -> None:
-        onsets = windows.where("is_onset").select("sensor", *self.rule.window_bounds(), "n_abnormal")
-        self.alerts.append(onsets.drop("window_start"), batch_id)
+        _, window_end = self.rule.window_bounds()
+        self.alerts.append(windows.where("is_onset").select("sensor", window_end, "n_abnormal"), batch_id)
 
 
 class EventTimeMonitor(AlertingJob):
@@ -116,24 +122,24 @@ class EventTimeMonitor(AlertingJob):
         super().__init__(spark, output, rule)
         self.tolerance_seconds = tolerance_seconds
         self.late = self.table("late")
-        self.pending = self.table("pending", layout="sensor bigint, latency double, measured_at timestamp, reading_id bigint")
+        self.pending = self.table("pending", schema=PENDING)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"monitor": each_timed_batch(measured(stream), "received_at", self._process)}
+        return {"monitor": each_batch(measured(stream), self._process, "received_at")}
 
-    def _process(self, batch: DataFrame, batch_id: int, newest: int) -> None:
+    def _process(self, batch: Batch) -> None:
         punctual = is_punctual(self.tolerance_seconds)
-        clock = newest // MICROS - self.tolerance_seconds
-        arrived = batch.where(punctual).select("sensor", "latency", *MEASUREMENT_ORDER)
-        waiting = arrived.unionByName(Carried.into(batch_id, self.pending).rows)
+        clock = batch.newest_second - self.tolerance_seconds
+        arrived = batch.rows.where(punctual).select("sensor", "latency", *MEASUREMENT_ORDER)
+        waiting = arrived.unionByName(State.before(batch.id, self.pending).rows)
         is_due = epoch_second("measured_at") < clock
         steps = [
-            *self._alerting_steps(waiting.where(is_due), MEASUREMENT_ORDER, clock, batch_id),
-            partial(self.pending.replace, waiting.where(~is_due), batch_id),
-            partial(self.late.append, batch.where(~punctual), batch_id),
+            *self._alerting_steps(waiting.where(is_due), MEASUREMENT_ORDER, clock, batch.id),
+            partial(self.pending.replace, waiting.where(~is_due), batch.id),
+            partial(self.late.append, batch.rows.where(~punctual), batch.id),
         ]
         in_parallel(self.spark, steps)
 
     def _remaining_alerts(self) -> DataFrame:
         flagged = self.histories.flag(self.pending.read(), MEASUREMENT_ORDER, CLOSING_BATCH)
-        return self.windows.advance(flagged, "measured_at", DUSK, CLOSING_BATCH)
+        return self.windows.advance(flagged, "measured_at", AFTER_ALL, CLOSING_BATCH)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastewatch.functions.clock import MICROS
 from tastewatch.operators.latency_reports import DASHBOARD_SECONDS, as_dashboard_rows
 from tastewatch.sources.topics import decode_messages
-from tastewatch.streaming.job import StreamJob, each_timed_batch
+from tastewatch.streaming.job import Batch, StreamJob, each_batch
 
 VIEW = "sensor_data"
 KEPT_SECONDS = 60
@@ -26,25 +25,30 @@ class RecentLatencies:
     ):
         if not 0 < shown_seconds <= kept_seconds:
             raise ValueError(f"cannot show {shown_seconds} seconds while keeping {kept_seconds}")
-        self.table = job.table("recent", layout="sensor bigint, latency double, timestamp bigint, time string")
+        self.table = job.table("recent", schema="sensor bigint, latency double, timestamp bigint, time string")
         self.view = view
         self.shown_seconds = shown_seconds
         self.kept_seconds = kept_seconds
 
     def add(self, rows: DataFrame, time: str, newest_second: int, batch_id: int) -> None:
+        """Take in a batch of ``(sensor, latency)`` rows that are timed by the column ``time``, and republish."""
         version = self.table.version()
-        newest = max(newest_second, version.parts[-1].mark) if version else newest_second
+        newest = max(newest_second, version.parts[-1].newest) if version else newest_second
         oldest = newest - self.kept_seconds + 1
         kept = as_dashboard_rows(rows, time).where(F.col("timestamp") >= oldest)
-        self.table.append(kept, batch_id, mark=newest, expire_below=oldest)
+        self.table.append(kept, batch_id, newest, expire_before=oldest)
         self.publish()
 
-    def publish(self) -> None:
-        """Point the view at the newest rows; before the first batch it is empty."""
+    def shown(self) -> DataFrame:
+        """The rows of the last ``shown_seconds``; none before the first batch."""
         version = self.table.version()
-        newest = version.parts[-1].mark if version else 0
-        shown = self.table.read(version).where(F.col("timestamp") > newest - self.shown_seconds)
-        shown.createOrReplaceTempView(self.view)
+        if version is None:
+            return self.table.empty()
+        return self.table.read(version).where(F.col("timestamp") > version.parts[-1].newest - self.shown_seconds)
+
+    def publish(self) -> None:
+        """Point the view at the rows that are shown now."""
+        self.shown().createOrReplaceTempView(self.view)
 
 
 class LatencyDashboard(StreamJob):
@@ -57,7 +61,7 @@ class LatencyDashboard(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self.recent.publish()
         valid = decode_messages(stream).where("status = 'ok'").select("sensor", "latency", "appended_at")
-        return {"dashboard": each_timed_batch(valid, "appended_at", self._process)}
+        return {"dashboard": each_batch(valid, self._process, "appended_at")}
 
-    def _process(self, batch: DataFrame, batch_id: int, newest: int) -> None:
-        self.recent.add(batch, "appended_at", newest // MICROS, batch_id)
+    def _process(self, batch: Batch) -> None:
+        self.recent.add(batch.rows, "appended_at", batch.newest_second, batch.id)

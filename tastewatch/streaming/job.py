@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
+from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastewatch.functions.clock import MICROS
 from tastewatch.sources.folder import Folder
 from tastewatch.sources.replay import Replay
 from tastewatch.sources.store import Table
+from tastewatch.workspace import cached
+
+BATCH_INTERVAL = "1 second"
+NO_PAUSE = "0 seconds"
 
 
 class StreamJob(ABC):
     """Streaming queries that keep their tables and checkpoints together under one ``output`` folder."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str | PathLike):
         if not output or not str(output).strip():
             raise ValueError("a streaming job needs a folder for its tables and checkpoints")
         self.spark = spark
@@ -27,13 +34,15 @@ class StreamJob(ABC):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by name, not yet started."""
 
-    def table(self, name: str, *key: str, layout: str | None = None) -> Table:
-        return Table(self.spark, f"{self.output.path}/{name}", key, layout)
+    def table(self, name: str, *key: str, schema: str | None = None) -> Table:
+        """One of the job's tables."""
+        return Table(self.spark, f"{self.output.path}/{name}", key, schema)
 
     def checkpoint(self, query: str) -> str:
+        """The checkpoint folder of a query, which also serves as its name."""
         return f"{self.output.path}/_checkpoints/{query}"
 
-    def start(self, stream: DataFrame, every: str | None = "1 second") -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, every: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
         """Stop any active run on the same folder, then resume from the checkpoints in the background.
 
         With ``every=None`` the queries work off what has arrived and end.
@@ -61,33 +70,41 @@ class StreamJob(ABC):
             self.stop()
 
     def backfill(self, replay: Replay, stream: DataFrame | None = None) -> None:
-        """Work through a recording, resuming from the checkpoints for each delivery."""
-        for _ in replay.deliver():
-            self.run(replay.stream if stream is None else stream)
+        """Work through a recording, one delivery per batch. ``stream`` may be derived from the replay's own."""
+        try:
+            queries = self.start(replay.stream if stream is None else stream, NO_PAUSE)
+            for _ in replay.deliver():
+                for query in queries:
+                    query.processAllAvailable()
+        finally:
+            self.stop()
 
 
-def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call ``process(batch, batch_id)`` for every non-empty batch, which is read only once."""
+@dataclass(frozen=True)
+class Batch:
+    """The cached rows of a micro-batch, and the range of their times in epoch microseconds if they have any."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        try:
-            if batch.persist().count():
-                process(batch, batch_id)
-        finally:
-            batch.unpersist()
+    id: int
+    rows: DataFrame
+    oldest: int | None = None
+    newest: int | None = None
 
-    return stream.writeStream.foreachBatch(run)
+    @property
+    def newest_second(self) -> int:
+        return self.newest // MICROS
 
 
-def each_timed_batch(stream: DataFrame, time: str, process: Callable[[DataFrame, int, int], None]) -> DataStreamWriter:
-    """Like :func:`each_batch`, passing also the batch's latest ``time`` in epoch microseconds."""
+def each_batch(
+    stream: DataFrame, process: Callable[[Batch], None], time: Column | str | None = None
+) -> DataStreamWriter:
+    """Call ``process`` for every non-empty batch, which is read only once. Aggregates bring their changed rows."""
+    time_range = [] if time is None else [F.unix_micros(F.min(time)), F.unix_micros(F.max(time))]
+    extent = [F.count("*"), *time_range]
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        try:
-            newest = batch.persist().agg(F.unix_micros(F.max(time))).first()[0]
-            if newest is not None:
-                process(batch, batch_id, newest)
-        finally:
-            batch.unpersist()
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            n_rows, *times = rows.agg(*extent).first()
+            if n_rows:
+                process(Batch(batch_id, rows, *times))
 
-    return stream.writeStream.foreachBatch(run)
+    return stream.writeStream.outputMode("update").foreachBatch(run)

@@ -7,8 +7,8 @@ backlogs and very hot sensors use :class:`LatencyMonitor`.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tastewatch.functions.clock import MICROS
+from tastewatch.functions import moments
 from tastewatch.kernels.live import OUTPUT, STATE, LiveRule, watch_sensor
 from tastewatch.operators.alerts import AlertRule
+from tastewatch.sources.folder import Folder
 from tastewatch.sources.replay import Replay
 from tastewatch.sources.tables import MESSAGE_ARRIVAL
 from tastewatch.sources.topics import decode_messages
 from tastewatch.streaming.dashboard import RecentLatencies
-from tastewatch.streaming.job import StreamJob, each_timed_batch
-from tastewatch.workspace import in_parallel
+from tastewatch.streaming.job import Batch, StreamJob, each_batch
+from tastewatch.workspace import cached, literal_table
 
 PRINTED_ALERTS = 10
 POLL_SECONDS = 0.05
 
 
 class LiveMonitor(StreamJob):
-    """Stamps messages with their batch's clock time, prints the worst current alerts and logs all to ``alerts``."""
+    """Stamps messages with their batch's clock time, reports the worst current alerts and logs all to ``alerts``."""
 
     def __init__(
         self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), report: Callable[[str], None] = print
@@ -39,51 +40,56 @@ class LiveMonitor(StreamJob):
         super().__init__(spark, output)
         self.rule = rule
         self.report = report
-        self.alerts = self.table("alerts", layout="batch_time timestamp, sensor bigint, n_abnormal bigint")
+        self.alerts = self.table("alerts", schema="batch_time timestamp, sensor bigint, n_abnormal bigint")
         self.recent = RecentLatencies(self)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self.recent.publish()
-        rule = LiveRule(self.rule.band.limits(), self.rule.window_seconds, self.rule.threshold, MESSAGE_ARRIVAL)
-        watched = (
-            decode_messages(stream)
-            .where("status = 'ok'")
-            .select("sensor", "latency", *MESSAGE_ARRIVAL)
-            .withColumn("appended_at", F.unix_micros("appended_at"))
-            .groupBy("sensor")
-            .applyInPandasWithState(
-                partial(watch_sensor, rule), OUTPUT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
-            )
-            .withColumn("batch_time", F.timestamp_seconds("second"))
-        )
-        return {"live": each_timed_batch(watched, "batch_time", self._process)}
+        valid = decode_messages(stream).where("status = 'ok'").select("sensor", "latency", *MESSAGE_ARRIVAL)
+        stamped = valid.select("sensor", "latency", F.current_timestamp().alias("batch_time"))
+        return {
+            "alerts": self._current_alerts(valid).writeStream.foreachBatch(self._report),
+            "dashboard": each_batch(stamped, self._show, "batch_time"),
+        }
 
     def state(self) -> DataFrame:
-        """What the monitor holds for each sensor, read from its checkpoint."""
-        stored = self.spark.read.format("statestore").load(self.checkpoint("live"))
-        return stored.select("key.sensor", "value.groupState.*")
+        """``(sensor, n, mean, stddev)``: what the monitor holds normal, read from its last checkpoint."""
+        checkpoint = self.checkpoint("alerts")
+        if Folder(self.spark, f"{checkpoint}/commits").names():
+            stored = self.spark.read.format("statestore").load(checkpoint)
+            histories = stored.selectExpr("key.sensor", "value.groupState AS history")
+        else:
+            histories = literal_table(self.spark, [], f"sensor bigint, history {moments.DATA_TYPE}")
+        return histories.select("sensor", "history.n", "history.mean", moments.stddev("history").alias("stddev"))
 
     def backfill(self, replay: Replay, stream: DataFrame | None = None) -> None:
         """Feed a recording to the running monitor, each delivery as soon as the one before it is through."""
         try:
-            (query,) = self.start(replay.stream if stream is None else stream)
-            offset = None
-            for delivered in replay.deliver():
-                if delivered:
-                    offset = _await_new_offset(query, offset)
+            queries = self.start(replay.stream if stream is None else stream)
+            offsets = [None] * len(queries)
+            for _ in replay.deliver():
+                offsets = list(map(_await_new_offset, queries, offsets))
         finally:
             self.stop()
 
-    def _process(self, batch: DataFrame, batch_id: int, now: int) -> None:
-        alerts = batch.where("n_abnormal IS NOT NULL").select("batch_time", "sensor", "n_abnormal")
-        latencies = batch.where("latency IS NOT NULL")
-        steps = [
-            alerts.orderBy(F.desc("n_abnormal"), "sensor").limit(PRINTED_ALERTS).collect,
-            partial(self.alerts.append, alerts, batch_id),
-            partial(self.recent.add, latencies, "batch_time", now // MICROS, batch_id),
-        ]
-        worst = ", ".join(f"sensor {alert.sensor}: {alert.n_abnormal}" for alert in in_parallel(self.spark, steps)[0])
-        self.report(f"{time.strftime('%H:%M:%S', time.gmtime(now // MICROS))} {worst or 'no alerts'}")
+    def _current_alerts(self, messages: DataFrame) -> DataFrame:
+        rule = LiveRule(self.rule.band.limits(), self.rule.window_seconds, self.rule.threshold, MESSAGE_ARRIVAL)
+        by_sensor = messages.withColumn("appended_at", F.unix_micros("appended_at")).groupBy("sensor")
+        alerting = by_sensor.applyInPandasWithState(
+            partial(watch_sensor, rule), OUTPUT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+        )
+        return alerting.select(F.timestamp_seconds("second").alias("batch_time"), "sensor", "n_abnormal")
+
+    def _report(self, alerts: DataFrame, batch_id: int) -> None:
+        with cached(alerts):
+            worst = alerts.orderBy(F.desc("n_abnormal"), "sensor").limit(PRINTED_ALERTS).collect()
+            summary = ", ".join(f"sensor {alert.sensor}: {alert.n_abnormal}" for alert in worst)
+            self.report(f"{datetime.now(UTC):%H:%M:%S} {summary or 'no alerts'}")
+            if worst:
+                self.alerts.append(alerts, batch_id)
+
+    def _show(self, batch: Batch) -> None:
+        self.recent.add(batch.rows, "batch_time", batch.newest_second, batch.id)
 
 
 def _await_new_offset(query: StreamingQuery, previous: str | None) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,9 +18,9 @@ from tastewatch.operators.anomalies import Band, with_latency
 from tastewatch.operators.ordered import with_history
 from tastewatch.operators.skew import lookup
 from tastewatch.sources.tables import READING_ARRIVAL
-from tastewatch.streaming.job import StreamJob, each_timed_batch
-from tastewatch.streaming.state import Carried
-from tastewatch.workspace import in_parallel
+from tastewatch.streaming.job import Batch, StreamJob, each_batch
+from tastewatch.streaming.state import State
+from tastewatch.workspace import cached, in_parallel
 
 SILENCES = "sensor bigint, last_seen_at timestamp, resumed_at timestamp"
 SESSIONS = "sensor bigint, started_at timestamp, ended_at timestamp, n_readings bigint, n_abnormal bigint"
@@ -31,10 +31,11 @@ def _with_period(readings: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _spans(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("sensor", "period").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    ends = (F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    return readings.groupBy("sensor", "period").agg(*ends)
 
 
-def _in_time_order():
+def _in_time_order() -> WindowSpec:
     return Window.partitionBy("sensor").orderBy("first", "period")
 
 
@@ -47,17 +48,17 @@ class SilenceWatch(StreamJob):
     def __init__(self, spark: SparkSession, output: str, gap_seconds: int = 10):
         super().__init__(spark, output)
         self.gap_seconds = gap_seconds
-        self.silences = self.table("silences", "sensor", "last_seen_at", layout=SILENCES)
-        self.last_seen = self.table("last_seen", layout="sensor bigint, last timestamp")
+        self.silences = self.table("silences", "sensor", "last_seen_at", schema=SILENCES)
+        self.last_seen = self.table("last_seen", schema="sensor bigint, last timestamp")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         signs_of_life = stream.where("sensor IS NOT NULL").select("sensor", "received_at")
-        return {"silences": each_timed_batch(signs_of_life, "received_at", self._process)}
+        return {"silences": each_batch(signs_of_life, self._process, "received_at")}
 
-    def _process(self, batch: DataFrame, batch_id: int, newest: int) -> None:
-        before = Carried.into(batch_id, self.last_seen)
-        clock, gap = max(newest, before.clock), self.gap_seconds * MICROS
-        spans = _spans(_with_period(batch, self.gap_seconds)).unionByName(
+    def _process(self, batch: Batch) -> None:
+        before = State.before(batch.id, self.last_seen)
+        clock, gap = max(batch.newest, before.clock), self.gap_seconds * MICROS
+        spans = _spans(_with_period(batch.rows, self.gap_seconds)).unionByName(
             before.rows.withColumn("first", F.col("last")), allowMissingColumns=True
         )
         last = F.unix_micros("last_seen_at")
@@ -68,8 +69,8 @@ class SilenceWatch(StreamJob):
         ).where(has_ended | has_begun)
         last_seen = spans.groupBy("sensor").agg(F.max("last").alias("last"))
         steps = [
-            partial(self.silences.upsert, silences, batch_id),
-            partial(self.last_seen.replace, last_seen, batch_id, {"clock": clock}),
+            partial(self.silences.upsert, silences, batch.id),
+            partial(self.last_seen.replace, last_seen, batch.id, {"clock": clock}),
         ]
         in_parallel(self.spark, steps)
 
@@ -84,8 +85,8 @@ class SessionMonitor(StreamJob):
         super().__init__(spark, output)
         self.band = band
         self.gap_seconds = gap_seconds
-        self.ended = self.table("ended_sessions", layout=SESSIONS)
-        self.open = self.table("open_sessions", layout=f"{SESSIONS}, moments {moments.LAYOUT}")
+        self.ended = self.table("ended_sessions", schema=SESSIONS)
+        self.open = self.table("open_sessions", schema=f"{SESSIONS}, moments {moments.DATA_TYPE}")
 
     def sessions(self) -> DataFrame:
         """All sessions so far, ended or not."""
@@ -93,12 +94,13 @@ class SessionMonitor(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         used = with_latency(stream).select("sensor", "latency", *READING_ARRIVAL)
-        return {"sessions": each_timed_batch(used, "received_at", self._process)}
+        return {"sessions": each_batch(used, self._process, "received_at")}
 
-    def _process(self, batch: DataFrame, batch_id: int, newest: int) -> None:
+    def _process(self, batch: Batch) -> None:
         session = ["sensor", "started_at"]
-        before = Carried.into(batch_id, self.open).rows
-        met = with_history(self._with_session_start(batch, before), session, READING_ARRIVAL, "latency", prior=before)
+        before = State.before(batch.id, self.open).rows
+        readings = self._with_session_start(batch.rows, before)
+        met = with_history(readings, session, READING_ARRIVAL, "latency", prior=before)
         added = met.groupBy(*session).agg(
             F.max("received_at").alias("last"),
             F.sum(self.band.flag()).alias("n_flagged"),
@@ -112,18 +114,17 @@ class SessionMonitor(StreamJob):
             (F.zeroifnull("n_abnormal") + F.zeroifnull("n_flagged")).alias("n_abnormal"),
             merged.alias("moments"),
         )
-        has_expired = F.unix_micros("ended_at") < newest - self.gap_seconds * MICROS
-        steps = [
-            partial(self.ended.append, sessions.persist().where(has_expired).drop("moments"), batch_id),
-            partial(self.open.replace, sessions.where(~has_expired), batch_id),
-        ]
-        try:
+        has_expired = F.unix_micros("ended_at") < batch.newest - self.gap_seconds * MICROS
+        with cached(sessions):
+            steps = [
+                partial(self.ended.append, sessions.where(has_expired).drop("moments"), batch.id),
+                partial(self.open.replace, sessions.where(~has_expired), batch.id),
+            ]
             in_parallel(self.spark, steps)
-        finally:
-            sessions.unpersist()
 
-    def _with_session_start(self, batch: DataFrame, open_sessions: DataFrame) -> DataFrame:
-        readings = _with_period(batch, self.gap_seconds)
+    def _with_session_start(self, readings: DataFrame, open_sessions: DataFrame) -> DataFrame:
+        """Add ``started_at``, which names the session that a reading continues or opens."""
+        readings = _with_period(readings, self.gap_seconds)
         ongoing = open_sessions.selectExpr("sensor", "started_at AS first", "ended_at AS last")
         continues = micros_between(F.lag("last").over(_in_time_order()), "first") <= self.gap_seconds * MICROS
         starts = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,27 +12,27 @@ from tastewatch.functions.clock import utc_date
 from tastewatch.functions.numbers import is_finite
 from tastewatch.operators.evaluation import squared_error
 from tastewatch.operators.model import FactorModel
-from tastewatch.operators.ratings import usable
-from tastewatch.sources.store import Table
+from tastewatch.operators.ratings import PAIR, usable
 from tastewatch.sources.text import good_ratings, parse_lines, rejected_lines
-from tastewatch.streaming.job import StreamJob, each_batch
-from tastewatch.streaming.state import Carried
+from tastewatch.streaming.job import Batch, StreamJob, each_batch
+from tastewatch.streaming.state import add_to_totals, drop_copies
 from tastewatch.workspace import in_parallel
 
-# How far out of order of arrival the feed may be read. Ids are remembered for this long.
+# How far out of order of arrival the feed may be read. Ratings are remembered for this long.
 REORDERING = "1 day"
 
+FILES = "file_name string, n_lines bigint, n_loaded bigint, total double"
+ITEM_TOTALS = "item_key string, avg_rating double, num_ratings bigint, num_new bigint, total double"
+DAY_TOTALS = "day date, n_ratings bigint, n_scored bigint, squares double, rmse double"
 
-def first_deliveries(feed: DataFrame, reordering: str = REORDERING) -> DataFrame:
-    """Each rating of a streamed feed once. Copies carry the same ``received_at``, so old ids can be forgotten."""
-    return feed.withWatermark("received_at", reordering).dropDuplicates(["rating_id", "received_at"])
 
+def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+    """Each rating of a streamed feed once. Copies carry the same ``received_at``, so old ones can be forgotten."""
+    return drop_copies(feed.select("rating_id", "received_at", *columns), "received_at", REORDERING)
 
-def _add_to_totals(totals: Table, added: DataFrame, batch_id: int) -> None:
-    """Upsert the keys in ``added``, whose other columns are summed with those stored before this batch."""
-    stored = Carried.into(batch_id, totals).rows.join(added, totals.key, "left_semi")
-    sums = (F.sum(name).alias(name) for name in added.drop(*totals.key).columns)
-    totals.upsert(added.unionByName(stored).groupBy(*totals.key).agg(*sums), batch_id)
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 class RatingFileLoader(StreamJob):
@@ -42,27 +42,26 @@ class RatingFileLoader(StreamJob):
         super().__init__(spark, output)
         self.ratings = self.table("ratings")
         self.quarantine = self.table("quarantine")
-        self.files = self.table("files", layout="file_name string, n_lines bigint, n_loaded bigint, total double")
+        self.files = self.table("files", schema=FILES)
 
     def load_log(self) -> DataFrame:
         """What each file brought. The pieces of a large file may have come in several batches."""
-        return self.files.read().groupBy("file_name").agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("n_loaded").alias("n_loaded"),
-            F.sum(F.col("n_lines") - F.col("n_loaded")).alias("n_rejected"),
-            F.try_divide(F.sum("total"), F.sum("n_loaded")).alias("avg_rating"),
+        files = self.files.read().groupBy("file_name").agg(*_sums("n_lines", "n_loaded", "total"))
+        return files.selectExpr(
+            "* EXCEPT (total)", "n_lines - n_loaded AS n_rejected", "try_divide(total, n_loaded) AS avg_rating"
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"loader": each_batch(parse_lines(stream), self._process)}
 
-    def _process(self, parsed: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: Batch) -> None:
+        parsed = batch.rows
         loaded = F.when(F.isnull("reason"), F.col("rating"))
         files = parsed.groupBy("file_name").agg(
             F.count("*").alias("n_lines"), F.count(loaded).alias("n_loaded"), F.sum(loaded).alias("total")
         )
         results = {self.ratings: good_ratings(parsed), self.quarantine: rejected_lines(parsed), self.files: files}
-        in_parallel(self.spark, [partial(table.append, rows, batch_id) for table, rows in results.items()])
+        in_parallel(self.spark, [partial(table.append, rows, batch.id) for table, rows in results.items()])
 
 
 class ItemSummaries(StreamJob):
@@ -70,30 +69,37 @@ class ItemSummaries(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        layout = "item_key string, total double, num_ratings bigint, num_new bigint"
-        self.totals = self.table("item_totals", "item_key", layout=layout)
+        self.totals = self.table("item_totals", "item_key", schema=ITEM_TOTALS)
+        mean = F.sum("total") / F.sum("num_ratings")
+        self._merged = [mean.alias("avg_rating"), *_sums("num_ratings", "num_new", "total")]
 
     def start_from(self, ratings: DataFrame) -> None:
         """Write the summary of past ratings. Does nothing once the job has a table."""
         if not self.totals.exists():
-            self.totals.replace(self._totals(self._counted(ratings)).withColumn("num_new", F.lit(0).cast("long")))
+            past = self._per_item(self._counted(ratings), are_new=False)
+            self.totals.replace(past.groupBy("item_key").agg(*self._merged))
 
     def summaries(self) -> DataFrame:
-        return self.totals.read().selectExpr("item_key", "total / num_ratings AS avg_rating", "num_ratings", "num_new")
+        """Each item's mean, its number of ratings, and how many of them came from the feed."""
+        return self.totals.read().drop("total")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"summaries": each_batch(first_deliveries(self._counted(stream)), self._process)}
+        return {"summaries": each_batch(first_deliveries(self._counted(stream), "item_key", "rating"), self._process)}
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        _add_to_totals(self.totals, self._totals(batch).withColumn("num_new", F.col("num_ratings")), batch_id)
+    def _process(self, batch: Batch) -> None:
+        add_to_totals(self.totals, self._per_item(batch.rows, are_new=True), self._merged, batch.id)
 
     @staticmethod
     def _counted(ratings: DataFrame) -> DataFrame:
         return ratings.where(F.isnotnull("item_key") & is_finite("rating"))
 
     @staticmethod
-    def _totals(ratings: DataFrame) -> DataFrame:
-        return ratings.groupBy("item_key").agg(F.sum("rating").alias("total"), F.count("*").alias("num_ratings"))
+    def _per_item(ratings: DataFrame, are_new: bool) -> DataFrame:
+        return ratings.groupBy("item_key").agg(
+            F.count("*").alias("num_ratings"),
+            F.count_if(F.lit(are_new)).alias("num_new"),
+            F.sum("rating").alias("total"),
+        )
 
 
 class ModelErrorTracker(StreamJob):
@@ -102,17 +108,18 @@ class ModelErrorTracker(StreamJob):
     def __init__(self, spark: SparkSession, output: str, model: FactorModel):
         super().__init__(spark, output)
         self.model = model
-        self.totals = self.table("day_totals", "day", layout="day date, n_ratings bigint, n_scored bigint, squares double")
+        self.totals = self.table("day_totals", "day", schema=DAY_TOTALS)
 
     def daily_errors(self) -> DataFrame:
-        return self.totals.read().selectExpr("day", "n_ratings", "n_scored", "sqrt(try_divide(squares, n_scored)) AS rmse")
+        """Per day its ratings, how many of them the model could score, and the error on those."""
+        return self.totals.read().drop("squares")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"errors": each_batch(first_deliveries(usable(stream)), self._process)}
+        return {"errors": each_batch(first_deliveries(usable(stream), *PAIR, "rating", "rated_at"), self._process)}
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: Batch) -> None:
         days = (
-            self.model.predict(batch)
+            self.model.predict(batch.rows)
             .groupBy(utc_date(F.coalesce("rated_at", "received_at")).alias("day"))
             .agg(
                 F.count("*").alias("n_ratings"),
@@ -120,4 +127,5 @@ class ModelErrorTracker(StreamJob):
                 F.sum(squared_error()).alias("squares"),
             )
         )
-        _add_to_totals(self.totals, days, batch_id)
+        rmse = F.sqrt(F.try_divide(F.sum("squares"), F.sum("n_scored"))).alias("rmse")
+        add_to_totals(self.totals, days, [*_sums("n_ratings", "n_scored", "squares"), rmse], batch.id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from tastewatch.operators.model import FactorModel, ModelStore
 from tastewatch.operators.ratings import PAIR, usable
 from tastewatch.operators.splits import with_split
 from tastewatch.operators.training import AlsSettings, TrainingSet
-from tastewatch.streaming.job import StreamJob, each_batch
+from tastewatch.streaming.job import Batch, StreamJob, each_batch
 from tastewatch.streaming.ratings import first_deliveries
-from tastewatch.streaming.state import Carried
-from tastewatch.workspace import in_parallel, literal_table
+from tastewatch.streaming.state import State
+from tastewatch.workspace import in_parallel, literal_table, scratch_scope
 
 RATING = ("rating_id", *PAIR, "rating")
 SCORES = "rating_id bigint, user_key string, item_key string, rating double, prediction double, model_version int"
@@ -52,8 +53,8 @@ class ModelRefresher(StreamJob):
         self.held_out_share = held_out_share
         self.store = ModelStore(spark, f"{self.output.path}/model")
         self.collected = self.table("collected")
-        self.scores = self.table("scores", layout=SCORES)
-        self.contests = self.table("contests", layout=CONTESTS)
+        self.scores = self.table("scores", schema=SCORES)
+        self.contests = self.table("contests", schema=CONTESTS)
 
     def start_from(self, model: FactorModel) -> None:
         """Put the first model into service. Does nothing once there is one."""
@@ -61,37 +62,38 @@ class ModelRefresher(StreamJob):
             self.store.save(model)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        ratings = first_deliveries(usable(stream)).select(*RATING)
+        ratings = first_deliveries(usable(stream), *PAIR, "rating").select(*RATING)
         return {"scoring": each_batch(ratings, self._score), "training": each_batch(ratings, self._train)}
 
-    def _score(self, batch: DataFrame, batch_id: int) -> None:
+    def _score(self, batch: Batch) -> None:
         version = self.store.table.version()
-        scored = self.store.load(version).predict(batch)
-        self.scores.append(scored.withColumn("model_version", F.lit(version.number)), batch_id)
+        scored = self.store.load(version).predict(batch.rows)
+        self.scores.append(scored.withColumn("model_version", F.lit(version.number)), batch.id)
 
-    def _train(self, batch: DataFrame, batch_id: int) -> None:
-        self.collected.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        last_contest = Carried.into(batch_id, self.contests).rows.agg(F.max("batch_id")).first()[0]
+    def _train(self, batch: Batch) -> None:
+        self.collected.append(batch.rows.withColumn("batch_id", F.lit(batch.id).cast("long")), batch.id)
+        last_contest = State.before(batch.id, self.contests).rows.agg(F.max("batch_id")).first()[0]
         is_fresh = F.col("batch_id") > (-1 if last_contest is None else last_contest)
         feed = with_split(self.collected.read(), 1 - self.held_out_share)
         is_held_out = is_fresh & (F.col("split") == "test")
         n_fresh, n_held_out = feed.agg(F.count_if(is_fresh), F.count_if(is_held_out)).first()
         if n_fresh >= self.retrain_after and n_held_out:
             known = self.history.union(feed.where(~is_held_out).select(*RATING))
-            self._contest(known, feed.where(is_held_out).select(*RATING), n_held_out, batch_id)
-
-    def _contest(self, known: DataFrame, held_out: DataFrame, n_held_out: int, batch_id: int) -> None:
-        serving_version = self.store.table.version(before_batch=batch_id)
-        data = TrainingSet.of(known)
-        challenger = data.fit(self.settings)
-        n_trained, mean_rating = data.rows.agg(F.count("*"), F.avg("rating")).first()
-        errors = [
-            model.predict(held_out).fillna({"prediction": mean_rating or 0.0}).agg(rmse()).first
-            for model in (self.store.load(serving_version), challenger)
-        ]
-        (serving_rmse,), (challenger_rmse,) = in_parallel(self.spark, errors)
+            with scratch_scope():
+                self._contest(TrainingSet.of(known), feed.where(is_held_out).select(*RATING), n_held_out, batch.id)
+
+    def _contest(self, known: TrainingSet, held_out: DataFrame, n_held_out: int, batch_id: int) -> None:
+        version = self.store.table.version(before_batch=batch_id)
+        serving, challenger = self.store.load(version), known.fit(self.settings)
+        mean_rating = known.rows.agg(F.zeroifnull(F.avg("rating"))).first()[0]
+
+        def error(model: FactorModel) -> float:
+            return model.predict(held_out).fillna({"prediction": mean_rating}).agg(rmse()).first()[0]
+
+        serving_rmse, challenger_rmse = in_parallel(self.spark, [partial(error, serving), partial(error, challenger)])
         promoted = challenger_rmse < serving_rmse
         if promoted:
             self.store.save(challenger, {"settings": asdict(self.settings)}, batch_id)
-        outcome = (batch_id, n_trained, n_held_out, serving_rmse, challenger_rmse, promoted, serving_version.number + promoted)
+        now_serving = version.number + 1 if promoted else version.number
+        outcome = (batch_id, known.n_ratings, n_held_out, serving_rmse, challenger_rmse, promoted, now_serving)
         self.contests.append(literal_table(self.spark, [outcome], CONTESTS), batch_id)

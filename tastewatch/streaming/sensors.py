@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewatch.functions import moments
+from tastewatch.functions.clock import minute_start
 from tastewatch.functions.numbers import finite_or_null
 from tastewatch.operators.anomalies import Band, is_punctual, measured, with_latency
 from tastewatch.sources.tables import READING_ARRIVAL, READING_SCHEMA
-from tastewatch.streaming.job import StreamJob, each_batch
-from tastewatch.streaming.state import SensorHistories
+from tastewatch.streaming.job import Batch, StreamJob, each_batch
+from tastewatch.streaming.state import SensorHistories, add_to_totals, drop_copies
 from tastewatch.workspace import in_parallel
 
-STATISTICS = "sensor bigint, n bigint, total double, total_squares double, mean double, stddev double, warmed_up boolean"
+STATISTICS = (
+    "sensor bigint, n bigint, total double, total_squares double, mean double, stddev double, warmed_up boolean"
+)
 MINUTES = (
     "sensor bigint, minute_start timestamp, n_readings bigint, "
     "avg_latency double, min_latency double, max_latency double"
@@ -42,15 +45,16 @@ class LatencyFlagger(StreamJob):
         self.histories.start_from(with_latency(readings))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        used = stream.where("sensor IS NOT NULL").select(*self.arrival, "sensor", finite_or_null("latency").alias("latency"))
-        self.flags.layout = f"{used.schema.toDDL()}, n_before bigint, abnormal int"
+        latency = finite_or_null("latency").alias("latency")
+        used = stream.where("sensor IS NOT NULL").select(*self.arrival, "sensor", latency)
+        self.flags.schema = f"{used.schema.toNullable().toDDL()}, n_before bigint, abnormal int"
         return {"flags": each_batch(used, self._process)}
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: Batch) -> None:
         def append_flags() -> None:
-            self.flags.append(self.histories.flag(batch, self.arrival, batch_id), batch_id)
+            self.flags.append(self.histories.flag(batch.rows, self.arrival, batch.id), batch.id)
 
-        in_parallel(self.spark, [append_flags, partial(self.histories.add, batch, batch_id)])
+        in_parallel(self.spark, [append_flags, partial(self.histories.add, batch.rows, batch.id)])
 
 
 class SensorStatistics(StreamJob):
@@ -59,7 +63,7 @@ class SensorStatistics(StreamJob):
     def __init__(self, spark: SparkSession, output: str, band: Band = Band()):
         super().__init__(spark, output)
         self.band = band
-        self.statistics = self.table("statistics", "sensor", layout=STATISTICS)
+        self.statistics = self.table("statistics", "sensor", schema=STATISTICS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         statistics = (
@@ -80,7 +84,7 @@ class SensorStatistics(StreamJob):
                 self.band.is_warm().alias("warmed_up"),
             )
         )
-        return {"statistics": each_batch(statistics, self.statistics.upsert).outputMode("update")}
+        return {"statistics": each_batch(statistics, lambda batch: self.statistics.upsert(batch.rows, batch.id))}
 
 
 class MinuteRollup(StreamJob):
@@ -92,31 +96,35 @@ class MinuteRollup(StreamJob):
     def __init__(self, spark: SparkSession, output: str, tolerance_seconds: int = 60):
         super().__init__(spark, output)
         self.tolerance_seconds = tolerance_seconds
-        self.minutes = self.table("minutes", "sensor", "minute_start", layout=MINUTES)
+        self.minutes = self.table("minutes", "sensor", "minute_start", schema=MINUTES)
         self._late_path = f"{self.output.path}/late"
 
     def late(self) -> DataFrame:
+        """The readings that were set aside."""
         return self.spark.read.schema(READING_SCHEMA).parquet(self._late_path)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         used, punctual = measured(stream), is_punctual(self.tolerance_seconds)
         # A clock that runs ahead moves the watermark, and a reading that is as far behind must still pass it.
         delay = f"{2 * self.tolerance_seconds + 1} seconds"
-        minutes = (
-            used.where(punctual)
-            .select("sensor", "measured_at", (F.col("latency") + 0.0).alias("latency"))
-            .withWatermark("measured_at", delay)
-            .dropDuplicates()
-            .groupBy("sensor", F.window("measured_at", "1 minute"))
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.avg("latency").alias("avg_latency"),
-                F.min("latency").alias("min_latency"),
-                F.max("latency").alias("max_latency"),
-            )
-            .selectExpr("sensor", "window.start AS minute_start", "* EXCEPT (sensor, window)")
-        )
+        readings = drop_copies(used.where(punctual).select("sensor", "measured_at", "latency"), "measured_at", delay)
         return {
-            "minutes": each_batch(minutes, self.minutes.upsert).outputMode("update"),
+            "minutes": each_batch(readings, self._process, "measured_at"),
             "late": used.where(~punctual).writeStream.format("parquet").option("path", self._late_path),
         }
+
+    def _process(self, batch: Batch) -> None:
+        singles = batch.rows.select(
+            "sensor",
+            minute_start("measured_at").alias("minute_start"),
+            F.lit(1).alias("n_readings"),
+            *(F.col("latency").alias(name) for name in ("avg_latency", "min_latency", "max_latency")),
+        )
+        merged = [
+            F.sum("n_readings").alias("n_readings"),
+            F.expr("sum(n_readings * avg_latency) / sum(n_readings)").alias("avg_latency"),
+            F.min("min_latency").alias("min_latency"),
+            F.max("max_latency").alias("max_latency"),
+        ]
+        is_recent = F.col("minute_start") >= minute_start(F.timestamp_micros(F.lit(batch.oldest)))
+        add_to_totals(self.minutes, singles.groupBy(*self.minutes.key).agg(*merged), merged, batch.id, is_recent)

@@ -1,8 +1,8 @@
-"""What order-dependent jobs carry from one micro-batch to the next.
+"""What jobs carry from one micro-batch to the next.
 
-Spark's keyed state operators send all rows of a key to one task. These jobs keep their state in small
-tables instead and run the batch operators on each micro-batch, which split a hot sensor over many tasks.
-A batch always starts from the state as it was before that batch, so redoing it gives the same result.
+Spark's keyed state functions send all rows of a key to one task. Order-dependent jobs therefore keep their
+state in small tables and run the batch operators on each micro-batch, which split a hot sensor over many
+tasks. A batch always starts from the state as it was before that batch, so redoing it gives the same result.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions import moments
@@ -21,55 +21,82 @@ from tastewatch.sources.store import Table
 from tastewatch.streaming.job import StreamJob
 
 # Clock readings before and after all data, and the batch id of the step that closes a stream.
-DAWN = -(2**62)
-DUSK = 2**62
+BEFORE_ALL = -(2**62)
+AFTER_ALL = 2**62
 CLOSING_BATCH = 2**62
 
 
 @dataclass(frozen=True)
-class Carried:
-    """The rows that the previous batch left, and how far its clock had come."""
+class State:
+    """The rows that the previous batch left in a table, and how far its clock had come."""
 
     rows: DataFrame
-    clock: int
+    clock: int = BEFORE_ALL
 
     @classmethod
-    def into(cls, batch_id: int, table: Table) -> Carried:
+    def before(cls, batch_id: int, table: Table) -> State:
         version = table.version(before_batch=batch_id)
-        return cls(table.read(version), version.notes.get("clock", DAWN)) if version else cls(table.blank(), DAWN)
+        return cls(table.read(version), version.notes.get("clock", BEFORE_ALL)) if version else cls(table.empty())
+
+
+def drop_copies(stream: DataFrame, time: str, delay: str) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Rows are forgotten ``delay`` after their ``time``.
+
+    This is an aggregate because ``dropDuplicates`` on a stream would shuffle all copies of a row to one task.
+    """
+    return (
+        stream.withWatermark(time, delay)
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch"))
+        .where("_first_batch = _last_batch")
+        .select(*stream.columns)
+    )
+
+
+def add_to_totals(
+    table: Table, added: DataFrame, totals: Sequence[Column], batch_id: int, within: Column | None = None
+) -> None:
+    """Upsert the keys in ``added`` with the aggregates ``totals`` over their new and their stored row.
+
+    ``within`` is a condition that all these keys meet, which lets the scan of the table skip the rest.
+    """
+    stored = State.before(batch_id, table).rows
+    touched = (stored if within is None else stored.where(within)).join(added, table.key, "left_semi")
+    table.upsert(added.union(touched.select(*added.columns)).groupBy(*table.key).agg(*totals), batch_id)
 
 
 class SensorHistories:
     """The moments of all latencies that each sensor has reported so far."""
 
     def __init__(self, job: StreamJob, band: Band):
-        self.table = job.table("histories", layout=f"sensor bigint, moments {moments.LAYOUT}")
-        self.band = band
+        self.table = job.table("histories", schema=f"sensor bigint, moments {moments.DATA_TYPE}")
+        self._flag_columns = {"n_before": F.col("history.n"), "abnormal": band.flag()}
+        self._moments = moments.of_group("latency")
 
     def start_from(self, readings: DataFrame) -> None:
         """Take recorded ``(sensor, latency)`` rows as the beginning, unless there is a history already."""
         if not self.table.exists():
-            self.table.replace(_moments_by_sensor(readings, "moments"))
+            self.table.replace(readings.groupBy("sensor").agg(self._moments.alias("moments")))
 
     def flag(self, rows: DataFrame, order: Sequence[str], batch_id: int) -> DataFrame:
         """Add ``n_before`` and ``abnormal`` to the rows of a batch."""
-        met = with_history(rows, ["sensor"], order, "latency", prior=Carried.into(batch_id, self.table).rows)
-        return met.withColumns({"n_before": F.col("history.n"), "abnormal": self.band.flag()}).drop("history")
+        prior = State.before(batch_id, self.table).rows
+        met = with_history(rows, ["sensor"], order, "latency", prior=prior)
+        return met.withColumns(self._flag_columns).drop("history")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        both = _moments_by_sensor(rows, "added").join(Carried.into(batch_id, self.table).rows, "sensor", "full")
+        """Take the rows of a batch into the histories."""
+        added = rows.groupBy("sensor").agg(self._moments.alias("added"))
+        both = added.join(State.before(batch_id, self.table).rows, "sensor", "full")
         self.table.replace(both.select("sensor", moments.merge("moments", "added").alias("moments")), batch_id)
 
 
-def _moments_by_sensor(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("sensor").agg(moments.of_group("latency").alias(name))
-
-
 class OpenWindows:
     """Abnormal readings per sensor and second, kept for as long as an unfinished window needs them."""
 
     def __init__(self, job: StreamJob, rule: AlertRule):
-        self.table = job.table("open_windows", layout="sensor bigint, second bigint, n_abnormal bigint")
+        self.table = job.table("open_windows", schema="sensor bigint, second bigint, n_abnormal bigint")
         self.rule = rule
 
     def advance(self, flagged: DataFrame, time: str, clock: int, batch_id: int) -> DataFrame:
@@ -77,7 +104,7 @@ class OpenWindows:
 
         Each window is returned by exactly one batch.
         """
-        before = Carried.into(batch_id, self.table)
+        before = State.before(batch_id, self.table)
         clock = max(clock, before.clock)
         seconds = per_second(flagged.where("abnormal = 1"), time).unionByName(before.rows)
         still_needed = F.col("second") >= before.clock - self.rule.window_seconds
@@ -86,9 +113,10 @@ class OpenWindows:
 
     def unfinished(self) -> DataFrame:
         """The alerts, as far as they are counted, of the windows that no batch has returned yet."""
-        last = Carried.into(CLOSING_BATCH, self.table)
-        return self._alerts(last.rows, last.clock, DUSK)
+        last = State.before(CLOSING_BATCH, self.table)
+        return self._alerts(last.rows, last.clock, AFTER_ALL)
 
     def _alerts(self, seconds: DataFrame, ending_after: int, ending_by: int) -> DataFrame:
         end = F.col("start") + self.rule.window_seconds
-        return alerts_with_onsets(seconds, self.rule).where((end > ending_after) & (end <= ending_by))
+        relevant = seconds.where(F.col("second") >= ending_after - self.rule.window_seconds)
+        return alerts_with_onsets(relevant, self.rule).where((end > ending_after) & (end <= ending_by))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewatch.sources.folder import Folder
+from tastewatch.sources.folder import Folder, OwnEntry
 
 T = TypeVar("T")
 
@@ -20,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SLICE_ROWS_SETTING = "spark.tastewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
+_scoped_folders: ContextVar[list[OwnEntry] | None] = ContextVar("scoped_folders", default=None)
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task is expected to take; larger groups are split."""
@@ -30,11 +33,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job. Sources of unknown size count as huge."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's threshold, so that Spark broadcasts it in a join unasked."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -48,12 +60,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder of this run inside the shared folder. It goes away when the application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"tastewatch-{label}-{uuid.uuid4().hex}"
+    """Make a new folder inside the shared folder. It lasts as long as its :func:`scratch_scope` or the application."""
+    folder = Folder(spark, shared_folder(spark)).reserve(f"tastewatch-{label}")
     folder.create_temporary()
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends. For work whose results are stored."""
+    made: list[OwnEntry] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts the lineage and outlives lost executors.
 
@@ -65,27 +92,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, and aggregates of the stored rows by name."""
-    stored = materialize(rows)
-    return stored, stored.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
-
-
-def materialize_and_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and a row count taken in passing. Retried tasks can only make it too high."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("n_rows")))
-    return stored, observation.get["n_rows"]
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], layout: str) -> DataFrame:
-    """A handful of computed figures as a DataFrame, without starting Python workers for them."""
-    structs = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{layout}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(structs))
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A handful of computed figures, or none, as a DataFrame, without starting Python workers for them."""
+    row_type = f"struct<{schema}>"
+    structs = F.array(*(F.struct(*map(F.lit, row)).cast(row_type) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<{row_type}>")))
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

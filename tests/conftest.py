@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -33,15 +35,29 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def slice_rows(spark: SparkSession) -> Iterator[Callable[[int | None], None]]:
-    """Shrink the slices for one test, so that small input takes the paths meant for large input."""
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change a setting of the session for one test."""
+    changed = set()
+
+    def change(name: str, value: object) -> None:
+        changed.add(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def slice_rows(configure: Callable[[str, object], None]) -> Callable[[int | None], None]:
+    """Shrink the slices and forbid broadcasts, so that small input takes the paths meant for large input."""
 
     def shrink(rows: int | None) -> None:
         if rows:
-            spark.conf.set(SLICE_ROWS_SETTING, rows)
+            configure(SLICE_ROWS_SETTING, rows)
+            configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
-    yield shrink
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    return shrink
 
 
 @pytest.fixture(scope="session")

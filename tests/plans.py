@@ -1,0 +1,26 @@
+"""Reading physical plans."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+
+# Operators that pair every row with every other, or call Python once per row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# A window, its sort, and a shuffle that brings all rows to one task.
+WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition")
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def count_shuffles(rows: DataFrame) -> int:
+    return len(re.findall(r"\bExchange ", plan_of(rows)))
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [operator for operator in UNSCALABLE if operator in plan], plan
+    assert not WINDOW_IN_ONE_TASK.search(plan), plan

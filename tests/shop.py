@@ -27,7 +27,10 @@ LAYOUTS = {
 START = datetime(2025, 1, 14, 23, 58, tzinfo=UTC)
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 # Keys that hash alike, differ only in case, padding or Unicode form, or sort differently in UTF-16.
-ODD_KEYS = ("Aa", "BB", "", "ann", "Ann", "ann ", "007", "7", "caf\xe9", "cafe\u0301", "x\U0001f33f", "x\uff7e", "k" * 700)
+ODD_KEYS = (
+    *("Aa", "BB", "", "ann", "Ann", "ann ", "007", "7"),
+    *("caf\xe9", "cafe\u0301", "x\U0001f33f", "x\uff7e", "k" * 700),
+)
 
 
 def at(seconds: float) -> datetime:

@@ -1,24 +1,69 @@
 import pytest
 
 from tastewatch.cli import main
+from tastewatch.operators.training import AlsSettings
+from tastewatch.plans.recommender import train
 from tastewatch.sources.store import Table
-from tests.shop import deliver, ratings_with_tastes, readings_of
+from tests.compare import assert_same_rows
+from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of
+
+RATINGS = ratings_with_tastes(12, 8, filled=1)
 
 
 def run(*arguments):
     main([str(argument) for argument in arguments])
 
 
-def test_from_text_files_to_recommendations_step_by_step(spark, tmp_path, capsys):
-    (tmp_path / "text").mkdir()
-    lines = (f"{user}::{item}::{round(rating)}" for _, user, item, rating, _ in ratings_with_tastes(12, 8, filled=1))
-    (tmp_path / "text" / "all.txt").write_text("\n".join(lines))
-    run("import", tmp_path / "text", tmp_path / "shop")
-    run("explore", tmp_path / "shop" / "ratings", tmp_path / "profile", "--bucket-width", 1)
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    """A folder with rating text, the table imported from it and a model trained on that."""
+    folder = tmp_path_factory.mktemp("cli")
+    (folder / "text").mkdir()
+    lines = (f"{user}::{item}::{rating:.0f}" for _, user, item, rating, _ in RATINGS)
+    (folder / "text" / "all.txt").write_text("\n".join(lines))
+    run("import", folder / "text", folder)
+    run("export-model", folder / "ratings", folder / "model", "--rank", 2, "--iterations", 2)
+    return folder
+
+
+def test_an_imported_table_is_explored(shop, tmp_path, capsys):
+    run("explore", shop / "ratings", tmp_path, "--bucket-width", 1)
     assert "3.0 - 4.0" in capsys.readouterr().out
-    run("export-model", tmp_path / "shop" / "ratings", tmp_path / "model", "--rank", 2, "--iterations", 2)
-    run("recommend", tmp_path / "lists", "--model", tmp_path / "model", "--length", 3)
-    assert Table(spark, tmp_path / "lists").read().count() == 12 * 3
+
+
+def test_a_csv_file_with_other_column_names_trains_like_the_typed_table(spark, tmp_path, capsys):
+    lines = [f"{user},{item},{rating}" for _, user, item, rating, _ in RATINGS]
+    (tmp_path / "stars.csv").write_text("\n".join(["who,what,stars", *lines]))
+    source = (tmp_path / "stars.csv", tmp_path / "out", "--format", "csv", "--option", "header=true")
+    run("train", *source, "--user", "who", "--item", "what", "--rating", "stars", "--ranks", 2, "--regs", 0.1)
+    printed = capsys.readouterr().out.removeprefix("rank 2, regularisation 0.1: hold-out RMSE ")
+    typed = train(frame(spark, RATINGS, "ratings"), tmp_path / "typed", grid=[AlsSettings(rank=2)])
+    assert float(printed) == pytest.approx(typed.test_rmse)
+
+
+def test_a_saved_model_gives_lists_neighbours_and_clusters(spark, shop, tmp_path):
+    run("recommend", tmp_path / "lists", "--model", shop / "model", "--length", 3)
+    run("similar", "item", tmp_path / "similar", "--model", shop / "model", "--length", 2)
+    run("cluster", "user", tmp_path, "--model", shop / "model", "--clusters", 4)
+    sizes = {name: Table(spark, tmp_path / name).read().count() for name in ("lists", "similar", "centres", "members")}
+    assert sizes == {"lists": 12 * 3, "similar": 8 * 2, "centres": 4, "members": 12}
+
+
+def test_a_saved_model_is_copied_to_another_format(spark, shop, tmp_path):
+    run("copy", shop / "model", tmp_path / "orc", "--to-format", "orc", "--to-option", "compression=zlib")
+    assert_same_rows(spark.read.orc(str(tmp_path / "orc")), Table(spark, shop / "model").read())
+
+
+def test_a_catalog_table_is_shown(spark, capsys):
+    frame(spark, RATINGS, "ratings").createOrReplaceTempView("shown_ratings")
+    run("show", "shown_ratings", "--format", "table", "--rows", 2)
+    assert "only showing top 2 rows" in capsys.readouterr().out
+
+
+def test_a_recorded_feed_is_replayed_against_a_saved_model(spark, shop, tmp_path):
+    deliver(tmp_path / "feed", [(*row, at(-row[0])) for row in RATINGS], "new_ratings")
+    run("watch-model", tmp_path / "feed", tmp_path, "--model", shop / "model", "--replay")
+    assert_same_rows(Table(spark, tmp_path / "day_totals").read().select("n_ratings", "n_scored"), [(96, 96)])
 
 
 def test_the_monitor_reads_what_the_publisher_sent(spark, tmp_path):
@@ -35,7 +80,15 @@ def test_a_query_is_printed(spark, awkward_dir, capsys):
     assert "n_collisions" in capsys.readouterr().out
 
 
-def test_missing_settings_end_with_a_message(spark, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("command", "options", "message"),
+    [
+        ("monitor", ("--topics", "sensor"), "give either brokers or a folder"),
+        ("recommend", ("--model", "no-such-model"), "nothing has been written to no-such-model"),
+        ("show", ("--option", "header"), "expected NAME=VALUE"),
+    ],
+)
+def test_wrong_settings_end_with_a_message(spark, tmp_path, capsys, command, options, message):
     with pytest.raises(SystemExit):
-        run("monitor", tmp_path, "--topics", "sensor")
-    assert "give either brokers or a folder" in capsys.readouterr().err
+        run(command, tmp_path, *options)
+    assert message in capsys.readouterr().err

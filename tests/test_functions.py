@@ -17,7 +17,7 @@ def evaluate(spark, expression, data_type, inputs):
 
 
 def test_decimal_text_is_parsed_strictly(spark):
-    good = {"3": 3.0, " 3.5 ": 3.5, "+.5": 0.5, "-2.": -2.0, "1E2": 100.0, "1e-999": 0.0}
+    good = {"3": 3.0, " 3.5 ": 3.5, "+.5": 0.5, "-2.": -2.0, "1E2": 100.0, "1e-999": 0.0, "-1.5e308": -1.5e308}
     bad = [None, "", " ", ".", "e3", "3,5", "NaN", "Infinity", "1e999", "3d", "0x1p3", "3\n", "\t3", "9" * 50_000 + "x"]
     assert evaluate(spark, numbers.parse_decimal("x"), "string", [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
@@ -53,7 +53,8 @@ def test_calendar_fields_are_in_utc_and_floor_before_the_epoch(spark):
 
 
 def test_multiples_of_a_vector_get_the_same_unit_vector(spark):
-    rows = frame(spark, [([factor * value for value in (0.5, -1.25, 7.0)],) for factor in (0, 1, 3, 11)], "v array<float>")
+    multiples = [([factor * value for value in (0.5, -1.25, 7.0)],) for factor in (0, 1, 3, 11)]
+    rows = frame(spark, multiples, "v array<float>")
     units = [tuple(row.v) for row in to_unit_length(rows, "v", 3).collect()]
     assert len(units) == 3 and len(set(units)) == 1
     assert math.hypot(*units[0]) == pytest.approx(1)
@@ -63,5 +64,6 @@ def test_multiples_of_a_vector_get_the_same_unit_vector(spark):
 def test_merged_moments_do_not_cancel(spark, values):
     rows = frame(spark, enumerate(values), "n int, x double")
     halves = (moments.of_group(F.when(side, F.col("x"))) for side in (F.col("n") < 3, F.col("n") >= 3))
-    deviation = rows.agg(*halves).toDF("a", "b").select(moments.stddev(moments.merge("a", "b"))).first()[0]
+    merged = rows.agg(*halves).toDF("a", "b").select(moments.merge("a", "b").alias("both"))
+    deviation = merged.select(moments.stddev("both")).first()[0]
     assert deviation == pytest.approx(statistics.stdev(values), rel=1e-6, abs=0)

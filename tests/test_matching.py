@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tastewatch.operators.clustering import cluster_vectors
-from tastewatch.operators.matching import best_matches, similarity_groups
+from tastewatch.operators.grouping import similarity_groups
+from tastewatch.operators.matching import best_matches
 from tastewatch.operators.model import FactorModel
 from tastewatch.operators.vector_index import Vectors
 from tastewatch.plans.recommender import RecommendationLists
@@ -37,16 +38,16 @@ def coarse_vectors(seed, count):
 
 @pytest.mark.parametrize("rows_per_slice", [None, 160], ids=["one block", "indexed"])
 @pytest.mark.parametrize("shift", [0, 4], ids=["all around", "one-sided"])
-def test_search_is_exact_with_ties_copies_and_hidden_targets(spark, slice_rows, rows_per_slice, shift):
+def test_search_is_exact_with_ties_copies_and_excluded_targets(spark, slice_rows, rows_per_slice, shift):
     slice_rows(rows_per_slice)
     queries, targets = coarse_vectors(1, 150), coarse_vectors(2, 700) + shift
-    is_hidden = np.random.default_rng(3).random((150, 700)) < np.resize([0, 0, 0.02, 0.6, 0.99, 1], 150)[:, None]
-    hidden = frame(spark, [(f"k{a}", f"k{b}") for a, b in np.argwhere(is_hidden)], "key string, match_key string")
+    is_excluded = np.random.default_rng(3).random((150, 700)) < np.resize([0, 0, 0.02, 0.6, 0.99, 1], 150)[:, None]
+    excluded = frame(spark, [(f"k{a}", f"k{b}") for a, b in np.argwhere(is_excluded)], "key string, match_key string")
     expected = []
     for query, scores in enumerate(queries @ targets.T):
-        best = [target for target in np.argsort(-scores, kind="stable") if not is_hidden[query, target]][:10]
+        best = [target for target in np.argsort(-scores, kind="stable") if not is_excluded[query, target]][:10]
         expected += [(f"k{query}", place, n, f"k{n}", float(scores[n])) for place, n in enumerate(best, start=1)]
-    assert_same_rows(best_matches(vectors_of(spark, queries), vectors_of(spark, targets), 10, hidden), expected)
+    assert_same_rows(best_matches(vectors_of(spark, queries), vectors_of(spark, targets), 10, excluded), expected)
 
 
 def assert_nearly_the_best(lists, keys, match_keys, scores):

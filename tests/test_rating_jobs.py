@@ -5,7 +5,7 @@ import pytest
 
 from tastewatch.operators import ids, profile, splits
 from tastewatch.operators.histogram import Buckets, histogram
-from tastewatch.operators.ratings import RatingColumns, usable, with_rating_ids
+from tastewatch.operators.ratings import ENTITY, RatingColumns, usable, with_rating_ids
 from tastewatch.plans import ratings as plans
 from tastewatch.queries import ratings as queries
 from tastewatch.queries.inputs_sql import USABLE_RATINGS
@@ -39,7 +39,8 @@ def test_an_import_quarantines_bad_lines_and_a_rerun_replaces_its_output(spark,
 
 
 def test_exploring_takes_other_column_names_and_writes_every_report(spark, tmp_path):
-    table = frame(spark, [(1, "tea", "10"), (1, "jam", "9"), (2, "tea", "2.5")], "who int, `what.name` string, stars string")
+    rows = [(1, "tea", "10"), (1, "jam", "9"), (2, "tea", "2.5")]
+    table = frame(spark, rows, "who int, `what.name` string, stars string")
     histograms = plans.explore(table, tmp_path, RatingColumns("who", "what.name", "stars"), bucket_width=4)
     assert_same_rows(
         histograms.read().select("side", "label", "n_keys"),
@@ -70,8 +71,10 @@ def test_buckets_cover_the_whole_range(spark, low, high, width, whole_units, cou
 
 def test_estimated_key_counts_are_close(spark, data_dir, awkward_dir):
     exact_counts = """
-        SELECT period, count(*), count(DISTINCT user_key), count(DISTINCT item_key), count(DISTINCT (user_key, item_key))
-        FROM ratings, unnest(['all', coalesce(strftime(make_timestamp(epoch_us(rated_at)), '%Y-%m'), 'unknown')]) p(period)
+        SELECT period, count(*), count(DISTINCT user_key), count(DISTINCT item_key),
+               count(DISTINCT (user_key, item_key))
+        FROM ratings,
+             unnest(['all', coalesce(strftime(make_timestamp(epoch_us(rated_at)), '%Y-%m'), 'unknown')]) p(period)
         WHERE user_key IS NOT NULL AND item_key IS NOT NULL GROUP BY period ORDER BY period"""
     for folder in (str(data_dir / "sf0.1"), awkward_dir):
         estimates = sorted(rows_of(profile.estimate_key_counts(load_table(spark, folder, "ratings"))))
@@ -83,7 +86,7 @@ def test_estimated_key_counts_are_close(spark, data_dir, awkward_dir):
 def test_too_many_keys_for_dense_ids_are_refused(spark):
     ratings = frame(spark, [("a", "x"), ("b", "x"), ("c", "x")], "user_key string, item_key string")
     with pytest.raises(ValueError, match="3 distinct users"):
-        ids.dense_ids(ratings, most_ids=2)
+        ids.dense_ids(ratings, max_ids=2)
 
 
 def test_the_id_check_catches_colliding_item_hashes(spark):
@@ -93,7 +96,7 @@ def test_the_id_check_catches_colliding_item_hashes(spark):
 
 
 def test_new_keys_are_numbered_on_and_only_once(spark, tmp_path):
-    id_maps = Table(spark, tmp_path, plans.ENTITY)
+    id_maps = Table(spark, tmp_path, ENTITY)
     id_maps.replace(frame(spark, [("user", "bob", 41)], "side string, entity_key string, entity_id bigint"))
     ratings = frame(spark, [("ann", "tea"), ("bob", None)], "user_key string, item_key string")
     for _ in range(2):
@@ -137,7 +140,11 @@ def test_folds_divide_a_training_set_evenly_and_know_what_is_scorable(spark, awk
 
 def test_merging_keeps_newer_ratings_and_can_be_repeated(spark, tmp_path):
     stored = [(9, "ann", "tea", 1.0, at(5)), (8, "bob", "tea", 2.0, at(5))]
-    feed = [(1, "ann", "tea", 3.0, at(4), at(9)), (2, "bob", "tea", 4.0, at(5), at(9)), (3, None, "tea", 5.0, None, at(9))]
+    feed = [
+        (1, "ann", "tea", 3.0, at(4), at(9)),
+        (2, "bob", "tea", 4.0, at(5), at(9)),
+        (3, None, "tea", 5.0, None, at(9)),
+    ]
     latest = plans.LatestRatings(spark, tmp_path)
     latest.start_from(frame(spark, stored, "ratings"))
     for _ in range(2):

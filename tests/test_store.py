@@ -7,35 +7,35 @@ from tastewatch.sources.store import Table
 from tests.compare import assert_same_rows
 from tests.shop import frame
 
-LAYOUT = "key string, value int"
+SCHEMA = "key string, value int"
 
 
 def test_an_unwritten_table_is_empty_or_missing(spark, tmp_path):
-    assert Table(spark, tmp_path, layout=LAYOUT).read().dtypes == [("key", "string"), ("value", "int")]
+    assert Table(spark, tmp_path, schema=SCHEMA).read().dtypes == [("key", "string"), ("value", "int")]
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
     table = Table(spark, tmp_path)
-    table.replace(frame(spark, [("a", 1)], LAYOUT))
+    table.replace(frame(spark, [("a", 1)], SCHEMA))
     with pytest.raises(PySparkException):
-        table.replace(frame(spark, [("b", 2)], LAYOUT).withColumn("value", F.raise_error("broken").cast("int")))
+        table.replace(frame(spark, [("b", 2)], SCHEMA).withColumn("value", F.raise_error("broken").cast("int")))
     assert_same_rows(Table(spark, tmp_path).read(), [("a", 1)])
 
 
 def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
     table = Table(spark, tmp_path, ["key"])
-    table.replace(frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], LAYOUT))
-    table.upsert(frame(spark, [("a", 6), (None, 7)], LAYOUT), cleared=frame(spark, [("a",), ("c",)], "key string"))
+    table.replace(frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], SCHEMA))
+    table.upsert(frame(spark, [("a", 6), (None, 7)], SCHEMA), cleared=frame(spark, [("a",), ("c",)], "key string"))
     assert_same_rows(table.read(), [("a", 6), ("b", 3), (None, 7)])
-    table.upsert(frame(spark, [("c", 8), ("a", 9)], LAYOUT))
+    table.upsert(frame(spark, [("c", 8), ("a", 9)], SCHEMA))
     assert_same_rows(Table(spark, tmp_path).read(), [("a", 9), ("b", 3), ("c", 8), (None, 7)])
 
 
 def test_a_replayed_batch_changes_nothing_and_sees_the_state_before_it(spark, tmp_path):
     for batch_id in (0, 1, 1, 0):
-        Table(spark, tmp_path).append(frame(spark, [("a", batch_id)], LAYOUT), batch_id)
+        Table(spark, tmp_path).append(frame(spark, [("a", batch_id)], SCHEMA), batch_id)
     table = Table(spark, tmp_path)
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
     assert_same_rows(table.read(table.version(before_batch=1)), [("a", 0)])
@@ -46,19 +46,19 @@ def test_a_replayed_batch_changes_nothing_and_sees_the_state_before_it(spark, tm
 def test_a_long_run_merges_its_parts_and_removes_only_its_own_files(spark, tmp_path, monkeypatch, key):
     monkeypatch.setattr(store, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(store, "KEPT_VERSIONS", 2)
-    Table(spark, tmp_path, key).replace(frame(spark, [("old", -1)], LAYOUT))
+    Table(spark, tmp_path, key).replace(frame(spark, [("old", -1)], SCHEMA))
     earlier_files = set(tmp_path.rglob("*"))
     table, changes = Table(spark, tmp_path, key), [(f"k{n % 4}", n) for n in range(10)]
     for batch_id, change in enumerate(changes):
-        (table.upsert if key else table.append)(frame(spark, [change], LAYOUT), batch_id)
+        (table.upsert if key else table.append)(frame(spark, [change], SCHEMA), batch_id)
     assert_same_rows(table.read(), [("old", -1), *(dict(changes).items() if key else changes)])
     assert len(table.version().parts) == 3
     assert earlier_files <= set(tmp_path.rglob("*"))
     assert len(table.unused_folders()) == 1
 
 
-def test_marked_rows_expire(spark, tmp_path):
+def test_old_additions_expire(spark, tmp_path):
     table = Table(spark, tmp_path)
-    for mark in (1, 2, 3):
-        table.append(frame(spark, [("a", mark)], LAYOUT), mark=mark, expire_below=mark - 1)
+    for second in (1, 2, 3):
+        table.append(frame(spark, [("a", second)], SCHEMA), newest=second, expire_before=second - 1)
     assert_same_rows(table.read(), [("a", 2), ("a", 3)])

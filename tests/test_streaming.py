@@ -12,7 +12,7 @@ from tastewatch.queries import streams_sql
 from tastewatch.queries.inputs import stored_model
 from tastewatch.queries.inputs_sql import DECODED_MESSAGES, MEASURED_READINGS
 from tastewatch.sources.replay import Replay
-from tastewatch.sources.tables import MESSAGE_ARRIVAL, RATING_ARRIVAL, READING_ARRIVAL, load_table, watch_table
+from tastewatch.sources.tables import ARRIVAL, load_table, watch_table
 from tastewatch.sources.text import watch_lines
 from tastewatch.sources.topics import Topics
 from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
@@ -25,7 +25,6 @@ from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorSta
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of
 
-ARRIVAL = {"sensor_readings": READING_ARRIVAL, "sensor_messages": MESSAGE_ARRIVAL, "new_ratings": RATING_ARRIVAL}
 # Eleven ordinary latencies, then eight that are each far beyond all before them.
 RUNAWAY = [9, 11] * 5 + [9] + [10**n for n in range(2, 10)]
 
@@ -126,6 +125,19 @@ def test_model_errors_recover(spark, run_with_crash, awkward_dir):
     assert_same_rows(tracker.daily_errors(), run_sql(awkward_dir, streams_sql.STREAM_MODEL_ERROR))
 
 
+def test_copies_that_arrive_in_a_later_batch_still_count_once(spark, tmp_path):
+    first, second = (1, "ann", "tea", 4.0, None, at(0)), (2, "bob", "tea", 2.0, None, at(0))
+    readings = readings_of([0.0, 6.0])
+    summaries, rollup = ItemSummaries(spark, tmp_path / "items"), MinuteRollup(spark, tmp_path / "minutes")
+    for feed, resent in (([first] * 40, readings[:1]), ([first, second], [(7, 1, -0.0, at(0), at(1)), readings[1]])):
+        deliver(tmp_path / "feed", feed, "new_ratings")
+        deliver(tmp_path / "readings", resent, "sensor_readings")
+        summaries.run(watch_table(spark, str(tmp_path / "feed"), "new_ratings"))
+        rollup.run(watch_table(spark, str(tmp_path / "readings"), "sensor_readings"))
+    assert_same_rows(summaries.summaries(), [("tea", 3.0, 2, 2)])
+    assert_same_rows(rollup.minutes.read(), [(1, at(0), 2, 3.0, 0.0, 6.0)])
+
+
 def test_a_notification_is_written_while_the_stream_runs_even_if_its_first_write_fails(spark, tmp_path, monkeypatch):
     deliver(tmp_path / "in", readings_of(RUNAWAY + [10] * 20), "sensor_readings")
     stream = watch_table(spark, str(tmp_path / "in"), "sensor_readings")
@@ -189,9 +201,8 @@ def test_each_text_file_is_loaded_once(spark, tmp_path):
         loader.run(watch_lines(spark, str(tmp_path / "in")))
         forget_last_commit(tmp_path / "out")
     assert_same_rows(loader.ratings.read(), [("ann", "tea", 4.0), ("bob", "tea", 2.0), ("bob", "jam", 3.0)])
-    assert_same_rows(
-        loader.quarantine.read().select("file_name", "reason"), [("a.txt", "rating_not_numeric"), ("b.txt", "field_count")]
-    )
+    refused = loader.quarantine.read().select("file_name", "reason")
+    assert_same_rows(refused, [("a.txt", "rating_not_numeric"), ("b.txt", "field_count")])
     assert_same_rows(loader.load_log(), [("a.txt", 2, 1, 1, 4.0), ("b.txt", 3, 2, 1, 2.5)])
 
 
@@ -201,10 +212,11 @@ def test_the_live_monitor_keeps_reporting_an_alert_after_the_last_message(spark,
     monitor = LiveMonitor(spark, tmp_path / "out", report=reports.append)
     deliver(tmp_path / "in", messages_of(readings[:8])[::-1], "sensor_messages")
     try:
-        monitor.start(Topics(("latency",), folder=str(tmp_path / "in")).watch(spark))
+        _, dashboard = monitor.start(Topics(("latency",), folder=str(tmp_path / "in")).watch(spark))
         wait_until(lambda: reports)
         deliver(tmp_path / "in", messages_of(readings[8:])[::-1], "sensor_messages")
         wait_until(lambda: sum(report.endswith("sensor 4: 8") for report in reports) >= 2)
+        dashboard.processAllAvailable()
     finally:
         monitor.stop()
     assert reports[0].endswith("no alerts")
@@ -216,7 +228,8 @@ def test_the_live_monitor_keeps_reporting_an_alert_after_the_last_message(spark,
 def test_only_a_better_model_goes_into_service(spark, tmp_path):
     ratings = ratings_with_tastes()
     history = frame(spark, [row for row in ratings if row[0] % 8 > 2], "ratings")
-    outdated = FactorModel.of(frame(spark, [(0, "u0", [1.0])], "user_factors"), frame(spark, [(0, "i0", [9.0])], "item_factors"))
+    users, items = frame(spark, [(0, "u0", [1.0])], "user_factors"), frame(spark, [(0, "i0", [9.0])], "item_factors")
+    outdated = FactorModel.of(users, items)
     good, useless = AlsSettings(rank=4), AlsSettings(rank=1, reg=100, iterations=1)
     for part, (settings, retrain_after) in enumerate([(good, 100), (useless, 100), (good, 10_000)]):
         deliver(tmp_path / "in", [(*row, at(part)) for row in ratings[part::8]], "new_ratings")

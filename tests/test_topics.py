@@ -30,10 +30,12 @@ def test_incomplete_or_conflicting_settings_are_refused(settings):
 
 
 def test_several_topics_make_one_rate_limited_subscription():
-    assert Topics(("a", "b"), brokers=BROKERS, messages_per_batch=5).kafka_options() == {
+    topics = Topics(("a", "b"), brokers=BROKERS, messages_per_batch=5, options={"startingOffsets": "earliest"})
+    assert topics.kafka_options() == {
         "kafka.bootstrap.servers": BROKERS,
         "subscribe": "a,b",
         "maxOffsetsPerTrigger": "5",
+        "startingOffsets": "earliest",
     }
 
 
@@ -43,7 +45,8 @@ def test_published_latencies_decode_to_the_same_bits_and_the_rest_is_set_aside(s
     undated = [(93, 1, 2.5, None, at(8))]
     topics = Topics(("sensor",), folder=str(tmp_path / "log"))
     publish_readings(frame(spark, encodable + others + undated, "sensor_readings"), topics, tmp_path / "aside")
-    publish_readings(frame(spark, undated, "sensor_readings"), Topics(("sensors",), folder=topics.folder), tmp_path / "b")
+    other_topic = Topics(("sensors",), folder=topics.folder)
+    publish_readings(frame(spark, undated, "sensor_readings"), other_topic, tmp_path / "other")
 
     for reader in (topics, Topics(pattern="s.nsor", folder=topics.folder)):
         decoded = decode_messages(reader.read(spark)).select("msg_offset", "sensor", "latency", "appended_at")

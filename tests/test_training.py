@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tastewatch.operators import evaluation
 from tastewatch.operators.model import FactorModel, ModelStore
-from tastewatch.operators.training import AlsSettings, TrainingSet, Trial, best_trial, settings_grid
+from tastewatch.operators.training import AlsSettings, TrainingSet
+from tastewatch.operators.tuning import Trial, best_trial, settings_grid
 from tastewatch.plans import end_to_end, recommender
 from tastewatch.queries import models
 from tastewatch.queries.inputs_sql import USABLE_FEED
@@ -84,7 +85,8 @@ def test_held_out_ratings_do_not_influence_the_model(spark, tmp_path):
     test_ids = [row.rating_id for row in honest.scored_test_rows.collect()]
     spoiled = data.rows.withColumn("rating", F.when(F.col("rating_id").isin(test_ids), 99.0).otherwise(F.col("rating")))
     other = recommender.tune(data.keeping(spoiled), tmp_path / "spoiled", SMALL_GRID)
-    assert_same_rows(*(run.scored_test_rows.select("rating_id", "prediction") for run in (honest, other)), tolerance=1e-4)
+    predictions = (run.scored_test_rows.select("rating_id", "prediction") for run in (honest, other))
+    assert_same_rows(*predictions, tolerance=1e-4)
 
     board = Table(spark, tmp_path / "honest" / "leaderboard").read().orderBy("mean_rmse").collect()
     assert [(row.reg, row.is_best) for row in board] == [(0.1, True), (10.0, False)]
@@ -121,7 +123,8 @@ def test_a_reloaded_model_predicts_the_same_and_a_new_one_replaces_it_whole(spar
 
 
 def test_vectors_of_different_lengths_are_refused(spark):
-    users, items = frame(spark, [(1, "ann", [1.0, 2.0])], "user_factors"), frame(spark, [(1, "tea", [1.0])], "item_factors")
+    users = frame(spark, [(1, "ann", [1.0, 2.0])], "user_factors")
+    items = frame(spark, [(1, "tea", [1.0])], "item_factors")
     with pytest.raises(ValueError, match="1 to 2"):
         FactorModel.of(users, items)
 
@@ -176,7 +179,8 @@ def test_unscored_rows_do_not_spoil_the_error(spark):
 def test_the_whole_product_resumes_after_a_stop_and_lists_the_saved_models_best_items(spark, tmp_path, monkeypatch):
     text, output = tmp_path / "text", tmp_path / "product"
     text.mkdir()
-    (text / "all.txt").write_text("".join(f"{user}::{item}::{rating}\n" for _, user, item, rating, _ in PAST) + "junk\n")
+    lines = [f"{user}::{item}::{rating}" for _, user, item, rating, _ in PAST]
+    (text / "all.txt").write_text("\n".join([*lines, "a made-up broken line"]))
 
     def stopped(*_):
         raise InterruptedError

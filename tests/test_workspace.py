@@ -1,8 +1,16 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tastewatch.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tastewatch.workspace import (
+    SHARED_FOLDER_SETTING,
+    in_parallel,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -14,3 +22,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
+    def new_folder():
+        return Path(scratch_folder(spark, "test").removeprefix("file:"))
+
+    outside = new_folder()
+    with pytest.raises(InterruptedError), scratch_scope():
+        inside = [new_folder(), *in_parallel(spark, [new_folder])]
+        assert all(folder.exists() for folder in inside)
+        raise InterruptedError
+    assert outside.exists() and not any(folder.exists() for folder in inside)
