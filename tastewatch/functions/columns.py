@@ -21,7 +21,7 @@ def computed_once(value: Column) -> Column:
     """``value``, evaluated a single time per row.
 
     The optimizer copies an ordinary column's expression into every filter that mentions it, which multiplies
-    the cost of parsing. It leaves the output of a generator alone.
+    the cost of parsing and can make code too long to compile. It leaves the output of a generator alone.
     """
     return F.explode(F.array(value))
 

@@ -1,6 +1,6 @@
 """Alerts: too many abnormal latencies of one sensor within a sliding window.
 
-Readings are first counted per sensor and second, so the windows' cost does not depend on how busy a sensor is.
+Readings are counted per sensor and second or window before any shuffle, so a busy sensor weighs no more than others.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions.clock import epoch_second
+from tastewatch.functions.columns import aggregate_rows, computed_once
 from tastewatch.operators.anomalies import Band, flag_against_past, with_sensor_history
 from tastewatch.operators.ordered import consecutive_runs
 
@@ -40,7 +41,8 @@ class AlertRule:
 
 def per_second(flagged: DataFrame, time: str, *more: Column) -> DataFrame:
     """``(sensor, second, n_abnormal)`` and further aggregates of flagged readings."""
-    return flagged.groupBy("sensor", epoch_second(time).alias("second")).agg(F.sum("abnormal").alias("n_abnormal"), *more)
+    seconds = flagged.groupBy("sensor", epoch_second(time).alias("second"))
+    return seconds.agg(F.sum("abnormal").alias("n_abnormal"), *more)
 
 
 def _in_windows(seconds: DataFrame, earliest: int, latest: int = 0) -> DataFrame:
@@ -48,7 +50,7 @@ def _in_windows(seconds: DataFrame, earliest: int, latest: int = 0) -> DataFrame
 
 
 def sliding(seconds: DataFrame, rule: AlertRule, *aggregates: Column) -> DataFrame:
-    """Aggregate per-second rows by sensor and by the ``start`` of every window that holds them."""
+    """Aggregate rows with an epoch ``second`` by sensor and by the ``start`` of every window that holds them."""
     return _in_windows(seconds, 1 - rule.window_seconds).groupBy("sensor", "start").agg(*aggregates)
 
 
@@ -73,8 +75,9 @@ def _total(name: str) -> Column:
 
 def alert_windows(readings: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """Every sensor and window of measurement time in which it alerts, with its abnormal and all readings."""
-    seconds = per_second(flag_against_past(readings, rule.band), "measured_at", F.count("*").alias("n_readings"))
-    windows = sliding(seconds, rule, _total("n_abnormal"), _total("n_readings"))
+    # Unlike ``F.window``, this keeps the partitioning by sensor that flagging has made.
+    flagged = flag_against_past(readings, rule.band).withColumn("second", epoch_second("measured_at"))
+    windows = sliding(flagged, rule, F.sum("abnormal").alias("n_abnormal"), F.count("*").alias("n_readings"))
     return windows.where(rule.fires()).select("sensor", *rule.window_bounds(), "n_abnormal", "n_readings")
 
 
@@ -112,7 +115,8 @@ def backtest(
     variants = {(width, limit): f"{counts[width]}_{limit}" for width, limit in product(sigmas, thresholds)}
     seconds = (
         with_sensor_history(readings)
-        .where(replace(rule.band, sigmas=min(sigmas)).flag() == 1)
+        .withColumn("abnormal", computed_once(replace(rule.band, sigmas=min(sigmas)).flag()))
+        .where("abnormal = 1")
         .groupBy("sensor", epoch_second("measured_at").alias("second"))
         .agg(*(F.sum(replace(rule.band, sigmas=width).flag()).alias(name) for width, name in counts.items()))
     )
@@ -125,9 +129,9 @@ def backtest(
             F.lit(limit).alias("threshold"),
             # Each reading lies in as many windows as a window has seconds.
             F.expr(f"coalesce(sum({counts[width]}), 0) div {rule.window_seconds}").alias("n_abnormal"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("n_alerts"),
+            F.zeroifnull(F.sum(name)).alias("n_alerts"),
             F.count_if(F.col(name) > 0).alias("n_sensors"),
         )
         for (width, limit), name in variants.items()
     )
-    return sensors.agg(F.array(*results).alias("rows")).select(F.inline("rows"))
+    return aggregate_rows(sensors, results)

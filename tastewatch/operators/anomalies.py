@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions import moments
 from tastewatch.functions.clock import MICROS, epoch_period, micros_between
+from tastewatch.functions.columns import computed_once
 from tastewatch.functions.numbers import is_finite
 from tastewatch.kernels.bands import Limits
 from tastewatch.operators.ordered import consecutive_runs, with_history
@@ -90,7 +91,7 @@ def running_stats(readings: DataFrame, band: Band = Band()) -> DataFrame:
 
 def flag_against_past(readings: DataFrame, band: Band = Band()) -> DataFrame:
     """Add ``abnormal`` against the sensor's whole past. Abnormal values join that past, so the band adapts."""
-    return with_sensor_history(readings).withColumn("abnormal", band.flag()).drop("history")
+    return with_sensor_history(readings).withColumn("abnormal", computed_once(band.flag())).drop("history")
 
 
 def flag_against_recent(readings: DataFrame, band: Band = Band(), seconds: int = 60) -> DataFrame:
@@ -125,7 +126,7 @@ def flag_against_recent(readings: DataFrame, band: Band = Band(), seconds: int =
 def slow_runs(readings: DataFrame, band: Band = Band(), longer_than: int = 5) -> DataFrame:
     """The runs of more than ``longer_than`` consecutive readings of a sensor that lie above its band."""
     is_slow = (band.flag() == 1) & (F.col("latency") > F.col("history.mean"))
-    slow = with_sensor_history(readings).where(is_slow)
+    slow = with_sensor_history(readings).withColumn("is_slow", computed_once(is_slow)).where("is_slow")
     slow = slow.withColumns({"place": F.col("history.n"), "first": F.struct(*MEASUREMENT_ORDER)})
     n_readings = F.col("run_end") - F.col("run_start") + 1
     return (

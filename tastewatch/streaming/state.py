@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions import moments
+from tastewatch.functions.columns import computed_once
 from tastewatch.operators.alerts import AlertRule, alerts_with_onsets, per_second
 from tastewatch.operators.anomalies import Band
 from tastewatch.operators.ordered import with_history
@@ -71,7 +72,7 @@ class SensorHistories:
 
     def __init__(self, job: StreamJob, band: Band):
         self.table = job.table("histories", schema=f"sensor bigint, moments {moments.DATA_TYPE}")
-        self._flag_columns = {"n_before": F.col("history.n"), "abnormal": band.flag()}
+        self._flag_columns = {"n_before": F.col("history.n"), "abnormal": computed_once(band.flag())}
         self._moments = moments.of_group("latency")
 
     def start_from(self, readings: DataFrame) -> None:
