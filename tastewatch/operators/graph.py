@@ -81,10 +81,10 @@ def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
             core = degrees.withColumnRenamed("degree", "n_core")
             return core.join(first_degrees.withColumnRenamed("degree", "n_links"), list(ENTITY))
         n_tasks = math.ceil(n_fragile_ends / 2 / slice_rows(links.sparkSession))
-        fallen = _cascade(links, degrees.where(is_fragile), min_links, n_tasks)
-        staying = materialize(degrees.where(~is_weak).join(fallen, list(ENTITY), "left_anti"))
-        ends = ((one_side(staying, side), f"{side}_key") for side in SIDES)
-        links = materialize(lookup(links, *ends, how="left_semi"))
+        dragged_along = _cascade(links, degrees.where(is_fragile), min_links, n_tasks)
+        fallen = materialize(degrees.where(is_weak).select(*ENTITY).union(dragged_along))
+        ends = ((one_side(fallen, side), f"{side}_key") for side in SIDES)
+        links = materialize(lookup(links, *ends, how="left_anti"))
         degrees = _degrees(links)
 
 

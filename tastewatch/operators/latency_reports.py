@@ -12,6 +12,7 @@ from tastewatch.operators.anomalies import measured
 from tastewatch.operators.skew import lookup
 from tastewatch.sources.topics import decode_messages
 
+# How far back the dashboard looks.
 DASHBOARD_SECONDS = 30
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A percentile's position is off by at most one part in this many.

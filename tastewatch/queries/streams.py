@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastewatch.queries.inputs import stored_model
 from tastewatch.sources.replay import Replay
-from tastewatch.sources.tables import MESSAGE_ARRIVAL, RATING_ARRIVAL, READING_ARRIVAL, load_table
+from tastewatch.sources.tables import ARRIVAL, MESSAGE_ARRIVAL, load_table
 from tastewatch.sources.topics import EVERY_TOPIC, Topics, decode_messages
 from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
 from tastewatch.streaming.dashboard import LatencyDashboard
+from tastewatch.streaming.job import StreamJob
 from tastewatch.streaming.live import LiveMonitor
 from tastewatch.streaming.presence import SessionMonitor, SilenceWatch
 from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, RatingFileLoader
 from tastewatch.streaming.refresh import ModelRefresher
 from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
-from tastewatch.workspace import scratch_folder
+from tastewatch.workspace import scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -26,67 +27,67 @@ LIVE_BATCH_BYTES = 16 << 20
 RETRAIN_AFTER_RATINGS = 100
 
 
-def _readings(spark: SparkSession, sf_dir: str) -> Replay:
-    return Replay.of_table(load_table(spark, sf_dir, "sensor_readings"), READING_ARRIVAL)
+def _replay(spark: SparkSession, sf_dir: str, table: str, delivery_bytes: int | None = None) -> Replay:
+    return Replay.of_table(load_table(spark, sf_dir, table), ARRIVAL[table], delivery_bytes=delivery_bytes)
 
 
-def _messages(spark: SparkSession, sf_dir: str, delivery_bytes: int | None = None) -> Replay:
-    return Replay.of_table(load_table(spark, sf_dir, "sensor_messages"), MESSAGE_ARRIVAL, delivery_bytes=delivery_bytes)
+@scratch_scope()
+def _backfill(job: StreamJob, sf_dir: str, table: str) -> None:
+    job.backfill(_replay(job.spark, sf_dir, table))
 
 
-def _feed(spark: SparkSession, sf_dir: str) -> Replay:
-    return Replay.of_table(load_table(spark, sf_dir, "new_ratings"), RATING_ARRIVAL)
+@scratch_scope()
+def _backfill_all_topics(job: StreamJob, sf_dir: str, delivery_bytes: int | None = None) -> None:
+    replay = _replay(job.spark, sf_dir, "sensor_messages", delivery_bytes)
+    job.backfill(replay, Topics(pattern=EVERY_TOPIC, folder=replay.inbox).watch(job.spark))
 
 
 def monitor_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts that the monitor raises on the raw messages of all topics."""
-    replay, monitor = _messages(spark, sf_dir), LatencyMonitor(spark, scratch_folder(spark, "monitor"))
-    monitor.backfill(replay, Topics(pattern=EVERY_TOPIC, folder=replay.inbox).watch(spark))
+    monitor = LatencyMonitor(spark, scratch_folder(spark, "monitor"))
+    _backfill_all_topics(monitor, sf_dir)
     return monitor.close()
 
 
-def _replayed_live_monitor(spark: SparkSession, sf_dir: str) -> LiveMonitor:
-    replay = _messages(spark, sf_dir, LIVE_BATCH_BYTES)
-    monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
-    monitor.backfill(replay, Topics(pattern=EVERY_TOPIC, folder=replay.inbox).watch(spark))
-    return monitor
-
-
 def monitor_live_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts that the live monitor reports, batch by batch, by the wall clock."""
-    return _replayed_live_monitor(spark, sf_dir).alerts.read()
+    monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
+    _backfill_all_topics(monitor, sf_dir, LIVE_BATCH_BYTES)
+    return monitor.alerts.read()
 
 
 def live_monitor_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A snapshot of the live monitor's state store after the last message: each sensor's count, mean and deviation."""
-    return _replayed_live_monitor(spark, sf_dir).state()
+    monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
+    _backfill_all_topics(monitor, sf_dir, LIVE_BATCH_BYTES)
+    return monitor.state()
 
 
 def publish_latency_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a dashboard gets from ``sensor_data``: the last thirty seconds of the messages."""
     dashboard = LatencyDashboard(spark, scratch_folder(spark, "dashboard"))
-    dashboard.backfill(_messages(spark, sf_dir))
+    _backfill_all_topics(dashboard, sf_dir)
     return dashboard.recent.shown()
 
 
 def notify_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outbox: one notification for each time that a sensor starts alerting."""
     notifier = AlertNotifier(spark, scratch_folder(spark, "notify"))
-    notifier.backfill(_readings(spark, sf_dir))
+    _backfill(notifier, sf_dir, "sensor_readings")
     return notifier.close()
 
 
 def stream_event_time_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts by time of measurement, from readings that may be ten seconds early or late."""
     monitor = EventTimeMonitor(spark, scratch_folder(spark, "event-time"))
-    monitor.backfill(_readings(spark, sf_dir))
+    _backfill(monitor, sf_dir, "sensor_readings")
     return monitor.close()
 
 
 def stream_latency_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading flagged on arrival against its sensor's running mean and deviation."""
     flagger = LatencyFlagger(spark, scratch_folder(spark, "flags"))
-    flagger.backfill(_readings(spark, sf_dir))
+    _backfill(flagger, sf_dir, "sensor_readings")
     return flagger.flags.read().select("reading_id", "sensor", "n_before", "abnormal")
 
 
@@ -94,43 +95,45 @@ def stream_warm_start_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid message flagged on arrival, by a monitor that starts from the recorded readings."""
     flagger = LatencyFlagger(spark, scratch_folder(spark, "warm-start"), arrival=MESSAGE_ARRIVAL)
     flagger.warm_up(load_table(spark, sf_dir, "sensor_readings"))
-    replay = _messages(spark, sf_dir)
-    flagger.backfill(replay, decode_messages(replay.stream).where("status = 'ok'"))
+    with scratch_scope():
+        replay = _replay(spark, sf_dir, "sensor_messages")
+        flagger.backfill(replay, decode_messages(replay.stream).where("status = 'ok'"))
     return flagger.flags.read().select("topic", "msg_partition", "msg_offset", "sensor", "n_before", "abnormal")
 
 
 def stream_sensor_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the monitor holds normal for each sensor after the last reading."""
     job = SensorStatistics(spark, scratch_folder(spark, "statistics"))
-    job.backfill(_readings(spark, sf_dir))
+    _backfill(job, sf_dir, "sensor_readings")
     return job.statistics.read()
 
 
 def stream_expiring_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sensors' sessions and their abnormal readings, when thirty silent seconds make the monitor forget."""
     monitor = SessionMonitor(spark, scratch_folder(spark, "sessions"))
-    monitor.backfill(_readings(spark, sf_dir))
+    _backfill(monitor, sf_dir, "sensor_readings")
     return monitor.sessions()
 
 
 def stream_silent_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each time that a server sent nothing for more than ten seconds, and when it resumed."""
     watch = SilenceWatch(spark, scratch_folder(spark, "silences"))
-    watch.backfill(_readings(spark, sf_dir))
+    _backfill(watch, sf_dir, "sensor_readings")
     return watch.silences.read()
 
 
 def stream_latency_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Latency per sensor and minute, with resent readings counted once and late ones worked in."""
     rollup = MinuteRollup(spark, scratch_folder(spark, "rollup"))
-    rollup.backfill(_readings(spark, sf_dir))
+    _backfill(rollup, sf_dir, "sensor_readings")
     return rollup.minutes.read()
 
 
 def stream_import_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log of loading the rating text files as they land in a folder."""
     loader = RatingFileLoader(spark, scratch_folder(spark, "loader"))
-    loader.backfill(Replay.of_text_files(load_table(spark, sf_dir, "rating_lines")))
+    with scratch_scope():
+        loader.backfill(Replay.of_text_files(load_table(spark, sf_dir, "rating_lines")))
     return loader.load_log()
 
 
@@ -138,14 +141,14 @@ def stream_item_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every item's mean rating and count, from the ratings and then from the feed."""
     job = ItemSummaries(spark, scratch_folder(spark, "items"))
     job.start_from(load_table(spark, sf_dir, "ratings"))
-    job.backfill(_feed(spark, sf_dir))
+    _backfill(job, sf_dir, "new_ratings")
     return job.summaries()
 
 
 def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored model's error on the feed, by the day of the rating."""
     tracker = ModelErrorTracker(spark, scratch_folder(spark, "errors"), stored_model(spark, sf_dir))
-    tracker.backfill(_feed(spark, sf_dir))
+    _backfill(tracker, sf_dir, "new_ratings")
     return tracker.daily_errors()
 
 
@@ -154,5 +157,5 @@ def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = load_table(spark, sf_dir, "ratings")
     refresher = ModelRefresher(spark, scratch_folder(spark, "refresh"), history, RETRAIN_AFTER_RATINGS)
     refresher.start_from(stored_model(spark, sf_dir))
-    refresher.backfill(_feed(spark, sf_dir))
+    _backfill(refresher, sf_dir, "new_ratings")
     return refresher.contests.read()

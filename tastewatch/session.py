@@ -6,15 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No result depends on these settings, and sizing is left to ``spark-submit``.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # ALS shuffles its vectors as JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Micro-batches repeat the same plans. Keep their compiled code, and share it between streaming queries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Sizing is left to ``spark-submit``; no result depends on these settings."""
-    builder = (
-        SparkSession.builder.appName("tastewatch")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """Start or join a session. ``settings`` take precedence over the defaults."""
+    builder = SparkSession.builder.appName("tastewatch").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastewatch.functions.columns import computed_once
 from tastewatch.functions.numbers import parse_decimal
 
+# What stands between the fields of a line.
 DELIMITER = "::"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # How Spark spells an empty value in a folder name.

@@ -10,6 +10,7 @@ from tastewatch.operators.latency_reports import DASHBOARD_SECONDS, as_dashboard
 from tastewatch.sources.topics import decode_messages
 from tastewatch.streaming.job import Batch, StreamJob, each_batch
 
+# The name under which dashboards find the rows, and how long rows are kept for queries that are still running.
 VIEW = "sensor_data"
 KEPT_SECONDS = 60
 

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from os import PathLike
+from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tastewatch.workspace import cached
 
 BATCH_INTERVAL = "1 second"
 NO_PAUSE = "0 seconds"
+POLL_SECONDS = 0.01
 
 
 class StreamJob(ABC):
@@ -54,10 +56,11 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def stop(self) -> None:
-        """Stop the job's queries. A batch that is cut short is redone at the next start."""
+    def stop(self, patience_seconds: float = 30) -> None:
+        """Stop the job's queries after their current batch. One that takes too long is cut short and redone later."""
         for query in self.spark.streams.active:
             if (query.name or "").startswith(self.checkpoint("")):
+                _await_end_of_batch(query, patience_seconds)
                 query.stop()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
@@ -77,7 +80,7 @@ class StreamJob(ABC):
                 for query in queries:
                     query.processAllAvailable()
         finally:
-            self.stop()
+            self.stop(patience_seconds=0)
 
 
 @dataclass(frozen=True)
@@ -108,3 +111,13 @@ def each_batch(
                 process(Batch(batch_id, rows, *times))
 
     return stream.writeStream.outputMode("update").foreachBatch(run)
+
+
+def _await_end_of_batch(query: StreamingQuery, seconds: float) -> None:
+    def last_finished() -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    deadline, finished = monotonic() + seconds, last_finished()
+    while monotonic() < deadline and query.status["isTriggerActive"] and last_finished() == finished:
+        sleep(POLL_SECONDS)

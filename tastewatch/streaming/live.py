@@ -24,11 +24,10 @@ from tastewatch.sources.replay import Replay
 from tastewatch.sources.tables import MESSAGE_ARRIVAL
 from tastewatch.sources.topics import decode_messages
 from tastewatch.streaming.dashboard import RecentLatencies
-from tastewatch.streaming.job import Batch, StreamJob, each_batch
+from tastewatch.streaming.job import POLL_SECONDS, Batch, StreamJob, each_batch
 from tastewatch.workspace import cached, literal_table
 
 PRINTED_ALERTS = 10
-POLL_SECONDS = 0.05
 
 
 class LiveMonitor(StreamJob):

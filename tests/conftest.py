@@ -65,6 +65,12 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_shop(tmp_path_factory.mktemp("awkward"), awkward_shop())
 
 
+@pytest.fixture(params=["shop", "awkward"])
+def folder(request: pytest.FixtureRequest, data_dir: Path, awkward_dir: str) -> str:
+    """Runs a test on the shop's tables and on the awkward ones."""
+    return str(data_dir / "sf0.01") if request.param == "shop" else awkward_dir
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"), {})

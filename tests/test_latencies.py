@@ -5,13 +5,13 @@ from random import Random
 
 import pytest
 
-from tastewatch.operators import anomalies, latency_reports
+from tastewatch.operators import anomalies
 from tastewatch.operators.alerts import AlertRule
 from tastewatch.operators.anomalies import Band
 from tastewatch.operators.frozen_band import flag_against_accepted
 from tastewatch.plans.latencies import backfill_alerts
+from tastewatch.queries import latencies as queries
 from tastewatch.queries.inputs_sql import MEASURED_READINGS
-from tastewatch.sources.tables import load_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.shop import frame, readings_of
 
@@ -57,7 +57,7 @@ def frozen_flags(readings):
 def test_the_frozen_band_equals_one_walk_per_sensor(spark, slice_rows, awkward_dir, rows_per_slice):
     slice_rows(rows_per_slice)
     expected = frozen_flags(rows_of(run_sql(awkward_dir, f"FROM {MEASURED_READINGS}")))
-    assert_same_rows(flag_against_accepted(load_table(spark, awkward_dir, "sensor_readings")), expected)
+    assert_same_rows(queries.frozen_band_flags(spark, awkward_dir), expected)
 
 
 def test_a_lasting_fault_stays_visible_only_against_the_frozen_band(spark):
@@ -96,9 +96,7 @@ def test_percentiles_are_values_near_their_position(spark, data_dir, awkward_dir
         FROM {MEASURED_READINGS} GROUP BY GROUPING SETS ((minute, sensor), (minute))"""
     for folder in (str(data_dir / "sf0.1"), awkward_dir):
         groups = {(minute, sensor): values for minute, sensor, values in rows_of(run_sql(folder, sorted_latencies))}
-        for minute, sensor, n, *estimates, worst in rows_of(
-            latency_reports.percentiles(load_table(spark, folder, "sensor_readings"))
-        ):
+        for minute, sensor, n, *estimates, worst in rows_of(queries.latency_percentiles(spark, folder)):
             values = groups.pop((minute, sensor))
             assert (n, worst) == (len(values), values[-1]) and estimates == sorted(estimates)
             for share, estimate in zip((0.5, 0.95, 0.99), estimates):

@@ -12,10 +12,13 @@ from tastewatch.operators.model import FactorModel
 from tastewatch.operators.vector_index import Vectors
 from tastewatch.plans.recommender import RecommendationLists
 from tastewatch.queries import recommendations
+from tastewatch.queries.inputs_sql import USABLE_RATINGS
 from tastewatch.sources.tables import load_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.shop import frame
 
+RATINGS_PER_USER = f"SELECT user_key, count(*) FROM {USABLE_RATINGS} GROUP BY user_key"
+
 
 def vectors_of(spark, matrix):
     rows = [(n, f"k{n}", vector.tolist()) for n, vector in enumerate(matrix)]
@@ -62,11 +65,6 @@ def assert_nearly_the_best(lists, keys, match_keys, scores):
     assert (found >= np.sort(scores)[:, [-10]] - 1e-9).mean() >= 0.93
 
 
-@pytest.fixture(params=["shop", "awkward"])
-def folder(request, data_dir, awkward_dir):
-    return str(data_dir / "sf0.01") if request.param == "shop" else awkward_dir
-
-
 def test_approximate_recommendations_are_nearly_the_best(spark, folder):
     (user_keys, users), (item_keys, items) = (stored_matrix(spark, folder, side) for side in ("user", "item"))
     assert_nearly_the_best(recommendations.approx_recommendations(spark, folder), user_keys, item_keys, users @ items.T)
@@ -132,6 +130,16 @@ def test_user_segments_are_tight(spark, data_dir):
     assert_good_clusters(np.array(features), np.array(clusters), most_left=0.8)
 
 
+def test_awkward_items_and_users_lie_nearest_to_their_own_centre(spark, awkward_dir):
+    keys, items = stored_matrix(spark, awkward_dir, "item")
+    found = {row.item_key: row.cluster for row in recommendations.cluster_items(spark, awkward_dir).collect()}
+    assert_good_clusters(items, np.array([found[key] for key in keys]), most_left=0.6)
+
+    users, counts, features, clusters = zip(*rows_of(recommendations.cluster_users(spark, awkward_dir)))
+    assert_good_clusters(np.array(features), np.array(clusters), most_left=0.8)
+    assert_same_rows(zip(users, counts), run_sql(awkward_dir, RATINGS_PER_USER))
+
+
 @pytest.mark.parametrize("n_distinct", [1, 5, 9])
 def test_clusters_are_never_empty_and_do_not_depend_on_layout(spark, n_distinct):
     matrix = np.vstack([np.zeros((300, 2)), [[10.0**-n, 0] for n in range(n_distinct - 1)] or np.zeros((0, 2))])

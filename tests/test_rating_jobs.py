@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tastewatch.operators import ids, profile, splits
+from tastewatch.operators import ids, splits
 from tastewatch.operators.histogram import Buckets, histogram
 from tastewatch.operators.ratings import ENTITY, RatingColumns, usable, with_rating_ids
 from tastewatch.plans import ratings as plans
@@ -77,7 +77,7 @@ def test_estimated_key_counts_are_close(spark, data_dir, awkward_dir):
              unnest(['all', coalesce(strftime(make_timestamp(epoch_us(rated_at)), '%Y-%m'), 'unknown')]) p(period)
         WHERE user_key IS NOT NULL AND item_key IS NOT NULL GROUP BY period ORDER BY period"""
     for folder in (str(data_dir / "sf0.1"), awkward_dir):
-        estimates = sorted(rows_of(profile.estimate_key_counts(load_table(spark, folder, "ratings"))))
+        estimates = sorted(rows_of(queries.approx_key_counts(spark, folder)))
         for estimate, exact in zip(estimates, rows_of(run_sql(folder, exact_counts)), strict=True):
             assert estimate[:2] == exact[:2]
             assert estimate[2:] == pytest.approx(exact[2:], rel=0.03)
@@ -112,8 +112,7 @@ def test_rows_without_ids_are_numbered_the_same_in_any_layout(spark):
         assert_same_rows(numbered, [(*row, place) for place, row in enumerate(sorted(rows), start=1)])
 
 
-def test_the_holdout_is_complete_fair_and_independent_of_layout(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def test_the_holdout_is_complete_fair_and_independent_of_layout(spark, folder):
     split = queries.holdout_split(spark, folder)
     assert_same_rows(split.drop("split"), run_sql(folder, f"SELECT * EXCLUDE (rated_at) FROM {USABLE_RATINGS}"))
     rows = split.collect()
@@ -124,10 +123,7 @@ def test_the_holdout_is_complete_fair_and_independent_of_layout(spark, data_dir)
     assert_same_rows(reshuffled, rows)
 
 
-@pytest.mark.parametrize("n_folds", [2, 5])
-def test_folds_divide_a_training_set_evenly_and_know_what_is_scorable(spark, awkward_dir, n_folds):
-    train = splits.with_split(usable(load_table(spark, awkward_dir, "ratings"))).where("split = 'train'")
-    rows = splits.with_scorable(splits.with_fold(train, n_folds)).collect()
+def assert_even_folds_that_know_what_is_scorable(rows, n_folds):
     user_folds, item_folds = defaultdict(set), defaultdict(set)
     for row in rows:
         user_folds[row.user_key].add(row.fold)
@@ -138,6 +134,20 @@ def test_folds_divide_a_training_set_evenly_and_know_what_is_scorable(spark, awk
         assert row.scorable == bool(user_folds[row.user_key] - {row.fold} and item_folds[row.item_key] - {row.fold})
 
 
+@pytest.mark.parametrize("n_folds", [2, 5])
+def test_folds_divide_a_training_set_independently_of_its_split(spark, awkward_dir, n_folds):
+    train = splits.with_split(usable(load_table(spark, awkward_dir, "ratings"))).where("split = 'train'")
+    rows = splits.with_scorable(splits.with_fold(train, n_folds)).collect()
+    assert_even_folds_that_know_what_is_scorable(rows, n_folds)
+
+
+def test_every_usable_rating_gets_a_fold(spark, folder):
+    folds = queries.cv_folds(spark, folder)
+    expected = run_sql(folder, f"SELECT rating_id, user_key, item_key FROM {USABLE_RATINGS}")
+    assert_same_rows(folds.drop("fold", "scorable"), expected)
+    assert_even_folds_that_know_what_is_scorable(folds.collect(), 2)
+
+
 def test_merging_keeps_newer_ratings_and_can_be_repeated(spark, tmp_path):
     stored = [(9, "ann", "tea", 1.0, at(5)), (8, "bob", "tea", 2.0, at(5))]
     feed = [

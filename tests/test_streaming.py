@@ -2,13 +2,14 @@
 
 import time
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastewatch.operators.model import FactorModel
 from tastewatch.operators.training import AlsSettings
-from tastewatch.queries import streams_sql
+from tastewatch.queries import streams, streams_sql
 from tastewatch.queries.inputs import stored_model
 from tastewatch.queries.inputs_sql import DECODED_MESSAGES, MEASURED_READINGS
 from tastewatch.sources.replay import Replay
@@ -23,7 +24,7 @@ from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, Ratin
 from tastewatch.streaming.refresh import ModelRefresher
 from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of
+from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of, write_shop
 
 # Eleven ordinary latencies, then eight that are each far beyond all before them.
 RUNAWAY = [9, 11] * 5 + [9] + [10**n for n in range(2, 10)]
@@ -225,6 +226,47 @@ def test_the_live_monitor_keeps_reporting_an_alert_after_the_last_message(spark,
     assert spark.table("sensor_data").count() == len(readings)
 
 
+def test_a_replayed_log_alerts_live_for_the_runaway_sensor_only(spark, tmp_path):
+    readings = readings_of(RUNAWAY, sensor=4) + readings_of([9, 11] * 50, sensor=5, first_id=100)
+    # Made-up messages that are broken on purpose.
+    broken = [(900, "latency", 1, None, "9", at(3)), (901, "latency", 1, "4", "NaN", at(4))]
+    shop = write_shop(tmp_path, {"sensor_messages": messages_of(readings) + broken})
+    assert_same_rows(streams.monitor_live_topics(spark, shop).select("sensor", "n_abnormal").distinct(), [(4, 8)])
+
+
+def test_a_replayed_feed_replaces_an_outdated_model_with_an_accurate_one(spark, tmp_path):
+    ratings = ratings_with_tastes()
+    feed = [(*row, row[-1]) for row in ratings[::4]]
+    tables = {
+        "ratings": [row for row in ratings if row[0] % 4] + [(-1, None, "i0", 3.0, None)],
+        "new_ratings": feed + feed[::3] + [(-2, "u0", "i0", None, None, at(0))],
+        "user_factors": [(0, "u0", [1.0])],
+        "item_factors": [(0, "i0", [9.0])],
+    }
+    first, last = sorted(streams.stream_model_refresh(spark, write_shop(tmp_path, tables)).collect())
+    assert first.promoted and first.challenger_rmse < 0.5 * first.serving_rmse
+    assert last.n_trained + last.n_held_out == len(ratings)
+
+
+def test_stopping_lets_the_running_batch_finish(spark, tmp_path, monkeypatch):
+    deliver(tmp_path / "in", readings_of([9, 11]), "sensor_readings")
+    flagger, has_begun = LatencyFlagger(spark, tmp_path / "out"), Event()
+    append = flagger.flags.append
+
+    def append_slowly(*arguments):
+        has_begun.set()
+        time.sleep(1)
+        append(*arguments)
+
+    monkeypatch.setattr(flagger.flags, "append", append_slowly)
+    (query,) = flagger.start(watch_table(spark, str(tmp_path / "in"), "sensor_readings"))
+    assert has_begun.wait(60)
+    flagger.stop()
+    assert not query.isActive and query.exception() is None
+    assert (Path(flagger.checkpoint("flags")) / "commits" / "0").exists()
+    assert flagger.flags.read().count() == 2
+
+
 def test_only_a_better_model_goes_into_service(spark, tmp_path):
     ratings = ratings_with_tastes()
     history = frame(spark, [row for row in ratings if row[0] % 8 > 2], "ratings")

@@ -3,9 +3,11 @@ import math
 import pytest
 
 from tastewatch.plans.latencies import publish_readings
+from tastewatch.queries.inputs_sql import FINITE_READINGS
+from tastewatch.queries.latencies import publish_sensor_messages
 from tastewatch.sources.store import Table
 from tastewatch.sources.topics import Topics, decode_messages, encode_readings, from_kafka_records, to_kafka_records
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.shop import at, frame, readings_of
 
 # A made-up address: no test connects to it.
@@ -57,6 +59,14 @@ def test_published_latencies_decode_to_the_same_bits_and_the_rest_is_set_aside(s
     )
 
 
+def test_awkward_readings_are_published_as_text_that_python_reads_back(spark, awkward_dir):
+    messages = rows_of(publish_sensor_messages(spark, awkward_dir))
+    decoded = [(reading_id, topic, key, float(value), sent_at) for reading_id, topic, key, value, sent_at in messages]
+    expected = f"""SELECT reading_id, 'sensor', sensor::varchar, latency, coalesce(measured_at, received_at)
+                   FROM {FINITE_READINGS}"""
+    assert_same_rows(decoded, run_sql(awkward_dir, expected), tolerance=0)
+
+
 def test_messages_survive_the_record_layout_of_kafka(spark):
     messages, _ = encode_readings(frame(spark, readings_of([9.25], sensor=3), "sensor_readings"), "sensor")
     stored = to_kafka_records(messages).selectExpr(

@@ -7,15 +7,21 @@ from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALS
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from tastewatch.operators import evaluation
 from tastewatch.operators.model import FactorModel, ModelStore
+from tastewatch.operators.splits import with_fold
 from tastewatch.operators.training import AlsSettings, TrainingSet
 from tastewatch.operators.tuning import Trial, best_trial, settings_grid
 from tastewatch.plans import end_to_end, recommender
 from tastewatch.queries import models
 from tastewatch.queries.inputs_sql import USABLE_FEED
+from tastewatch.queries.ratings_sql import IMPORT_RATINGS
+from tastewatch.queries.recommendations import text_to_recommendations
 from tastewatch.sources.store import Table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.shop import at, frame, ratings_with_tastes, write_shop
@@ -93,6 +99,18 @@ def test_held_out_ratings_do_not_influence_the_model(spark, tmp_path):
     assert all(row.mean_rmse == pytest.approx((row.rmse_0 + row.rmse_1) / 2) for row in board)
 
 
+def test_the_leaderboard_agrees_with_the_cross_validator_of_mllib(spark, shop):
+    board = {(row.model_rank, row.reg): row for row in models.als_cv_leaderboard(spark, shop).collect()}
+    assert set(board) == {(rank, reg) for rank in (10, 20, 40) for reg in (0.1, 1, 10)}
+    assert [row for row in board.values() if row.is_best] == [min(board.values(), key=lambda row: row.mean_rmse)]
+
+    als = ALS(userCol="user_id", itemCol="item_id", seed=25, coldStartStrategy="drop").setNumBlocks(1)
+    grid, error = [{als.regParam: 0.1}, {als.regParam: 1.0}], RegressionEvaluator(labelCol="rating")
+    validator = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=error, numFolds=2, foldCol="fold")
+    expected = validator.setParallelism(2).fit(with_fold(TrainingSet.of(frame(spark, PAST, "ratings")).rows)).avgMetrics
+    assert [board[10, reg].mean_rmse for reg in (0.1, 1)] == pytest.approx(expected, rel=1e-4)
+
+
 def test_equal_errors_go_to_the_simpler_setting():
     trials = [Trial(settings, (1.0, 2.0)) for settings in settings_grid([20, 10], [1.0, 0.1])]
     assert best_trial([Trial(AlsSettings(5), (None, None)), *trials]).settings == AlsSettings(10, 0.1)
@@ -176,6 +194,17 @@ def test_unscored_rows_do_not_spoil_the_error(spark):
     assert_same_rows(evaluation.error_summary(scored), [(2, 2, math.sqrt(2), 1.0, -7.0)])
 
 
+def test_awkward_text_gives_every_user_a_full_list_in_order(spark, awkward_dir):
+    lists = defaultdict(list)
+    for user, position, item, score in sorted(rows_of(text_to_recommendations(spark, awkward_dir))):
+        lists[user].append((position, item, score))
+    users, items, _ = map(set, zip(*rows_of(run_sql(awkward_dir, IMPORT_RATINGS))))
+    assert set(lists) == users
+    for positions, listed, scores in (zip(*entries) for entries in lists.values()):
+        assert positions == tuple(range(1, 11)) and len(items.intersection(listed)) == 10
+        assert list(scores) == sorted(scores, reverse=True)
+
+
 def test_the_whole_product_resumes_after_a_stop_and_lists_the_saved_models_best_items(spark, tmp_path, monkeypatch):
     text, output = tmp_path / "text", tmp_path / "product"
     text.mkdir()
