@@ -80,7 +80,7 @@ TOPICS: Options = {
     "--brokers": {"help": "comma-separated host:port of Kafka brokers"},
     "--folder": {"help": "a folder of message files, in place of brokers"},
     **number("--messages-per-batch", Topics.messages_per_batch, "the most messages to take from brokers at once"),
-    "--files-per-batch": {"type": int, "help": "the most files to take from a folder at once"},
+    "--bytes-per-batch": {"type": int, "help": "the most data to take from a folder at once"},
     **assignments("--kafka-option", "a further option of the Kafka connector"),
 }
 
@@ -112,6 +112,6 @@ def topics(args: Namespace) -> Topics:
         brokers=args.brokers,
         folder=args.folder,
         messages_per_batch=args.messages_per_batch,
-        files_per_batch=args.files_per_batch,
+        bytes_per_batch=args.bytes_per_batch,
         options=dict(args.kafka_option),
     )

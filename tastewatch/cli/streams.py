@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import signal
 from argparse import Namespace
+from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastewatch.cli import options
 from tastewatch.cli.options import FIT, MODEL, OUTPUT, RULE, TEXT_INPUT, TOPICS, Command, Options
@@ -20,6 +22,7 @@ from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, Ratin
 from tastewatch.streaming.refresh import ModelRefresher
 from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
 
+STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 READING_JOBS = {
     "flags": lambda spark, output, rule: LatencyFlagger(spark, output, rule.band),
     "statistics": lambda spark, output, rule: SensorStatistics(spark, output, rule.band),
@@ -41,25 +44,37 @@ FEED: Options = {
 }
 HISTORY: Options = {"--history": {"required": True, "help": "the table of past ratings"}}
 GRACE: Options = options.number("--grace-seconds", 0, "how long to keep windows open for lagging partitions")
+SMALL_BATCHES: Options = options.number("--bytes-per-batch", 16 << 20, "the most data to take from a folder at once")
 RETRAINING: Options = {"--retrain-after": {"type": int, "required": True, "help": "new ratings between retrainings"}}
 
 
+def _run(job: StreamJob, stream: DataFrame, every: str | None) -> None:
+    """Run the job; an interrupt or a termination signal stops it after its current batch."""
+    asked_to_stop = Event()
+    handlers = {number: signal.signal(number, lambda *_: asked_to_stop.set()) for number in STOP_SIGNALS}
+    try:
+        job.run(stream, every, until=asked_to_stop)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _run_on_feed(job: StreamJob, args: Namespace, table: str) -> None:
     if args.replay:
         job.backfill(Replay.of_table(Connector().read(job.spark, args.input), ARRIVAL[table]))
     else:
-        job.run(watch_table(job.spark, args.input, table), args.every)
+        _run(job, watch_table(job.spark, args.input, table), args.every)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Watch latency topics and keep the alert, quarantine and dashboard tables."""
     job = LatencyMonitor(spark, args.output, options.rule(args), args.grace_seconds)
-    job.run(options.topics(args).watch(spark), args.every)
+    _run(job, options.topics(args).watch(spark), args.every)
 
 
 def monitor_live(spark: SparkSession, args: Namespace) -> None:
     """Watch latency topics by the wall clock and print the current alerts every second."""
-    LiveMonitor(spark, args.output, options.rule(args)).run(options.topics(args).watch(spark), BATCH_INTERVAL)
+    _run(LiveMonitor(spark, args.output, options.rule(args)), options.topics(args).watch(spark), BATCH_INTERVAL)
 
 
 def watch_readings(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +84,7 @@ def watch_readings(spark: SparkSession, args: Namespace) -> None:
 
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Load rating text files as they land, each exactly once."""
-    RatingFileLoader(spark, args.output).run(watch_lines(spark, args.input), args.every)
+    _run(RatingFileLoader(spark, args.output), watch_lines(spark, args.input), args.every)
 
 
 def watch_items(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +109,7 @@ def refresh_model(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS = (
     Command("monitor", monitor, OUTPUT | TOPICS | RULE | TRIGGER | GRACE),
-    Command("monitor-live", monitor_live, OUTPUT | TOPICS | RULE),
+    Command("monitor-live", monitor_live, OUTPUT | TOPICS | SMALL_BATCHES | RULE),
     Command("watch-readings", watch_readings, {"job": {"choices": READING_JOBS}} | FEED | OUTPUT | RULE),
     Command("watch-files", watch_files, TEXT_INPUT | OUTPUT | TRIGGER),
     Command("watch-items", watch_items, FEED | OUTPUT | HISTORY),

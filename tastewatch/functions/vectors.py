@@ -1,32 +1,32 @@
-"""Arithmetic on array columns of a known length.
-
-The terms are spelled out because Spark compiles plain arithmetic but interprets array lambdas.
-"""
+"""Arithmetic on array columns, in double precision."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastewatch.functions.columns import computed_once
 
-def _elements(vector: str, rank: int) -> list[str]:
-    return [f"double(`{vector}`[{index}])" for index in range(rank)]
+# Spark compiles plain arithmetic but interprets array lambdas, so short dot products are written out term by
+# term. Longer ones would make methods that the JVM refuses to compile, which is slower than either.
+MAX_WRITTEN_OUT = 20
 
 
 def dot(left: str, right: str, rank: int) -> Column:
-    """The dot product in double precision; null if either vector is."""
-    return F.expr(" + ".join(f"{a} * {b}" for a, b in zip(_elements(left, rank), _elements(right, rank))))
+    """The dot product of vectors of length ``rank``; null if either is."""
+    if rank > MAX_WRITTEN_OUT:
+        return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+    return F.expr(" + ".join(f"double(`{left}`[{index}]) * `{right}`[{index}]" for index in range(rank)))
 
 
-def distance(left: str, right: str, rank: int) -> Column:
+def distance(left: str, right: str) -> Column:
     """The Euclidean distance."""
-    squares = (f"({a} - {b}) * ({a} - {b})" for a, b in zip(_elements(left, rank), _elements(right, rank)))
-    return F.expr(f"sqrt({' + '.join(squares)})")
+    return F.sqrt(_total(F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2))))
 
 
 def mean_vector(vector: str, rank: int) -> Column:
     """Aggregate: the element-wise mean."""
-    return F.array(*(F.expr(f"avg({element})") for element in _elements(vector, rank)))
+    return F.array(*(F.expr(f"avg(`{vector}`[{index}])") for index in range(rank)))
 
 
 def to_unit_length(rows: DataFrame, vector: str, rank: int) -> DataFrame:
@@ -34,8 +34,15 @@ def to_unit_length(rows: DataFrame, vector: str, rank: int) -> DataFrame:
 
     Dividing by the largest element first makes multiples of one vector equal bit for bit, so they tie.
     """
-    elements = _elements(vector, rank)
-    divided = F.expr(f"array({', '.join(f'try_divide({element}, _scale)' for element in elements)})")
-    largest = F.expr(f"greatest(0d, {', '.join(f'abs({element})' for element in elements)})")
-    scaled = rows.withColumn("_scale", largest).where("_scale > 0").withColumn(vector, divided)
-    return scaled.withColumn("_scale", F.sqrt(dot(vector, vector, rank))).withColumn(vector, divided).drop("_scale")
+
+    def divided(vectors: DataFrame, divisor: Column) -> DataFrame:
+        non_zero = vectors.withColumn("_divisor", computed_once(divisor)).where("_divisor > 0")
+        quotients = F.transform(vector, lambda element: element.cast("double") / F.col("_divisor"))
+        return non_zero.withColumn(vector, quotients).drop("_divisor")
+
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return divided(divided(rows, largest), F.sqrt(dot(vector, vector, rank)))
+
+
+def _total(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -1,63 +1,74 @@
-"""Counting the common raters of items, one bucket of items at a time."""
+"""Counting the common raters of items, one bucket of items at a time.
+
+Baskets are shuffled many times, so an item travels in them as a single number, its code. From the lowest bit
+up, that holds one bit per heavy rater, a bit for whether the item is split over buckets, and its id.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tastewatch.kernels.arrays import expand_ranges, list_lengths, place_in_run, values
+from tastewatch.kernels.arrays import expand_ranges, flat_values, list_lengths, place_in_run, values
 
-# What a basket says about each of its items.
-ITEM_FIELDS = ("id", "n_raters", "heavy_bits")
+MAX_HEAVY_RATERS = 8
+SPLIT_BIT = 1 << MAX_HEAVY_RATERS
+ID_UNIT = SPLIT_BIT << 1
 # Item-neighbour meetings counted at one time.
-TILE_MEETINGS = 1 << 18
+TILE_MEETINGS = 1 << 17
+
+
+class RaterCounts(NamedTuple):
+    """Ids rise with the number of raters, so the first id of each number is enough to tell it for all."""
+
+    first_id: np.ndarray
+    n_raters: np.ndarray
 
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        return self.n_raters[np.searchsorted(self.first_id, ids, side="right") - 1]
 
-def count_common_raters(k: int, min_common: int, visits: pa.Table) -> pa.Table:
+
+def count_common_raters(k: int, min_common: int, raters: RaterCounts, visits: pa.Table) -> pa.Table:
     """Count how often each ``own`` item meets each of the ``others`` in the rows, which are raters' baskets.
 
-    An item that ``is_whole`` in this bucket yields only its ``k`` best neighbours. The others yield partial
-    counts for Spark to add up. ``n_both`` is the sum of the two items' numbers of raters.
+    An item yields only its ``k`` best neighbours, unless it is split: then it yields all its partial counts for
+    Spark to add up. ``n_both`` is the sum of the two items' numbers of raters.
     """
-    own, others = _fields(visits["own"]), _fields(visits["others"])
     found = []
-    for item, neighbour, n_light in _meetings(visits, own["id"], others["id"]):
-        n_heavy = np.bitwise_count(own["heavy_bits"][item] & others["heavy_bits"][neighbour]).astype(np.int64)
-        may_qualify = (n_light + n_heavy >= min_common) | ~own["is_whole"][item]
-        kept = may_qualify & (own["id"][item] != others["id"][neighbour])
-        item, neighbour, n_light, n_heavy = item[kept], neighbour[kept], n_light[kept], n_heavy[kept]
-
-        n_common, n_both = n_light + n_heavy, own["n_raters"][item] + others["n_raters"][neighbour]
-        ranked = np.lexsort((others["id"][neighbour], -n_common, -n_common / (n_both - n_common), item))
-        best = ranked[(place_in_run(item[ranked]) < k) | ~own["is_whole"][item[ranked]]]
-        found.append((own["id"][item[best]], others["id"][neighbour[best]], n_light[best], n_heavy[best], n_both[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["id", "neighbour_id", "n_light", "n_heavy", "n_both"])
+    for code, other_code, n_light in _meetings(visits):
+        n_heavy = np.bitwise_count(code & other_code & (SPLIT_BIT - 1)).astype(np.int64)
+        is_split = (code & SPLIT_BIT) > 0
+        kept = np.flatnonzero(((n_light + n_heavy >= min_common) | is_split) & (code != other_code))
+        item, neighbour = code[kept] // ID_UNIT, other_code[kept] // ID_UNIT
+        n_light, n_heavy, is_split = n_light[kept], n_heavy[kept], is_split[kept]
 
-
-def _fields(lists: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    entries = pc.list_flatten(lists).combine_chunks()
-    return {field.name: values(entries.field(field.name)) for field in entries.type}
+        n_common, n_both = n_light + n_heavy, raters.of(item) + raters.of(neighbour)
+        ranked = np.lexsort((neighbour, -n_common, -n_common / (n_both - n_common), item))
+        best = ranked[(place_in_run(item[ranked]) < k) | is_split[ranked]]
+        found.append((item[best], neighbour[best], n_light[best], n_heavy[best], n_both[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["id", "neighbour_id", "n_light", "n_heavy", "n_both"])
 
 
-def _meetings(visits: pa.Table, own_ids: np.ndarray, other_ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few own items at a time: an entry of the item, an entry of a neighbour, and the baskets they share."""
+def _meetings(visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few own items at a time: the code of the item, that of a neighbour, and the baskets they share."""
     basket_sizes = list_lengths(visits["others"])
     basket_starts = np.cumsum(basket_sizes) - basket_sizes
-    _, neighbour_entry, neighbour = np.unique(other_ids, return_index=True, return_inverse=True)
     # A meeting is one sortable number: the item, then the neighbour, then a bit for whether the basket counts.
-    low_bits = neighbour * 2 + np.repeat(values(visits["counts"]), basket_sizes)
+    neighbours = flat_values(visits["others"]) * 2 + np.repeat(values(visits["counts"]), basket_sizes)
+    shift = int(neighbours.max()).bit_length()
 
-    by_item = np.argsort(own_ids, kind="stable")
-    basket = np.repeat(np.arange(len(visits)), list_lengths(visits["own"]))[by_item]
-    item = np.arange(len(by_item)) - place_in_run(own_ids[by_item])
-    tile = (np.cumsum(basket_sizes[basket]) // TILE_MEETINGS)[item]
+    codes, item = np.unique(flat_values(visits["own"]), return_inverse=True)
+    by_item = np.argsort(item)
+    item, basket = item[by_item], np.repeat(np.arange(len(visits)), list_lengths(visits["own"]))[by_item]
+    tile = (np.cumsum(np.bincount(item, basket_sizes[basket])) // TILE_MEETINGS)[item]
 
-    for span in np.split(np.arange(len(by_item)), np.flatnonzero(np.diff(tile)) + 1):
-        starts, sizes = basket_starts[basket[span]], basket_sizes[basket[span]]
-        meetings = np.sort(np.repeat(item[span] << 32, sizes) + low_bits[expand_ranges(starts, sizes)])
+    for span in np.split(np.arange(len(item)), np.flatnonzero(np.diff(tile)) + 1):
+        first_item, starts, sizes = item[span[0]], basket_starts[basket[span]], basket_sizes[basket[span]]
+        meetings = np.repeat((item[span] - first_item) << shift, sizes) + neighbours[expand_ranges(starts, sizes)]
+        meetings.sort()
         firsts = np.flatnonzero(np.diff(meetings >> 1, prepend=-1))
-        pairs = meetings[firsts]
-        yield by_item[pairs >> 32], neighbour_entry[(pairs & 0xFFFFFFFF) >> 1], np.add.reduceat(meetings & 1, firsts)
+        pairs, n_baskets = meetings[firsts], np.add.reduceat(meetings & 1, firsts)
+        yield codes[first_item + (pairs >> shift)], (pairs & ((1 << shift) - 1)) >> 1, n_baskets

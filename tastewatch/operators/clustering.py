@@ -33,11 +33,13 @@ def cluster_vectors(vectors: Vectors, n_clusters: int = N_CLUSTERS, seed: int =
 
     K-means may leave clusters empty. Each of those is then given the vector that lies farthest from its centre.
     """
+    if n_clusters < 2:
+        raise ValueError(f"clustering needs at least 2 clusters, got {n_clusters}")
     assigned = _k_means(vectors, n_clusters, seed)
     while True:
         centres = _centres(assigned, vectors.rank)
         members = assigned.join(F.broadcast(centres), "label")
-        members = members.withColumn("distance", distance("vector", "centre", vectors.rank))
+        members = members.withColumn("distance", distance("vector", "centre"))
         found = centres.collect()
         if len(found) == n_clusters or not any(centre.is_mixed for centre in found):
             return Clustering(members.select("key", "cluster", "distance"), centres.select("cluster", "size", "centre"))

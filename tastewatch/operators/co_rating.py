@@ -12,19 +12,18 @@ special care:
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions.hashing import shard_of
-from tastewatch.kernels.overlap import ITEM_FIELDS, count_common_raters
+from tastewatch.kernels.arrays import values
+from tastewatch.kernels.overlap import ID_UNIT, MAX_HEAVY_RATERS, SPLIT_BIT, RaterCounts, count_common_raters
 from tastewatch.operators.graph import rating_links
 from tastewatch.operators.ordered import number_rows, top_k
 from tastewatch.operators.skew import lookup
 from tastewatch.workspace import core_count, materialize, slice_rows
 
-MAX_HEAVY_RATERS = 8
 # Work is counted in meetings of an item with a neighbour, which cost far less than rows.
 SLICES_PER_BUCKET = 32
 
@@ -39,40 +38,22 @@ def co_rated_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 3) ->
     page_size = math.isqrt(bucket_work)
 
     links, n_heavy_raters = _links_with_raters(rating_links(ratings), heavy_above=page_size // 4)
-    items = _numbered_items(links, min_common, heavy_work=page_size)
-    total_work = items.agg(F.zeroifnull(F.sum("work"))).first()[0]
-    buckets = _Buckets(max(core_count(ratings.sparkSession), math.ceil(total_work / bucket_work)), bucket_work)
-
-    page = shard_of(F.ceil(F.col("basket_size") / page_size), "id").alias("page")
-    entries = lookup(links.where("bit = 0"), (items, "item_key"), how="inner")
-    entries = entries.select("user_key", *ITEM_FIELDS, "work", page)
-    visits = buckets.visits(entries, entries).withColumn("counts", F.lit(1))
+    items = _coded_items(links, min_common, page_size, bucket_work)
+    raters, total_work = _rater_counts(items)
+    n_buckets = max(core_count(ratings.sparkSession), math.ceil(total_work / bucket_work))
+
+    entries = lookup(links.where("bit = 0"), (items.select("item_key", "code", "n_pieces"), "item_key"), how="inner")
+    entries = entries.withColumn("page", shard_of(F.ceil(F.col("basket_size") / page_size), "code"))
+    visits = _visits(entries, entries, n_buckets).withColumn("counts", F.lit(1))
     if n_heavy_raters >= min_common:
-        introductions = buckets.visits(*_heavy_only_entries(items, k, min_common))
-        visits = visits.unionByName(introductions.withColumn("counts", F.lit(0)))
+        introductions = _visits(*_heavy_only_entries(items, k, min_common), n_buckets)
+        visits = visits.union(introductions.withColumn("counts", F.lit(0)))
 
-    tasks = visits.repartitionById(buckets.count, "bucket").groupBy("bucket")
-    counts = tasks.applyInArrow(lambda bucket: count_common_raters(k, min_common, bucket), COUNTS)
+    buckets = visits.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    counts = buckets.applyInArrow(lambda bucket: count_common_raters(k, min_common, raters, bucket), COUNTS)
     return _best_neighbours(counts, items, k, min_common)
 
 
-@dataclass(frozen=True)
-class _Buckets:
-    """``count`` buckets that take about ``work`` meetings each."""
-
-    count: int
-    work: int
-
-    def visits(self, owners: DataFrame, neighbours: DataFrame) -> DataFrame:
-        """One row per bucket and page of a basket: the basket's ``own`` items in the bucket, and the page."""
-        n_pieces = F.ceil(F.col("work") / self.work)
-        bucket = shard_of(self.count, "id", shard_of(n_pieces, "user_key")).alias("bucket")
-        own_items = F.collect_list(F.struct(*ITEM_FIELDS, (n_pieces == 1).alias("is_whole")))
-        own = owners.groupBy("user_key", bucket).agg(own_items.alias("own"))
-        pages = neighbours.groupBy("user_key", "page").agg(F.collect_list(F.struct(*ITEM_FIELDS)).alias("others"))
-        return own.join(pages, "user_key").select("bucket", "own", "others")
-
-
 def _links_with_raters(links: DataFrame, heavy_above: int) -> tuple[DataFrame, int]:
     """Add each link's ``basket_size`` and its rater's ``bit``, 0 unless heavy; and count the heavy raters."""
     raters = materialize(links.groupBy("user_key").agg(F.count("*").alias("basket_size")))
@@ -86,14 +67,35 @@ def _bit_of(heavy_keys: list[str]) -> Column:
     return F.shiftright(F.call_function("shiftleft", F.lit(1), place), 1)
 
 
-def _numbered_items(links: DataFrame, min_common: int, heavy_work: int) -> DataFrame:
-    """The items with enough raters to have a neighbour, with ids in key order so that ids can break ties."""
+def _coded_items(links: DataFrame, min_common: int, page_size: int, bucket_work: int) -> DataFrame:
+    """The items with enough raters to have a neighbour, with their ``code`` and the ``n_pieces`` to split them in.
+
+    Neighbours that tie have equally many raters, and among those the ids follow the keys, so ids can break ties.
+    """
     items = links.groupBy("item_key").agg(
         F.count("*").alias("n_raters"),
         F.bit_or("bit").alias("heavy_bits"),
-        F.sum(F.when(F.col("bit") == 0, F.col("basket_size")).otherwise(heavy_work)).alias("work"),
+        F.sum(F.when(F.col("bit") == 0, F.col("basket_size")).otherwise(page_size)).alias("work"),
     )
-    return number_rows(items.where(F.col("n_raters") >= min_common), ["item_key"], "id")
+    n_pieces = F.ceil(F.col("work") / bucket_work)
+    code = F.col("id") * ID_UNIT + F.when(n_pieces > 1, SPLIT_BIT).otherwise(0) + F.col("heavy_bits")
+    numbered = number_rows(items.where(F.col("n_raters") >= min_common), ["n_raters", "item_key"], "id")
+    return numbered.withColumns({"n_pieces": n_pieces, "code": code})
+
+
+def _rater_counts(items: DataFrame) -> tuple[RaterCounts, int]:
+    """The table of rater counts, and the total work. ``n`` links allow only ``sqrt(2 n)`` different counts."""
+    classes = items.groupBy("n_raters").agg(F.min("id").alias("first_id"), F.sum("work").alias("work"))
+    fetched = classes.toArrow().sort_by("n_raters")
+    return RaterCounts(values(fetched["first_id"]), values(fetched["n_raters"])), int(values(fetched["work"]).sum())
+
+
+def _visits(owners: DataFrame, neighbours: DataFrame, n_buckets: int) -> DataFrame:
+    """One row per bucket and page of a basket: the basket's ``own`` items in the bucket, and the page's ``others``."""
+    bucket = shard_of(n_buckets, "code", shard_of(F.col("n_pieces"), "user_key"))
+    own = owners.groupBy("user_key", bucket.alias("bucket")).agg(F.collect_list("code").alias("own"))
+    pages = neighbours.groupBy("user_key", "page").agg(F.collect_list("code").alias("others"))
+    return own.join(pages, "user_key").select("bucket", "own", "others")
 
 
 def _heavy_only_entries(items: DataFrame, k: int, min_common: int) -> tuple[DataFrame, DataFrame]:
@@ -104,7 +106,7 @@ def _heavy_only_entries(items: DataFrame, k: int, min_common: int) -> tuple[Data
     """
     sharing = items.where(F.bit_count("heavy_bits") >= min_common)
     sharing = sharing.withColumns({"user_key": F.lit(""), "page": F.lit(0)})
-    return sharing, top_k(sharing, ["heavy_bits"], ["n_raters", "id"], k + 1)
+    return sharing, top_k(sharing, ["heavy_bits"], ["id"], k + 1)
 
 
 def _best_neighbours(counts: DataFrame, items: DataFrame, k: int, min_common: int) -> DataFrame:

@@ -68,32 +68,34 @@ def rating_islands(ratings: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
     """The largest set of users and items in which each has ``min_links`` links to other members.
 
-    Returns ``(side, entity_key, n_core, n_links)``. Each pass removes the keys with too few links, and lets
-    tasks follow the chain reaction among fragile keys, so long cascades take few passes.
+    Returns ``(side, entity_key, n_core, n_links)``. Each pass removes the keys with too few links and counts
+    them off their neighbours. Tasks follow the chain reaction among fragile keys, so long cascades take few passes.
     """
-    degree = F.col("degree")
-    is_weak, is_fragile = degree < min_links, degree < FRAGILE_FACTOR * min_links
+    n_core = F.col("n_core")
+    is_weak, is_fragile = n_core < min_links, n_core < FRAGILE_FACTOR * min_links
     links = rating_links(ratings)
-    degrees = first_degrees = _degrees(links)
+    core = materialize(by_side(links).groupBy(*ENTITY).agg(F.count("*").alias("n_core"), F.count("*").alias("n_links")))
     while True:
-        n_weak, n_fragile_ends = degrees.agg(F.count_if(is_weak), F.sum(F.when(is_fragile, degree))).first()
+        n_weak, n_fragile_ends = core.agg(F.count_if(is_weak), F.sum(F.when(is_fragile, n_core))).first()
         if not n_weak:
-            core = degrees.withColumnRenamed("degree", "n_core")
-            return core.join(first_degrees.withColumnRenamed("degree", "n_links"), list(ENTITY))
-        n_tasks = math.ceil(n_fragile_ends / 2 / slice_rows(links.sparkSession))
-        dragged_along = _cascade(links, degrees.where(is_fragile), min_links, n_tasks)
-        fallen = materialize(degrees.where(is_weak).select(*ENTITY).union(dragged_along))
-        ends = ((one_side(fallen, side), f"{side}_key") for side in SIDES)
-        links = materialize(lookup(links, *ends, how="left_anti"))
-        degrees = _degrees(links)
+            return core
+        n_tasks = math.ceil(n_fragile_ends / 2 / slice_rows(links.sparkSession)) or 1
+        dragged_along = _cascade(links, core.where(is_fragile), min_links, n_tasks)
+        fallen = materialize(core.where(is_weak).select(*ENTITY).union(dragged_along))
+        staying = core.join(fallen, list(ENTITY), "left_anti").join(_lost_links(links, fallen), list(ENTITY), "left")
+        core = materialize(staying.withColumn("n_core", n_core - F.zeroifnull("n_lost")).drop("n_lost"))
 
 
-def _degrees(links: DataFrame) -> DataFrame:
-    return materialize(by_side(links).groupBy(*ENTITY).agg(F.count("*").alias("degree")))
+def _lost_links(links: DataFrame, fallen: DataFrame) -> DataFrame:
+    """``(side, entity_key, n_lost)``: how many of a key's links lead to ``fallen`` keys."""
+    both_ways = """stack(2, 'user', user_key, 'item', item_key,
+                            'item', item_key, 'user', user_key) AS (side, entity_key, other_side, other_key)"""
+    from_fallen = lookup(links.selectExpr(both_ways), (fallen, ENTITY), how="left_semi")
+    return from_fallen.groupBy("other_side", "other_key").count().toDF(*ENTITY, "n_lost")
 
 
 def _cascade(links: DataFrame, fragile: DataFrame, min_links: int, n_tasks: int) -> DataFrame:
     """The fragile keys that are sure to fall, as far as each task can tell from its share of their links."""
-    ends = ((one_side(fragile, side, F.col("degree").alias(f"{side}_degree")), f"{side}_key") for side in SIDES)
+    ends = ((one_side(fragile, side, F.col("n_core").alias(f"{side}_degree")), f"{side}_key") for side in SIDES)
     tasks = lookup(links, *ends, how="inner").withColumn("task", shard_of(n_tasks, "user_key")).groupBy("task")
     return tasks.applyInArrow(lambda share: peel(min_links, share), "side string, entity_key string")

@@ -37,24 +37,23 @@ class Slices(NamedTuple):
 def lookup(facts: DataFrame, *tables: tuple[DataFrame, str | Sequence[str]], how: str = "left") -> DataFrame:
     """Join ``facts`` to each ``(table, key)`` in turn, where the tables have few rows per key.
 
-    Where a table is too large to broadcast, the facts of a hot key, null included, are salted and its table
-    rows repeated for every salt. Adaptive execution does not do this when a table is an aggregate or the
-    join feeds one. The salt is a hash of the fact row, so keep an id in the facts or merge equal rows first.
+    Spark broadcasts a small table by itself. A large one is spared most of its shuffle if the facts are few, as
+    in a micro-batch. If both are large, the facts of a hot key, null included, are salted: adaptive execution
+    does not do this when a table is an aggregate or the join feeds one. The salt is a hash of the fact row,
+    so keep an id in the facts or merge equal rows first.
     """
     joins = [(table, [key] if isinstance(key, str) else list(key)) for table, key in tables]
     hot_hashes: list[list[int]] = [[] for _ in joins]
-    if _is_large(facts) and not all(fits_broadcast(table) for table, _ in joins):
-        hot_hashes = _hot_key_hashes(facts, [key for _, key in joins])
+    if not all(fits_broadcast(table) for table, _ in joins):
+        if fits_broadcast(facts):
+            joins = [(table.join(facts.select(*key), key, "left_semi"), key) for table, key in joins]
+        elif _is_large(facts):
+            hot_hashes = _hot_key_hashes(facts, [key for _, key in joins])
 
-    n_salts = 2 * shuffle_partitions(facts.sparkSession)
     joined = facts
     for (table, key), hashes in zip(joins, hot_hashes):
         if hashes:
-            table = table.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in key})
-            is_hot = F.xxhash64(*key).isin(hashes)
-            salted = joined.withColumn("_salt", F.when(is_hot, shard_of(n_salts, *facts.columns)).otherwise(0))
-            repeated = table.withColumn("_salt", every_shard(F.when(is_hot, n_salts).otherwise(1)))
-            joined = salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+            joined = _salted_join(joined, table, key, how, hashes, salt_from=facts.columns)
         else:
             joined = joined.join(table, key, how)
     return joined
@@ -79,6 +78,19 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return Slices(located.drop("_cuts"), located.where("_cuts IS NOT NULL").drop("_cuts"))
 
 
+def _salted_join(
+    facts: DataFrame, table: DataFrame, key: list[str], how: str, hot_hashes: list[int], salt_from: Sequence[str]
+) -> DataFrame:
+    """Deal the facts of the hot keys out over many salts, and repeat those keys' table rows for each."""
+    n_salts = 2 * shuffle_partitions(facts.sparkSession)
+    is_hot = F.xxhash64(*key).isin(hot_hashes)
+    salted = facts.withColumn("_salt", F.when(is_hot, shard_of(n_salts, *salt_from)).otherwise(0))
+    # Equal numbers of different types hash differently.
+    table = table.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in key})
+    repeated = table.withColumn("_salt", every_shard(F.when(is_hot, n_salts).otherwise(1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def _advanced(cuts_passed: Column, step: int, position: Column) -> Column:
     return cuts_passed + F.when(F.get("_cuts", cuts_passed + (step - 1)) <= position, step).otherwise(0)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastewatch.queries.inputs import stored_model
 from tastewatch.sources.replay import Replay
 from tastewatch.sources.tables import ARRIVAL, MESSAGE_ARRIVAL, load_table
-from tastewatch.sources.topics import EVERY_TOPIC, Topics, decode_messages
+from tastewatch.sources.topics import EVERY_TOPIC, MESSAGES_PER_BATCH, Topics, decode_messages
 from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
 from tastewatch.streaming.dashboard import LatencyDashboard
 from tastewatch.streaming.job import StreamJob
@@ -22,13 +22,12 @@ from tastewatch.workspace import scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-# The most recorded data that the live monitor is given in one batch: about a million messages.
-LIVE_BATCH_BYTES = 16 << 20
-RETRAIN_AFTER_RATINGS = 100
+# Over a whole recording, the model is retrained at most this often.
+MAX_RETRAININGS = 4
 
 
-def _replay(spark: SparkSession, sf_dir: str, table: str, delivery_bytes: int | None = None) -> Replay:
-    return Replay.of_table(load_table(spark, sf_dir, table), ARRIVAL[table], delivery_bytes=delivery_bytes)
+def _replay(spark: SparkSession, sf_dir: str, table: str, batch_rows: int | None = None) -> Replay:
+    return Replay.of_table(load_table(spark, sf_dir, table), ARRIVAL[table], max_rows=batch_rows)
 
 
 @scratch_scope()
@@ -37,8 +36,8 @@ def _backfill(job: StreamJob, sf_dir: str, table: str) -> None:
 
 
 @scratch_scope()
-def _backfill_all_topics(job: StreamJob, sf_dir: str, delivery_bytes: int | None = None) -> None:
-    replay = _replay(job.spark, sf_dir, "sensor_messages", delivery_bytes)
+def _backfill_all_topics(job: StreamJob, sf_dir: str, batch_rows: int | None = None) -> None:
+    replay = _replay(job.spark, sf_dir, "sensor_messages", batch_rows)
     job.backfill(replay, Topics(pattern=EVERY_TOPIC, folder=replay.inbox).watch(job.spark))
 
 
@@ -52,14 +51,14 @@ def monitor_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 def monitor_live_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts that the live monitor reports, batch by batch, by the wall clock."""
     monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
-    _backfill_all_topics(monitor, sf_dir, LIVE_BATCH_BYTES)
+    _backfill_all_topics(monitor, sf_dir, MESSAGES_PER_BATCH)
     return monitor.alerts.read()
 
 
 def live_monitor_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A snapshot of the live monitor's state store after the last message: each sensor's count, mean and deviation."""
     monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
-    _backfill_all_topics(monitor, sf_dir, LIVE_BATCH_BYTES)
+    _backfill_all_topics(monitor, sf_dir, MESSAGES_PER_BATCH)
     return monitor.state()
 
 
@@ -155,7 +154,8 @@ def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each retraining on the feed: the errors of the old and the new model, and which one serves afterwards."""
     history = load_table(spark, sf_dir, "ratings")
-    refresher = ModelRefresher(spark, scratch_folder(spark, "refresh"), history, RETRAIN_AFTER_RATINGS)
+    retrain_after = 1 + load_table(spark, sf_dir, "new_ratings").count() // MAX_RETRAININGS
+    refresher = ModelRefresher(spark, scratch_folder(spark, "refresh"), history, retrain_after)
     refresher.start_from(stored_model(spark, sf_dir))
     _backfill(refresher, sf_dir, "new_ratings")
     return refresher.contests.read()

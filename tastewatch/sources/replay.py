@@ -12,11 +12,11 @@ from tastewatch.functions.hashing import shard_of
 from tastewatch.functions.numbers import floor_div
 from tastewatch.sources.folder import Folder
 from tastewatch.sources.text import watch_lines, write_lines
-from tastewatch.workspace import core_count, estimated_bytes, scratch_folder
+from tastewatch.workspace import core_count, scratch_folder
 
-# A delivery has up to one file per core, each between these sizes.
-MIN_FILE_BYTES = 1 << 19
-MAX_FILE_BYTES = 16 << 20
+# A delivery has up to one file per core, each with about this many rows at least and at most.
+MIN_FILE_ROWS = 40_000
+MAX_FILE_ROWS = 1_000_000
 MIN_DELIVERIES = 2
 
 
@@ -34,18 +34,16 @@ class Replay:
 
     @classmethod
     def of_table(
-        cls,
-        rows: DataFrame,
-        arrival: Sequence[str],
-        deliveries: int = MIN_DELIVERIES,
-        delivery_bytes: int | None = None,
+        cls, rows: DataFrame, arrival: Sequence[str], deliveries: int = MIN_DELIVERIES, max_rows: int | None = None
     ) -> Replay:
-        """Cut ``rows`` into at least ``deliveries`` ranges of ``arrival``, none above ``delivery_bytes``."""
-        spark = rows.sparkSession
-        deliveries = max(deliveries, _deliveries_needed(rows, delivery_bytes))
-        files_each = max(1, min(core_count(spark), estimated_bytes(rows) // deliveries // MIN_FILE_BYTES))
+        """Cut ``rows`` into ``deliveries`` ranges of ``arrival``, or more if one would exceed ``max_rows``."""
+        spark, n_rows = rows.sparkSession, rows.count()
+        deliveries = max(deliveries, math.ceil(n_rows / (max_rows or _usual_max_rows(spark))))
+        files_each = max(1, min(core_count(spark), n_rows // deliveries // MIN_FILE_ROWS))
         staged, inbox = _new_folders(spark)
-        files = rows.repartitionByRange(deliveries * files_each, *arrival)
+        # Numbering the rows lets a mass of copies, which tie in their arrival, spread over many files.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        files = numbered.repartitionByRange(deliveries * files_each, *arrival, "_row").drop("_row")
         files = files.withColumn("delivery", _sortable(floor_div(F.spark_partition_id(), files_each)))
         files.write.partitionBy("delivery").parquet(staged.path)
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
@@ -54,7 +52,7 @@ class Replay:
     @classmethod
     def of_text_files(cls, lines: DataFrame, deliveries: int = MIN_DELIVERIES) -> Replay:
         """Restore archived ``(file_name, line)`` rows as text files and deal these out over the deliveries."""
-        deliveries = max(deliveries, _deliveries_needed(lines))
+        deliveries = max(deliveries, math.ceil(lines.count() / _usual_max_rows(lines.sparkSession)))
         staged, inbox = _new_folders(lines.sparkSession)
         write_lines(lines.withColumn("delivery", _sortable(shard_of(deliveries, "file_name"))), staged.path, "delivery")
         return cls(staged, inbox, watch_lines(lines.sparkSession, inbox.path))
@@ -67,8 +65,8 @@ class Replay:
                 yield name
 
 
-def _deliveries_needed(rows: DataFrame, delivery_bytes: int | None = None) -> int:
-    return math.ceil(estimated_bytes(rows) / (delivery_bytes or MAX_FILE_BYTES * core_count(rows.sparkSession)))
+def _usual_max_rows(spark: SparkSession) -> int:
+    return MAX_FILE_ROWS * core_count(spark)
 
 
 def _sortable(number: Column) -> Column:

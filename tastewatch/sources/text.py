@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastewatch.functions.columns import computed_once
 from tastewatch.functions.numbers import parse_decimal
 
 # What stands between the fields of a line.
 DELIMITER = "::"
+# What good lines and refused lines become.
+IMPORTED_SCHEMA = "user_key string, item_key string, rating double"
+REJECTED_SCHEMA = "file_name string, line string, n_fields int, reason string"
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # How Spark spells an empty value in a folder name.
 EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -82,8 +87,10 @@ def _without_empty_tail(n_fields: Column, line: Column) -> Column:
 
 
 def good_ratings(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NULL").select("user_key", "item_key", "rating")
+    """The ratings that the good lines hold."""
+    return parsed.where("reason IS NULL").to(StructType.fromDDL(IMPORTED_SCHEMA))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").select("file_name", "line", "n_fields", "reason")
+    """The other lines, each with its file and the reason."""
+    return parsed.where("reason IS NOT NULL").to(StructType.fromDDL(REJECTED_SCHEMA))

@@ -12,14 +12,16 @@ from tastewatch.functions.columns import computed_once
 from tastewatch.functions.numbers import is_finite, parse_decimal, parse_int32
 from tastewatch.sources.tables import MESSAGE_SCHEMA
 
+DECODED_SCHEMA = f"{MESSAGE_SCHEMA}, sensor bigint, latency double, status string"
 EVERY_TOPIC = "(?s).*"
+MESSAGES_PER_BATCH = 1_000_000
 
 
 @dataclass(frozen=True)
 class Topics:
     """Which topics to use (``names`` or a regular expression) and where they are (``brokers`` or ``folder``).
 
-    The two limits bound a micro-batch. A folder's files are taken in order of modification time.
+    A micro-batch takes up to ``messages_per_batch`` from brokers, or a folder's oldest ``bytes_per_batch``.
     ``options`` go to the Kafka connector as they are, for security settings or the starting offsets.
     """
 
@@ -27,8 +29,8 @@ class Topics:
     pattern: str | None = None
     brokers: str | None = None
     folder: str | None = None
-    messages_per_batch: int = 1_000_000
-    files_per_batch: int | None = None
+    messages_per_batch: int = MESSAGES_PER_BATCH
+    bytes_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -53,8 +55,8 @@ class Topics:
         if self.brokers:
             return from_kafka_records(spark.readStream.format("kafka").options(**self.kafka_options()).load())
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.parquet(self.folder).where(self._is_chosen())
 
     def read(self, spark: SparkSession) -> DataFrame:

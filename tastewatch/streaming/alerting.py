@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tastewatch.functions.clock import epoch_second
 from tastewatch.operators.alerts import AlertRule
 from tastewatch.operators.anomalies import MEASUREMENT_ORDER, is_punctual, measured, with_latency
-from tastewatch.sources.tables import MESSAGE_ARRIVAL, READING_ARRIVAL
-from tastewatch.sources.topics import decode_messages
+from tastewatch.sources.tables import MESSAGE_ARRIVAL, READING_ARRIVAL, READING_SCHEMA
+from tastewatch.sources.topics import DECODED_SCHEMA, decode_messages
 from tastewatch.streaming.dashboard import RecentLatencies
 from tastewatch.streaming.job import BATCH_INTERVAL, Batch, StreamJob, each_batch
 from tastewatch.streaming.state import AFTER_ALL, CLOSING_BATCH, OpenWindows, SensorHistories, State
@@ -76,7 +76,7 @@ class LatencyMonitor(AlertingJob):
     def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), grace_seconds: int = 0):
         super().__init__(spark, output, rule)
         self.grace_seconds = grace_seconds
-        self.quarantine = self.table("quarantine")
+        self.quarantine = self.table("quarantine", schema=DECODED_SCHEMA)
         self.recent = RecentLatencies(self)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -121,7 +121,7 @@ class EventTimeMonitor(AlertingJob):
     def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), tolerance_seconds: int = 10):
         super().__init__(spark, output, rule)
         self.tolerance_seconds = tolerance_seconds
-        self.late = self.table("late")
+        self.late = self.table("late", schema=READING_SCHEMA)
         self.pending = self.table("pending", schema=PENDING)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from os import PathLike
+from threading import Event
 from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,11 +64,11 @@ class StreamJob(ABC):
                 _await_end_of_batch(query, patience_seconds)
                 query.stop()
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """:meth:`start`, and wait until the queries end. If one fails, all stop and its error is raised."""
+    def run(self, stream: DataFrame, every: str | None = None, until: Event | None = None) -> None:
+        """:meth:`start`, and wait for the queries to end or ``until`` to be set. If one fails, all stop."""
         try:
             waiting = self.start(stream, every)
-            while waiting:
+            while waiting and not (until and until.is_set()):
                 waiting = [query for query in waiting if not query.awaitTermination(1)]
         finally:
             self.stop()

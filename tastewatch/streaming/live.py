@@ -1,7 +1,7 @@
 """The monitor for watching a fleet from a terminal: one-second batches, timed by the wall clock.
 
 It keeps its state in Spark's state store, which is the quickest way through a small batch. A sensor's
-messages of one batch meet in one task, so the source must be rate-limited, as :class:`Topics` is. For
+messages of one batch meet in one task, so :class:`Topics` must limit the size of a batch. For
 backlogs and very hot sensors use :class:`LatencyMonitor`.
 """
 

@@ -13,7 +13,7 @@ from tastewatch.functions.numbers import is_finite
 from tastewatch.operators.evaluation import squared_error
 from tastewatch.operators.model import FactorModel
 from tastewatch.operators.ratings import PAIR, usable
-from tastewatch.sources.text import good_ratings, parse_lines, rejected_lines
+from tastewatch.sources.text import IMPORTED_SCHEMA, REJECTED_SCHEMA, good_ratings, parse_lines, rejected_lines
 from tastewatch.streaming.job import Batch, StreamJob, each_batch
 from tastewatch.streaming.state import add_to_totals, drop_copies
 from tastewatch.workspace import in_parallel
@@ -40,8 +40,8 @@ class RatingFileLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.ratings = self.table("ratings")
-        self.quarantine = self.table("quarantine")
+        self.ratings = self.table("ratings", schema=IMPORTED_SCHEMA)
+        self.quarantine = self.table("quarantine", schema=REJECTED_SCHEMA)
         self.files = self.table("files", schema=FILES)
 
     def load_log(self) -> DataFrame:

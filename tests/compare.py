@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,13 @@ def _agree(left: object, right: object, tolerance: float) -> bool:
     return left == right
 
 
+def wait_until(condition: Callable[[], object], seconds: float = 60) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(rows_of(result), key=_sort_key) for result in (actual, expected))
     for got, wanted in zip(actual, expected):

@@ -1,10 +1,14 @@
+import os
+import signal
+from threading import Thread
+
 import pytest
 
 from tastewatch.cli import main
 from tastewatch.operators.training import AlsSettings
 from tastewatch.plans.recommender import train
 from tastewatch.sources.store import Table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, wait_until
 from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of
 
 RATINGS = ratings_with_tastes(12, 8, filled=1)
@@ -54,9 +58,10 @@ def test_a_saved_model_is_copied_to_another_format(spark, shop, tmp_path):
     assert_same_rows(spark.read.orc(str(tmp_path / "orc")), Table(spark, shop / "model").read())
 
 
-def test_a_catalog_table_is_shown(spark, capsys):
-    frame(spark, RATINGS, "ratings").createOrReplaceTempView("shown_ratings")
-    run("show", "shown_ratings", "--format", "table", "--rows", 2)
+def test_a_table_is_copied_to_the_catalog_and_shown_from_there(spark, shop, capsys):
+    run("copy", shop / "ratings", "copied_ratings", "--to-format", "table")
+    assert_same_rows(spark.table("copied_ratings"), Table(spark, shop / "ratings").read())
+    run("show", "copied_ratings", "--format", "table", "--rows", 2)
     assert "only showing top 2 rows" in capsys.readouterr().out
 
 
@@ -75,6 +80,20 @@ def test_the_monitor_reads_what_the_publisher_sent(spark, tmp_path):
     assert len(alerts) == 19 and {(alert.sensor, alert.n_abnormal) for alert in alerts} == {(3, 10)}
 
 
+def test_an_interrupt_stops_a_streaming_command_cleanly(spark, shop, tmp_path):
+    loaded = Table(spark, tmp_path / "ratings")
+
+    def interrupt_once_loaded():
+        try:
+            wait_until(loaded.exists)
+        finally:
+            os.kill(os.getpid(), signal.SIGINT)
+
+    Thread(target=interrupt_once_loaded).start()
+    run("watch-files", shop / "text", tmp_path)
+    assert not spark.streams.active and loaded.read().count() == len(RATINGS)
+
+
 def test_a_query_is_printed(spark, awkward_dir, capsys):
     run("query", "hash_collision_check", awkward_dir)
     assert "n_collisions" in capsys.readouterr().out

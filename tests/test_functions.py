@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions import clock, moments, numbers
 from tastewatch.functions.hashing import string_hash
-from tastewatch.functions.vectors import to_unit_length
+from tastewatch.functions.vectors import distance, dot, to_unit_length
+from tests.compare import assert_same_rows
 from tests.shop import frame
 
 
@@ -52,6 +53,14 @@ def test_calendar_fields_are_in_utc_and_floor_before_the_epoch(spark):
     ]
 
 
+@pytest.mark.parametrize("rank", [1, 20, 40])
+def test_dot_products_and_distances_are_taken_in_double_precision(spark, rank):
+    left, right = [2.0**23 + n for n in range(1, rank + 1)], [0.5 - 2.0**22 + 3 * n for n in range(rank)]
+    rows = frame(spark, [(left, right), (left, None)], "a array<float>, b array<float>")
+    expected = [(math.sumprod(left, right), math.dist(left, right)), (None, None)]
+    assert_same_rows(rows.select(dot("a", "b", rank), distance("a", "b")), expected, tolerance=1e-14)
+
+
 def test_multiples_of_a_vector_get_the_same_unit_vector(spark):
     multiples = [([factor * value for value in (0.5, -1.25, 7.0)],) for factor in (0, 1, 3, 11)]
     rows = frame(spark, multiples, "v array<float>")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastewatch.operators.alerts import alert_windows
 from tastewatch.queries.catalogue import QUERIES
 from tastewatch.sources.tables import load_table
-from tests.plans import assert_scalable, count_shuffles, plan_of
+from tests.explain import assert_scalable, count_shuffles, plan_of
 
 SHUFFLES = {
     "rejected_rating_lines": 0,

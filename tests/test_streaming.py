@@ -23,7 +23,7 @@ from tastewatch.streaming.presence import SessionMonitor, SilenceWatch
 from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, RatingFileLoader
 from tastewatch.streaming.refresh import ModelRefresher
 from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, wait_until
 from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of, write_shop
 
 # Eleven ordinary latencies, then eight that are each far beyond all before them.
@@ -62,13 +62,6 @@ def messages_of(readings, topic="latency"):
     return [(n, topic, 0, str(sensor), str(latency), received) for n, sensor, latency, _, received in readings]
 
 
-def wait_until(condition, seconds=60):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.1)
-
-
 @pytest.mark.parametrize(
     ("make_job", "result", "statement"),
     [
