@@ -43,7 +43,7 @@ FEED: Options = {
     **TRIGGER,
 }
 HISTORY: Options = {"--history": {"required": True, "help": "the table of past ratings"}}
-GRACE: Options = options.number("--grace-seconds", 0, "how long to keep windows open for lagging partitions")
+GRACE: Options = options.number("--grace-seconds", 0, "how long to keep windows open for late messages")
 SMALL_BATCHES: Options = options.number("--bytes-per-batch", 16 << 20, "the most data to take from a folder at once")
 RETRAINING: Options = {"--retrain-after": {"type": int, "required": True, "help": "new ratings between retrainings"}}
 

@@ -52,7 +52,8 @@ def cluster_vectors(vectors: Vectors, n_clusters: int = N_CLUSTERS, seed: int =
 def _k_means(vectors: Vectors, n_clusters: int, seed: int) -> DataFrame:
     """Add ``label``. The points are laid out by id, so the result does not depend on how the input was stored."""
     n_partitions = max(1, math.ceil(vectors.count / VECTORS_PER_PARTITION))
-    k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="label")
+    # The block solver, which MLlib would pick, fails if there are fewer distinct vectors than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, solver="row", predictionCol="label")
     laid_out = vectors.rows.repartition(n_partitions, "id").sortWithinPartitions("id")
     with cached(laid_out.withColumn("features", array_to_vector("vector"))) as points:
         if points.isEmpty():

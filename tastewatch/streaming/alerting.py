@@ -70,7 +70,8 @@ class AlertingJob(StreamJob):
 class LatencyMonitor(AlertingJob):
     """Watches undecoded messages: alerts by time of arrival, a ``quarantine`` table and the dashboard view.
 
-    Where partitions are read at different speeds, ``grace_seconds`` keeps windows open that much longer.
+    Windows stay open until the slowest partition in a batch has passed them, so working off a backlog loses no
+    alerts. ``grace_seconds`` keeps them open longer still, for messages that are appended late.
     """
 
     def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), grace_seconds: int = 0):
@@ -88,11 +89,17 @@ class LatencyMonitor(AlertingJob):
         steps = [partial(self.quarantine.append, batch.rows.where("status != 'ok'"), batch.id)]
         if batch.newest is not None:
             valid = batch.rows.where("status = 'ok'").select("sensor", "latency", *MESSAGE_ARRIVAL)
-            steps += self._alerting_steps(valid, MESSAGE_ARRIVAL, batch.newest_second - self.grace_seconds, batch.id)
+            clock = _second_reached_by_all_partitions(valid) - self.grace_seconds
+            steps += self._alerting_steps(valid, MESSAGE_ARRIVAL, clock, batch.id)
             steps.append(partial(self.recent.add, valid, "appended_at", batch.newest_second, batch.id))
         in_parallel(self.spark, steps)
 
 
+def _second_reached_by_all_partitions(messages: DataFrame) -> int:
+    partitions = messages.groupBy("topic", "msg_partition").agg(F.max("appended_at").alias("reached"))
+    return partitions.agg(epoch_second(F.min("reached"))).first()[0]
+
+
 class AlertNotifier(AlertingJob):
     """Puts a row into ``outbox`` whenever a sensor starts alerting, for a mailer or pager to pick up."""
 

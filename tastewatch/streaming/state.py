@@ -45,10 +45,12 @@ def drop_copies(stream: DataFrame, time: str, delay: str) -> DataFrame:
 
     This is an aggregate because ``dropDuplicates`` on a stream would shuffle all copies of a row to one task.
     """
+    # A watermark starts at the epoch, and would discard rows that are not after it.
+    event_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
     return (
-        stream.withWatermark(time, delay)
-        .withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
+        stream.withColumns({"_event_time": event_time, "_batch_time": F.current_timestamp()})
+        .withWatermark("_event_time", delay)
+        .groupBy(*stream.columns, "_event_time")
         .agg(F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch"))
         .where("_first_batch = _last_batch")
         .select(*stream.columns)

@@ -150,3 +150,9 @@ def test_clusters_are_never_empty_and_do_not_depend_on_layout(spark, n_distinct)
     assert len({row.cluster for row in members if int(row.key[1:]) < 300}) == 1
     assert_same_rows(clustering.centres.select("cluster", "size"), Counter(row.cluster for row in members).items())
     assert_same_rows(cluster_vectors(Vectors(vectors.rows.repartition(3, "key"), 2, len(matrix))).members, members)
+
+
+@pytest.mark.parametrize("n_vectors", [1, 3])
+def test_fewer_vectors_than_clusters_get_one_cluster_each(spark, n_vectors):
+    members = cluster_vectors(vectors_of(spark, 1 + np.eye(n_vectors, 10))).members
+    assert_same_rows(members.select("cluster", "distance"), [(cluster, 0.0) for cluster in range(n_vectors)])

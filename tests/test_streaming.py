@@ -1,6 +1,7 @@
 """Streaming jobs give the same tables however the stream is cut, and when batches are redone after a crash."""
 
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 from threading import Event
 
@@ -91,6 +92,18 @@ def test_the_monitor_recovers_its_alerts_quarantine_and_dashboard(spark, run_wit
         monitor.start(watch_table(spark, awkward_dir, "sensor_messages"))
 
 
+def test_a_partition_that_lags_behind_another_loses_no_alerts(spark, tmp_path):
+    lagging = messages_of(readings_of(RUNAWAY, sensor=4), topic="lagging")
+    ahead = messages_of(readings_of([9, 11] * 50, sensor=5), topic="ahead")
+    monitor = LatencyMonitor(spark, tmp_path / "out")
+    for messages in (ahead + lagging[:14], lagging[14:]):
+        deliver(tmp_path / "in", messages, "sensor_messages")
+        monitor.run(watch_table(spark, str(tmp_path / "in"), "sensor_messages"))
+    expected = run_sql(write_shop(tmp_path, {"sensor_messages": ahead + lagging}), streams_sql.MONITOR_LATENCY)
+    assert sorted(expected["window_start"].to_pylist()) == [at(second) for second in range(7, 14)]
+    assert_same_rows(monitor.close(), expected)
+
+
 def test_event_time_alerts_recover_and_set_late_readings_aside(run_with_crash, awkward_dir):
     monitor = run_with_crash(EventTimeMonitor, "sensor_readings")
     assert_same_rows(monitor.close(), run_sql(awkward_dir, streams_sql.STREAM_EVENT_TIME_ALERTS))
@@ -119,8 +132,9 @@ def test_model_errors_recover(spark, run_with_crash, awkward_dir):
     assert_same_rows(tracker.daily_errors(), run_sql(awkward_dir, streams_sql.STREAM_MODEL_ERROR))
 
 
-def test_copies_that_arrive_in_a_later_batch_still_count_once(spark, tmp_path):
-    first, second = (1, "ann", "tea", 4.0, None, at(0)), (2, "bob", "tea", 2.0, None, at(0))
+@pytest.mark.parametrize("received_at", [at(0), datetime.fromtimestamp(0, UTC)], ids=["recent", "at the epoch"])
+def test_copies_that_arrive_in_a_later_batch_still_count_once(spark, tmp_path, received_at):
+    first, second = (1, "ann", "tea", 4.0, None, received_at), (2, "bob", "tea", 2.0, None, received_at)
     readings = readings_of([0.0, 6.0])
     summaries, rollup = ItemSummaries(spark, tmp_path / "items"), MinuteRollup(spark, tmp_path / "minutes")
     for feed, resent in (([first] * 40, readings[:1]), ([first, second], [(7, 1, -0.0, at(0), at(1)), readings[1]])):
