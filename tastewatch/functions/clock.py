@@ -17,6 +17,7 @@ def epoch_period(instant: Column | str, seconds: int) -> Column:
 
 
 def epoch_second(instant: Column | str) -> Column:
+    """Seconds since the epoch, towards minus infinity."""
     return F.unix_seconds(instant)
 
 

@@ -12,10 +12,12 @@ def values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of all lists, one list after the other."""
     return values(pc.list_flatten(lists))
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The length of each list; 0 for null."""
     return values(pc.list_value_length(lists).fill_null(0)).astype(np.int64)
 
 
@@ -25,6 +27,7 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def vector_column(rows: np.ndarray) -> pa.Array:
+    """The inverse of :func:`matrix`."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 

@@ -31,6 +31,7 @@ class AlertRule:
             raise ValueError(f"a rule needs a window of at least a second and no negative threshold, got {self}")
 
     def fires(self, count: str = "n_abnormal") -> Column:
+        """Whether the column ``count`` is high enough for an alert."""
         return F.col(count) > self.threshold
 
     def window_bounds(self) -> list[Column]:
@@ -85,6 +86,7 @@ def incidents(readings: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
     """Merge a sensor's alerting windows that overlap or touch: an incident is an unbroken run of covered seconds."""
     abnormal = flag_against_past(readings, rule.band).where("abnormal = 1")
     seconds = per_second(abnormal, "measured_at", F.max("latency").alias("max_latency"))
+    # A window carries the figures of its seconds along, which spares a join back to them.
     by_second = F.map_from_entries(F.collect_list(F.struct("second", F.struct("n_abnormal", "max_latency"))))
     content = F.try_element_at("by_second", F.col("second"))
     covered = (

@@ -43,6 +43,7 @@ class Band:
         return F.col("history.n") > self.warm_up
 
     def deviation(self) -> Column:
+        """The deviation of ``history`` that the band's width is measured in."""
         return F.greatest(moments.stddev("history"), F.lit(float(self.min_stddev)))
 
     def flag(self) -> Column:

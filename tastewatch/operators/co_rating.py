@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastewatch.functions.hashing import shard_of
+from tastewatch.functions.hashing import every_shard, shard_of
 from tastewatch.kernels.arrays import values
 from tastewatch.kernels.overlap import ID_UNIT, MAX_HEAVY_RATERS, SPLIT_BIT, RaterCounts, count_common_raters
 from tastewatch.operators.graph import rating_links
@@ -43,7 +43,7 @@ def co_rated_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 3) ->
     n_buckets = max(core_count(ratings.sparkSession), math.ceil(total_work / bucket_work))
 
     entries = lookup(links.where("bit = 0"), (items.select("item_key", "code", "n_pieces"), "item_key"), how="inner")
-    entries = entries.withColumn("page", shard_of(F.ceil(F.col("basket_size") / page_size), "code"))
+    entries = entries.withColumn("n_pages", F.ceil(F.col("basket_size") / page_size))
     visits = _visits(entries, entries, n_buckets).withColumn("counts", F.lit(1))
     if n_heavy_raters >= min_common:
         introductions = _visits(*_heavy_only_entries(items, k, min_common), n_buckets)
@@ -63,6 +63,7 @@ def _links_with_raters(links: DataFrame, heavy_above: int) -> tuple[DataFrame, i
 
 
 def _bit_of(heavy_keys: list[str]) -> Column:
+    """1, 2, 4 and so on for the users in the list, and 0 for all others."""
     place = F.array_position(F.lit(heavy_keys).cast("array<string>"), F.col("user_key")).cast("int")
     return F.shiftright(F.call_function("shiftleft", F.lit(1), place), 1)
 
@@ -93,9 +94,11 @@ def _rater_counts(items: DataFrame) -> tuple[RaterCounts, int]:
 def _visits(owners: DataFrame, neighbours: DataFrame, n_buckets: int) -> DataFrame:
     """One row per bucket and page of a basket: the basket's ``own`` items in the bucket, and the page's ``others``."""
     bucket = shard_of(n_buckets, "code", shard_of(F.col("n_pieces"), "user_key"))
-    own = owners.groupBy("user_key", bucket.alias("bucket")).agg(F.collect_list("code").alias("own"))
-    pages = neighbours.groupBy("user_key", "page").agg(F.collect_list("code").alias("others"))
-    return own.join(pages, "user_key").select("bucket", "own", "others")
+    page = shard_of(F.col("n_pages"), "code")
+    own = owners.groupBy("user_key", "n_pages", bucket.alias("bucket")).agg(F.collect_list("code").alias("own"))
+    pages = neighbours.groupBy("user_key", page.alias("page")).agg(F.collect_list("code").alias("others"))
+    own_by_page = own.withColumn("page", every_shard(F.col("n_pages")))
+    return own_by_page.join(pages, ["user_key", "page"]).select("bucket", "own", "others")
 
 
 def _heavy_only_entries(items: DataFrame, k: int, min_common: int) -> tuple[DataFrame, DataFrame]:
@@ -105,11 +108,12 @@ def _heavy_only_entries(items: DataFrame, k: int, min_common: int) -> tuple[Data
     so the first ``k + 1`` of each of the few bit patterns are enough. They form one basket that counts nothing.
     """
     sharing = items.where(F.bit_count("heavy_bits") >= min_common)
-    sharing = sharing.withColumns({"user_key": F.lit(""), "page": F.lit(0)})
+    sharing = sharing.withColumns({"user_key": F.lit(""), "n_pages": F.lit(1)})
     return sharing, top_k(sharing, ["heavy_bits"], ["id"], k + 1)
 
 
 def _best_neighbours(counts: DataFrame, items: DataFrame, k: int, min_common: int) -> DataFrame:
+    """Add up the partial counts of split items, keep each item's best, and put the keys back."""
     pairs = (
         counts.groupBy("id", "neighbour_id", "n_both")
         .agg((F.sum("n_light") + F.max("n_heavy")).alias("n_common"))

@@ -27,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     merges: list[DataFrame] = []
     while edges.count() > slice_rows(edges.sparkSession):
+        # Every node is near its neighbours and near itself.
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         chosen = F.min_by("near", F.xxhash64(F.lit(len(merges)), "near"))
         merge = materialize(around.groupBy("node").agg(chosen.alias("merged")))
@@ -51,6 +52,7 @@ def rating_links(ratings: DataFrame) -> DataFrame:
 def rating_islands(ratings: DataFrame) -> DataFrame:
     """Every linked user and item with its component, named by its smallest user key, and that component's size."""
     links = rating_links(ratings)
+    # Each item is merged into one of its raters first, which leaves a smaller graph of users only.
     anchors = materialize(links.groupBy("item_key").agg(F.min("user_key").alias("node")))
     user_edges = lookup(links, (anchors, "item_key")).selectExpr("user_key AS a", "node AS b").distinct()
     labels = connected_components(user_edges)

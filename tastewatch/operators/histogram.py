@@ -41,6 +41,7 @@ class Buckets:
         return cls(low, width, count)
 
     def edge(self, bucket: Column) -> Column:
+        """The lower edge of a bucket."""
         return bucket * float(self.width) + self.low
 
     def of(self, value: Column) -> Column:

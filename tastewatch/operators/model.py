@@ -34,9 +34,11 @@ class FactorModel:
         return cls(users, items, rank, n_users, n_items)
 
     def vectors(self, side: str) -> DataFrame:
+        """The factor table of the side 'user' or 'item'."""
         return {"user": self.users, "item": self.items}[side]
 
     def count(self, side: str) -> int:
+        """How many vectors a side has at most."""
         return {"user": self.n_users, "item": self.n_items}[side]
 
     def for_users(self, users: DataFrame, at_most: int | None = None) -> FactorModel:
@@ -66,10 +68,12 @@ class ModelStore:
         self.table = Table(spark, path, ENTITY)
 
     def save(self, model: FactorModel, notes: Mapping[str, Any] | None = None, batch_id: int | None = None) -> None:
+        """Replace the saved model. An interrupted call leaves the old one in service."""
         shape = {"rank": model.rank, "n_users": model.n_users, "n_items": model.n_items}
         self.table.replace(model.entities(), batch_id, {**(notes or {}), **shape}, partition_by=["side"])
 
     def load(self, version: Version | None = None) -> FactorModel:
+        """The model of ``version``, by default the newest."""
         version = version or self.table.version()
         entities = self.table.read(version)
         others = entities.drop("side", "entity_key", "entity_id").columns

@@ -55,6 +55,7 @@ class Version:
         return cls(**{**fields, "parts": [Part(**part) for part in fields["parts"]]})
 
     def includes(self, batch_id: int | None) -> bool:
+        """Whether that micro-batch has already been written."""
         return None not in (self.batch_id, batch_id) and self.batch_id >= batch_id
 
 

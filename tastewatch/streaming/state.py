@@ -36,6 +36,7 @@ class State:
 
     @classmethod
     def before(cls, batch_id: int, table: Table) -> State:
+        """The state that a batch starts from, even if an earlier attempt at it has written to the table."""
         version = table.version(before_batch=batch_id)
         return cls(table.read(version), version.notes.get("clock", BEFORE_ALL)) if version else cls(table.empty())
 

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tastewatch.functions.hashing import string_hash
 from tastewatch.operators import ids, splits
 from tastewatch.operators.histogram import Buckets, histogram
 from tastewatch.operators.ratings import ENTITY, RatingColumns, usable, with_rating_ids
@@ -90,9 +91,9 @@ def test_too_many_keys_for_dense_ids_are_refused(spark):
 
 
 def test_the_id_check_catches_colliding_item_hashes(spark):
-    hashed = ids.with_hashed_ids(frame(spark, [("ann", "Aa"), ("bob", "BB")], "user_key string, item_key string"))
+    keys = ids.key_counts(frame(spark, [("ann", "Aa"), ("bob", "BB")], "user_key string, item_key string"))
     with pytest.raises(ValueError, match="2 item keys have 1 distinct ids"):
-        ids.check_ids(ids.id_assignments(hashed))
+        ids.check_ids(keys.withColumn("entity_id", string_hash("entity_key")))
 
 
 def test_new_keys_are_numbered_on_and_only_once(spark, tmp_path):

@@ -16,7 +16,7 @@ from tastewatch.operators import evaluation
 from tastewatch.operators.model import FactorModel, ModelStore
 from tastewatch.operators.splits import with_fold
 from tastewatch.operators.training import AlsSettings, TrainingSet
-from tastewatch.operators.tuning import Trial, best_trial, settings_grid
+from tastewatch.operators.tuning import Trial, best_trial, cross_validate, settings_grid
 from tastewatch.plans import end_to_end, recommender
 from tastewatch.queries import models
 from tastewatch.queries.inputs_sql import USABLE_FEED
@@ -123,13 +123,15 @@ def test_the_exported_vectors_minimise_the_loss(spark, shop):
     assert sum(row.n_ratings for row in entities) == 2 * len(PAST)
 
 
-def test_oversized_keys_are_trained_in_pieces_and_still_solved_exactly(spark, slice_rows):
+@pytest.mark.parametrize("hot", [{"user": "u0"}, {"user": "u0", "item": "i0"}], ids=["a user", "a user and an item"])
+def test_oversized_keys_are_trained_in_pieces_and_still_solved_exactly(spark, slice_rows, hot):
     slice_rows(20)
-    repeated = [row for row in PAST if row[1] == "u0" or row[2] == "i0"] * 40
+    repeated = [row for row in PAST if row[1] == hot["user"] or row[2] == hot.get("item")] * 40
     ratings = PAST + [(10**6 + n, *row[1:]) for n, row in enumerate(repeated)]
-    data = TrainingSet.of(frame(spark, ratings, "ratings"))
-    assert set(data.oversized) == {"user", "item"}
-    assert_fits(data.fit(AlsSettings(rank=4, iterations=5)).entities().collect(), ratings)
+    data, settings = TrainingSet.of(frame(spark, ratings, "ratings")), AlsSettings(rank=4, iterations=5)
+    assert data.oversized.keys() == hot.keys()
+    assert_fits(data.fit(settings).entities().collect(), ratings)
+    assert cross_validate(data, [settings])[0].error <= 0.8 * SPREAD
 
 
 def test_a_reloaded_model_predicts_the_same_and_a_new_one_replaces_it_whole(spark, tmp_path):
