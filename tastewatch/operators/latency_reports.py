@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastewatch.functions.clock import MICROS, epoch_second, micros_between, minute_start, time_of_day
 from tastewatch.operators.anomalies import measured
 from tastewatch.operators.skew import lookup
+from tastewatch.sources.tables import MESSAGE_PARTITION
 from tastewatch.sources.topics import decode_messages
 
 # How far back the dashboard looks.
@@ -99,7 +100,7 @@ def audit_log(messages: DataFrame) -> DataFrame:
     Offsets are summed up as 64-bit words, so holes are counted without sorting a partition in one task: a
     run of offsets starts wherever an offset is present and the one before it is not.
     """
-    partition = ["topic", "msg_partition"]
+    partition = list(MESSAGE_PARTITION)
     is_valid = F.col("status") == "ok"
     content = decode_messages(messages).groupBy(*partition)
     content = content.agg(

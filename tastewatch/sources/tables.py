@@ -20,9 +20,10 @@ SCHEMAS = {
     "sensor_readings": READING_SCHEMA,
 }
 
+MESSAGE_PARTITION = ("topic", "msg_partition")
 # The columns that put the rows of a feed in their order of arrival.
 READING_ARRIVAL = ("received_at", "reading_id")
-MESSAGE_ARRIVAL = ("appended_at", "topic", "msg_partition", "msg_offset")
+MESSAGE_ARRIVAL = ("appended_at", *MESSAGE_PARTITION, "msg_offset")
 RATING_ARRIVAL = ("received_at", "rating_id")
 ARRIVAL = {"sensor_readings": READING_ARRIVAL, "sensor_messages": MESSAGE_ARRIVAL, "new_ratings": RATING_ARRIVAL}
 

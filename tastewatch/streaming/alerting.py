@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tastewatch.functions.clock import epoch_second
+from tastewatch.functions.clock import MICROS, epoch_second
 from tastewatch.operators.alerts import AlertRule
 from tastewatch.operators.anomalies import MEASUREMENT_ORDER, is_punctual, measured, with_latency
-from tastewatch.sources.tables import MESSAGE_ARRIVAL, READING_ARRIVAL, READING_SCHEMA
+from tastewatch.sources.tables import MESSAGE_ARRIVAL, MESSAGE_PARTITION, READING_ARRIVAL, READING_SCHEMA
 from tastewatch.sources.topics import DECODED_SCHEMA, decode_messages
 from tastewatch.streaming.dashboard import RecentLatencies
 from tastewatch.streaming.job import BATCH_INTERVAL, Batch, StreamJob, each_batch
@@ -83,23 +83,18 @@ class LatencyMonitor(AlertingJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self.recent.publish()
         time_if_valid = F.when(F.col("status") == "ok", F.col("appended_at"))
-        return {"monitor": each_batch(decode_messages(stream), self._process, time_if_valid)}
+        return {"monitor": each_batch(decode_messages(stream), self._process, time_if_valid, MESSAGE_PARTITION)}
 
     def _process(self, batch: Batch) -> None:
         steps = [partial(self.quarantine.append, batch.rows.where("status != 'ok'"), batch.id)]
         if batch.newest is not None:
             valid = batch.rows.where("status = 'ok'").select("sensor", "latency", *MESSAGE_ARRIVAL)
-            clock = _second_reached_by_all_partitions(valid) - self.grace_seconds
+            clock = batch.reached // MICROS - self.grace_seconds
             steps += self._alerting_steps(valid, MESSAGE_ARRIVAL, clock, batch.id)
             steps.append(partial(self.recent.add, valid, "appended_at", batch.newest_second, batch.id))
         in_parallel(self.spark, steps)
 
 
-def _second_reached_by_all_partitions(messages: DataFrame) -> int:
-    partitions = messages.groupBy("topic", "msg_partition").agg(F.max("appended_at").alias("reached"))
-    return partitions.agg(epoch_second(F.min("reached"))).first()[0]
-
-
 class AlertNotifier(AlertingJob):
     """Puts a row into ``outbox`` whenever a sensor starts alerting, for a mailer or pager to pick up."""
 

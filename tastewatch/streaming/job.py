@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from os import PathLike
 from threading import Event
@@ -86,12 +86,16 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Batch:
-    """The cached rows of a micro-batch, and the range of their times in epoch microseconds if they have any."""
+    """The cached rows of a micro-batch and, if they are timed, their range in epoch microseconds.
+
+    ``reached`` is the time that even the slowest of the source's partitions has come to.
+    """
 
     id: int
     rows: DataFrame
-    oldest: int | None = None
-    newest: int | None = None
+    oldest: int | None
+    newest: int | None
+    reached: int | None
 
     @property
     def newest_second(self) -> int:
@@ -99,15 +103,19 @@ class Batch:
 
 
 def each_batch(
-    stream: DataFrame, process: Callable[[Batch], None], time: Column | str | None = None
+    stream: DataFrame,
+    process: Callable[[Batch], None],
+    time: Column | str | None = None,
+    partitions: Sequence[str] = (),
 ) -> DataStreamWriter:
     """Call ``process`` for every non-empty batch, which is read only once. Aggregates bring their changed rows."""
-    time_range = [] if time is None else [F.unix_micros(F.min(time)), F.unix_micros(F.max(time))]
-    extent = [F.count("*"), *time_range]
+    micros = F.lit(None).cast("long") if time is None else F.unix_micros(time)
+    per_partition = (F.count("*").alias("n_rows"), F.min(micros).alias("oldest"), F.max(micros).alias("newest"))
+    overall = (F.sum("n_rows"), F.min("oldest"), F.max("newest"), F.min("newest"))
 
     def run(rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            n_rows, *times = rows.agg(*extent).first()
+            n_rows, *times = rows.groupBy(*partitions).agg(*per_partition).agg(*overall).first()
             if n_rows:
                 process(Batch(batch_id, rows, *times))
 
