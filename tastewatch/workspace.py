@@ -109,7 +109,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order. A failure skips the rest."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        try:
+            return [action.result() for action in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
