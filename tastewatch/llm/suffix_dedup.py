@@ -31,8 +31,8 @@ from tastewatch.llm.steps import stored
 from tastewatch.workspace import core_count, materialize
 
 # The first pass sorts prefixes of up to this many bytes, as two halves that are their own ranks.
-FIRST_PREFIX_BYTES = 16
-TILES_PER_TASK = 10_000
+FIRST_PREFIX_BYTES = 32
+TILES_PER_TASK = 20_000
 SAMPLES_PER_BUCKET = 16
 # A bound on the broadcast. An anchor beyond these has less than one in 100,000 tiles.
 MAX_SALTED_ANCHORS = 100_000
@@ -84,7 +84,7 @@ def rank_windows(tiles: DataFrame, window: int) -> DataFrame:
 
 
 def _prefix_lengths(window: int) -> list[int]:
-    """How many bytes the ranks stand for after each pass, such as 13, 25 and 50."""
+    """How many bytes the ranks stand for after each pass, such as 25, 50 and 100."""
     return [window] if window <= FIRST_PREFIX_BYTES else [*_prefix_lengths(math.ceil(window / 2)), window]
 
 
