@@ -14,9 +14,10 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-PRICINGS = 12
-STEPS_PER_PRICING = 200
-STEP_SIZE = 0.7
+PRICINGS = 32
+STEPS_PER_PRICING = 60
+# Good configurations differ little in worth, so uses react strongly to prices, and prices move slowly.
+USE_RATE, PRICE_RATE = 15.0, 0.003
 # The share of its scarcest length that a new configuration starts with, and below which an old one is dropped.
 ENTRY_SHARE, EXIT_SHARE = 1e-2, 1e-3
 
@@ -60,20 +61,16 @@ def _most_uses(configuration: Configuration, counts: np.ndarray) -> float:
 def _reweight(
     uses: dict[Configuration, float], prices: np.ndarray, counts: np.ndarray
 ) -> tuple[dict[Configuration, float], np.ndarray]:
-    """Multiplicative updates with a look-ahead step, which keeps prices and uses from circling around the optimum."""
+    """One run of updates. Uses also follow the shortage of their lengths, so they do not circle around the optimum."""
     entries = [(column, *entry) for column, lengths in enumerate(uses) for entry in Counter(lengths).items()]
     column, length, copies = map(np.array, zip(*entries))
-    weights, demand = np.array(list(uses.values())), np.maximum(counts, 1)
-
-    def factors(weights: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        profit = np.bincount(column, prices[length] * copies) - 1
-        shortage = 1 - np.bincount(length, weights[column] * copies, len(counts)) / demand
-        return np.exp(STEP_SIZE * np.minimum(profit, 1)), np.exp(STEP_SIZE * np.maximum(shortage, -1))
-
+    weights, share = np.array(list(uses.values())), copies * length / np.bincount(column, copies * length)[column]
     for _ in range(STEPS_PER_PRICING):
-        on_weights, on_prices = factors(weights, prices)
-        on_weights, on_prices = factors(weights * on_weights, prices * on_prices)
-        weights, prices = weights * on_weights, prices * on_prices
+        covered = np.bincount(length, weights[column] * copies, len(counts))
+        shortage = np.log(np.maximum(counts, EXIT_SHARE) / np.maximum(covered, EXIT_SHARE))
+        prices = prices * np.exp(PRICE_RATE * np.clip(shortage, -1, 1))
+        profit = np.bincount(column, prices[length] * copies) - 1
+        weights *= np.exp(np.clip(USE_RATE * profit, -1, 1) + np.bincount(column, share * shortage[length]))
     return dict(zip(uses, weights.tolist())), prices
 
 
