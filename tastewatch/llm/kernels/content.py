@@ -178,12 +178,12 @@ class _Page:
         return max(votes, key=votes.get)
 
     def _with_parts(self, winner: Element) -> Element:
-        """The block around ``winner`` if that is one of several like parts, such as sections."""
+        """The block around ``winner`` if that is a section, or one of several like blocks of running text."""
         while (outer := winner.outer_block) is not None and winner.tag not in LANDMARKS:
             kind = (outer, winner.tag, winner.classes)
-            n_alike = sum((block.outer_block, block.tag, block.classes) == kind for block in self.blocks)
-            is_part = winner.tag == "section" and outer.tag != "body" or winner.classes and n_alike > 1
-            if not is_part:
+            alike = (block for block in self.blocks if (block.outer_block, block.tag, block.classes) == kind)
+            n_parts = sum(not any(_is_link(self.lines[n]) for n in self.spans[block]) for block in alike)
+            if not ((winner.tag == "section" and outer.tag != "body") or (winner.classes and n_parts > 1)):
                 break
             winner = outer
         return winner

@@ -21,7 +21,7 @@ ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class Layout:
-    """The ``forest`` with its leaves dealt to cells, one for a task. Small leaves share one and large ones span many."""
+    """The ``forest`` with its leaves dealt to cells, one for a task. Small leaves share one; large ones span many."""
 
     forest: Forest
     first_cell: np.ndarray
