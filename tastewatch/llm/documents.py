@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastewatch.workspace import core_count, estimated_bytes, fits_broadcast
+from tastewatch.workspace import core_count, estimated_bytes
 
 KEY = ("id", "digest")
 LAST_ID = 2**63 - 1
@@ -52,8 +52,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join :func:`keyed` documents to stored ``findings``, which have one row per key, without sorting the texts."""
-    return keyed(docs).join(findings if fits_broadcast(findings) else findings.hint("shuffle_hash"), list(KEY), how)
+    """Join :func:`keyed` documents to ``findings``, which have one row per key.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    """
+    return keyed(docs).join(findings.hint("shuffle_hash"), list(KEY), how)
 
 
 def words(text: Column | str) -> Column:
