@@ -29,9 +29,11 @@ class Layout:
 
     @classmethod
     def of(cls, forest: Forest, cell_share: float) -> Layout:
-        """``cell_share`` is how many vectors of the forest's sample stand for a full cell."""
-        edges = (offsets_of(np.maximum(forest.leaf_sizes, 1)) // cell_share).astype(np.int64)
-        return cls(forest, edges[:-1], np.maximum(np.diff(edges), 1))
+        """``cell_share`` vectors of the sample stand for a full cell. No cell has two trees, and so no vector twice."""
+        sizes = np.maximum(forest.leaf_sizes, 1).reshape(forest.n_trees, -1)
+        edges = (np.cumsum(np.pad(sizes, ((0, 0), (1, 0))), axis=1) // cell_share).astype(np.int64)
+        edges += offsets_of(edges[:, -1] + 1)[:-1, None]
+        return cls(forest, edges[:, :-1].ravel(), np.maximum(np.diff(edges), 1).ravel())
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], copies: int) -> Iterator[pa.RecordBatch]:
