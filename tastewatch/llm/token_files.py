@@ -78,4 +78,5 @@ class TokenFiles:
         return json.loads(self._folder.read_text(PART_STARTS))
 
     def _shards(self) -> DataFrame:
-        return self._stored().withColumn("start", F.col("start") + long_array(self._part_starts())[F.col("part")])
+        part_start = long_array(self._part_starts())[F.col("part")]
+        return self._stored().withColumn("start", F.col("start") + part_start)
