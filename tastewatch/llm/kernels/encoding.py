@@ -5,19 +5,20 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tastewatch.kernels.arrays import flat_values, list_lengths
+from tastewatch.kernels.arrays import flat_values, list_lengths, values
 from tastewatch.llm.kernels.strings import binary_column, offsets_of, utf8
 
 # Bounds on what a worker remembers, and on how many words the tokenizer gets in one call.
 REMEMBERED_BYTES = 24 * 2**20
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 200
+SPACE_AND_WORD = r"^ [\x21-\x7E\xC3-\xDF]"
 # Has every kind of place at which texts are cut, to tell whether a tokenizer minds.
 PROBE = "It's so, isn't it.\nYes...  déjà vu   été\n\n\tA1 (b), 2.5 e.g., x \n y's.\n'tis 漢字 ! "
 
@@ -48,15 +49,32 @@ class Encoder:
             # Common words were met early, so the later ones are forgotten.
             n_kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
-        n_known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        new_words = coded.dictionary[n_known:].cast(pa.string()).to_pylist()
-        new_ids = (pa.array(self._tokenize(some), self._ids.type) for some in batched(new_words, WORDS_PER_CALL))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(coded.indices[n_known:])
-
-    def _tokenize(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        coded = pc.dictionary_encode(words)
+        # Probing the few distinct words here with all remembered ones is quicker than hashing those into a table.
+        found = values(pc.index_in(self._words, coded.dictionary).fill_null(-1))
+        number = np.full(len(coded.dictionary), -1, np.int32)
+        number[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = np.flatnonzero(number < 0)
+        is_spaced = values(pc.match_substring_regex(coded.dictionary.take(unknown), SPACE_AND_WORD))
+        for new, tokenize in ((unknown[is_spaced], self._tokenize_together), (unknown[~is_spaced], self._tokenize)):
+            number[new], new_words = len(self._words) + np.arange(len(new)), coded.dictionary.take(new)
+            new_ids = map(tokenize, batched(new_words.cast(pa.string()).to_pylist(), WORDS_PER_CALL))
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+            self._words = pa.concat_arrays([self._words, new_words])
+        return self._ids.take(number[values(coded.indices)])
+
+    def _tokenize_together(self, words: Sequence[str]) -> pa.Array:
+        """Words that begin with a space make one text with a boundary before each, which takes half the time."""
+        if not self._takes_words:
+            return self._tokenize(words)
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        token_ends = [end for _, end in encoding.offsets]
+        offsets = np.searchsorted(token_ends, offsets_of([*map(len, words)]), side="right")
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.array(encoding.ids, np.uint32))
+
+    def _tokenize(self, texts: Sequence[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -73,7 +91,7 @@ class Encoder:
         probe = " a ".join([PROBE, *added, PROBE])
         data, offsets = utf8(pa.array([probe]))
         words = binary_column(data, _word_boundaries(data, offsets)).cast(pa.string()).to_pylist()
-        return [list(chain.from_iterable(self._tokenize(words)))] == self._tokenize([probe])
+        return self._tokenize(words).flatten() == self._tokenize([probe]).flatten()
 
 
 def _word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -8,10 +8,8 @@ from functools import cached_property
 from io import BytesIO
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from tastewatch.kernels.arrays import place_in_run, values
+from tastewatch.kernels.arrays import place_in_run
 from tastewatch.llm.kernels.strings import offsets_of
 
 MAGIC = b"RPG1"
@@ -54,7 +52,9 @@ class Grammar:
             rules = np.concatenate([rules, pairs])
             counted = ranks > 0
             counted[places - 1] = True
-            symbols, counted = np.delete(symbols, places + 1), np.delete(counted, places + 1)
+            stays = np.ones(len(symbols), dtype=bool)
+            stays[places + 1] = False
+            symbols, counted = np.compress(stays, symbols), np.compress(stays, counted)
         return cls(n_terminals, rules, lengths, symbols)
 
     def __len__(self) -> int:
@@ -103,29 +103,44 @@ def _lengths_of(symbols: np.ndarray, n_terminals: int, rule_lengths: np.ndarray)
     return np.append(1, rule_lengths).take(symbols.astype(np.int64) - (n_terminals - 1), mode="clip")
 
 
+def _grouped_by_pair(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` in the order of the pairs that start there, and how many each distinct pair has."""
+    n_symbols, place_bits = int(symbols.max(initial=0)) + 1, len(symbols).bit_length()
+    pairs = symbols[places].astype(np.int64) * n_symbols + symbols[places + 1]
+    if n_symbols**2 << place_bits < 2**63:
+        # Sorting numbers is several times quicker than finding their order.
+        both = np.sort(pairs << place_bits | places)
+        pairs, places = both >> place_bits, both & (2**place_bits - 1)
+    else:
+        pairs, places = np.sort(pairs), places[np.argsort(pairs)]
+    return places, np.diff(np.flatnonzero(pairs[1:] != pairs[:-1]), prepend=-1, append=len(pairs) - 1)
+
+
 def _pair_ranks(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
     """At each of ``places``, the rank by frequency of the pair that starts there; 0 elsewhere and for rare pairs."""
-    pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
-    pair = values(pc.dictionary_encode(pa.array(pairs)).indices)
-    counts = np.bincount(pair)
+    places, counts = _grouped_by_pair(symbols, places)
     # Ties are shuffled: in text order, a long repeat would lose only one pair per pass.
     frequent = np.random.default_rng(0).permutation(np.flatnonzero(counts >= MIN_OCCURRENCES))
     rank_of_pair = np.zeros(len(counts), np.int32)
     rank_of_pair[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(1, len(frequent) + 1)
     ranks = np.zeros(len(symbols), np.int32)
-    ranks[places] = rank_of_pair[pair]
+    ranks[places] = np.repeat(rank_of_pair, counts)
     return ranks
 
 
 def _winners(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places whose pair outranks those that it overlaps, and for each the number of its new rule."""
-    places = np.flatnonzero((ranks > 0) & (ranks >= np.roll(ranks, 1)) & (ranks >= np.roll(ranks, -1)))
+    is_winner = ranks > 0
+    is_winner[1:] &= ranks[1:] >= ranks[:-1]
+    is_winner[:-1] &= ranks[:-1] >= ranks[1:]
+    places = np.flatnonzero(is_winner)
     # In a run of one symbol, a pair overlaps itself.
-    places = places[place_in_run(places - np.arange(len(places))) % 2 == 0]
-    is_worthwhile = np.bincount(ranks[places]) >= MIN_OCCURRENCES
-    is_worthwhile[ranks[places[ranks[places] == ranks[places + 1]]]] = True
-    places = places[is_worthwhile[ranks[places]]]
-    return places, (np.cumsum(is_worthwhile) - 1)[ranks[places]]
+    places = places[place_in_run(places - np.arange(len(places))) & 1 == 0]
+    rank = ranks[places]
+    is_worthwhile = np.bincount(rank) >= MIN_OCCURRENCES
+    is_worthwhile[rank[rank == ranks[places + 1]]] = True
+    chosen = np.flatnonzero(is_worthwhile[rank])
+    return places[chosen], (np.cumsum(is_worthwhile) - 1)[rank[chosen]]
 
 
 def _pack(numbers: np.ndarray, n_bits: int) -> bytes:
