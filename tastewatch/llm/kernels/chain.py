@@ -20,9 +20,9 @@ from tastewatch.llm.kernels.terms import count_terms
 
 PORTION_BYTES = 2 * 2**20
 # A term counts fully from this share of a text's words on. A rarer one counts with the square root of its share.
-FULL_SHARE = 0.002
+FULL_SHARE = 0.02
 # Penalties on the weights. The first leaves out terms that a few texts share by chance.
-LASSO, RIDGE = 0.3, 0.01
+LASSO, RIDGE = 0.2, 0.005
 MAX_SWEEPS, TOLERANCE = 30, 0.02
 
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tastewatch.kernels.arrays import expand_ranges, list_lengths, values
 from tastewatch.llm.kernels.strings import offsets_of
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 8)
 # Follows a whole word, to tell it from the same letters as the beginning of a word.
 WORD_END = " "
 NOT_IN_WORDS = r"[^\pL\pM\pN]+"

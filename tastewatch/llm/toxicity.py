@@ -45,8 +45,8 @@ class ChainSettings:
     A term must go with some label by a likelihood-ratio statistic of ``min_evidence``; 11 is a chance of about 0.1%.
     """
 
-    max_examples: int = 20_000
-    max_terms: int = 1_000
+    max_examples: int = 10_000
+    max_terms: int = 600
     min_evidence: float = 11.0
     n_folds: int = 3
 
