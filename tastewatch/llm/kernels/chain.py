@@ -111,10 +111,12 @@ def _fit(features: list[Feature], label: np.ndarray, is_training: np.ndarray) ->
     weights[0] = np.log((label @ is_training + 0.5) / ((1 - label) @ is_training + 1))
     margin = np.full(len(label), weights[0])
     seen = [values * is_training[rows] for rows, values in features]
+    # Features with many rows go first: the penalty prefers one of them to several rarer ones that say the same.
+    order = np.argsort([-len(rows) for rows, _ in features], kind="stable")
     for sweep in range(MAX_SWEEPS):
         before = weights.copy()
         # Most weights stay zero, and are only tried now and then.
-        for number in range(len(features)) if sweep % 5 == 0 else np.flatnonzero(weights):
+        for number in order if sweep % 5 == 0 else order[weights[order] != 0]:
             rows, values = features[number]
             chance = _sigmoid(margin[rows])
             slope = (chance - label[rows]) @ seen[number] + (number > 0) * (LASSO + RIDGE * weights[number])
