@@ -104,7 +104,7 @@ def _examples(
     present = by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-    distinct = labelled.repartition(core_count(docs.sparkSession), "text").groupBy("text").agg(*merged)
+    distinct = labelled.groupBy("text").agg(*merged).repartition(core_count(docs.sparkSession))
     targets = [F.col(name) if name in given else _seeded(seeds) for name, seeds in categories.items()]
     fold = shard_of(settings.n_folds, "text")
     return distinct.select("text", fold.alias("fold"), F.array(*targets, TOXIC).alias("labels"))
