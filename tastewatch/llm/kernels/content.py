@@ -7,6 +7,7 @@ keeps its headings and short paragraphs, and leaves out dense text elsewhere, su
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
@@ -23,6 +24,7 @@ GAUSSIAN = np.exp(-0.5 * np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1) ** 2
 # Elements that may hold an article, and those of them that say so.
 CONTAINERS = frozenset("article body center div form html main section td".split())
 LANDMARKS = ("article", "main")
+ARTICLE_CLASS = re.compile(r"\b(article|entry|post|story)")
 # How much more a vote counts for the element that has the page's headline or follows it.
 HEADLINE_BONUS = 3
 
@@ -122,7 +124,7 @@ class _Page:
         return blocks
 
     def _outside_furniture(self) -> list[int]:
-        """Whatever its name, a wrapper of ``<main>``, or of a headline and most of the text, is no furniture."""
+        """Whatever its name, a wrapper of the marked article, or of a headline and most of the text, is no furniture."""
         if not self.lines:
             return []
         chars_before = list(accumulate(map(_own_chars, self.lines), initial=0))
@@ -131,11 +133,13 @@ class _Page:
             span = self.spans[block]
             return len(span) > 1 and 2 * (chars_before[span.stop] - chars_before[span.start]) > chars_before[-1]
 
-        around_main, around_headline = (self._enclosing(self._tagged(tag)) for tag in ("main", "h1"))
-        wrappers = around_main | set(filter(has_most_text, around_headline - {None}))
+        around_headline = self._enclosing(self._tagged("h1")) - {None}
+        around_main = self._enclosing([*self._tagged("main"), *around_headline.intersection(self._tagged("article"))])
+        wrappers = around_main | set(filter(has_most_text, around_headline))
         furniture = {block for block in self.blocks if block.is_furniture} - wrappers
         # An article's own header is furniture too, but for the headline in it.
-        titles = self._inherited(self._tagged(*LANDMARKS)) & around_headline
+        articles = (block for block in self.blocks if block.tag in LANDMARKS or ARTICLE_CLASS.search(block.classes))
+        titles = self._inherited(block for block in articles if block.tag != "body") & around_headline
         excluded, untitled = self._inherited(furniture), self._inherited(furniture - titles)
         blocks = (line.block for line in self.lines)
         return [n for n, block in enumerate(blocks) if block not in (untitled if block.tag == "h1" else excluded)]
