@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tastewatch.session import build_session
 from tastewatch.workspace import SLICE_ROWS_SETTING
+from tests.explain import assert_scalable, plan_of
 from tests.shop import awkward_shop, write_shop
 
 
@@ -29,6 +32,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_writes() -> Iterator[deque[str]]:
+    """Fail on an unscalable plan behind any table that is written or materialised. Yields the latest such plans."""
+    plans = deque(maxlen=100)
+
+    def checked_write(writer: DataFrameWriter, write: Callable, *args: object, **kwargs: object) -> None:
+        assert_scalable(writer._df)
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "save", "text"):
+            patch.setattr(DataFrameWriter, name, partialmethod(checked_write, getattr(DataFrameWriter, name)))
+        yield plans
+
+
+@pytest.fixture
+def written_plans(checked_writes: deque[str]) -> deque[str]:
+    """The plans of the tables that this test writes."""
+    checked_writes.clear()
+    return checked_writes
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
@@ -38,6 +64,7 @@ def data_dir() -> Path:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a setting of the session for one test."""
+    before = spark.conf.getAll
     changed = set()
 
     def change(name: str, value: object) -> None:
@@ -47,6 +74,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     yield change
     for name in changed:
         spark.conf.unset(name)
+        if name in before:
+            spark.conf.set(name, before[name])
 
 
 @pytest.fixture
