@@ -13,21 +13,34 @@ from tastewatch.operators.matching import APPROXIMATE, EXACT
 from tastewatch.operators.ratings import SIDES
 from tastewatch.operators.recommend import LIST_LENGTH, most_similar
 from tastewatch.operators.splits import N_FOLDS
-from tastewatch.operators.training import TrainingSet
-from tastewatch.operators.tuning import RANKS, REGULARISATIONS, settings_grid
+from tastewatch.operators.training import AlsSettings, TrainingSet
+from tastewatch.operators.tuning import FITS_AT_ONCE, RANKS, REGULARISATIONS, settings_grid
 from tastewatch.operators.vector_index import Vectors
 from tastewatch.plans import end_to_end, latencies, ratings, recommender
 from tastewatch.queries.catalogue import QUERIES
 from tastewatch.sources.external import Connector
 from tastewatch.sources.store import Table
+from tastewatch.sources.topics import MESSAGES_PER_BATCH
+from tastewatch.streaming.board import ask_monitor
 
 ROWS: Options = options.number("--rows", 20, "how many rows to print")
 BUCKETS: Options = options.number("--bucket-width", ratings.BUCKET_WIDTH, "the width of a histogram's buckets")
-FOLDS: Options = options.number("--folds", N_FOLDS, "the number of cross-validation folds")
+FOLDS: Options = {
+    **options.number("--folds", N_FOLDS, "the number of cross-validation folds"),
+    **options.number("--fits-at-once", FITS_AT_ONCE, "how many fits run side by side"),
+}
+IDS: Options = {
+    "--ids": {
+        "choices": ("dense", "hashed", "given"),
+        "default": "dense",
+        "help": "number the keys, hash them unless some collide, or take integer columns as they are",
+    }
+}
 CLUSTERS: Options = options.number("--clusters", N_CLUSTERS, "the number of clusters")
 GRID: Options = {
     "--ranks": {"type": int, "nargs": "+", "default": RANKS, "help": "vector lengths to try"},
     "--regs": {"type": float, "nargs": "+", "default": REGULARISATIONS, "help": "regularisations to try"},
+    "--iterations": {"type": int, "nargs": "+", "default": [AlsSettings.iterations], "help": "iterations to try"},
 }
 LISTS: Options = {
     **options.number("--length", LIST_LENGTH, "entries per list"),
@@ -40,6 +53,15 @@ DESTINATION: Options = {
     "--to-format": {"default": Connector.format, "help": "the Spark data source to write with, such as jdbc"},
     **options.assignments("--to-option", "an option of that data source"),
 }
+APPEND: Options = {"--append": {"action": "store_true", "help": "add to the destination instead of replacing it"}}
+REHEARSAL: Options = {
+    "--lags": {"type": int, "nargs": "+", "default": [0, 0], "help": "per partition, the seconds that it lags"},
+    **options.number("--messages-per-batch", MESSAGES_PER_BATCH, "about how many messages a batch takes"),
+}
+QUESTION: Options = {
+    "monitor": {"help": "the output folder of a monitor, which may be running"},
+    "sql": {"help": "a statement on the views sensor_data, alerts and status_board"},
+}
 QUERY: Options = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "tables": {"help": "the folder that holds the shop's tables"},
@@ -47,6 +69,14 @@ QUERY: Options = {
 }
 
 
+def _grid(args: Namespace) -> tuple[AlsSettings, ...]:
+    return settings_grid(args.ranks, args.regs, args.iterations)
+
+
+def _training_set(spark: SparkSession, args: Namespace, hashed: bool = False) -> TrainingSet:
+    return TrainingSet.of(options.roles(args).select(options.input_table(spark, args)), hashed)
+
+
 def import_text(spark: SparkSession, args: Namespace) -> None:
     """Load rating text files into a typed table and quarantine bad lines."""
     ratings.import_text(spark, args.input, args.output).read().show(args.rows)
@@ -62,15 +92,32 @@ def explore(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Choose recommender settings by cross-validation and measure their error on a hold-out set."""
-    grid = settings_grid(args.ranks, args.regs)
-    tuning = recommender.train(options.input_table(spark, args), args.output, options.roles(args), grid, args.folds)
+    tuning = recommender.tune(_training_set(spark, args), args.output, _grid(args), args.folds, args.fits_at_once)
     print(f"rank {tuning.best.rank}, regularisation {tuning.best.reg}: hold-out RMSE {tuning.test_rmse}")
 
 
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate recommender settings on all ratings, then fit and save the best."""
+    data = _training_set(spark, args)
+    board = recommender.tune_and_export(data, args.output, _grid(args), args.folds, args.fits_at_once)
+    board.read().orderBy("mean_rmse").show(args.rows)
+
+
 def export_model(spark: SparkSession, args: Namespace) -> None:
     """Train on all ratings and save the vectors with their id maps."""
-    settings, table = options.settings(args), options.roles(args).select(options.input_table(spark, args))
-    recommender.export(TrainingSet.of(table), args.output, settings)
+    settings = options.settings(args)
+    if args.ids == "given":
+        recommender.export_on_ids(options.input_table(spark, args), args.output, options.roles(args), settings)
+    else:
+        recommender.export(_training_set(spark, args, hashed=args.ids == "hashed"), args.output, settings)
+
+
+def export_serving(spark: SparkSession, args: Namespace) -> None:
+    """Hand a saved model and its lists to a database of the catalog or a folder, in place of the last export."""
+    if not args.destination:
+        raise ValueError("name a database or a folder as the destination")
+    store = Connector(args.to_format, dict(args.to_option))
+    recommender.export_for_serving(options.saved_model(spark, args), store, args.destination)
 
 
 def recommend(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +139,7 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
 
 def recommend_from_text(spark: SparkSession, args: Namespace) -> None:
     """Go from rating text files to a tuned model and stored lists; resumes after a stop."""
-    lists = end_to_end.recommend_from_text(spark, args.input, args.output, settings_grid(args.ranks, args.regs))
+    lists = end_to_end.recommend_from_text(spark, args.input, args.output, _grid(args))
     lists.read().show(args.rows)
 
 
@@ -106,6 +153,17 @@ def backfill_alerts(spark: SparkSession, args: Namespace) -> None:
     latencies.backfill_alerts(options.input_table(spark, args), args.output, options.rule(args))
 
 
+def notify(spark: SparkSession, args: Namespace) -> None:
+    """Go from recorded latencies, by way of a topic and the monitor, to an outbox; resumes after a stop."""
+    readings, rule = options.input_table(spark, args), options.rule(args)
+    latencies.notify_from_readings(readings, args.output, rule, args.lags, args.messages_per_batch)
+
+
+def ask(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL on a monitor's dashboard rows, alerts and status board."""
+    ask_monitor(spark, args.monitor, args.sql).show(args.rows, truncate=False)
+
+
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print the schema and the first rows of a table."""
     table = options.input_table(spark, args)
@@ -114,8 +172,9 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 def copy(spark: SparkSession, args: Namespace) -> None:
-    """Append a table, such as a model or its lists, to plain files, the catalog or an external store."""
-    Connector(args.to_format, dict(args.to_option)).append(options.input_table(spark, args), args.destination)
+    """Write a table, such as a model or its lists, to plain files, the catalog or an external store."""
+    store = Connector(args.to_format, dict(args.to_option))
+    (store.append if args.append else store.replace)(options.input_table(spark, args), args.destination)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -131,14 +190,18 @@ COMMANDS = (
     Command("import", import_text, TEXT_INPUT | OUTPUT | ROWS),
     Command("explore", explore, INPUT | OUTPUT | ROLES | BUCKETS | ROWS),
     Command("train", train, INPUT | OUTPUT | ROLES | GRID | FOLDS),
-    Command("export-model", export_model, INPUT | OUTPUT | ROLES | FIT),
+    Command("tune", tune, INPUT | OUTPUT | ROLES | GRID | FOLDS | ROWS),
+    Command("export-model", export_model, INPUT | OUTPUT | ROLES | FIT | IDS),
+    Command("export-serving", export_serving, DESTINATION | MODEL),
     Command("recommend", recommend, OUTPUT | MODEL | LISTS | SEEN),
     Command("similar", similar, SIDE | OUTPUT | MODEL | LISTS),
     Command("cluster", cluster, SIDE | OUTPUT | MODEL | CLUSTERS),
     Command("end-to-end", recommend_from_text, TEXT_INPUT | OUTPUT | GRID | ROWS),
     Command("publish-messages", publish_messages, INPUT | OUTPUT | TOPICS),
     Command("backfill-alerts", backfill_alerts, INPUT | OUTPUT | RULE),
+    Command("notify", notify, INPUT | OUTPUT | RULE | REHEARSAL),
+    Command("ask", ask, QUESTION | ROWS),
     Command("show", show, INPUT | ROWS),
-    Command("copy", copy, INPUT | DESTINATION),
+    Command("copy", copy, INPUT | DESTINATION | APPEND),
     Command("query", query, QUERY | ROWS),
 )

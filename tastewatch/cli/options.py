@@ -66,6 +66,7 @@ FIT: Options = {
     **number("--rank", AlsSettings.rank, "the length of the vectors"),
     **number("--reg", AlsSettings.reg, "the regularisation"),
     **number("--iterations", AlsSettings.iterations, "updates of both sides"),
+    "--blocks": {"type": int, "help": "the parallelism of a fit; without it, by the number of ratings"},
 }
 RULE: Options = {
     **number("--sigmas", Band.sigmas, "half the width of the normal band, in deviations"),
@@ -98,7 +99,7 @@ def roles(args: Namespace) -> RatingColumns:
 
 
 def settings(args: Namespace) -> AlsSettings:
-    return AlsSettings(args.rank, args.reg, args.iterations)
+    return AlsSettings(args.rank, args.reg, args.iterations, blocks=args.blocks)
 
 
 def rule(args: Namespace) -> AlertRule:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import signal
 from argparse import Namespace
+from itertools import product
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from tastewatch.sources.external import Connector
 from tastewatch.sources.replay import Replay
 from tastewatch.sources.tables import ARRIVAL, watch_table
 from tastewatch.sources.text import watch_lines
-from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
+from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor, Patience
 from tastewatch.streaming.job import BATCH_INTERVAL, StreamJob
 from tastewatch.streaming.live import LiveMonitor
 from tastewatch.streaming.presence import SessionMonitor, SilenceWatch
 from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, RatingFileLoader
-from tastewatch.streaming.refresh import ModelRefresher
+from tastewatch.streaming.refresh import RETRAINING_SECONDS, ModelRefresher
 from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
@@ -43,9 +44,13 @@ FEED: Options = {
     **TRIGGER,
 }
 HISTORY: Options = {"--history": {"required": True, "help": "the table of past ratings"}}
-GRACE: Options = options.number("--grace-seconds", 0, "how long to keep windows open for late messages")
-SMALL_BATCHES: Options = options.number("--bytes-per-batch", 16 << 20, "the most data to take from a folder at once")
-RETRAINING: Options = {"--retrain-after": {"type": int, "required": True, "help": "new ratings between retrainings"}}
+PATIENCE: Options = {
+    **options.number("--grace-seconds", Patience.grace_seconds, "how long to keep windows open for late messages"),
+    **options.number("--idle-seconds", Patience.idle_seconds, "how long a silent partition keeps windows open"),
+    **options.number("--partitions", 0, "how many partitions of each topic to wait for before they have sent"),
+}
+NOTIFY: Options = {"--notify": {"action": "store_true", "help": "also fill an outbox when a sensor starts alerting"}}
+RETRAINING: Options = options.number("--retrain-seconds", RETRAINING_SECONDS, "the feed's time between retrainings")
 
 
 def _run(job: StreamJob, stream: DataFrame, every: str | None) -> None:
@@ -68,8 +73,10 @@ def _run_on_feed(job: StreamJob, args: Namespace, table: str) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Watch latency topics and keep the alert, quarantine and dashboard tables."""
-    job = LatencyMonitor(spark, args.output, options.rule(args), args.grace_seconds)
-    _run(job, options.topics(args).watch(spark), args.every)
+    topics = options.topics(args)
+    patience = Patience(args.grace_seconds, args.idle_seconds, list(product(topics.names, range(args.partitions))))
+    job = LatencyMonitor(spark, args.output, options.rule(args), patience, args.notify)
+    _run(job, topics.watch(spark), args.every)
 
 
 def monitor_live(spark: SparkSession, args: Namespace) -> None:
@@ -102,14 +109,14 @@ def watch_model(spark: SparkSession, args: Namespace) -> None:
 def refresh_model(spark: SparkSession, args: Namespace) -> None:
     """Score the rating feed, retrain from time to time and put each better model into service."""
     history = Connector().read(spark, args.history)
-    job = ModelRefresher(spark, args.output, history, args.retrain_after, options.settings(args))
+    job = ModelRefresher(spark, args.output, history, args.retrain_seconds, options.settings(args))
     job.start_from(options.saved_model(spark, args))
     _run_on_feed(job, args, "new_ratings")
 
 
 COMMANDS = (
-    Command("monitor", monitor, OUTPUT | TOPICS | RULE | TRIGGER | GRACE),
-    Command("monitor-live", monitor_live, OUTPUT | TOPICS | SMALL_BATCHES | RULE),
+    Command("monitor", monitor, OUTPUT | TOPICS | RULE | TRIGGER | PATIENCE | NOTIFY),
+    Command("monitor-live", monitor_live, OUTPUT | TOPICS | RULE),
     Command("watch-readings", watch_readings, {"job": {"choices": READING_JOBS}} | FEED | OUTPUT | RULE),
     Command("watch-files", watch_files, TEXT_INPUT | OUTPUT | TRIGGER),
     Command("watch-items", watch_items, FEED | OUTPUT | HISTORY),

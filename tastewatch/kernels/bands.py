@@ -1,9 +1,8 @@
-"""Walking through a sensor's latencies in order, for the cases that a window cannot express."""
+"""Walking through a sensor's latencies in order, with a baseline that only the normal ones join."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +11,9 @@ import pyarrow as pa
 
 from tastewatch.kernels.arrays import values
 
+# How many latencies are tried at once, at first and at most.
+FIRST_STRIDE, MAX_STRIDE = 256, 16_384
+
 
 class Moments(NamedTuple):
     """Count, mean and summed squared deviation."""
@@ -20,12 +22,6 @@ class Moments(NamedTuple):
     mean: float = 0.0
     m2: float = 0.0
 
-    def merge(self, other: Moments) -> Moments:
-        if not self.n or not other.n:
-            return self if self.n else other
-        n, step = self.n + other.n, other.mean - self.mean
-        return Moments(n, self.mean + step * other.n / n, self.m2 + other.m2 + step * step * self.n * other.n / n)
-
 
 class Limits(NamedTuple):
     """The width of the normal band, the history it needs, and the least deviation it assumes."""
@@ -35,28 +31,41 @@ class Limits(NamedTuple):
     min_stddev: float
 
 
-def walk(
-    limits: Limits, baseline: Moments, latencies: Sequence[float], adapt: bool
-) -> tuple[list[int], list[bool], Moments]:
-    """Baseline size and flag for each latency, and the final baseline. Abnormal values join it only if ``adapt``."""
-    sigmas, warm_up, min_stddev = limits
-    n, mean, m2 = baseline
-    sizes, flags = [], []
-    for latency in latencies:
-        step = latency - mean
-        abnormal = n > warm_up and abs(step) >= sigmas * max(math.sqrt(m2 / (n - 1)), min_stddev)
-        sizes.append(n)
-        flags.append(abnormal)
-        if adapt or not abnormal:
-            m2 += step * step * n / (n + 1)
-            n += 1
-            mean += step / n
-    return sizes, flags, Moments(n, mean, m2)
-
-
-def flag_frozen(
-    limits: Limits, starts: Mapping[tuple[int, int], Moments], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+# By sensor and slice.
+Baselines = dict[tuple[int, int], Moments]
+
+
+def walk(limits: Limits, baseline: Moments, latencies: np.ndarray) -> tuple[np.ndarray, Moments]:
+    """Whether each latency is abnormal, and the final baseline.
+
+    Guessed flags give the baselines by running sums, and those give new flags. These are right up to and including
+    the first that differs from its guess, and beyond it they are the next guess.
+    """
+    flags, done, stride = np.zeros(len(latencies), dtype=bool), 0, FIRST_STRIDE
+    while done < len(latencies):
+        ahead, guess = latencies[done : done + stride], flags[done : done + stride]
+        with np.errstate(all="ignore"):
+            n, mean, m2 = _running_moments(baseline, ahead, ~guess)
+            reach = limits.sigmas * np.maximum(np.sqrt(m2 / (n - 1)), limits.min_stddev)
+            found = (n[:-1] > limits.warm_up) & (np.abs(ahead - mean[:-1]) >= reach[:-1])
+        n_right = int(np.argmax(np.append(found != guess, True)))
+        guess[:] = found
+        if n_right:
+            done, baseline = done + n_right, Moments(int(n[n_right]), float(mean[n_right]), float(m2[n_right]))
+            stride = min(MAX_STRIDE, max(FIRST_STRIDE, 4 * n_right))
+    return flags, baseline
+
+
+def _running_moments(baseline: Moments, latencies: np.ndarray, joins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The moments before each latency and after the last. Sums are taken around the mean, which keeps them small."""
+    origin = baseline.mean if baseline.n else latencies[0]
+    steps = np.append(0.0, np.where(joins, latencies - origin, 0.0))
+    n, total = np.cumsum(np.append(baseline.n, joins)), np.cumsum(steps)
+    shift = total / np.maximum(n, 1)
+    return n, origin + shift, np.maximum(baseline.m2 + np.cumsum(steps * steps) - shift * total, 0.0)
+
+
+def flag_frozen(limits: Limits, starts: Baselines, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``n_baseline`` and ``abnormal`` to rows sorted by ``sensor``, ``slice`` and time, in constant memory."""
     group, baseline = None, Moments()
     for batch in batches:
@@ -67,5 +76,17 @@ def flag_frozen(
             if (sensors[start], slices[start]) != group:
                 group = (sensors[start], slices[start])
                 baseline = starts.get(group, Moments())
-            sizes[start:end], flags[start:end], baseline = walk(limits, baseline, latencies[start:end].tolist(), False)
+            abnormal, after = walk(limits, baseline, latencies[start:end])
+            sizes[start:end] = np.cumsum(np.append(baseline.n, ~abnormal[:-1]))
+            flags[start:end], baseline = abnormal, after
         yield batch.append_column("n_baseline", pa.array(sizes)).append_column("abnormal", pa.array(flags))
+
+
+def final_baselines(
+    limits: Limits, reached: Mapping[int, Moments], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each ``sensor``, where its ``latencies`` take the baseline that it had ``reached``."""
+    for batch in batches:
+        for sensor, latencies in zip(batch["sensor"].to_pylist(), batch["latencies"]):
+            _, baseline = walk(limits, reached.get(sensor, Moments()), values(latencies.values))
+            yield pa.RecordBatch.from_pylist([{"sensor": sensor, **baseline._asdict()}])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions.clock import epoch_second
 from tastewatch.functions.columns import aggregate_rows, computed_once
-from tastewatch.operators.anomalies import Band, flag_against_past, with_sensor_history
-from tastewatch.operators.ordered import consecutive_runs
+from tastewatch.operators.anomalies import MEASUREMENT_ORDER, Band, flag_against_past, measured, with_sensor_history
+from tastewatch.operators.ordered import consecutive_runs, with_history
 
 
 @dataclass(frozen=True)
@@ -137,3 +137,46 @@ def backtest(
         for (width, limit), name in variants.items()
     )
     return aggregate_rows(sensors, results)
+
+
+def wait_backtest(
+    readings: DataFrame, waits: Sequence[int] = (0, 1, 5, 10, 30, 60), rule: AlertRule = AlertRule()
+) -> DataFrame:
+    """For each number of seconds that windows might stay open: the alerts, and how many it would raise or see whole."""
+    flagged = with_history(measured(readings), ["sensor"], MEASUREMENT_ORDER, "latency")
+    abnormal = flagged.withColumn("abnormal", computed_once(rule.band.flag())).where("abnormal = 1")
+    lateness = epoch_second("received_at") - F.col("start") - rule.window_seconds
+    in_time = {wait: f"n_{index}" for index, wait in enumerate(waits)}
+    alerts = sliding(
+        abnormal.withColumn("second", epoch_second("measured_at")),
+        rule,
+        F.count("*").alias("n_abnormal"),
+        *(F.count_if(lateness < wait).alias(name) for wait, name in in_time.items()),
+    ).where(rule.fires())
+    results = (
+        F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            F.count("*").alias("n_alerts"),
+            F.count_if(rule.fires(name)).alias("n_raised"),
+            F.count_if(F.col(name) == F.col("n_abnormal")).alias("n_complete"),
+        )
+        for wait, name in in_time.items()
+    )
+    return aggregate_rows(alerts, results)
+
+
+def status_board(shown: DataFrame, abnormal: DataFrame, seconds: range, rule: AlertRule = AlertRule()) -> DataFrame:
+    """Per sensor and each of ``seconds`` in which it has messages or alerts: how it is doing.
+
+    ``shown`` has the dashboard's rows, and ``abnormal`` the counts of :func:`per_second` from a window earlier on.
+    """
+    timestamp = F.col("start") + (rule.window_seconds - 1)
+    windows = sliding(abnormal, rule, _total("n_abnormal")).where(timestamp.between(seconds[0], seconds[-1]))
+    return (
+        shown.groupBy("sensor", "timestamp")
+        .agg(F.count("*").alias("n_messages"), F.avg("latency").alias("avg_latency"))
+        .join(windows.withColumn("timestamp", timestamp).drop("start"), ["sensor", "timestamp"], "full")
+        .fillna(0, ["n_messages", "n_abnormal"])
+        .withColumn("alerting", rule.fires())
+        .where("n_messages > 0 OR alerting")
+    )

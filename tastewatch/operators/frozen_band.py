@@ -1,72 +1,54 @@
 """Flags against a baseline that abnormal latencies never join, so that a lasting fault stays visible.
 
-Every flag depends on the flags before it, so there is no running sum to split. A hot sensor is still not
-left to one task: its slices are walked side by side from guessed baselines, and the guesses are replaced by
-what the earlier slices accepted until none changes. The first slice is right at once and each pass settles
-at least one more, so the outcome is exactly that of one long walk; in practice it takes far fewer passes.
+Every flag depends on the flags before it, so there is no running sum to split. A hot sensor is still not left to
+one task. Its slices are sorted side by side, a relay of short tasks hands the baseline from each slice to the next,
+and then all are flagged side by side. No row is walked more than twice.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastewatch.functions import moments
-from tastewatch.kernels.bands import Moments, flag_frozen
+from tastewatch.kernels.bands import Baselines, Moments, final_baselines, flag_frozen
 from tastewatch.operators.anomalies import MEASUREMENT_ORDER, Band, measured
 from tastewatch.operators.skew import SLICE, slice_groups
-from tastewatch.workspace import cached, shuffle_partitions
+from tastewatch.sources.folder import Folder
+from tastewatch.workspace import scratch_folder, scratch_scope, shuffle_partitions
 
 WALKED = "reading_id bigint, sensor bigint, slice int, latency double, n_baseline bigint, abnormal int"
-
-Baselines = dict[tuple[int, int], Moments]
+BASELINES = "sensor bigint, n bigint, mean double, m2 double"
 
 
 def flag_against_accepted(readings: DataFrame, band: Band = Band()) -> DataFrame:
     """``n_baseline`` and ``abnormal`` against the sensor's earlier readings that were not abnormal themselves."""
     used = measured(readings).select("reading_id", "sensor", "measured_at", "latency")
     sliced, hot_rows = slice_groups(used, ["sensor"], MEASUREMENT_ORDER)
-    starts = {} if hot_rows is None else _settle_baselines(hot_rows, band)
-    return _walk(_in_walking_order(sliced), band, starts).select("reading_id", "sensor", "n_baseline", "abnormal")
-
-
-def _in_walking_order(sliced: DataFrame) -> DataFrame:
+    starts = {} if hot_rows is None else _relay(hot_rows, band)
     return (
         sliced.repartition(shuffle_partitions(sliced.sparkSession), "sensor", SLICE)
         .sortWithinPartitions("sensor", SLICE, *MEASUREMENT_ORDER)
         .select("reading_id", "sensor", F.col(SLICE).alias("slice"), "latency")
+        .mapInArrow(partial(flag_frozen, band.limits(), starts), WALKED)
+        .select("reading_id", "sensor", "n_baseline", "abnormal")
     )
 
 
-def _walk(ordered: DataFrame, band: Band, starts: Baselines) -> DataFrame:
-    return ordered.mapInArrow(partial(flag_frozen, band.limits(), starts), WALKED)
-
-
-def _settle_baselines(hot_rows: DataFrame, band: Band) -> Baselines:
-    """The baseline at the start of each slice. One row per slice is fetched in each pass."""
-    is_accepted = F.col("abnormal") == 0
-    accepted = moments.of_group(F.when(is_accepted, F.col("latency"))).alias("accepted")
-    checksum = F.bit_xor(F.when(is_accepted, F.xxhash64("reading_id"))).alias("checksum")
-    starts: Baselines = {}
-    last_checksums = None
-    with cached(_in_walking_order(hot_rows)) as ordered:
-        while True:
-            slices = sorted(_walk(ordered, band, starts).groupBy("sensor", "slice").agg(accepted, checksum).collect())
-            checksums = [row.checksum for row in slices]
-            if checksums == last_checksums:
-                return starts
-            starts, last_checksums = _accumulate(slices), checksums
-
+@scratch_scope()
+def _relay(hot_rows: DataFrame, band: Band) -> Baselines:
+    """The baseline at the start of each slice. A leg reads the latencies of one slice of every hot sensor."""
+    spark = hot_rows.sparkSession
+    legs = Folder(spark, scratch_folder(spark, "relay")) / "slices"
+    in_order = F.sort_array(F.collect_list(F.struct(*MEASUREMENT_ORDER, "latency")))
+    slices = hot_rows.groupBy("sensor", F.col(SLICE).alias("slice")).agg(in_order["latency"].alias("latencies"))
+    slices.write.partitionBy("slice").parquet(legs.path)
 
-def _accumulate(slices: Iterable[Row]) -> Baselines:
-    """What each sensor had accepted before each of its slices, given in order."""
     starts: Baselines = {}
-    so_far: dict[int, Moments] = defaultdict(Moments)
-    for row in slices:
-        starts[row.sensor, row.slice] = so_far[row.sensor]
-        so_far[row.sensor] = so_far[row.sensor].merge(Moments(*row.accepted))
+    reached: dict[int, Moments] = {}
+    for number in legs.numbers("slice"):
+        leg = spark.read.schema(slices.drop("slice").schema).parquet(f"{legs.path}/slice={number}")
+        for sensor, *baseline in leg.mapInArrow(partial(final_baselines, band.limits(), reached), BASELINES).collect():
+            starts[sensor, number], reached[sensor] = reached.get(sensor, Moments()), Moments(*baseline)
     return starts

@@ -14,7 +14,7 @@ from tastewatch.functions.vectors import dot
 from tastewatch.kernels.linear import solve_ridge
 from tastewatch.operators.ratings import ENTITY, SIDES, one_side
 from tastewatch.operators.skew import lookup
-from tastewatch.sources.store import Table, Version
+from tastewatch.sources.store import Table
 
 
 @dataclass(frozen=True)
@@ -62,19 +62,18 @@ class FactorModel:
 
 
 class ModelStore:
-    """A saved model. Vectors, id maps and notes change together, and each side is clustered by key."""
+    """A saved model. Vectors, id maps and notes change together, and each file holds one range of keys."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, ENTITY)
 
-    def save(self, model: FactorModel, notes: Mapping[str, Any] | None = None, batch_id: int | None = None) -> None:
+    def save(self, model: FactorModel, notes: Mapping[str, Any] | None = None) -> None:
         """Replace the saved model. An interrupted call leaves the old one in service."""
         shape = {"rank": model.rank, "n_users": model.n_users, "n_items": model.n_items}
-        self.table.replace(model.entities(), batch_id, {**(notes or {}), **shape}, partition_by=["side"])
+        self.table.replace(model.entities(), {**(notes or {}), **shape})
 
-    def load(self, version: Version | None = None) -> FactorModel:
-        """The model of ``version``, by default the newest."""
-        version = version or self.table.version()
+    def load(self) -> FactorModel:
+        version = self.table.version()
         entities = self.table.read(version)
         others = entities.drop("side", "entity_key", "entity_id").columns
         users, items = (one_side(entities, side, F.col("entity_id").alias(f"{side}_id"), *others) for side in SIDES)

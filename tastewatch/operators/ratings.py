@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tastewatch.functions.columns import named_column
 from tastewatch.functions.numbers import finite_or_null, is_finite
@@ -28,13 +29,24 @@ class RatingColumns:
 
     def select(self, table: DataFrame) -> DataFrame:
         """The table under the names and types that all operators expect. Ratings that are no numbers become null."""
+        types = {"user_key": "string", "item_key": "string", "rating": "double"}
+        return self._renamed(table).withColumns({role: F.col(role).try_cast(kind) for role, kind in types.items()})
+
+    def select_ids(self, table: DataFrame) -> DataFrame:
+        """``(user_id, item_id, rating)`` of a table whose users and items are integers already."""
+        renamed = self._renamed(table)
+        for name, key in zip((self.user, self.item), PAIR):
+            if not isinstance(renamed.schema[key].dataType, IntegralType):
+                raise ValueError(f"the column {name} does not hold integers")
+        ids = (f"bigint({side}_key) AS {side}_id" for side in SIDES)
+        return renamed.selectExpr(*ids, "try_cast(rating AS double) AS rating")
+
+    def _renamed(self, table: DataFrame) -> DataFrame:
         roles = {"rating_id": self.row_id, "user_key": self.user, "item_key": self.item, "rating": self.rating}
         missing = [name for name in roles.values() if name and name not in table.columns]
         if missing:
             raise ValueError(f"the table has no column {', '.join(missing)}; it has {', '.join(table.columns)}")
-        renamed = table.select(*(named_column(name).alias(role) for role, name in roles.items() if name))
-        types = {"user_key": "string", "item_key": "string", "rating": "double"}
-        return renamed.withColumns({role: F.col(role).try_cast(data_type) for role, data_type in types.items()})
+        return table.select(*(named_column(name).alias(role) for role, name in roles.items() if name))
 
 
 def has_both_keys() -> Column:

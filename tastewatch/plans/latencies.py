@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastewatch.operators.alerts import AlertRule, alert_windows
 from tastewatch.sources.store import Table
-from tastewatch.sources.topics import Topics, encode_readings
+from tastewatch.sources.tables import MESSAGE_PARTITION
+from tastewatch.sources.topics import MESSAGES_PER_BATCH, Topics, encode_readings
+from tastewatch.streaming.alerting import LatencyMonitor, Patience
 from tastewatch.workspace import in_parallel
 
+SENSOR_TOPIC = "sensor"
+
 
 def backfill_alerts(readings: DataFrame, path: str, rule: AlertRule = AlertRule()) -> Table:
     """Replace the table at ``path`` with the alerts that the readings give by their time of measurement."""
@@ -19,10 +26,43 @@ def backfill_alerts(readings: DataFrame, path: str, rule: AlertRule = AlertRule(
     return alerts
 
 
-def publish_readings(readings: DataFrame, topics: Topics, set_aside_path: str) -> None:
-    """Send readings to the one topic that ``topics`` names, and write those that make no message to a table."""
+def publish_readings(
+    readings: DataFrame, topics: Topics, set_aside_path: str, lag_seconds: Sequence[int] = (0,), name: str | None = None
+) -> None:
+    """Send readings to the one topic that ``topics`` names, and write those that make no message to a table.
+
+    See :meth:`Topics.send` for ``lag_seconds`` and ``name``.
+    """
     if len(topics.names) != 1:
         raise ValueError("messages are published to exactly one named topic")
     spark = readings.sparkSession
     messages, set_aside = encode_readings(readings, topics.names[0])
-    in_parallel(spark, [partial(topics.send, messages), partial(Table(spark, set_aside_path).replace, set_aside)])
+    send = partial(topics.send, messages, lag_seconds, name)
+    in_parallel(spark, [send, partial(Table(spark, set_aside_path).replace, set_aside)])
+
+
+def notify_from_readings(
+    readings: DataFrame,
+    output: str,
+    rule: AlertRule = AlertRule(),
+    lag_seconds: Sequence[int] = (0, 0),
+    messages_per_batch: int = MESSAGES_PER_BATCH,
+) -> DataFrame:
+    """Publish readings to the folder ``output/topic``, monitor it to its end, and fill ``output/outbox``.
+
+    The topic has a partition for each entry of ``lag_seconds``, which lets a team rehearse a lagging one. Neither the
+    lags nor the batch size change an alert. A second call goes on where the first one stopped. Returns all alerts, and
+    whether each was ``notified``.
+    """
+    spark = readings.sparkSession
+    topics = Topics((SENSOR_TOPIC,), folder=f"{output}/topic", messages_per_batch=messages_per_batch)
+    topics = replace(topics, files_per_batch=messages_per_batch // topics.messages_per_file)
+    publish_readings(readings, topics, f"{output}/set_aside", lag_seconds, name="readings")
+
+    partitions = [tuple(row) for row in topics.read(spark).select(*MESSAGE_PARTITION).distinct().collect()]
+    monitor = LatencyMonitor(spark, output, rule, Patience(idle_seconds=None, expected=partitions), notifies=True)
+    if not monitor.is_closed():
+        monitor.run(topics.watch(spark))
+    alerts = monitor.close()
+    notified = monitor.outbox.read().select("sensor", "window_end", F.lit(True).alias("notified"))
+    return alerts.join(notified, ["sensor", "window_end"], "left").select(*alerts.columns, "notified").fillna(False)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastewatch.operators import alerts, anomalies, latency_reports
 from tastewatch.operators.frozen_band import flag_against_accepted
-from tastewatch.plans.latencies import backfill_alerts, publish_readings
+from tastewatch.plans.latencies import SENSOR_TOPIC, backfill_alerts, publish_readings
 from tastewatch.sources.tables import load_table
 from tastewatch.sources.topics import Topics, decode_messages
 from tastewatch.workspace import scratch_folder
 
-SENSOR_TOPIC = "sensor"
 WATCHED_SENSORS = (1, 2, 3, 4, 5)
 
 
@@ -59,6 +58,11 @@ def alert_rule_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.backtest(_readings(spark, sf_dir))
 
 
+def alert_wait_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many alerts late readings would still let the monitor raise, for six times that windows might stay open."""
+    return alerts.wait_backtest(_readings(spark, sf_dir))
+
+
 def latency_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which servers take longer and longer to respond."""
     return latency_reports.trends(_readings(spark, sf_dir))

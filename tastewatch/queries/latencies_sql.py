@@ -85,6 +85,17 @@ SELECT n_sigmas, threshold, (SELECT count(*) FROM outliers WHERE width = n_sigma
 FROM (SELECT * FROM widths, limits) LEFT JOIN windows ON width = n_sigmas AND n > threshold
 GROUP BY n_sigmas, threshold"""
 
+ALERT_WAIT_BACKTEST = f"""
+WITH waits(wait_seconds) AS (VALUES (0), (1), (5), (10), (30), (60)),
+alerts AS (
+    SELECT wait_seconds, count(*) AS n,
+           count(*) FILTER (epoch_us(received_at) < (start + 10 + wait_seconds) * 1000000) AS n_in_time
+    FROM (SELECT *, {second("measured_at")} - unnest(range(10)) AS start FROM {_FLAGS} WHERE abnormal = 1), waits
+    GROUP BY wait_seconds, sensor, start HAVING n > 5)
+SELECT wait_seconds, count(n) AS n_alerts, count(*) FILTER (n_in_time > 5) AS n_raised,
+       count(*) FILTER (n_in_time = n) AS n_complete
+FROM waits LEFT JOIN alerts USING (wait_seconds) GROUP BY wait_seconds"""
+
 LATENCY_TREND = f"""
 SELECT sensor, count(*) AS n_readings, avg(latency) AS avg_latency,
        CASE WHEN max(elapsed) = 0 THEN NULL WHEN min(latency) = max(latency) THEN 0

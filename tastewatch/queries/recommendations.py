@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastewatch.operators import evaluation, recommend
@@ -11,8 +13,9 @@ from tastewatch.operators.matching import APPROXIMATE
 from tastewatch.operators.training import TrainingSet
 from tastewatch.operators.vector_index import Vectors
 from tastewatch.plans.end_to_end import recommend_from_text
-from tastewatch.plans.recommender import RecommendationLists, export, segment
+from tastewatch.plans.recommender import RecommendationLists, export, export_for_serving, segment
 from tastewatch.queries.inputs import rated_pairs, rating_files, stored_model, stored_vectors
+from tastewatch.sources.external import CATALOG, Connector
 from tastewatch.sources.tables import load_table
 from tastewatch.workspace import scratch_folder
 
@@ -33,6 +36,21 @@ def publish_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lists.table.read().drop("revision")
 
 
+def export_serving_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the stored model and its lists to a new database of the catalog, twice; what plain SQL finds there."""
+    database, folder = f"serving_{uuid4().hex}", scratch_folder(spark, "serving")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=folder)
+    model = stored_model(spark, sf_dir)
+    for _ in range(2):
+        export_for_serving(model, Connector(CATALOG, {"path": folder}), database)
+    return spark.sql(
+        f"""SELECT 'user' AS side, user_key AS entity_key, user_id AS entity_id, features, top_items
+            FROM {database}.user_vectors FULL JOIN {database}.top_items USING (user_key)
+            UNION ALL
+            SELECT 'item', item_key, item_id, features, NULL FROM {database}.item_vectors"""
+    )
+
+
 def unseen_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's ten best items among those they have not rated."""
     return recommend.top_items(stored_model(spark, sf_dir), seen=load_table(spark, sf_dir, "ratings"))

@@ -24,6 +24,14 @@ FROM {scores} QUALIFY position <= 10"""
 
 PUBLISH_RECOMMENDATIONS = _top_ten(_SCORES)
 
+EXPORT_SERVING_TABLES = f"""
+WITH lists AS (
+    SELECT user_key, list(item_key ORDER BY position) AS listed FROM ({PUBLISH_RECOMMENDATIONS}) GROUP BY ALL)
+SELECT 'user' AS side, user_key AS entity_key, user_id AS entity_id, features, coalesce(listed, []) AS top_items
+FROM user_factors LEFT JOIN lists USING (user_key)
+UNION ALL
+SELECT 'item', item_key, item_id, features, NULL FROM item_factors"""
+
 UNSEEN_RECOMMENDATIONS = _top_ten(f"{_SCORES} ANTI JOIN ratings USING (user_key, item_key)")
 
 ITEM_AUDIENCES = f"""

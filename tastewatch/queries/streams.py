@@ -6,11 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastewatch.plans.latencies import notify_from_readings
 from tastewatch.queries.inputs import stored_model
 from tastewatch.sources.replay import Replay
 from tastewatch.sources.tables import ARRIVAL, MESSAGE_ARRIVAL, load_table
 from tastewatch.sources.topics import EVERY_TOPIC, MESSAGES_PER_BATCH, Topics, decode_messages
 from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
+from tastewatch.streaming.board import monitor_tables
 from tastewatch.streaming.dashboard import LatencyDashboard
 from tastewatch.streaming.job import StreamJob
 from tastewatch.streaming.live import LiveMonitor
@@ -18,16 +20,17 @@ from tastewatch.streaming.presence import SessionMonitor, SilenceWatch
 from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, RatingFileLoader
 from tastewatch.streaming.refresh import ModelRefresher
 from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
-from tastewatch.workspace import scratch_folder, scratch_scope
+from tastewatch.workspace import core_count, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-# Over a whole recording, the model is retrained at most this often.
-MAX_RETRAININGS = 4
+# The rehearsal of a lagging partition: odd sensors arrive a minute late, and the log takes at least so many batches.
+LAG_SECONDS = (0, 60)
+MIN_BATCHES = 4
 
 
-def _replay(spark: SparkSession, sf_dir: str, table: str, batch_rows: int | None = None) -> Replay:
-    return Replay.of_table(load_table(spark, sf_dir, table), ARRIVAL[table], max_rows=batch_rows)
+def _replay(spark: SparkSession, sf_dir: str, table: str) -> Replay:
+    return Replay.of_table(load_table(spark, sf_dir, table), ARRIVAL[table])
 
 
 @scratch_scope()
@@ -36,8 +39,8 @@ def _backfill(job: StreamJob, sf_dir: str, table: str) -> None:
 
 
 @scratch_scope()
-def _backfill_all_topics(job: StreamJob, sf_dir: str, batch_rows: int | None = None) -> None:
-    replay = _replay(job.spark, sf_dir, "sensor_messages", batch_rows)
+def _backfill_all_topics(job: StreamJob, sf_dir: str) -> None:
+    replay = _replay(job.spark, sf_dir, "sensor_messages")
     job.backfill(replay, Topics(pattern=EVERY_TOPIC, folder=replay.inbox).watch(job.spark))
 
 
@@ -49,17 +52,33 @@ def monitor_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def monitor_live_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The alerts that the live monitor reports, batch by batch, by the wall clock."""
-    monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
-    _backfill_all_topics(monitor, sf_dir, MESSAGES_PER_BATCH)
-    return monitor.alerts.read()
+    """The alerts that the live monitor holds current in each second, with the recorded seconds as its clock."""
+    monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info, recorded=True)
+    _backfill_all_topics(monitor, sf_dir)
+    monitor.close()
+    return monitor.alerts_by_second()
 
 
 def live_monitor_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A snapshot of the live monitor's state store after the last message: each sensor's count, mean and deviation."""
-    monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info)
-    _backfill_all_topics(monitor, sf_dir, MESSAGES_PER_BATCH)
-    return monitor.state()
+    """A snapshot of the live monitor's state after the last message: each sensor's count, mean and deviation."""
+    monitor = LiveMonitor(spark, scratch_folder(spark, "live"), report=logger.info, recorded=True)
+    _backfill_all_topics(monitor, sf_dir)
+    return monitor.histories.summary()
+
+
+def monitor_status_board(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each server did in each of the last thirty seconds and whether it alerted, from the monitor's output."""
+    output = scratch_folder(spark, "board")
+    _backfill_all_topics(LatencyMonitor(spark, output), sf_dir)
+    return monitor_tables(spark, output)["status_board"]
+
+
+def readings_to_notifications(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From recorded readings, by way of a topic with a lagging partition, to alerts and their notifications."""
+    readings = load_table(spark, sf_dir, "sensor_readings")
+    batch_size = min(MESSAGES_PER_BATCH * core_count(spark), 1 + readings.count() // MIN_BATCHES)
+    output = scratch_folder(spark, "notifications")
+    return notify_from_readings(readings, output, lag_seconds=LAG_SECONDS, messages_per_batch=batch_size)
 
 
 def publish_latency_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,7 +92,8 @@ def notify_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outbox: one notification for each time that a sensor starts alerting."""
     notifier = AlertNotifier(spark, scratch_folder(spark, "notify"))
     _backfill(notifier, sf_dir, "sensor_readings")
-    return notifier.close()
+    notifier.close()
+    return notifier.outbox.read()
 
 
 def stream_event_time_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,10 +172,8 @@ def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each retraining on the feed: the errors of the old and the new model, and which one serves afterwards."""
-    history = load_table(spark, sf_dir, "ratings")
-    retrain_after = 1 + load_table(spark, sf_dir, "new_ratings").count() // MAX_RETRAININGS
-    refresher = ModelRefresher(spark, scratch_folder(spark, "refresh"), history, retrain_after)
+    """Each weekly retraining on the feed: the errors of the old and the new model, and which one serves afterwards."""
+    refresher = ModelRefresher(spark, scratch_folder(spark, "refresh"), load_table(spark, sf_dir, "ratings"))
     refresher.start_from(stored_model(spark, sf_dir))
     _backfill(refresher, sf_dir, "new_ratings")
-    return refresher.contests.read()
+    return refresher.finish()

@@ -23,10 +23,30 @@ MONITOR_LATENCY = f"""
 SELECT sensor, window_start, window_end, n_abnormal
 FROM {alerting_windows(flagged(VALID_MESSAGES, _MESSAGE_ARRIVAL), "appended_at")}"""
 
+MONITOR_LIVE_TOPICS = f"""
+SELECT to_timestamp(start + 9) AS batch_time, sensor, n_abnormal
+FROM {alerting_windows(flagged(VALID_MESSAGES, _MESSAGE_ARRIVAL), "appended_at")}"""
+
 LIVE_MONITOR_STATE = f"""
 SELECT sensor, count(*) AS n, avg(latency) AS mean, stddev_samp(latency) AS stddev
 FROM {VALID_MESSAGES} GROUP BY sensor"""
 
+MONITOR_STATUS_BOARD = f"""
+WITH flags AS (SELECT *, {second("appended_at")} AS sent FROM {flagged(VALID_MESSAGES, _MESSAGE_ARRIVAL)})
+SELECT sensor, timestamp, count(*) FILTER (sent = timestamp) AS n_messages,
+       avg(latency) FILTER (sent = timestamp) AS avg_latency, sum(abnormal)::bigint AS n_abnormal,
+       n_abnormal > 5 AS alerting
+FROM (SELECT *, sent + unnest(range(10)) AS timestamp FROM flags), (SELECT max(sent) AS newest FROM flags)
+WHERE timestamp BETWEEN newest - 29 AND newest GROUP BY sensor, timestamp HAVING n_messages > 0 OR n_abnormal > 5"""
+
+_SENT_READINGS = f"""(
+    SELECT *, coalesce(measured_at, received_at) AS sent_at FROM {FINITE_READINGS}
+    WHERE try_cast(sensor AS int) IS NOT NULL)"""
+READINGS_TO_NOTIFICATIONS = f"""
+SELECT sensor, window_start, window_end, n_abnormal,
+       lag(start) OVER (PARTITION BY sensor ORDER BY start) IS DISTINCT FROM start - 1 AS notified
+FROM {alerting_windows(flagged(_SENT_READINGS, "sent_at, reading_id"), "sent_at")}"""
+
 PUBLISH_LATENCY_DASHBOARD = f"""
 SELECT *, {time_of_day("timestamp")} AS time
 FROM (SELECT sensor, latency, {second("appended_at")} AS timestamp FROM {VALID_MESSAGES})

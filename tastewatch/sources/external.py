@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastewatch.sources.store import Table
+from tastewatch.sources.batches import BatchLog
+from tastewatch.sources.folder import Folder
+from tastewatch.sources.store import Table, in_key_ranges
+from tastewatch.workspace import scratch_scope
 
 CATALOG = "table"
 
@@ -23,14 +26,54 @@ class Connector:
         """The rows at a path or under a table name. A folder that a job of this library wrote is recognised."""
         if self.format == CATALOG:
             return spark.read.options(**self.options).table(location)
-        if self.format == "parquet" and (written := Table(spark, location)).exists():
+        if (written := Table(spark, location, format=self.format, options=self.options)).exists():
             return written.read()
+        if log := BatchLog.found_at(spark, location):
+            return log.read()
         return spark.read.format(self.format).options(**self.options).load(location)
 
     def append(self, rows: DataFrame, location: str | None = None) -> None:
-        """Write from the executors and never remove anything. Stores that are keyed replace rows of the same key."""
+        """Add ``rows`` to what is there. Stores that are keyed replace rows of the same key."""
         writer = rows.write.mode("append").options(**self.options)
         if self.format == CATALOG:
             writer.saveAsTable(location)
         else:
             writer.format(self.format).save(location)
+
+    def replace(self, rows: DataFrame, location: str | None = None, key: Sequence[str] = ()) -> None:
+        """Put ``rows`` in the place of what earlier calls left there, in ranges of ``key``.
+
+        Files and catalog tables keep their old rows until the new ones are complete, and no file is deleted.
+        A store without a path, such as a database, is overwritten by its own connector.
+        """
+        options = dict(self.options)
+        path = options.pop("path", None)
+        if self.format == CATALOG:
+            _replace_in_catalog(rows, location, key, path, options)
+        elif location or path:
+            Table(rows.sparkSession, location or path, key, self.format, options).replace(rows)
+        else:
+            rows.write.format(self.format).options(**options).mode("overwrite").save()
+
+    def inside(self, parent: str, name: str) -> str:
+        """The location of the table ``name`` in a database of the catalog, or in a folder."""
+        return f"{parent}.{name}" if self.format == CATALOG else f"{parent}/{name}"
+
+
+@scratch_scope()
+def _replace_in_catalog(
+    rows: DataFrame, name: str, key: Sequence[str], path: str | None, options: Mapping[str, str]
+) -> None:
+    """Write a new folder, under ``path`` or in the warehouse, and point the external table ``name`` at it."""
+    spark = rows.sparkSession
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table, and replacing it would delete its data")
+    files = Folder(spark, path or f"{spark.conf.get('spark.sql.warehouse.dir')}/exports/{name}").reserve("rows")
+    in_key_ranges(rows, key).write.options(**options).parquet(files.path)
+    if exists and spark.table(name).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {{files}}", files=files.path)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, files.path, "parquet", rows.schema)
+    spark.catalog.refreshTable(name)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -30,7 +33,18 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # One call for all names, since each call to the JVM takes longer than listing an entry.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def numbers(self, column: str) -> list[int]:
+        """In ascending order, the numbers of the entries that are named ``<column>=<number>``."""
+        return sorted(int(name.partition("=")[2]) for name in self.names() if name.startswith(f"{column}="))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
@@ -54,8 +68,24 @@ class Folder:
         """A name in this folder that nothing has had before, for the caller to write to."""
         return OwnEntry(self, f"{prefix}-{uuid.uuid4().hex}")
 
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A new subfolder that readers ignore. Whatever the block has not moved out of it is removed."""
+        entry = self.reserve("_draft")
+        try:
+            yield self / entry.name
+        finally:
+            entry.remove()
+
+    def date_in_name_order(self) -> None:
+        """Give the entries ascending modification times, which is the order in which streams take files."""
+        names = self.names()
+        for millisecond, name in enumerate(names, time.time_ns() // 1_000_000 - len(names)):
+            self._files.setTimes(self._entry(name), millisecond, -1)
+
     def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
         """Rename an entry into ``target`` without ever replacing another."""
+        target.create()
         destination = target._entry(new_name or name)
         if self._files.exists(destination):
             raise FileExistsError(destination.toString())

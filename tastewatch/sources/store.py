@@ -1,202 +1,109 @@
-"""Result tables that change atomically.
+"""Results that are replaced whole, as plain Parquet.
 
-Plain Parquet output cannot be replaced or updated safely: an overwrite that is interrupted loses the old
-rows, and a replayed micro-batch doubles them. A :class:`Table` therefore has Spark write every change to a
-new Parquet folder, and then publishes a small JSON file that lists the folders now in force. Readers see
-the old version or the new one, never a mixture. One writer at a time is assumed.
+Overwriting a folder loses the old rows if the write is interrupted. A :class:`Table` is therefore written to a hidden
+folder, which is then renamed to ``table_version=<n>``. Only the current version is visible, so any Parquet reader can
+be pointed at the table's folder. Earlier versions move to ``_superseded``, for the owner to remove. One writer at a
+time is assumed.
 """
 
 from __future__ import annotations
 
 import json
-from collections import deque
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from os import PathLike
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastewatch.sources.folder import Folder, OwnEntry
-from tastewatch.workspace import in_parallel, literal_table
+from tastewatch.sources.folder import Folder
+from tastewatch.workspace import in_parallel, materialize, scratch_scope
 
-# A stream adds a folder with every batch. This many of similar age are rewritten as one, so reads touch few.
-MERGE_FAN_IN = 16
-# A writer keeps this many of its own versions for readers that are still at work.
-KEPT_VERSIONS = 20
-
-
-@dataclass(frozen=True)
-class Part:
-    """One Parquet folder, how often its rows have been merged, and the time of the newest, if they can expire."""
-
-    name: str
-    merges: int = 0
-    newest: int | None = None
+VERSION = "table_version"
+SUPERSEDED = "_superseded"
+DESCRIPTION = "_table.json"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a table after one change, the last micro-batch in it, and the writer's notes."""
+    """One complete content of a table, with the writer's notes."""
 
     number: int
-    batch_id: int | None
+    path: str
     schema: dict[str, Any]
-    key: list[str]
-    parts: list[Part]
     notes: dict[str, Any]
 
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        fields = json.loads(text)
-        return cls(**{**fields, "parts": [Part(**part) for part in fields["parts"]]})
-
-    def includes(self, batch_id: int | None) -> bool:
-        """Whether that micro-batch has already been written."""
-        return None not in (self.batch_id, batch_id) and self.batch_id >= batch_id
-
-
-_UNWRITTEN = Version(number=0, batch_id=None, schema={}, key=[], parts=[], notes={})
-
 
 class Table:
-    """A versioned Parquet table. With a ``key``, rows are clustered for look-up and can be upserted.
+    """A result table. With a ``key``, each file holds one sorted range of keys, and rows can be upserted.
 
-    A change that names a ``batch_id`` is ignored if that batch or a later one is already in the table.
-    With a ``schema``, a table that nothing has been written to reads as empty.
+    Another file ``format`` than Parquet, with its ``options``, serves for exports.
     """
 
-    def __init__(self, spark: SparkSession, path: str | PathLike, key: Sequence[str] = (), schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | PathLike,
+        key: Sequence[str] = (),
+        format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.key = list(key)
-        self.schema = schema
+        self._source = {"format": format, **(options or {})}
         self._folder = Folder(spark, path)
-        self._versions = self._folder / "_versions"
-        self._own_versions: deque[tuple[Version, OwnEntry]] = deque()
-        self._own_parts: dict[str, OwnEntry] = {}
-
-    def version(self, before_batch: int | None = None) -> Version | None:
-        """The newest version, or the newest that micro-batch ``before_batch`` had no part in."""
-        for name in reversed(self._versions.names()):
-            if name.endswith(".json"):
-                version = Version.from_json(self._versions.read_text(name))
-                if not version.includes(before_batch):
-                    return version
+
+    def version(self) -> Version | None:
+        """The current version. If a writer stopped between its two renames, that is the last superseded one."""
+        for folder in (self._folder, self._folder / SUPERSEDED):
+            if numbers := folder.numbers(VERSION):
+                content = folder / f"{VERSION}={numbers[-1]}"
+                return Version(numbers[-1], content.path, **json.loads(content.read_text(DESCRIPTION)))
         return None
 
     def exists(self) -> bool:
         return self.version() is not None
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of ``version``, by default the newest."""
-        version = version or self.version()
-        if version is None:
-            return self.empty()
-        schema = StructType.fromJson(version.schema)
-        return self._scan(version.parts, schema, version.key).where("_removed IS NULL").drop("_version", "_removed")
-
-    def empty(self) -> DataFrame:
-        """The content before the first change."""
-        if self.schema is None:
+        """The current rows. Read them again once the table has been replaced."""
+        if not (version := version or self.version()):
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        return literal_table(self.spark, [], self.schema).limit(0)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        notes: Mapping[str, Any] | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Make ``rows`` the whole content. A table with ``partition_by`` can only be replaced again."""
-        current = self.version() or _UNWRITTEN
-        if not current.includes(batch_id):
-            self._publish(current, batch_id, rows.schema, [Part(self._write(rows, partition_by))], notes or {})
-
-    def append(
-        self, rows: DataFrame, batch_id: int | None = None, newest: int | None = None, expire_before: int | None = None
-    ) -> None:
-        """Add ``rows``, and let go of earlier additions whose ``newest`` time lies before ``expire_before``."""
-        if self.key:
-            raise ValueError("a keyed table takes upserts, not appends")
-        self._add(rows, rows.schema, batch_id, newest, expire_before)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, cleared: DataFrame | None = None) -> None:
-        """Replace all rows of each key in ``rows``. Keys in ``cleared`` lose their old rows in any case."""
+        schema = StructType.fromJson(version.schema)
+        return self.spark.read.load(version.path, schema=schema, **self._source).to(schema.toNullable())
+
+    @scratch_scope()
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the whole content."""
+        with self._folder.draft() as draft:
+            in_key_ranges(rows, self.key).write.save((draft / "rows").path, **self._source)
+            self._adopt(draft, "rows", rows.schema, notes or {})
+
+    @scratch_scope()
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Write the table anew with all rows of each key in ``rows`` replaced. Keys in ``cleared`` lose theirs too."""
         if not self.key:
             raise ValueError("an upsert needs a keyed table")
-        changes = rows
-        if cleared is not None:
-            removals = cleared.select(*self.key, F.lit(True).alias("_removed"))
-            changes = rows.unionByName(removals, allowMissingColumns=True)
-        self._add(changes, rows.schema, batch_id)
-
-    def unused_folders(self) -> list[str]:
-        """Parquet folders that the newest version does not need, such as those of earlier runs."""
-        needed = {part.name for part in (self.version() or _UNWRITTEN).parts}
-        names = (name for name in self._folder.names() if name.startswith("rows-") and name not in needed)
-        return [f"{self._folder.path}/{name}" for name in names]
-
-    def _add(
-        self,
-        changes: DataFrame,
-        schema: StructType,
-        batch_id: int | None,
-        newest: int | None = None,
-        expire_before: int | None = None,
-    ) -> None:
-        current = self.version() or _UNWRITTEN
-        if current.includes(batch_id):
-            return
-        parts = [part for part in current.parts if expire_before is None or part.newest >= expire_before]
-        parts.append(Part(self._write(changes.withColumn("_version", F.lit(current.number + 1))), newest=newest))
-        while len(parts) >= MERGE_FAN_IN and parts[-MERGE_FAN_IN].merges == parts[-1].merges:
-            merged = self._scan(parts[-MERGE_FAN_IN:], schema, self.key)
-            parts[-MERGE_FAN_IN:] = [Part(self._write(merged), parts[-1].merges + 1, newest)]
-        self._publish(current, batch_id, schema, parts, current.notes)
-
-    def _scan(self, parts: Sequence[Part], schema: StructType, key: Sequence[str]) -> DataFrame:
-        """The rows of ``parts``; with a key, only those of the last part that mentions the key."""
-        stored_schema = StructType([*schema]).add("_version", "integer").add("_removed", "boolean")
-        paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        reader = self.spark.read.schema(stored_schema)
-        if not key or len(parts) == 1:
-            return reader.parquet(*paths)
-        base, changes = reader.parquet(paths[0]), reader.parquet(*paths[1:])
-        untouched = base.join(changes, [base[column].eqNullSafe(changes[column]) for column in key], "left_anti")
-        if len(parts) > 2:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return untouched.unionByName(changes)
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = self._folder.reserve("rows")
-        if self.key:
-            rows = rows.repartition(*self.key).sortWithinPartitions(*self.key)
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
-        self._own_parts[folder.name] = folder
-        return folder.name
-
-    def _publish(
-        self, current: Version, batch_id: int | None, schema: StructType, parts: list[Part], notes: Mapping[str, Any]
-    ) -> None:
-        last_batch = current.batch_id if batch_id is None else batch_id
-        version = Version(current.number + 1, last_batch, schema.jsonValue(), self.key, parts, dict(notes))
-        file = self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        self._own_versions.append((version, file))
-        if len(self._own_versions) > KEPT_VERSIONS:
-            self._retire_oldest()
-
-    def _retire_oldest(self) -> None:
-        """Remove this writer's oldest version and its parts that are out of use. Earlier runs' files stay."""
-        _, file = self._own_versions.popleft()
-        file.remove()
-        in_use = {part.name for version, _ in self._own_versions for part in version.parts}
-        for name in self._own_parts.keys() - in_use:
-            self._own_parts.pop(name).remove()
+        if version := self.version():
+            stored, rows = self.read(version), materialize(rows)
+            changed = (rows if cleared is None else rows.unionByName(cleared, True)).select(*self.key).distinct()
+            same_key = [stored[column].eqNullSafe(changed[column]) for column in self.key]
+            rows = stored.join(changed, same_key, "left_anti").unionByName(rows)
+        self.replace(rows, version.notes if version else None)
+
+    def _adopt(self, draft: Folder, name: str, schema: StructType, notes: Mapping[str, Any]) -> None:
+        (draft / name).publish_text(DESCRIPTION, json.dumps({"schema": schema.jsonValue(), "notes": dict(notes)}))
+        previous = self.version()
+        for number in self._folder.numbers(VERSION):
+            self._folder.move(f"{VERSION}={number}", self._folder / SUPERSEDED)
+        draft.move(name, self._folder, f"{VERSION}={previous.number + 1 if previous else 1}")
+
+
+def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` sorted so that a look-up reads one file. They are stored first, as finding the ranges takes a pass."""
+    return materialize(rows).repartitionByRange(*key).sortWithinPartitions(*key) if key else rows
 
 
 def write_all(spark: SparkSession, output: str | PathLike, results: Mapping[str, DataFrame]) -> dict[str, Table]:
@@ -204,3 +111,13 @@ def write_all(spark: SparkSession, output: str | PathLike, results: Mapping[str,
     tables = {name: Table(spark, f"{output}/{name}") for name in results}
     in_parallel(spark, [partial(tables[name].replace, rows) for name, rows in results.items()])
     return tables
+
+
+def write_divided(rows: DataFrame, output: str | PathLike, column: str, names: Sequence[str]) -> dict[str, Table]:
+    """In one pass, replace each table ``output/<name>`` with the rows that have its name in ``column``."""
+    tables = {name: Table(rows.sparkSession, f"{output}/{name}") for name in names}
+    with Folder(rows.sparkSession, output).draft() as draft:
+        rows.withColumn("table_name", F.col(column)).write.partitionBy("table_name").parquet(draft.path)
+        for name, table in tables.items():
+            table._adopt(draft, f"table_name={name}", rows.schema, {})
+    return tables

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,9 +38,16 @@ def write_lines(lines: DataFrame, folder: str, *subfolders: str) -> None:
 
     ``subfolders`` names further columns by which the files are filed.
     """
-    # Readers swallow a byte order mark at the start of a file, so lines that begin with one go last.
-    ordered = lines.sortWithinPartitions(*subfolders, "file_name", F.col("line").startswith(BYTE_ORDER_MARK))
-    ordered.select(*subfolders, "file_name", "line").write.partitionBy(*subfolders, "file_name").text(folder)
+    files = [*subfolders, "file_name"]
+    is_marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    # Readers swallow a byte order mark at the start of a file. Lines that begin with one therefore get pieces of
+    # their own, and each of those begins with a further mark.
+    place = F.row_number().over(Window.partitionBy("piece", *files).orderBy("line"))
+    marked = lines.where(is_marked).withColumn("piece", F.spark_partition_id()).withColumn("place", place)
+    marked = marked.withColumn("line", F.concat_ws("", F.when(F.col("place") == 1, BYTE_ORDER_MARK), "line"))
+    pieces = lines.where(~is_marked).unionByName(marked, allowMissingColumns=True)
+    folders = [*subfolders, "piece", "file_name"]
+    pieces.sortWithinPartitions(*folders, "place").select(*folders, "line").write.partitionBy(*folders).text(folder)
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewatch.functions.columns import computed_once
+from tastewatch.functions.clock import MICROS
+from tastewatch.functions.columns import computed_once, long_array
 from tastewatch.functions.numbers import is_finite, parse_decimal, parse_int32
+from tastewatch.sources.folder import Folder
 from tastewatch.sources.tables import MESSAGE_SCHEMA
 
 DECODED_SCHEMA = f"{MESSAGE_SCHEMA}, sensor bigint, latency double, status string"
 EVERY_TOPIC = "(?s).*"
 MESSAGES_PER_BATCH = 1_000_000
+MESSAGES_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Topics:
     """Which topics to use (``names`` or a regular expression) and where they are (``brokers`` or ``folder``).
 
-    A micro-batch takes up to ``messages_per_batch`` from brokers, or a folder's oldest ``bytes_per_batch``.
+    A micro-batch takes up to ``messages_per_batch`` from brokers. From a folder it takes the oldest
+    ``bytes_per_batch`` or ``files_per_batch``; no file that is sent there has much over ``messages_per_batch``.
     ``options`` go to the Kafka connector as they are, for security settings or the starting offsets.
     """
 
@@ -31,6 +36,7 @@ class Topics:
     folder: str | None = None
     messages_per_batch: int = MESSAGES_PER_BATCH
     bytes_per_batch: int | None = None
+    files_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -40,6 +46,8 @@ class Topics:
             raise ValueError("give either topic names or a topic pattern")
         if bool(self.brokers) == bool(self.folder):
             raise ValueError("give either brokers or a folder")
+        if self.messages_per_batch < 1 or (self.bytes_per_batch and self.files_per_batch):
+            raise ValueError("a batch needs at least one message, and can be limited by bytes or by files, not both")
         for address in self.brokers.split(",") if self.brokers else ():
             host, _, port = address.strip().rpartition(":")
             if not host or not port.isdigit():
@@ -57,6 +65,8 @@ class Topics:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         if self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder).where(self._is_chosen())
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -66,14 +76,35 @@ class Topics:
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         return reader.parquet(self.folder).where(self._is_chosen())
 
-    def send(self, messages: DataFrame) -> None:
-        """Add the output of :func:`encode_readings`. A folder keeps the reading's id as the offset."""
+    @property
+    def messages_per_file(self) -> int:
+        return min(self.messages_per_batch, MESSAGES_PER_FILE)
+
+    def send(self, messages: DataFrame, lag_seconds: Sequence[int] = (0,), name: str | None = None) -> None:
+        """Add the output of :func:`encode_readings`.
+
+        A folder gets them all at once, in files that streams take in order of time, with the reading's id as the
+        offset. Sensors are dealt over one partition for each entry of ``lag_seconds``, which says how far behind that
+        partition arrives. A sending with a ``name`` that the folder has had before is not repeated.
+        """
         if self.brokers:
             to_kafka_records(messages).write.format("kafka").options(**self._connection()).save()
             return
-        messages.selectExpr(
-            "reading_id AS msg_offset", "topic", "0 AS msg_partition", "msg_key", "msg_value", "sent_at AS appended_at"
-        ).write.mode("append").parquet(self.folder)
+        folder = Folder(messages.sparkSession, self.folder)
+        name = name or folder.reserve("sent").name
+        if folder.has(name):
+            return
+        partition = f"int(pmod(bigint(msg_key), {len(lag_seconds)})) AS msg_partition"
+        records = messages.selectExpr(
+            "reading_id AS msg_offset", "topic", partition, "msg_key", "msg_value", "sent_at AS appended_at"
+        )
+        arrival = F.unix_micros("appended_at") + long_array(lag_seconds)[F.col("msg_partition")] * MICROS
+        n_files = max(1, math.ceil(records.count() / self.messages_per_file))
+        with folder.draft() as draft:
+            files = records.repartitionByRange(n_files, arrival, "msg_offset")
+            files.sortWithinPartitions(arrival, "msg_offset").write.parquet((draft / name).path)
+            (draft / name).date_in_name_order()
+            draft.move(name, folder)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}

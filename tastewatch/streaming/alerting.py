@@ -1,83 +1,147 @@
-"""Jobs that raise alerts on a stream. A window is written once, when no further reading can fall into it."""
+"""Jobs that raise alerts on a stream. A window is written once, when no further reading is expected in it.
+
+A reading that comes after one of its windows has been written goes to the table ``late``. It still joins its sensor's
+history and the windows that are open.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastewatch.functions.clock import MICROS, epoch_second
 from tastewatch.operators.alerts import AlertRule
 from tastewatch.operators.anomalies import MEASUREMENT_ORDER, is_punctual, measured, with_latency
+from tastewatch.sources.batches import CLOSING_BATCH, Snapshot
 from tastewatch.sources.tables import MESSAGE_ARRIVAL, MESSAGE_PARTITION, READING_ARRIVAL, READING_SCHEMA
 from tastewatch.sources.topics import DECODED_SCHEMA, decode_messages
 from tastewatch.streaming.dashboard import RecentLatencies
-from tastewatch.streaming.job import BATCH_INTERVAL, Batch, StreamJob, each_batch
-from tastewatch.streaming.state import AFTER_ALL, CLOSING_BATCH, OpenWindows, SensorHistories, State
+from tastewatch.streaming.job import Batch, StreamJob, each_batch
+from tastewatch.streaming.state import AFTER_ALL, BEFORE_ALL, OpenWindows, SensorHistories, clock_of
 from tastewatch.workspace import in_parallel
 
 ALERTS = "sensor bigint, window_start timestamp, window_end timestamp, n_abnormal bigint"
 NOTIFICATIONS = "sensor bigint, window_end timestamp, n_abnormal bigint"
 PENDING = "sensor bigint, latency double, measured_at timestamp, reading_id bigint"
+CLOSED_MARK = "_closed"
+
+Step = Callable[[], None]
+
+
+@dataclass(frozen=True)
+class Patience:
+    """How long windows stay open for the partitions of a message log.
+
+    A window ends once every partition has passed it, and ``grace_seconds`` later still. A partition that is missing
+    from a batch holds windows open for up to ``idle_seconds`` behind the newest message, or with None for ever. That
+    goes for all that have sent before, and for the ``(topic, partition)`` pairs in ``expected``.
+    """
+
+    grace_seconds: int = 0
+    idle_seconds: int | None = 300
+    expected: Sequence[tuple[str, int]] = ()
+
+    def progress(self, before: Snapshot, batch: Batch) -> dict[str, Any]:
+        """The notes after a batch: the second that each partition has ``reached``, and the ``clock``."""
+        reached = dict.fromkeys(self.expected, BEFORE_ALL)
+        reached |= {tuple(partition): second for partition, second in before.notes.get("reached", ())}
+        for partition, newest in batch.newest_by_partition.items():
+            reached[partition] = max(newest // MICROS, reached.get(partition, BEFORE_ALL))
+        assumed = BEFORE_ALL if self.idle_seconds is None else max(reached.values()) - self.idle_seconds
+        clock = min(at if sent in batch.newest_by_partition else max(at, assumed) for sent, at in reached.items())
+        return {"reached": list(reached.items()), "clock": clock - self.grace_seconds}
 
 
 class AlertingJob(StreamJob):
-    """Flags latencies against their sensor's history and appends finished alert windows to ``alerts``."""
+    """Flags latencies against their sensor's history and writes finished alert windows to ``alerts``.
 
-    alert_table = "alerts"
-    alert_schema = ALERTS
+    A job that ``notifies`` also puts a row into ``outbox`` whenever a sensor starts alerting.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule()):
+    late_schema = READING_SCHEMA
+
+    def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), notifies: bool = False):
         super().__init__(spark, output)
         self.rule = rule
-        self.alerts = self.table(self.alert_table, schema=self.alert_schema)
+        self.notifies = notifies
+        self.alerts = self.log("alerts", ALERTS)
+        self.outbox = self.log("outbox", NOTIFICATIONS)
+        self.late = self.log("late", self.late_schema)
         self.histories = SensorHistories(self, rule.band)
         self.windows = OpenWindows(self, rule)
 
-    def start(self, stream: DataFrame, every: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        version = self.alerts.version()
-        if version and version.includes(CLOSING_BATCH):
-            raise RuntimeError(f"the stream under {self.output.path} has been closed")
-        return super().start(stream, every)
-
     def close(self) -> DataFrame:
         """End the stream for good: write the windows that are still open, and return all alerts."""
         self.stop()
+        if not self.is_closed():
+            self.output.publish_text(CLOSED_MARK, "")
         self._write_alerts(self._remaining_alerts(), CLOSING_BATCH)
         return self.alerts.read()
 
+    def is_closed(self) -> bool:
+        return self.output.has(CLOSED_MARK)
+
+    def _launch(self, stream: DataFrame, every: str | None) -> Iterator[StreamingQuery]:
+        if self.is_closed():
+            raise RuntimeError(f"the stream under {self.output.path} has been closed")
+        return super()._launch(stream, every)
+
     def _remaining_alerts(self) -> DataFrame:
-        return self.windows.unfinished()
+        return self.windows.unfinished(self.windows.state.latest())
 
     def _alerting_steps(
-        self, rows: DataFrame, order: Sequence[str], clock: int, batch_id: int
-    ) -> list[Callable[[], None]]:
+        self, before: Snapshot, rows: DataFrame, order: Sequence[str], batch_id: int, progress: Mapping[str, Any]
+    ) -> list[Step]:
         """The independent writes that take ``rows`` in. Windows are laid over the first column of ``order``."""
+        rows = rows.select("sensor", "latency", *order)
 
         def raise_alerts() -> None:
             flagged = self.histories.flag(rows, order, batch_id)
-            self._write_alerts(self.windows.advance(flagged, order[0], clock, batch_id), batch_id)
+            alerts = self.windows.advance(before, flagged, order[0], batch_id, progress)
+            if progress["clock"] > clock_of(before):
+                self._write_alerts(alerts, batch_id)
 
         return [raise_alerts, partial(self.histories.add, rows, batch_id)]
 
+    def _late_steps(self, before: Snapshot, rows: DataFrame, time: str, batch: Batch) -> list[Step]:
+        if batch.oldest // MICROS >= clock_of(before):
+            return []
+        return [partial(self.late.write, rows.where(_is_behind(time, before)), batch.id)]
+
     def _write_alerts(self, windows: DataFrame, batch_id: int) -> None:
-        self.alerts.append(windows.select("sensor", *self.rule.window_bounds(), "n_abnormal"), batch_id)
+        start, end = self.rule.window_bounds()
+        results = {self.alerts: windows.select("sensor", start, end, "n_abnormal")}
+        if self.notifies:
+            results[self.outbox] = windows.where("is_onset").select("sensor", end, "n_abnormal")
+        in_parallel(self.spark, [partial(log.write, rows, batch_id) for log, rows in results.items()])
 
 
-class LatencyMonitor(AlertingJob):
-    """Watches undecoded messages: alerts by time of arrival, a ``quarantine`` table and the dashboard view.
+def _is_behind(time: str, state: Snapshot) -> Column:
+    return epoch_second(time) < clock_of(state)
 
-    Windows stay open until the slowest partition in a batch has passed them, so working off a backlog loses no
-    alerts. ``grace_seconds`` keeps them open longer still, for messages that are appended late.
-    """
 
-    def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), grace_seconds: int = 0):
-        super().__init__(spark, output, rule)
-        self.grace_seconds = grace_seconds
-        self.quarantine = self.table("quarantine", schema=DECODED_SCHEMA)
+class LatencyMonitor(AlertingJob):
+    """Reads undecoded messages once, for alerts by time of arrival, a ``quarantine`` table and the dashboard."""
+
+    late_schema = DECODED_SCHEMA
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        rule: AlertRule = AlertRule(),
+        patience: Patience = Patience(),
+        notifies: bool = False,
+    ):
+        super().__init__(spark, output, rule, notifies)
+        self.patience = patience
+        self.quarantine = self.log("quarantine", DECODED_SCHEMA)
         self.recent = RecentLatencies(self)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -86,62 +150,63 @@ class LatencyMonitor(AlertingJob):
         return {"monitor": each_batch(decode_messages(stream), self._process, time_if_valid, MESSAGE_PARTITION)}
 
     def _process(self, batch: Batch) -> None:
-        steps = [partial(self.quarantine.append, batch.rows.where("status != 'ok'"), batch.id)]
+        steps = self._quarantine_steps(batch)
         if batch.newest is not None:
-            valid = batch.rows.where("status = 'ok'").select("sensor", "latency", *MESSAGE_ARRIVAL)
-            clock = batch.reached // MICROS - self.grace_seconds
-            steps += self._alerting_steps(valid, MESSAGE_ARRIVAL, clock, batch.id)
+            before, valid = self.windows.state.before(batch.id), batch.rows.where("status = 'ok'")
+            progress = self.patience.progress(before, batch)
+            steps += self._alerting_steps(before, valid, MESSAGE_ARRIVAL, batch.id, progress)
+            steps += self._late_steps(before, valid, "appended_at", batch)
             steps.append(partial(self.recent.add, valid, "appended_at", batch.newest_second, batch.id))
         in_parallel(self.spark, steps)
 
+    def _quarantine_steps(self, batch: Batch) -> list[Step]:
+        return [partial(self.quarantine.write, batch.rows.where("status != 'ok'"), batch.id)] if batch.n_untimed else []
+
 
 class AlertNotifier(AlertingJob):
-    """Puts a row into ``outbox`` whenever a sensor starts alerting, for a mailer or pager to pick up."""
+    """Alerts on typed readings by their time of arrival, with an ``outbox`` for a mailer or pager to pick up."""
 
-    alert_table = "outbox"
-    alert_schema = NOTIFICATIONS
+    def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule()):
+        super().__init__(spark, output, rule, notifies=True)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        used = with_latency(stream).select("sensor", "latency", *READING_ARRIVAL)
-        return {"notifier": each_batch(used, self._process, "received_at")}
+        return {"notifier": each_batch(with_latency(stream), self._process, "received_at")}
 
     def _process(self, batch: Batch) -> None:
-        in_parallel(self.spark, self._alerting_steps(batch.rows, READING_ARRIVAL, batch.newest_second, batch.id))
-
-    def _write_alerts(self, windows: DataFrame, batch_id: int) -> None:
-        _, window_end = self.rule.window_bounds()
-        self.alerts.append(windows.where("is_onset").select("sensor", window_end, "n_abnormal"), batch_id)
+        before = self.windows.state.before(batch.id)
+        steps = self._alerting_steps(before, batch.rows, READING_ARRIVAL, batch.id, {"clock": batch.newest_second})
+        in_parallel(self.spark, steps + self._late_steps(before, batch.rows, "received_at", batch))
 
 
 class EventTimeMonitor(AlertingJob):
     """Alerts by time of measurement on readings that arrive out of order.
 
-    Readings whose two times differ by more than ``tolerance_seconds`` go to the table ``late``. The others
+    Readings whose two times differ by more than ``tolerance_seconds`` only go to the table ``late``. The others
     wait in ``pending`` until no earlier one can arrive any more, and are then taken in measurement order.
     """
 
     def __init__(self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), tolerance_seconds: int = 10):
         super().__init__(spark, output, rule)
         self.tolerance_seconds = tolerance_seconds
-        self.late = self.table("late", schema=READING_SCHEMA)
-        self.pending = self.table("pending", schema=PENDING)
+        self.pending = self.snapshots("pending", PENDING)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"monitor": each_batch(measured(stream), self._process, "received_at")}
 
     def _process(self, batch: Batch) -> None:
-        punctual = is_punctual(self.tolerance_seconds)
-        clock = batch.newest_second - self.tolerance_seconds
+        before, punctual = self.windows.state.before(batch.id), is_punctual(self.tolerance_seconds)
+        clock = max(batch.newest_second - self.tolerance_seconds, clock_of(before))
         arrived = batch.rows.where(punctual).select("sensor", "latency", *MEASUREMENT_ORDER)
-        waiting = arrived.unionByName(State.before(batch.id, self.pending).rows)
+        waiting = arrived.unionByName(self.pending.before(batch.id).rows)
         is_due = epoch_second("measured_at") < clock
         steps = [
-            *self._alerting_steps(waiting.where(is_due), MEASUREMENT_ORDER, clock, batch.id),
-            partial(self.pending.replace, waiting.where(~is_due), batch.id),
-            partial(self.late.append, batch.rows.where(~punctual), batch.id),
+            *self._alerting_steps(before, waiting.where(is_due), MEASUREMENT_ORDER, batch.id, {"clock": clock}),
+            partial(self.pending.write, waiting.where(~is_due), batch.id),
+            partial(self.late.write, batch.rows.where(~punctual | _is_behind("measured_at", before)), batch.id),
         ]
         in_parallel(self.spark, steps)
 
     def _remaining_alerts(self) -> DataFrame:
-        flagged = self.histories.flag(self.pending.read(), MEASUREMENT_ORDER, CLOSING_BATCH)
-        return self.windows.advance(flagged, "measured_at", AFTER_ALL, CLOSING_BATCH)
+        flagged = self.histories.flag(self.pending.latest().rows, MEASUREMENT_ORDER, CLOSING_BATCH)
+        before = self.windows.state.latest()
+        return self.windows.advance(before, flagged, "measured_at", CLOSING_BATCH, {"clock": AFTER_ALL})

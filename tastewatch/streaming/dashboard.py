@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastewatch.functions.numbers import floor_div
 from tastewatch.operators.latency_reports import DASHBOARD_SECONDS, as_dashboard_rows
+from tastewatch.sources.batches import BATCH, Snapshot
+from tastewatch.sources.folder import OwnEntry
 from tastewatch.sources.topics import decode_messages
 from tastewatch.streaming.job import Batch, StreamJob, each_batch
+from tastewatch.streaming.state import clock_of
 
 # The name under which dashboards find the rows, and how long rows are kept for queries that are still running.
 VIEW = "sensor_data"
 KEPT_SECONDS = 60
+# Rows are filed, and let go, by periods of this length.
+PERIOD_SECONDS = 5
+
+ROWS = "sensor bigint, latency double, timestamp bigint, time string"
 
 
 class RecentLatencies:
-    """A table of the last ``kept_seconds`` and a view of its last ``shown_seconds``.
+    """The folder ``recent`` with about the last ``kept_seconds``, and a view of the last ``shown_seconds``.
 
-    Each row is written once, with its batch; a batch is let go when its newest row has grown too old.
+    Each row is written once, to ``period=<n>/batch_id=<n>``, and a period is let go when it has grown too old. A job
+    removes only what it wrote itself, so the last periods of an earlier run move to ``_expired`` instead.
     """
 
     def __init__(
@@ -26,31 +35,60 @@ class RecentLatencies:
     ):
         if not 0 < shown_seconds <= kept_seconds:
             raise ValueError(f"cannot show {shown_seconds} seconds while keeping {kept_seconds}")
-        self.table = job.table("recent", schema="sensor bigint, latency double, timestamp bigint, time string")
+        self.spark = job.spark
+        self.folder = job.output / "recent"
+        self.state = job.snapshots("recent/_clock", ROWS)
         self.view = view
         self.shown_seconds = shown_seconds
         self.kept_seconds = kept_seconds
+        self._own: dict[int, list[OwnEntry]] = {}
 
     def add(self, rows: DataFrame, time: str, newest_second: int, batch_id: int) -> None:
         """Take in a batch of ``(sensor, latency)`` rows that are timed by the column ``time``, and republish."""
-        version = self.table.version()
-        newest = max(newest_second, version.parts[-1].newest) if version else newest_second
+        newest = max(newest_second, clock_of(self.state.before(batch_id)))
         oldest = newest - self.kept_seconds + 1
-        kept = as_dashboard_rows(rows, time).where(F.col("timestamp") >= oldest)
-        self.table.append(kept, batch_id, newest, expire_before=oldest)
+        self._file(as_dashboard_rows(rows, time).where(F.col("timestamp") >= oldest), batch_id)
+        self.state.write(None, batch_id, {"clock": newest})
         self.publish()
-
-    def shown(self) -> DataFrame:
-        """The rows of the last ``shown_seconds``; none before the first batch."""
-        version = self.table.version()
-        if version is None:
-            return self.table.empty()
-        return self.table.read(version).where(F.col("timestamp") > version.parts[-1].newest - self.shown_seconds)
+        self._expire(before_period=oldest // PERIOD_SECONDS)
+
+    def seconds_shown(self, state: Snapshot) -> range:
+        return range(clock_of(state) - self.shown_seconds + 1, clock_of(state) + 1)
+
+    def shown(self, state: Snapshot | None = None) -> DataFrame:
+        """The rows of the last ``shown_seconds`` as of ``state``, by default the latest."""
+        state = state or self.state.latest()
+        first = self.seconds_shown(state).start
+        periods = [number for number in self.folder.numbers("period") if number >= first // PERIOD_SECONDS]
+        if state.batch_id is None or not periods:
+            return self.state.rows_of([])
+        reader = self.spark.read.schema(f"{ROWS}, period bigint, {BATCH} bigint").option("basePath", self.folder.path)
+        rows = reader.parquet(*(f"{self.folder.path}/period={number}" for number in periods))
+        return rows.where((F.col("timestamp") >= first) & (F.col(BATCH) <= state.batch_id)).drop("period", BATCH)
 
     def publish(self) -> None:
         """Point the view at the rows that are shown now."""
         self.shown().createOrReplaceTempView(self.view)
 
+    def _file(self, rows: DataFrame, batch_id: int) -> None:
+        name, by_period = f"{BATCH}={batch_id}", rows.withColumn("period", floor_div("timestamp", PERIOD_SECONDS))
+        with self.folder.draft() as draft:
+            by_period.write.partitionBy("period").parquet(draft.path)
+            for number in draft.numbers("period"):
+                period = f"period={number}"
+                if not self.folder.has(f"{period}/{name}"):
+                    made = OwnEntry(self.folder, f"{period}/{name}" if self.folder.has(period) else period)
+                    draft.move(period, self.folder / period, name)
+                    self._own.setdefault(number, []).append(made)
+
+    def _expire(self, before_period: int) -> None:
+        for number in self.folder.numbers("period"):
+            if number < before_period:
+                for made in self._own.pop(number, ()):
+                    made.remove()
+                if self.folder.has(f"period={number}"):
+                    self.folder.move(f"period={number}", self.folder / "_expired")
+
 
 class LatencyDashboard(StreamJob):
     """Keeps the view ``sensor_data`` current from a stream of undecoded messages."""

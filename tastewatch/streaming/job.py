@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from os import PathLike
 from threading import Event
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastewatch.functions.clock import MICROS
+from tastewatch.sources.batches import BatchLog, Snapshots
 from tastewatch.sources.folder import Folder
 from tastewatch.sources.replay import Replay
-from tastewatch.sources.store import Table
 from tastewatch.workspace import cached
 
 BATCH_INTERVAL = "1 second"
@@ -35,27 +35,37 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, not yet started."""
+        """The job's queries by name, not yet started. One that reads what another writes comes after it."""
 
-    def table(self, name: str, *key: str, schema: str | None = None) -> Table:
-        """One of the job's tables."""
-        return Table(self.spark, f"{self.output.path}/{name}", key, schema)
+    def log(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchLog:
+        """One of the job's result tables."""
+        return BatchLog(self.spark, f"{self.output.path}/{name}", schema, key)
+
+    def snapshots(self, name: str, schema: str = "") -> Snapshots:
+        """One of the job's states. Without a schema it has only notes."""
+        return Snapshots(self.spark, f"{self.output.path}/{name}", schema)
 
     def checkpoint(self, query: str) -> str:
         """The checkpoint folder of a query, which also serves as its name."""
         return f"{self.output.path}/_checkpoints/{query}"
 
-    def start(self, stream: DataFrame, every: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-        """Stop any active run on the same folder, then resume from the checkpoints in the background.
+    def n_finished_batches(self) -> int:
+        """How many batches every query of the job has finished for good."""
+        checkpoints = Folder(self.spark, self.checkpoint(""))
+        commits = ((checkpoints / query / "commits").names() for query in checkpoints.names())
+        return 1 + min((max(map(int, filter(str.isdigit, names)), default=-1) for names in commits), default=-1)
 
-        With ``every=None`` the queries work off what has arrived and end.
-        """
+    def start(self, stream: DataFrame, every: str = BATCH_INTERVAL) -> list[StreamingQuery]:
+        """Stop any active run on the same folder, then resume from the checkpoints in the background."""
+        return list(self._launch(stream, every))
+
+    def _launch(self, stream: DataFrame, every: str | None) -> Iterator[StreamingQuery]:
+        """Start one query at each step."""
         self.stop()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.queryName(self.checkpoint(name)).trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
-            for name, writer in self.writers(stream).items()
-        ]
+        for name, writer in self.writers(stream).items():
+            checkpoint = self.checkpoint(name)
+            yield writer.queryName(checkpoint).trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def stop(self, patience_seconds: float = 30) -> None:
         """Stop the job's queries after their current batch. One that takes too long is cut short and redone later."""
@@ -65,11 +75,17 @@ class StreamJob(ABC):
                 query.stop()
 
     def run(self, stream: DataFrame, every: str | None = None, until: Event | None = None) -> None:
-        """:meth:`start`, and wait for the queries to end or ``until`` to be set. If one fails, all stop."""
+        """Run until the queries end or ``until`` is set. If one fails, all stop.
+
+        With ``every=None`` they work off what has arrived, one after the other, and end.
+        """
         try:
-            waiting = self.start(stream, every)
-            while waiting and not (until and until.is_set()):
-                waiting = [query for query in waiting if not query.awaitTermination(1)]
+            queries = self._launch(stream, every)
+            for waiting in [list(queries)] if every else ([query] for query in queries):
+                while waiting:
+                    if until and until.is_set():
+                        return
+                    waiting = [query for query in waiting if not query.awaitTermination(1)]
         finally:
             self.stop()
 
@@ -86,16 +102,17 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Batch:
-    """The cached rows of a micro-batch and, if they are timed, their range in epoch microseconds.
-
-    ``reached`` is the time that even the slowest of the source's partitions has come to.
-    """
+    """The cached rows of a micro-batch, how many have no time, and the range of the others in epoch microseconds."""
 
     id: int
     rows: DataFrame
+    n_untimed: int
     oldest: int | None
-    newest: int | None
-    reached: int | None
+    newest_by_partition: dict[tuple, int]
+
+    @property
+    def newest(self) -> int | None:
+        return max(self.newest_by_partition.values(), default=None)
 
     @property
     def newest_second(self) -> int:
@@ -110,18 +127,25 @@ def each_batch(
 ) -> DataStreamWriter:
     """Call ``process`` for every non-empty batch, which is read only once. Aggregates bring their changed rows."""
     micros = F.lit(None).cast("long") if time is None else F.unix_micros(time)
-    per_partition = (F.count("*").alias("n_rows"), F.min(micros).alias("oldest"), F.max(micros).alias("newest"))
-    overall = (F.sum("n_rows"), F.min("oldest"), F.max("newest"), F.min("newest"))
+    n_untimed = F.count_if(micros.isNull())
+    summary = (n_untimed.alias("n_untimed"), F.min(micros).alias("oldest"), F.max(micros).alias("newest"))
 
     def run(rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            n_rows, *times = rows.groupBy(*partitions).agg(*per_partition).agg(*overall).first()
-            if n_rows:
-                process(Batch(batch_id, rows, *times))
+            if found := rows.groupBy(F.struct(*partitions).alias("partition")).agg(*summary).collect():
+                timed = [row for row in found if row.newest is not None]
+                oldest = min((row.oldest for row in timed), default=None)
+                newest = {tuple(row.partition): row.newest for row in timed}
+                process(Batch(batch_id, rows, sum(row.n_untimed for row in found), oldest, newest))
 
     return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
+def upserts(aggregate: DataFrame, log: BatchLog) -> DataStreamWriter:
+    """Write the rows of a streaming aggregate that each batch changes to a keyed log."""
+    return each_batch(aggregate, lambda batch: log.write(batch.rows, batch.id))
+
+
 def _await_end_of_batch(query: StreamingQuery, seconds: float) -> None:
     def last_finished() -> int | None:
         progress = query.lastProgress

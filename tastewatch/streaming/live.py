@@ -1,9 +1,4 @@
-"""The monitor for watching a fleet from a terminal: one-second batches, timed by the wall clock.
-
-It keeps its state in Spark's state store, which is the quickest way through a small batch. A sensor's
-messages of one batch meet in one task, so :class:`Topics` must limit the size of a batch. For
-backlogs and very hot sensors use :class:`LatencyMonitor`.
-"""
+"""The monitor for watching a fleet from a terminal: one-second batches, timed by the wall clock."""
 
 from __future__ import annotations
 
@@ -13,88 +8,74 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
-from tastewatch.functions import moments
-from tastewatch.kernels.live import OUTPUT, STATE, LiveRule, watch_sensor
 from tastewatch.operators.alerts import AlertRule
-from tastewatch.sources.folder import Folder
-from tastewatch.sources.replay import Replay
 from tastewatch.sources.tables import MESSAGE_ARRIVAL
 from tastewatch.sources.topics import decode_messages
-from tastewatch.streaming.dashboard import RecentLatencies
-from tastewatch.streaming.job import POLL_SECONDS, Batch, StreamJob, each_batch
-from tastewatch.workspace import cached, literal_table
+from tastewatch.streaming.alerting import LatencyMonitor
+from tastewatch.streaming.job import Batch, each_batch
+from tastewatch.workspace import in_parallel
 
 PRINTED_ALERTS = 10
 
 
-class LiveMonitor(StreamJob):
-    """Stamps messages with their batch's clock time, reports the worst current alerts and logs all to ``alerts``."""
+class LiveMonitor(LatencyMonitor):
+    """Stamps messages with their batch's clock time, and reports the worst current alerts after every batch.
+
+    One query feeds alerts and dashboard, so a message has the same time in both. A tick every second keeps the
+    batches coming while no message does. A ``recorded`` log has no ticks, and each message keeps the second in which
+    it was appended, so the alerts are the same however the recording is cut.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, rule: AlertRule = AlertRule(), report: Callable[[str], None] = print
+        self,
+        spark: SparkSession,
+        output: str,
+        rule: AlertRule = AlertRule(),
+        report: Callable[[str], None] = print,
+        recorded: bool = False,
     ):
-        super().__init__(spark, output)
-        self.rule = rule
+        super().__init__(spark, output, rule)
         self.report = report
-        self.alerts = self.table("alerts", schema="batch_time timestamp, sensor bigint, n_abnormal bigint")
-        self.recent = RecentLatencies(self)
+        self.recorded = recorded
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        if self.recorded:
+            return super().writers(stream)
         self.recent.publish()
-        valid = decode_messages(stream).where("status = 'ok'").select("sensor", "latency", *MESSAGE_ARRIVAL)
-        stamped = valid.select("sensor", "latency", F.current_timestamp().alias("batch_time"))
-        return {
-            "alerts": self._current_alerts(valid).writeStream.foreachBatch(self._report),
-            "dashboard": each_batch(stamped, self._show, "batch_time"),
-        }
-
-    def state(self) -> DataFrame:
-        """``(sensor, n, mean, stddev)``: what the monitor holds normal, read from its last checkpoint."""
-        checkpoint = self.checkpoint("alerts")
-        if Folder(self.spark, f"{checkpoint}/commits").names():
-            stored = self.spark.read.format("statestore").load(checkpoint)
-            histories = stored.selectExpr("key.sensor", "value.groupState AS history")
-        else:
-            histories = literal_table(self.spark, [], f"sensor bigint, history {moments.DATA_TYPE}")
-        return histories.select("sensor", "history.n", "history.mean", moments.stddev("history").alias("stddev"))
-
-    def backfill(self, replay: Replay, stream: DataFrame | None = None) -> None:
-        """Feed a recording to the running monitor, each delivery as soon as the one before it is through."""
-        try:
-            queries = self.start(replay.stream if stream is None else stream)
-            offsets = [None] * len(queries)
-            for _ in replay.deliver():
-                offsets = list(map(_await_new_offset, queries, offsets))
-        finally:
-            self.stop()
-
-    def _current_alerts(self, messages: DataFrame) -> DataFrame:
-        rule = LiveRule(self.rule.band.limits(), self.rule.window_seconds, self.rule.threshold, MESSAGE_ARRIVAL)
-        by_sensor = messages.withColumn("appended_at", F.unix_micros("appended_at")).groupBy("sensor")
-        alerting = by_sensor.applyInPandasWithState(
-            partial(watch_sensor, rule), OUTPUT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
-        )
-        return alerting.select(F.timestamp_seconds("second").alias("batch_time"), "sensor", "n_abnormal")
-
-    def _report(self, alerts: DataFrame, batch_id: int) -> None:
-        with cached(alerts):
-            worst = alerts.orderBy(F.desc("n_abnormal"), "sensor").limit(PRINTED_ALERTS).collect()
-            summary = ", ".join(f"sensor {alert.sensor}: {alert.n_abnormal}" for alert in worst)
-            self.report(f"{datetime.now(UTC):%H:%M:%S} {summary or 'no alerts'}")
-            if worst:
-                self.alerts.append(alerts, batch_id)
-
-    def _show(self, batch: Batch) -> None:
-        self.recent.add(batch.rows, "batch_time", batch.newest_second, batch.id)
-
-
-def _await_new_offset(query: StreamingQuery, previous: str | None) -> str:
-    """Wait until a batch has ended at another source offset. A query with timers never reports itself idle."""
-    while not query.awaitTermination(POLL_SECONDS):
-        progress = query.lastProgress
-        if progress and progress.sources[0].endOffset not in (previous, "None", None):
-            return progress.sources[0].endOffset
-    raise RuntimeError("the monitor was stopped before the recording ended")
+        ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load().select()
+        rows = decode_messages(stream).unionByName(ticks, allowMissingColumns=True)
+        time_unless_invalid = F.when(F.coalesce("status", F.lit("ok")) == "ok", F.col("batch_time"))
+        stamped = rows.withColumn("batch_time", F.current_timestamp())
+        return {"live": each_batch(stamped, self._process_live, time_unless_invalid, ["status"])}
+
+    def alerts_by_second(self) -> DataFrame:
+        """``(batch_time, sensor, n_abnormal)`` for each finished second in which a sensor was alerting."""
+        return self.alerts.read().selectExpr("window_end - INTERVAL 1 SECOND AS batch_time", "sensor", "n_abnormal")
+
+    def _process(self, batch: Batch) -> None:
+        super()._process(batch)
+        self._report(batch)
+
+    def _process_live(self, batch: Batch) -> None:
+        steps, before = self._quarantine_steps(batch), self.windows.state.before(batch.id)
+        if ("ok",) in batch.newest_by_partition:
+            valid, order = batch.rows.where("status = 'ok'"), ("batch_time", *MESSAGE_ARRIVAL)
+            steps += self._alerting_steps(before, valid, order, batch.id, {"clock": batch.newest_second})
+            steps.append(partial(self.recent.add, valid, "batch_time", batch.newest_second, batch.id))
+        elif batch.newest is not None:
+            ended = self.windows.advance(before, None, "batch_time", batch.id, {"clock": batch.newest_second})
+            steps.append(partial(self._write_alerts, ended, batch.id))
+        in_parallel(self.spark, steps)
+        self._report(batch)
+
+    def _report(self, batch: Batch) -> None:
+        if batch.newest is None:
+            return
+        now = batch.newest_second
+        window = self.windows.state.rows_of([batch.id]).where(F.col("second") > now - self.rule.window_seconds)
+        alerts = window.groupBy("sensor").agg(F.sum("n_abnormal").alias("n_abnormal")).where(self.rule.fires())
+        worst = alerts.orderBy(F.desc("n_abnormal"), "sensor").limit(PRINTED_ALERTS).collect()
+        summary = ", ".join(f"sensor {alert.sensor}: {alert.n_abnormal}" for alert in worst)
+        self.report(f"{datetime.fromtimestamp(now, UTC):%H:%M:%S} {summary or 'no alerts'}")

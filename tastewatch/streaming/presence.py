@@ -19,7 +19,7 @@ from tastewatch.operators.ordered import with_history
 from tastewatch.operators.skew import lookup
 from tastewatch.sources.tables import READING_ARRIVAL
 from tastewatch.streaming.job import Batch, StreamJob, each_batch
-from tastewatch.streaming.state import State
+from tastewatch.streaming.state import clock_of
 from tastewatch.workspace import cached, in_parallel
 
 SILENCES = "sensor bigint, last_seen_at timestamp, resumed_at timestamp"
@@ -48,29 +48,29 @@ class SilenceWatch(StreamJob):
     def __init__(self, spark: SparkSession, output: str, gap_seconds: int = 10):
         super().__init__(spark, output)
         self.gap_seconds = gap_seconds
-        self.silences = self.table("silences", "sensor", "last_seen_at", schema=SILENCES)
-        self.last_seen = self.table("last_seen", schema="sensor bigint, last timestamp")
+        self.silences = self.log("silences", SILENCES, key=["sensor", "last_seen_at"])
+        self.last_seen = self.snapshots("last_seen", "sensor bigint, last timestamp")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         signs_of_life = stream.where("sensor IS NOT NULL").select("sensor", "received_at")
         return {"silences": each_batch(signs_of_life, self._process, "received_at")}
 
     def _process(self, batch: Batch) -> None:
-        before = State.before(batch.id, self.last_seen)
-        clock, gap = max(batch.newest, before.clock), self.gap_seconds * MICROS
+        before = self.last_seen.before(batch.id)
+        clock, gap = max(batch.newest, clock_of(before)), self.gap_seconds * MICROS
         spans = _spans(_with_period(batch.rows, self.gap_seconds)).unionByName(
             before.rows.withColumn("first", F.col("last")), allowMissingColumns=True
         )
         last = F.unix_micros("last_seen_at")
         has_ended = micros_between("last_seen_at", "resumed_at") > gap
-        has_begun = F.isnull("resumed_at") & (last < clock - gap) & (last >= before.clock - gap)
+        has_begun = F.isnull("resumed_at") & (last < clock - gap) & (last >= clock_of(before) - gap)
         silences = spans.select(
             "sensor", F.col("last").alias("last_seen_at"), F.lead("first").over(_in_time_order()).alias("resumed_at")
         ).where(has_ended | has_begun)
         last_seen = spans.groupBy("sensor").agg(F.max("last").alias("last"))
         steps = [
-            partial(self.silences.upsert, silences, batch.id),
-            partial(self.last_seen.replace, last_seen, batch.id, {"clock": clock}),
+            partial(self.silences.write, silences, batch.id),
+            partial(self.last_seen.write, last_seen, batch.id, {"clock": clock}),
         ]
         in_parallel(self.spark, steps)
 
@@ -85,12 +85,12 @@ class SessionMonitor(StreamJob):
         super().__init__(spark, output)
         self.band = band
         self.gap_seconds = gap_seconds
-        self.ended = self.table("ended_sessions", schema=SESSIONS)
-        self.open = self.table("open_sessions", schema=f"{SESSIONS}, moments {moments.DATA_TYPE}")
+        self.ended = self.log("ended_sessions", SESSIONS)
+        self.open = self.snapshots("open_sessions", f"{SESSIONS}, moments {moments.DATA_TYPE}")
 
     def sessions(self) -> DataFrame:
         """All sessions so far, ended or not."""
-        return self.ended.read().unionByName(self.open.read().drop("moments"))
+        return self.ended.read().unionByName(self.open.latest().rows.drop("moments"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         used = with_latency(stream).select("sensor", "latency", *READING_ARRIVAL)
@@ -98,7 +98,7 @@ class SessionMonitor(StreamJob):
 
     def _process(self, batch: Batch) -> None:
         session = ["sensor", "started_at"]
-        before = State.before(batch.id, self.open).rows
+        before = self.open.before(batch.id).rows
         readings = self._with_session_start(batch.rows, before)
         met = with_history(readings, session, READING_ARRIVAL, "latency", prior=before)
         added = met.groupBy(*session).agg(
@@ -117,8 +117,8 @@ class SessionMonitor(StreamJob):
         has_expired = F.unix_micros("ended_at") < batch.newest - self.gap_seconds * MICROS
         with cached(sessions):
             steps = [
-                partial(self.ended.append, sessions.where(has_expired).drop("moments"), batch.id),
-                partial(self.open.replace, sessions.where(~has_expired), batch.id),
+                partial(self.ended.write, sessions.where(has_expired).drop("moments"), batch.id),
+                partial(self.open.write, sessions.where(~has_expired), batch.id),
             ]
             in_parallel(self.spark, steps)
 

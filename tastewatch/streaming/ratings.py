@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,23 +13,19 @@ from tastewatch.functions.clock import utc_date
 from tastewatch.functions.numbers import is_finite
 from tastewatch.operators.evaluation import squared_error
 from tastewatch.operators.model import FactorModel
-from tastewatch.operators.ratings import PAIR, usable
+from tastewatch.operators.ratings import usable
+from tastewatch.sources.batches import OPENING_BATCH
+from tastewatch.sources.tables import SCHEMAS
 from tastewatch.sources.text import IMPORTED_SCHEMA, REJECTED_SCHEMA, good_ratings, parse_lines, rejected_lines
-from tastewatch.streaming.job import Batch, StreamJob, each_batch
-from tastewatch.streaming.state import add_to_totals, drop_copies
+from tastewatch.streaming.copies import first_deliveries
+from tastewatch.streaming.job import Batch, StreamJob, each_batch, upserts
 from tastewatch.workspace import in_parallel
 
-# How far out of order of arrival the feed may be read. Ratings are remembered for this long.
-REORDERING = "1 day"
-
 FILES = "file_name string, n_lines bigint, n_loaded bigint, total double"
-ITEM_TOTALS = "item_key string, avg_rating double, num_ratings bigint, num_new bigint, total double"
-DAY_TOTALS = "day date, n_ratings bigint, n_scored bigint, squares double, rmse double"
-
-
-def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each rating of a streamed feed once. Copies carry the same ``received_at``, so old ones can be forgotten."""
-    return drop_copies(feed.select("rating_id", "received_at", *columns), "received_at", REORDERING)
+ITEM_TOTALS = "item_key string, num_ratings bigint, total double"
+ITEM_SUMMARIES = "item_key string, avg_rating double, num_ratings bigint, num_new bigint"
+DAY_TOTALS = "day date, n_ratings bigint, n_scored bigint, squares double, is_changed boolean"
+DAILY_ERRORS = "day date, n_ratings bigint, n_scored bigint, rmse double"
 
 
 def _sums(*names: str) -> list[Column]:
@@ -40,9 +37,9 @@ class RatingFileLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.ratings = self.table("ratings", schema=IMPORTED_SCHEMA)
-        self.quarantine = self.table("quarantine", schema=REJECTED_SCHEMA)
-        self.files = self.table("files", schema=FILES)
+        self.ratings = self.log("ratings", IMPORTED_SCHEMA)
+        self.quarantine = self.log("quarantine", REJECTED_SCHEMA)
+        self.files = self.log("files", FILES)
 
     def load_log(self) -> DataFrame:
         """What each file brought. The pieces of a large file may have come in several batches."""
@@ -61,71 +58,85 @@ class RatingFileLoader(StreamJob):
             F.count("*").alias("n_lines"), F.count(loaded).alias("n_loaded"), F.sum(loaded).alias("total")
         )
         results = {self.ratings: good_ratings(parsed), self.quarantine: rejected_lines(parsed), self.files: files}
-        in_parallel(self.spark, [partial(table.append, rows, batch.id) for table, rows in results.items()])
+        in_parallel(self.spark, [partial(log.write, rows, batch.id) for log, rows in results.items()])
 
 
-class ItemSummaries(StreamJob):
-    """Keeps every item's mean rating and count current from the feed. Only changed items are written."""
+class FeedJob(StreamJob):
+    """A job on the rating feed. Each rating enters ``accepted`` once, in whatever order it and its copies land."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.totals = self.table("item_totals", "item_key", schema=ITEM_TOTALS)
-        mean = F.sum("total") / F.sum("num_ratings")
-        self._merged = [mean.alias("avg_rating"), *_sums("num_ratings", "num_new", "total")]
+        self.accepted = self.log("accepted", SCHEMAS["new_ratings"])
+
+    @abstractmethod
+    def consumers(self, ratings: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's queries on the stream of accepted ratings."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        accepting = first_deliveries(stream, self.accepted, ["rating_id"], "received_at")
+        return {"accepted": accepting, **self.consumers(self.accepted.watch())}
+
+
+class ItemSummaries(FeedJob):
+    """Keeps every item's mean rating and count current. Spark's state holds the sums; changed items are written."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.past = self.log("past", ITEM_TOTALS)
+        self.items = self.log("items", ITEM_SUMMARIES, key=["item_key"])
 
     def start_from(self, ratings: DataFrame) -> None:
-        """Write the summary of past ratings. Does nothing once the job has a table."""
-        if not self.totals.exists():
-            past = self._per_item(self._counted(ratings), are_new=False)
-            self.totals.replace(past.groupBy("item_key").agg(*self._merged))
+        """Write the summary of past ratings. Does nothing once the job has one."""
+        self.past.write(self._singles(ratings).groupBy("item_key").agg(*_sums("num_ratings", "total")), OPENING_BATCH)
+        self.items.write(self._summarised(self.past.read().withColumn("num_new", F.lit(0))), OPENING_BATCH)
 
     def summaries(self) -> DataFrame:
         """Each item's mean, its number of ratings, and how many of them came from the feed."""
-        return self.totals.read().drop("total")
+        return self.items.read()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"summaries": each_batch(first_deliveries(self._counted(stream), "item_key", "rating"), self._process)}
-
-    def _process(self, batch: Batch) -> None:
-        add_to_totals(self.totals, self._per_item(batch.rows, are_new=True), self._merged, batch.id)
+    def consumers(self, ratings: DataFrame) -> dict[str, DataStreamWriter]:
+        new = self._singles(ratings).withColumn("num_new", F.lit(1))
+        totals = new.unionByName(self.past.watch().withColumn("num_new", F.lit(0)))
+        return {"summaries": upserts(self._summarised(totals), self.items)}
 
     @staticmethod
-    def _counted(ratings: DataFrame) -> DataFrame:
-        return ratings.where(F.isnotnull("item_key") & is_finite("rating"))
+    def _singles(ratings: DataFrame) -> DataFrame:
+        counted = ratings.where(F.isnotnull("item_key") & is_finite("rating"))
+        return counted.selectExpr("item_key", "1L AS num_ratings", "rating AS total")
 
     @staticmethod
-    def _per_item(ratings: DataFrame, are_new: bool) -> DataFrame:
-        return ratings.groupBy("item_key").agg(
-            F.count("*").alias("num_ratings"),
-            F.count_if(F.lit(are_new)).alias("num_new"),
-            F.sum("rating").alias("total"),
-        )
+    def _summarised(totals: DataFrame) -> DataFrame:
+        mean = F.sum("total") / F.sum("num_ratings")
+        return totals.groupBy("item_key").agg(mean.alias("avg_rating"), *_sums("num_ratings", "num_new"))
 
 
-class ModelErrorTracker(StreamJob):
+class ModelErrorTracker(FeedJob):
     """Scores the feed with ``model`` and keeps its error per day of rating. A late rating corrects its day."""
 
     def __init__(self, spark: SparkSession, output: str, model: FactorModel):
         super().__init__(spark, output)
         self.model = model
-        self.totals = self.table("day_totals", "day", schema=DAY_TOTALS)
+        self.totals = self.snapshots("day_totals", DAY_TOTALS)
+        self.days = self.log("days", DAILY_ERRORS, key=["day"])
 
     def daily_errors(self) -> DataFrame:
         """Per day its ratings, how many of them the model could score, and the error on those."""
-        return self.totals.read().drop("squares")
+        return self.days.read()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"errors": each_batch(first_deliveries(usable(stream), *PAIR, "rating", "rated_at"), self._process)}
+    def consumers(self, ratings: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"errors": each_batch(usable(ratings), self._process)}
 
     def _process(self, batch: Batch) -> None:
-        days = (
-            self.model.predict(batch.rows)
-            .groupBy(utc_date(F.coalesce("rated_at", "received_at")).alias("day"))
-            .agg(
-                F.count("*").alias("n_ratings"),
-                F.count("prediction").alias("n_scored"),
-                F.sum(squared_error()).alias("squares"),
-            )
+        singles = self.model.predict(batch.rows).select(
+            utc_date(F.coalesce("rated_at", "received_at")).alias("day"),
+            F.lit(1).alias("n_ratings"),
+            F.isnotnull("prediction").cast("int").alias("n_scored"),
+            squared_error().alias("squares"),
+            F.lit(True).alias("is_changed"),
         )
-        rmse = F.sqrt(F.try_divide(F.sum("squares"), F.sum("n_scored"))).alias("rmse")
-        add_to_totals(self.totals, days, [*_sums("n_ratings", "n_scored", "squares"), rmse], batch.id)
+        days = singles.unionByName(self.totals.before(batch.id).rows.withColumn("is_changed", F.lit(False)))
+        sums = _sums("n_ratings", "n_scored", "squares")
+        self.totals.write(days.groupBy("day").agg(*sums, F.max("is_changed").alias("is_changed")), batch.id)
+        changed = self.totals.rows_of([batch.id]).where("is_changed")
+        rmse = F.sqrt(F.try_divide("squares", "n_scored"))
+        self.days.write(changed.select("day", "n_ratings", "n_scored", rmse.alias("rmse")), batch.id)

@@ -9,32 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastewatch.functions.clock import SECONDS_PER_DAY, epoch_period
 from tastewatch.operators.evaluation import rmse
 from tastewatch.operators.model import FactorModel, ModelStore
 from tastewatch.operators.ratings import PAIR, usable
 from tastewatch.operators.splits import with_split
 from tastewatch.operators.training import AlsSettings, TrainingSet
-from tastewatch.streaming.job import Batch, StreamJob, each_batch
-from tastewatch.streaming.ratings import first_deliveries
-from tastewatch.streaming.state import State
+from tastewatch.streaming.job import Batch, each_batch
+from tastewatch.streaming.ratings import FeedJob
+from tastewatch.streaming.state import AFTER_ALL, BEFORE_ALL, clock_of
 from tastewatch.workspace import in_parallel, literal_table, scratch_scope
 
+RETRAINING_SECONDS = 7 * SECONDS_PER_DAY
+FIRST_VERSION = 1
+
 RATING = ("rating_id", *PAIR, "rating")
 SCORES = "rating_id bigint, user_key string, item_key string, rating double, prediction double, model_version int"
 CONTESTS = (
-    "batch_id bigint, n_trained bigint, n_held_out bigint, serving_rmse double, challenger_rmse double, "
+    "period_end timestamp, n_trained bigint, n_held_out bigint, serving_rmse double, challenger_rmse double, "
     "promoted boolean, serving_version int"
 )
 
 
-class ModelRefresher(StreamJob):
-    """Two queries on the rating feed, so that training never holds up scoring.
+class ModelRefresher(FeedJob):
+    """Scoring and training as separate queries on the rating feed, so that the one never holds up the other.
 
-    One appends predictions to ``scores``, always with the newest version in ``model``. The other collects
-    the feed and, after every ``retrain_after`` ratings, trains a challenger on ``history`` and the feed,
-    except for a share of the newest ratings that no model has seen. The challenger goes into service if it
-    predicts those better. Where a model has no vector it is charged the error of the mean rating, so
-    knowing more users and items counts. ``contests`` logs each comparison.
+    Predictions go to ``scores``, always from the version in service. Whenever ``received_at`` passes the end of a
+    period, a challenger is trained on ``history`` and the feed up to there, except for a share of that period's
+    ratings, which no model has seen. It goes into service if it predicts those better. Where a model has no vector
+    it is charged the error of the mean rating, so knowing more users and items counts. ``contests`` logs each
+    comparison, and every version stays under ``models/<version>``.
     """
 
     def __init__(
@@ -42,58 +46,79 @@ class ModelRefresher(StreamJob):
         spark: SparkSession,
         output: str,
         history: DataFrame,
-        retrain_after: int,
+        period_seconds: int = RETRAINING_SECONDS,
         settings: AlsSettings = AlsSettings(),
         held_out_share: float = 0.25,
     ):
+        if period_seconds < 1:
+            raise ValueError(f"the time between retrainings must be positive, got {period_seconds}")
         super().__init__(spark, output)
         self.history = usable(history).select(*RATING)
-        self.retrain_after = retrain_after
+        self.period_seconds = period_seconds
         self.settings = settings
         self.held_out_share = held_out_share
-        self.store = ModelStore(spark, f"{self.output.path}/model")
-        self.collected = self.table("collected")
-        self.scores = self.table("scores", schema=SCORES)
-        self.contests = self.table("contests", schema=CONTESTS)
+        self.scores = self.log("scores", SCORES)
+        self.contests = self.log("contests", CONTESTS)
+        self._progress = self.snapshots("_periods")
 
     def start_from(self, model: FactorModel) -> None:
         """Put the first model into service. Does nothing once there is one."""
-        if not self.store.table.exists():
-            self.store.save(model)
+        if not self.store(FIRST_VERSION).table.exists():
+            self.store(FIRST_VERSION).save(model)
+
+    def store(self, version: int) -> ModelStore:
+        return ModelStore(self.spark, f"{self.output.path}/models/{version}")
+
+    def serving_version(self) -> int:
+        periods = self.contests.batch_ids()
+        return self.contests.notes(periods[-1])["serving_version"] if periods else FIRST_VERSION
+
+    def finish(self) -> DataFrame:
+        """At the end of a recording, hold the contest of its last period too, and return all contests."""
+        self.stop()
+        self._hold_contests(before_period=AFTER_ALL)
+        return self.contests.read()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        ratings = first_deliveries(usable(stream), *PAIR, "rating").select(*RATING)
-        return {"scoring": each_batch(ratings, self._score), "training": each_batch(ratings, self._train)}
+    def consumers(self, ratings: DataFrame) -> dict[str, DataStreamWriter]:
+        return {
+            "scoring": each_batch(usable(ratings).select(*RATING), self._score),
+            "training": each_batch(ratings.select("received_at"), self._train, "received_at"),
+        }
 
     def _score(self, batch: Batch) -> None:
-        version = self.store.table.version()
-        scored = self.store.load(version).predict(batch.rows)
-        self.scores.append(scored.withColumn("model_version", F.lit(version.number)), batch.id)
+        version = self.serving_version()
+        scored = self.store(version).load().predict(batch.rows)
+        self.scores.write(scored.withColumn("model_version", F.lit(version)), batch.id)
 
     def _train(self, batch: Batch) -> None:
-        self.collected.append(batch.rows.withColumn("batch_id", F.lit(batch.id).cast("long")), batch.id)
-        last_contest = State.before(batch.id, self.contests).rows.agg(F.max("batch_id")).first()[0]
-        is_fresh = F.col("batch_id") > (-1 if last_contest is None else last_contest)
-        feed = with_split(self.collected.read(), 1 - self.held_out_share)
-        is_held_out = is_fresh & (F.col("split") == "test")
-        n_fresh, n_held_out = feed.agg(F.count_if(is_fresh), F.count_if(is_held_out)).first()
-        if n_fresh >= self.retrain_after and n_held_out:
-            known = self.history.union(feed.where(~is_held_out).select(*RATING))
+        period = batch.newest_second // self.period_seconds
+        if period > clock_of(self._progress.before(batch.id)):
+            self._hold_contests(before_period=period)
+            self._progress.write(None, batch.id, {"clock": period})
+
+    def _hold_contests(self, before_period: int) -> None:
+        """One contest for each period with held-out ratings since the last contest. It is logged under the period."""
+        feed = with_split(usable(self.accepted.read()), 1 - self.held_out_share)
+        period, is_test = epoch_period("received_at", self.period_seconds), F.col("split") == "test"
+        is_due = (period > max(self.contests.batch_ids(), default=BEFORE_ALL)) & (period < before_period)
+        for number, n_held_out in sorted(feed.where(is_due & is_test).groupBy(period).count().collect()):
+            is_held_out = (period == number) & is_test
+            known = self.history.union(feed.where((period <= number) & ~is_held_out).select(*RATING))
             with scratch_scope():
-                self._contest(TrainingSet.of(known), feed.where(is_held_out).select(*RATING), n_held_out, batch.id)
+                self._contest(TrainingSet.of(known), feed.where(is_held_out).select(*RATING), n_held_out, number)
 
-    def _contest(self, known: TrainingSet, held_out: DataFrame, n_held_out: int, batch_id: int) -> None:
-        version = self.store.table.version(before_batch=batch_id)
-        serving, challenger = self.store.load(version), known.fit(self.settings)
+    def _contest(self, known: TrainingSet, held_out: DataFrame, n_held_out: int, period: int) -> None:
+        version = self.serving_version()
+        serving, challenger = self.store(version).load(), known.fit(self.settings)
         mean_rating = known.rows.agg(F.zeroifnull(F.avg("rating"))).first()[0]
 
         def error(model: FactorModel) -> float:
             return model.predict(held_out).fillna({"prediction": mean_rating}).agg(rmse()).first()[0]
 
         serving_rmse, challenger_rmse = in_parallel(self.spark, [partial(error, serving), partial(error, challenger)])
-        promoted = challenger_rmse < serving_rmse
-        if promoted:
-            self.store.save(challenger, {"settings": asdict(self.settings)}, batch_id)
-        now_serving = version.number + 1 if promoted else version.number
-        outcome = (batch_id, known.n_ratings, n_held_out, serving_rmse, challenger_rmse, promoted, now_serving)
-        self.contests.append(literal_table(self.spark, [outcome], CONTESTS), batch_id)
+        if promoted := challenger_rmse < serving_rmse:
+            version += 1
+            self.store(version).save(challenger, {"settings": asdict(self.settings)})
+        period_end = F.timestamp_seconds(F.lit((period + 1) * self.period_seconds))
+        outcome = (period_end, known.n_ratings, n_held_out, serving_rmse, challenger_rmse, promoted, version)
+        self.contests.write(literal_table(self.spark, [outcome], CONTESTS), period, {"serving_version": version})

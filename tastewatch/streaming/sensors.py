@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewatch.functions import moments
-from tastewatch.functions.clock import minute_start
+from tastewatch.functions.clock import MICROS, minute_start
 from tastewatch.functions.numbers import finite_or_null
 from tastewatch.operators.anomalies import Band, is_punctual, measured, with_latency
 from tastewatch.sources.tables import READING_ARRIVAL, READING_SCHEMA
-from tastewatch.streaming.job import Batch, StreamJob, each_batch
-from tastewatch.streaming.state import SensorHistories, add_to_totals, drop_copies
-from tastewatch.workspace import in_parallel
+from tastewatch.streaming.copies import first_deliveries
+from tastewatch.streaming.job import Batch, StreamJob, each_batch, upserts
+from tastewatch.streaming.state import SensorHistories, clock_of
+from tastewatch.workspace import cached, in_parallel
 
+FLAGS = "sensor bigint, latency double, n_before bigint, abnormal int"
+MEASUREMENTS = "sensor bigint, measured_at timestamp, latency double"
 STATISTICS = (
     "sensor bigint, n bigint, total double, total_squares double, mean double, stddev double, warmed_up boolean"
 )
@@ -37,7 +40,7 @@ class LatencyFlagger(StreamJob):
     def __init__(self, spark: SparkSession, output: str, band: Band = Band(), arrival: Sequence[str] = READING_ARRIVAL):
         super().__init__(spark, output)
         self.arrival = arrival
-        self.flags = self.table("flags")
+        self.flags = self.log("flags", FLAGS)
         self.histories = SensorHistories(self, band)
 
     def warm_up(self, readings: DataFrame) -> None:
@@ -47,12 +50,12 @@ class LatencyFlagger(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         latency = finite_or_null("latency").alias("latency")
         used = stream.where("sensor IS NOT NULL").select(*self.arrival, "sensor", latency)
-        self.flags.schema = f"{used.schema.toNullable().toDDL()}, n_before bigint, abnormal int"
+        self.flags.schema = f"{stream.select(*self.arrival).schema.toNullable().toDDL()}, {FLAGS}"
         return {"flags": each_batch(used, self._process)}
 
     def _process(self, batch: Batch) -> None:
         def append_flags() -> None:
-            self.flags.append(self.histories.flag(batch.rows, self.arrival, batch.id), batch.id)
+            self.flags.write(self.histories.flag(batch.rows, self.arrival, batch.id), batch.id)
 
         in_parallel(self.spark, [append_flags, partial(self.histories.add, batch.rows, batch.id)])
 
@@ -63,7 +66,7 @@ class SensorStatistics(StreamJob):
     def __init__(self, spark: SparkSession, output: str, band: Band = Band()):
         super().__init__(spark, output)
         self.band = band
-        self.statistics = self.table("statistics", "sensor", schema=STATISTICS)
+        self.statistics = self.log("statistics", STATISTICS, key=["sensor"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         statistics = (
@@ -84,7 +87,7 @@ class SensorStatistics(StreamJob):
                 self.band.is_warm().alias("warmed_up"),
             )
         )
-        return {"statistics": each_batch(statistics, lambda batch: self.statistics.upsert(batch.rows, batch.id))}
+        return {"statistics": upserts(statistics, self.statistics)}
 
 
 class MinuteRollup(StreamJob):
@@ -96,7 +99,9 @@ class MinuteRollup(StreamJob):
     def __init__(self, spark: SparkSession, output: str, tolerance_seconds: int = 60):
         super().__init__(spark, output)
         self.tolerance_seconds = tolerance_seconds
-        self.minutes = self.table("minutes", "sensor", "minute_start", schema=MINUTES)
+        self.measurements = self.log("measurements", MEASUREMENTS)
+        self.minutes = self.log("minutes", MINUTES, key=["sensor", "minute_start"])
+        self.open = self.snapshots("open_minutes", MINUTES)
         self._late_path = f"{self.output.path}/late"
 
     def late(self) -> DataFrame:
@@ -105,26 +110,38 @@ class MinuteRollup(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         used, punctual = measured(stream), is_punctual(self.tolerance_seconds)
-        # A clock that runs ahead moves the watermark, and a reading that is as far behind must still pass it.
-        delay = f"{2 * self.tolerance_seconds + 1} seconds"
-        readings = drop_copies(used.where(punctual).select("sensor", "measured_at", "latency"), "measured_at", delay)
+        readings = used.where(punctual).select("sensor", "measured_at", "latency")
         return {
-            "minutes": each_batch(readings, self._process, "measured_at"),
+            "measurements": first_deliveries(readings, self.measurements, readings.columns, "measured_at"),
+            "minutes": each_batch(self.measurements.watch(), self._process, "measured_at"),
             "late": used.where(~punctual).writeStream.format("parquet").option("path", self._late_path),
         }
 
     def _process(self, batch: Batch) -> None:
+        """The last minutes are kept at hand. Only a batch that reaches further back reads the table itself."""
+        before = self.open.before(batch.id)
+        clock = max(clock_of(before), batch.newest_second - 2 * self.tolerance_seconds)
+        stored, oldest = before.rows, batch.oldest // MICROS
+        if oldest < clock_of(before):
+            stored = self.minutes.read(before_batch=batch.id).where(_from_minute_of(oldest))
         singles = batch.rows.select(
             "sensor",
             minute_start("measured_at").alias("minute_start"),
             F.lit(1).alias("n_readings"),
             *(F.col("latency").alias(name) for name in ("avg_latency", "min_latency", "max_latency")),
+            F.lit(True).alias("is_changed"),
         )
-        merged = [
+        merged = singles.unionByName(stored, allowMissingColumns=True).groupBy(*self.minutes.key).agg(
             F.sum("n_readings").alias("n_readings"),
             F.expr("sum(n_readings * avg_latency) / sum(n_readings)").alias("avg_latency"),
             F.min("min_latency").alias("min_latency"),
             F.max("max_latency").alias("max_latency"),
-        ]
-        is_recent = F.col("minute_start") >= minute_start(F.timestamp_micros(F.lit(batch.oldest)))
-        add_to_totals(self.minutes, singles.groupBy(*self.minutes.key).agg(*merged), merged, batch.id, is_recent)
+            F.max("is_changed").alias("is_changed"),
+        )
+        with cached(merged):
+            self.minutes.write(merged.where("is_changed").drop("is_changed"), batch.id)
+            self.open.write(merged.where(_from_minute_of(clock)).drop("is_changed"), batch.id, {"clock": clock})
+
+
+def _from_minute_of(second: int) -> Column:
+    return F.col("minute_start") >= minute_start(F.timestamp_seconds(F.lit(second)))

@@ -1,124 +1,93 @@
-"""What jobs carry from one micro-batch to the next.
+"""What the monitors carry from one micro-batch to the next.
 
 Spark's keyed state functions send all rows of a key to one task. Order-dependent jobs therefore keep their
-state in small tables and run the batch operators on each micro-batch, which split a hot sensor over many
+state as small snapshots and run the batch operators on each micro-batch, which split a hot sensor over many
 tasks. A batch always starts from the state as it was before that batch, so redoing it gives the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastewatch.functions import moments
 from tastewatch.functions.columns import computed_once
 from tastewatch.operators.alerts import AlertRule, alerts_with_onsets, per_second
 from tastewatch.operators.anomalies import Band
+from tastewatch.operators.latency_reports import DASHBOARD_SECONDS
 from tastewatch.operators.ordered import with_history
-from tastewatch.sources.store import Table
+from tastewatch.sources.batches import OPENING_BATCH, Snapshot
 from tastewatch.streaming.job import StreamJob
 
-# Clock readings before and after all data, and the batch id of the step that closes a stream.
+# Clock readings before and after all data.
 BEFORE_ALL = -(2**62)
 AFTER_ALL = 2**62
-CLOSING_BATCH = 2**62
 
 
-@dataclass(frozen=True)
-class State:
-    """The rows that the previous batch left in a table, and how far its clock had come."""
-
-    rows: DataFrame
-    clock: int = BEFORE_ALL
-
-    @classmethod
-    def before(cls, batch_id: int, table: Table) -> State:
-        """The state that a batch starts from, even if an earlier attempt at it has written to the table."""
-        version = table.version(before_batch=batch_id)
-        return cls(table.read(version), version.notes.get("clock", BEFORE_ALL)) if version else cls(table.empty())
-
-
-def drop_copies(stream: DataFrame, time: str, delay: str) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Rows are forgotten ``delay`` after their ``time``.
-
-    This is an aggregate because ``dropDuplicates`` on a stream would shuffle all copies of a row to one task.
-    """
-    # A watermark starts at the epoch, and would discard rows that are not after it.
-    event_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-    return (
-        stream.withColumns({"_event_time": event_time, "_batch_time": F.current_timestamp()})
-        .withWatermark("_event_time", delay)
-        .groupBy(*stream.columns, "_event_time")
-        .agg(F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch"))
-        .where("_first_batch = _last_batch")
-        .select(*stream.columns)
-    )
-
-
-def add_to_totals(
-    table: Table, added: DataFrame, totals: Sequence[Column], batch_id: int, within: Column | None = None
-) -> None:
-    """Upsert the keys in ``added`` with the aggregates ``totals`` over their new and their stored row.
-
-    ``within`` is a condition that all these keys meet, which lets the scan of the table skip the rest.
-    """
-    stored = State.before(batch_id, table).rows
-    touched = (stored if within is None else stored.where(within)).join(added, table.key, "left_semi")
-    table.upsert(added.union(touched.select(*added.columns)).groupBy(*table.key).agg(*totals), batch_id)
+def clock_of(state: Snapshot) -> int:
+    """How far the job's clock had come."""
+    return state.notes.get("clock", BEFORE_ALL)
 
 
 class SensorHistories:
     """The moments of all latencies that each sensor has reported so far."""
 
     def __init__(self, job: StreamJob, band: Band):
-        self.table = job.table("histories", schema=f"sensor bigint, moments {moments.DATA_TYPE}")
+        self.state = job.snapshots("histories", f"sensor bigint, moments {moments.DATA_TYPE}")
         self._flag_columns = {"n_before": F.col("history.n"), "abnormal": computed_once(band.flag())}
         self._moments = moments.of_group("latency")
 
     def start_from(self, readings: DataFrame) -> None:
         """Take recorded ``(sensor, latency)`` rows as the beginning, unless there is a history already."""
-        if not self.table.exists():
-            self.table.replace(readings.groupBy("sensor").agg(self._moments.alias("moments")))
+        if not self.state.batch_ids():
+            self.state.write(readings.groupBy("sensor").agg(self._moments.alias("moments")), OPENING_BATCH)
 
     def flag(self, rows: DataFrame, order: Sequence[str], batch_id: int) -> DataFrame:
         """Add ``n_before`` and ``abnormal`` to the rows of a batch."""
-        prior = State.before(batch_id, self.table).rows
-        met = with_history(rows, ["sensor"], order, "latency", prior=prior)
+        met = with_history(rows, ["sensor"], order, "latency", prior=self.state.before(batch_id).rows)
         return met.withColumns(self._flag_columns).drop("history")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take the rows of a batch into the histories."""
         added = rows.groupBy("sensor").agg(self._moments.alias("added"))
-        both = added.join(State.before(batch_id, self.table).rows, "sensor", "full")
-        self.table.replace(both.select("sensor", moments.merge("moments", "added").alias("moments")), batch_id)
+        both = added.join(self.state.before(batch_id).rows, "sensor", "full")
+        self.state.write(both.select("sensor", moments.merge("moments", "added").alias("moments")), batch_id)
+
+    def summary(self) -> DataFrame:
+        """``(sensor, n, mean, stddev)``: what is held normal now."""
+        histories = self.state.latest().rows
+        return histories.select("sensor", "moments.n", "moments.mean", moments.stddev("moments").alias("stddev"))
 
 
 class OpenWindows:
-    """Abnormal readings per sensor and second, kept for as long as an unfinished window needs them."""
+    """Abnormal readings per sensor and second, for as long as an unfinished window or the dashboard needs them."""
 
     def __init__(self, job: StreamJob, rule: AlertRule):
-        self.table = job.table("open_windows", schema="sensor bigint, second bigint, n_abnormal bigint")
+        self.state = job.snapshots("open_windows", "sensor bigint, second bigint, n_abnormal bigint")
         self.rule = rule
 
-    def advance(self, flagged: DataFrame, time: str, clock: int, batch_id: int) -> DataFrame:
-        """Count a batch in and return the alerts of the windows that have ended by the epoch second ``clock``.
+    def advance(
+        self, before: Snapshot, flagged: DataFrame | None, time: str, batch_id: int, progress: Mapping[str, Any]
+    ) -> DataFrame:
+        """Count a batch in, and return the alerts of the windows that have ended by the epoch second ``clock``.
 
-        Each window is returned by exactly one batch.
+        That is one of the notes ``progress``. Each window is returned by exactly one batch.
         """
-        before = State.before(batch_id, self.table)
-        clock = max(clock, before.clock)
-        seconds = per_second(flagged.where("abnormal = 1"), time).unionByName(before.rows)
-        still_needed = F.col("second") >= before.clock - self.rule.window_seconds
-        self.table.replace(seconds.where(still_needed), batch_id, {"clock": clock})
-        return self._alerts(self.table.read(), before.clock, clock)
-
-    def unfinished(self) -> DataFrame:
+        clock = max(progress["clock"], clock_of(before))
+        seconds = before.rows
+        if flagged is not None:
+            seconds = seconds.unionByName(per_second(flagged.where("abnormal = 1"), time))
+        still_needed = F.col("second") >= clock_of(before) - self.rule.window_seconds - DASHBOARD_SECONDS
+        rule = {"window_seconds": self.rule.window_seconds, "threshold": self.rule.threshold}
+        self.state.write(seconds.where(still_needed), batch_id, {**progress, "clock": clock, "rule": rule})
+        return self._alerts(self.state.rows_of([batch_id]), clock_of(before), clock)
+
+    def unfinished(self, state: Snapshot) -> DataFrame:
         """The alerts, as far as they are counted, of the windows that no batch has returned yet."""
-        last = State.before(CLOSING_BATCH, self.table)
-        return self._alerts(last.rows, last.clock, AFTER_ALL)
+        return self._alerts(state.rows, clock_of(state), AFTER_ALL)
 
     def _alerts(self, seconds: DataFrame, ending_after: int, ending_by: int) -> DataFrame:
         end = F.col("start") + self.rule.window_seconds

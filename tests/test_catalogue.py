@@ -8,7 +8,7 @@ import pytest
 from tastewatch.queries.catalogue import QUERIES, SQL
 
 # One row for each setting and for each iteration, whatever the data.
-FIXED_ROW_COUNTS = {"als_cv_leaderboard": 9, "als_iteration_curve": 10}
+FIXED_ROW_COUNTS = {"als_cv_leaderboard": 9, "tune_recommender_iterations": 27, "als_iteration_curve": 10}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])

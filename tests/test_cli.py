@@ -7,6 +7,7 @@ import pytest
 from tastewatch.cli import main
 from tastewatch.operators.training import AlsSettings
 from tastewatch.plans.recommender import train
+from tastewatch.sources.external import Connector
 from tastewatch.sources.store import Table
 from tests.compare import assert_same_rows, wait_until
 from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of
@@ -53,13 +54,20 @@ def test_a_saved_model_gives_lists_neighbours_and_clusters(spark, shop, tmp_path
     assert sizes == {"lists": 12 * 3, "similar": 8 * 2, "centres": 4, "members": 12}
 
 
+def test_a_saved_model_is_exported_for_serving_as_plain_files(spark, shop, tmp_path):
+    run("export-serving", tmp_path, "--model", shop / "model")
+    sizes = {folder.name: spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()}
+    assert sizes == {"user_vectors": 12, "item_vectors": 8, "top_items": 12}
+
+
 def test_a_saved_model_is_copied_to_another_format(spark, shop, tmp_path):
     run("copy", shop / "model", tmp_path / "orc", "--to-format", "orc", "--to-option", "compression=zlib")
-    assert_same_rows(spark.read.orc(str(tmp_path / "orc")), Table(spark, shop / "model").read())
+    assert_same_rows(spark.read.orc(str(tmp_path / "orc")).drop("table_version"), Table(spark, shop / "model").read())
 
 
 def test_a_table_is_copied_to_the_catalog_and_shown_from_there(spark, shop, capsys):
-    run("copy", shop / "ratings", "copied_ratings", "--to-format", "table")
+    for _ in range(2):
+        run("copy", shop / "ratings", "copied_ratings", "--to-format", "table")
     assert_same_rows(spark.table("copied_ratings"), Table(spark, shop / "ratings").read())
     run("show", "copied_ratings", "--format", "table", "--rows", 2)
     assert "only showing top 2 rows" in capsys.readouterr().out
@@ -68,16 +76,18 @@ def test_a_table_is_copied_to_the_catalog_and_shown_from_there(spark, shop, caps
 def test_a_recorded_feed_is_replayed_against_a_saved_model(spark, shop, tmp_path):
     deliver(tmp_path / "feed", [(*row, at(-row[0])) for row in RATINGS], "new_ratings")
     run("watch-model", tmp_path / "feed", tmp_path, "--model", shop / "model", "--replay")
-    assert_same_rows(Table(spark, tmp_path / "day_totals").read().select("n_ratings", "n_scored"), [(96, 96)])
+    assert_same_rows(Connector().read(spark, tmp_path / "days").select("n_ratings", "n_scored"), [(96, 96)])
 
 
-def test_the_monitor_reads_what_the_publisher_sent(spark, tmp_path):
+def test_the_monitor_reads_what_the_publisher_sent(spark, tmp_path, capsys):
     deliver(tmp_path / "readings", readings_of([5.0] * 40, sensor=3), "sensor_readings")
     topic = ("--topics", "sensor", "--folder", tmp_path / "log")
     run("publish-messages", tmp_path / "readings", tmp_path / "aside", *topic)
     run("monitor", tmp_path / "monitor", *topic, "--threshold", 9, "--once")
-    alerts = Table(spark, tmp_path / "monitor" / "alerts").read().collect()
+    alerts = Connector().read(spark, tmp_path / "monitor" / "alerts").collect()
     assert len(alerts) == 19 and {(alert.sensor, alert.n_abnormal) for alert in alerts} == {(3, 10)}
+    run("ask", tmp_path / "monitor", "SELECT concat(count_if(alerting), ' alerting seconds') FROM status_board")
+    assert "20 alerting seconds" in capsys.readouterr().out
 
 
 def test_an_interrupt_stops_a_streaming_command_cleanly(spark, shop, tmp_path):

@@ -3,8 +3,10 @@ import statistics
 from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
+from tastewatch.kernels import bands
 from tastewatch.operators import anomalies
 from tastewatch.operators.alerts import AlertRule
 from tastewatch.operators.anomalies import Band
@@ -13,7 +15,7 @@ from tastewatch.plans.latencies import backfill_alerts
 from tastewatch.queries import latencies as queries
 from tastewatch.queries.inputs_sql import MEASURED_READINGS
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.shop import frame, readings_of
+from tests.shop import frame, readings_of, write_shop
 
 # Eleven values with a mean of 9.91 and a band from 7.82 to 11.998.
 WARM_UP = [9, 11] * 5 + [9]
@@ -60,6 +62,30 @@ def test_the_frozen_band_equals_one_walk_per_sensor(spark, slice_rows, awkward_d
     assert_same_rows(queries.frozen_band_flags(spark, awkward_dir), expected)
 
 
+def test_the_frozen_band_walks_no_row_more_than_twice_however_many_slices(spark, slice_rows, tmp_path, monkeypatch):
+    random, walk = Random(3), bands.walk
+    rows = readings_of([random.gauss(10, 1) for _ in range(1_200)])
+    n_rows, n_walks = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted_walk(limits, baseline, latencies):
+        n_rows.add(len(latencies))
+        n_walks.add(1)
+        return walk(limits, baseline, latencies)
+
+    monkeypatch.setattr(bands, "walk", counted_walk)
+    slice_rows(20)
+    shop = write_shop(tmp_path, {"sensor_readings": rows})
+    assert_same_rows(queries.frozen_band_flags(spark, shop), frozen_flags(rows))
+    assert n_walks.value >= 2 * 50 and n_rows.value <= 2 * len(rows)
+
+
+def test_a_long_walk_agrees_with_the_rule_applied_row_by_row():
+    random = Random(4)
+    latencies = [random.gauss(10 + n / 500, 1) if n % 97 else 1e300 for n in range(1, 1_200)]
+    flags, _ = bands.walk(Band().limits(), bands.Moments(), np.array(latencies))
+    assert flags.tolist() == [bool(row[-1]) for row in frozen_flags(readings_of(latencies))]
+
+
 def test_a_lasting_fault_stays_visible_only_against_the_frozen_band(spark):
     readings = frame(spark, readings_of(WARM_UP + [50] * 30), "sensor_readings")
     assert flag_against_accepted(readings).where("abnormal = 1").count() == 30

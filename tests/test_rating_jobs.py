@@ -13,7 +13,7 @@ from tastewatch.queries.inputs_sql import USABLE_RATINGS
 from tastewatch.sources.store import Table
 from tastewatch.sources.tables import load_table
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.shop import at, frame
+from tests.shop import at, frame, write_shop
 
 SUMMARY = "side string, avg_rating double, min_rating double, max_rating double"
 
@@ -39,6 +39,13 @@ def test_an_import_quarantines_bad_lines_and_a_rerun_replaces_its_output(spark,
     )
 
 
+@pytest.mark.parametrize("others", [[], ["bob::tea::2"], ["\ufeffann::tea::4"] * 30], ids=["alone", "mixed", "many"])
+def test_a_key_that_begins_with_a_byte_order_mark_keeps_it(spark, tmp_path, others):
+    lines = ["\ufeffann::tea::4", *others]
+    shop = write_shop(tmp_path, {"rating_lines": [("a.txt", line) for line in lines]})
+    assert_same_rows(queries.import_ratings(spark, shop).select("user_key"), [line.split("::")[:1] for line in lines])
+
+
 def test_exploring_takes_other_column_names_and_writes_every_report(spark, tmp_path):
     rows = [(1, "tea", "10"), (1, "jam", "9"), (2, "tea", "2.5")]
     table = frame(spark, rows, "who int, `what.name` string, stars string")

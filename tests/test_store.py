@@ -1,9 +1,14 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tastewatch.sources import store
-from tastewatch.sources.store import Table
+from tastewatch.sources import batches
+from tastewatch.sources.batches import BatchLog, Snapshots
+from tastewatch.sources.external import CATALOG, Connector
+from tastewatch.sources.folder import Folder
+from tastewatch.sources.store import Table, write_divided
 from tests.compare import assert_same_rows
 from tests.shop import frame
 
@@ -11,7 +16,7 @@ SCHEMA = "key string, value int"
 
 
 def test_an_unwritten_table_is_empty_or_missing(spark, tmp_path):
-    assert Table(spark, tmp_path, schema=SCHEMA).read().dtypes == [("key", "string"), ("value", "int")]
+    assert BatchLog(spark, tmp_path, SCHEMA).read().dtypes == [("key", "string"), ("value", "int")]
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()
 
@@ -33,32 +38,81 @@ def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
     assert_same_rows(Table(spark, tmp_path).read(), [("a", 9), ("b", 3), ("c", 8), (None, 7)])
 
 
-def test_a_replayed_batch_changes_nothing_and_sees_the_state_before_it(spark, tmp_path):
-    for batch_id in (0, 1, 1, 0):
-        Table(spark, tmp_path).append(frame(spark, [("a", batch_id)], SCHEMA), batch_id)
-    table = Table(spark, tmp_path)
-    assert_same_rows(table.read(), [("a", 0), ("a", 1)])
-    assert_same_rows(table.read(table.version(before_batch=1)), [("a", 0)])
-    assert table.version(before_batch=0) is None
-
-
-@pytest.mark.parametrize("key", [(), ("key",)], ids=["appends", "upserts"])
-def test_a_long_run_merges_its_parts_and_removes_only_its_own_files(spark, tmp_path, monkeypatch, key):
-    monkeypatch.setattr(store, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr(store, "KEPT_VERSIONS", 2)
-    Table(spark, tmp_path, key).replace(frame(spark, [("old", -1)], SCHEMA))
-    earlier_files = set(tmp_path.rglob("*"))
-    table, changes = Table(spark, tmp_path, key), [(f"k{n % 4}", n) for n in range(10)]
-    for batch_id, change in enumerate(changes):
-        (table.upsert if key else table.append)(frame(spark, [change], SCHEMA), batch_id)
-    assert_same_rows(table.read(), [("old", -1), *(dict(changes).items() if key else changes)])
-    assert len(table.version().parts) == 3
-    assert earlier_files <= set(tmp_path.rglob("*"))
-    assert len(table.unused_folders()) == 1
-
-
-def test_old_additions_expire(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    for second in (1, 2, 3):
-        table.append(frame(spark, [("a", second)], SCHEMA), newest=second, expire_before=second - 1)
-    assert_same_rows(table.read(), [("a", 2), ("a", 3)])
+def test_plain_readers_see_only_the_current_rows_and_nothing_is_deleted(spark, tmp_path):
+    for value in range(3):
+        Table(spark, tmp_path).replace(frame(spark, [("a", value)], SCHEMA))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("key", "value"), [("a", 2)])
+    assert_same_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), [("a", 2)])
+    assert len(list(tmp_path.glob("_superseded/*"))) == 2
+
+
+def test_a_stop_between_the_two_renames_leaves_the_old_rows(spark, tmp_path, monkeypatch):
+    table, move = Table(spark, tmp_path), Folder.move
+    table.replace(frame(spark, [("a", 1)], SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move", lambda folder, name, *to: 1 / 0 if name == "rows" else move(folder, name, *to))
+        table.replace(frame(spark, [("b", 2)], SCHEMA))
+    assert_same_rows(table.read(), [("a", 1)])
+    table.replace(frame(spark, [("c", 3)], SCHEMA))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [("c", 3, 2)])
+
+
+def test_each_file_of_a_keyed_table_holds_its_own_range_of_keys(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = Table(spark, tmp_path, ["key"])
+    table.replace(frame(spark, [(f"k{n}", n) for n in range(500)], SCHEMA))
+    files = table.read().groupBy(F.input_file_name()).agg(F.min("key"), F.max("key"))
+    ranges = sorted(row[1:] for row in files.collect())
+    assert len(ranges) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+def test_rows_are_divided_between_tables_in_one_pass(spark, tmp_path, written_plans):
+    tables = write_divided(frame(spark, [("a", 1), ("b", 2), ("a", 3)], SCHEMA), tmp_path, "key", ["a", "b", "c"])
+    assert {name: table.read().count() for name, table in tables.items()} == {"a": 2, "b": 1, "c": 0}
+    assert len(written_plans) == 1
+
+
+@pytest.mark.parametrize(("key", "values"), [((), [0, 1]), (["key"], [1])], ids=["appends", "upserts"])
+def test_a_redone_or_empty_batch_changes_nothing_in_a_log(spark, tmp_path, key, values):
+    for attempt, batch_id in enumerate((0, 1, 1, 0)):
+        BatchLog(spark, tmp_path, SCHEMA, key).write(frame(spark, [("a", attempt)], SCHEMA), batch_id)
+    log = BatchLog.found_at(spark, tmp_path)
+    log.write(frame(spark, [], SCHEMA), 2)
+    assert_same_rows(log.read(), [("a", value) for value in values])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [("a", 0, 0), ("a", 1, 1)])
+    assert log.batch_ids() == [0, 1]
+
+
+def test_a_batch_sees_the_snapshot_before_it_and_a_run_removes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "KEPT_SNAPSHOTS", 2)
+    Snapshots(spark, tmp_path, SCHEMA).write(None, 0)
+    state = Snapshots(spark, tmp_path, SCHEMA)
+    for batch_id in range(8, 12):
+        state.write(frame(spark, [("a", batch_id)], SCHEMA), batch_id, {"clock": batch_id})
+    assert state.batch_ids() == [0, 10, 11] and state.before(0).batch_id is None
+    assert state.before(11).notes == {"clock": 10}
+    assert_same_rows(state.before(11).rows, [("a", 10)])
+
+
+@pytest.mark.parametrize("kind", [CATALOG, "parquet", "json"])
+def test_a_repeated_export_replaces_the_earlier_one_even_after_a_failure(spark, tmp_path, kind):
+    location = "exported" if kind == CATALOG else str(tmp_path)
+
+    def found():
+        return (spark.table(location) if kind == CATALOG else spark.read.load(location, kind)).select("key", "value")
+
+    old, new = frame(spark, [("a", 1), ("b", 2)], SCHEMA), frame(spark, [("a", 3)], SCHEMA)
+    Connector(kind).replace(old, location, ["key"])
+    with pytest.raises(PySparkException):
+        Connector(kind).replace(new.withColumn("value", F.raise_error("broken").cast("int")), location)
+    assert_same_rows(found(), old)
+    for rows in (new, new.withColumn("more", F.lit(1))):
+        Connector(kind).replace(rows, location, ["key"])
+        assert_same_rows(found(), new)
+
+
+def test_an_export_never_replaces_a_managed_table(spark):
+    rows = frame(spark, [("a", 1)], SCHEMA)
+    Connector(CATALOG).append(rows, "managed")
+    with pytest.raises(ValueError, match="not an external table"):
+        Connector(CATALOG).replace(rows, "managed")

@@ -8,9 +8,7 @@ from threading import Event
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tastewatch.operators.model import FactorModel
-from tastewatch.operators.training import AlsSettings
-from tastewatch.queries import streams, streams_sql
+from tastewatch.queries import streams_sql
 from tastewatch.queries.inputs import stored_model
 from tastewatch.queries.inputs_sql import DECODED_MESSAGES, MEASURED_READINGS
 from tastewatch.sources.replay import Replay
@@ -19,13 +17,11 @@ from tastewatch.sources.text import watch_lines
 from tastewatch.sources.topics import Topics
 from tastewatch.streaming.alerting import AlertNotifier, EventTimeMonitor, LatencyMonitor
 from tastewatch.streaming.dashboard import LatencyDashboard
-from tastewatch.streaming.live import LiveMonitor
 from tastewatch.streaming.presence import SessionMonitor, SilenceWatch
 from tastewatch.streaming.ratings import ItemSummaries, ModelErrorTracker, RatingFileLoader
-from tastewatch.streaming.refresh import ModelRefresher
 from tastewatch.streaming.sensors import LatencyFlagger, MinuteRollup, SensorStatistics
-from tests.compare import assert_same_rows, run_sql, wait_until
-from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of, write_shop
+from tests.compare import assert_same_rows, run_sql
+from tests.shop import at, deliver, frame, readings_of
 
 # Eleven ordinary latencies, then eight that are each far beyond all before them.
 RUNAWAY = [9, 11] * 5 + [9] + [10**n for n in range(2, 10)]
@@ -59,6 +55,11 @@ def late_readings(folder, seconds):
     return run_sql(folder, f"FROM {MEASURED_READINGS} WHERE {delay} > {seconds} * 1000000")
 
 
+def final_outbox(job):
+    job.close()
+    return job.outbox.read()
+
+
 def messages_of(readings, topic="latency"):
     return [(n, topic, 0, str(sensor), str(latency), received) for n, sensor, latency, _, received in readings]
 
@@ -66,7 +67,7 @@ def messages_of(readings, topic="latency"):
 @pytest.mark.parametrize(
     ("make_job", "result", "statement"),
     [
-        (AlertNotifier, AlertNotifier.close, streams_sql.NOTIFY_ALERTS),
+        (AlertNotifier, final_outbox, streams_sql.NOTIFY_ALERTS),
         (SensorStatistics, lambda job: job.statistics.read(), streams_sql.STREAM_SENSOR_STATE),
         (SessionMonitor, SessionMonitor.sessions, streams_sql.STREAM_EXPIRING_STATE),
         (SilenceWatch, lambda job: job.silences.read(), streams_sql.STREAM_SILENT_SENSORS),
@@ -92,18 +93,6 @@ def test_the_monitor_recovers_its_alerts_quarantine_and_dashboard(spark, run_wit
         monitor.start(watch_table(spark, awkward_dir, "sensor_messages"))
 
 
-def test_a_partition_that_lags_behind_another_loses_no_alerts(spark, tmp_path):
-    lagging = messages_of(readings_of(RUNAWAY, sensor=4), topic="lagging")
-    ahead = messages_of(readings_of([9, 11] * 50, sensor=5), topic="ahead")
-    monitor = LatencyMonitor(spark, tmp_path / "out")
-    for messages in (ahead + lagging[:14], lagging[14:]):
-        deliver(tmp_path / "in", messages, "sensor_messages")
-        monitor.run(watch_table(spark, str(tmp_path / "in"), "sensor_messages"))
-    expected = run_sql(write_shop(tmp_path, {"sensor_messages": ahead + lagging}), streams_sql.MONITOR_LATENCY)
-    assert sorted(expected["window_start"].to_pylist()) == [at(second) for second in range(7, 14)]
-    assert_same_rows(monitor.close(), expected)
-
-
 def test_event_time_alerts_recover_and_set_late_readings_aside(run_with_crash, awkward_dir):
     monitor = run_with_crash(EventTimeMonitor, "sensor_readings")
     assert_same_rows(monitor.close(), run_sql(awkward_dir, streams_sql.STREAM_EVENT_TIME_ALERTS))
@@ -150,12 +139,12 @@ def test_a_notification_is_written_while_the_stream_runs_even_if_its_first_write
     deliver(tmp_path / "in", readings_of(RUNAWAY + [10] * 20), "sensor_readings")
     stream = watch_table(spark, str(tmp_path / "in"), "sensor_readings")
     failing = AlertNotifier(spark, tmp_path / "out")
-    monkeypatch.setattr(failing.alerts, "append", lambda *_: 1 / 0)
+    monkeypatch.setattr(failing.outbox, "write", lambda *_: 1 / 0)
     with pytest.raises(StreamingQueryException):
         failing.run(stream)
     notifier = AlertNotifier(spark, tmp_path / "out")
     notifier.run(stream)
-    assert_same_rows(notifier.alerts.read(), [(1, at(17), 6)])
+    assert_same_rows(notifier.outbox.read(), [(1, at(17), 6)])
 
 
 def test_a_restart_does_not_add_the_recorded_history_again(spark, tmp_path):
@@ -175,7 +164,7 @@ def test_a_silent_sensor_is_reported_and_forgotten_before_it_returns(spark, tmp_
     watch.run(stream)
     monitor.run(stream)
     assert_same_rows(watch.silences.read(), [(1, at(0), None)])
-    assert_same_rows(monitor.open.read().select("sensor"), [(2,)])
+    assert_same_rows(monitor.open.latest().rows.select("sensor"), [(2,)])
     deliver(tmp_path / "in", [(99, 1, None, None, at(45))], "sensor_readings")
     watch.run(stream)
     assert_same_rows(watch.silences.read(), [(1, at(0), at(45))])
@@ -194,7 +183,7 @@ def test_the_dashboard_answers_while_running_and_lets_old_rows_go(spark, tmp_pat
             deliver(tmp_path / "in", messages[start:end], "sensor_messages")
             query.processAllAvailable()
             assert spark.sql("SELECT min(time), max(time), count(*) FROM sensor_data").first() == shown
-        assert dashboard.recent.table.read().count() == 60
+        assert spark.read.parquet(dashboard.recent.folder.path).count() == 60
     finally:
         dashboard.stop()
     assert not spark.streams.active
@@ -214,58 +203,17 @@ def test_each_text_file_is_loaded_once(spark, tmp_path):
     assert_same_rows(loader.load_log(), [("a.txt", 2, 1, 1, 4.0), ("b.txt", 3, 2, 1, 2.5)])
 
 
-def test_the_live_monitor_keeps_reporting_an_alert_after_the_last_message(spark, tmp_path):
-    readings = readings_of(RUNAWAY, sensor=4) + readings_of([9, 11] * 10, sensor=5, first_id=100)
-    reports = []
-    monitor = LiveMonitor(spark, tmp_path / "out", report=reports.append)
-    deliver(tmp_path / "in", messages_of(readings[:8])[::-1], "sensor_messages")
-    try:
-        _, dashboard = monitor.start(Topics(("latency",), folder=str(tmp_path / "in")).watch(spark))
-        wait_until(lambda: reports)
-        deliver(tmp_path / "in", messages_of(readings[8:])[::-1], "sensor_messages")
-        wait_until(lambda: sum(report.endswith("sensor 4: 8") for report in reports) >= 2)
-        dashboard.processAllAvailable()
-    finally:
-        monitor.stop()
-    assert reports[0].endswith("no alerts")
-    assert_same_rows(monitor.alerts.read().select("sensor", "n_abnormal").distinct(), [(4, 8)])
-    assert_same_rows(monitor.state().select("sensor", "n"), [(4, 19), (5, 20)])
-    assert spark.table("sensor_data").count() == len(readings)
-
-
-def test_a_replayed_log_alerts_live_for_the_runaway_sensor_only(spark, tmp_path):
-    readings = readings_of(RUNAWAY, sensor=4) + readings_of([9, 11] * 50, sensor=5, first_id=100)
-    # Made-up messages that are broken on purpose.
-    broken = [(900, "latency", 1, None, "9", at(3)), (901, "latency", 1, "4", "NaN", at(4))]
-    shop = write_shop(tmp_path, {"sensor_messages": messages_of(readings) + broken})
-    assert_same_rows(streams.monitor_live_topics(spark, shop).select("sensor", "n_abnormal").distinct(), [(4, 8)])
-
-
-def test_a_replayed_feed_replaces_an_outdated_model_with_an_accurate_one(spark, tmp_path):
-    ratings = ratings_with_tastes()
-    feed = [(*row, row[-1]) for row in ratings[::4]]
-    tables = {
-        "ratings": [row for row in ratings if row[0] % 4] + [(-1, None, "i0", 3.0, None)],
-        "new_ratings": feed + feed[::3] + [(-2, "u0", "i0", None, None, at(0))],
-        "user_factors": [(0, "u0", [1.0])],
-        "item_factors": [(0, "i0", [9.0])],
-    }
-    first, last = sorted(streams.stream_model_refresh(spark, write_shop(tmp_path, tables)).collect())
-    assert first.promoted and first.challenger_rmse < 0.5 * first.serving_rmse
-    assert last.n_trained + last.n_held_out == len(ratings)
-
-
 def test_stopping_lets_the_running_batch_finish(spark, tmp_path, monkeypatch):
     deliver(tmp_path / "in", readings_of([9, 11]), "sensor_readings")
     flagger, has_begun = LatencyFlagger(spark, tmp_path / "out"), Event()
-    append = flagger.flags.append
+    append = flagger.flags.write
 
     def append_slowly(*arguments):
         has_begun.set()
         time.sleep(1)
         append(*arguments)
 
-    monkeypatch.setattr(flagger.flags, "append", append_slowly)
+    monkeypatch.setattr(flagger.flags, "write", append_slowly)
     (query,) = flagger.start(watch_table(spark, str(tmp_path / "in"), "sensor_readings"))
     assert has_begun.wait(60)
     flagger.stop()
@@ -274,20 +222,32 @@ def test_stopping_lets_the_running_batch_finish(spark, tmp_path, monkeypatch):
     assert flagger.flags.read().count() == 2
 
 
-def test_only_a_better_model_goes_into_service(spark, tmp_path):
-    ratings = ratings_with_tastes()
-    history = frame(spark, [row for row in ratings if row[0] % 8 > 2], "ratings")
-    users, items = frame(spark, [(0, "u0", [1.0])], "user_factors"), frame(spark, [(0, "i0", [9.0])], "item_factors")
-    outdated = FactorModel.of(users, items)
-    good, useless = AlsSettings(rank=4), AlsSettings(rank=1, reg=100, iterations=1)
-    for part, (settings, retrain_after) in enumerate([(good, 100), (useless, 100), (good, 10_000)]):
-        deliver(tmp_path / "in", [(*row, at(part)) for row in ratings[part::8]], "new_ratings")
-        refresher = ModelRefresher(spark, tmp_path / "out", history, retrain_after, settings)
-        refresher.start_from(outdated)
-        refresher.run(watch_table(spark, str(tmp_path / "in"), "new_ratings"))
-    first, second = refresher.contests.read().orderBy("batch_id").collect()
-    assert (first.promoted, first.serving_version, second.promoted, second.serving_version) == (True, 2, False, 2)
-    assert max(first.challenger_rmse, second.serving_rmse) < 0.5 * first.serving_rmse
-    scores = refresher.scores.read().collect()
-    assert sorted(row.rating_id for row in scores) == [row[0] for row in ratings if row[0] % 8 <= 2]
-    assert {row.model_version for row in scores if row.rating_id % 8} == {2}
+def test_a_rating_that_lands_days_out_of_order_counts_exactly_once(spark, tmp_path, awkward_dir):
+    early, missed, later, last = ((n, "ann", "tea", 1.0 + n, None, at(n * 3 * 86_400)) for n in range(4))
+    summaries = ItemSummaries(spark, tmp_path / "items")
+    tracker = ModelErrorTracker(spark, tmp_path / "errors", stored_model(spark, awkward_dir))
+    for feed in ([early, later], [last], [missed, early], [missed]):
+        deliver(tmp_path / "feed", feed, "new_ratings")
+        for job in (summaries, tracker):
+            job.run(watch_table(spark, str(tmp_path / "feed"), "new_ratings"))
+    assert_same_rows(summaries.summaries(), [("tea", 2.5, 4, 4)])
+    assert [day.n_ratings for day in tracker.daily_errors().collect()] == [1] * 4
+
+
+def test_readings_that_land_minutes_out_of_order_correct_their_minute(spark, tmp_path):
+    readings, rollup = readings_of(range(20), step=30), MinuteRollup(spark, tmp_path / "out")
+    for some in (readings[1:], readings[:2]):
+        deliver(tmp_path / "in", some, "sensor_readings")
+        rollup.run(watch_table(spark, str(tmp_path / "in"), "sensor_readings"))
+    expected = [(1, at(30 * n), 2, n + 0.5, float(n), n + 1.0) for n in range(0, 20, 2)]
+    assert_same_rows(rollup.minutes.read(), expected)
+
+
+def test_the_dashboard_stores_about_a_minute_across_restarts(spark, tmp_path):
+    messages = messages_of(readings_of([10] * 177))
+    for start in range(0, 177, 59):
+        deliver(tmp_path / "in", messages[start : start + 59], "sensor_messages")
+        dashboard = LatencyDashboard(spark, tmp_path / "out")
+        dashboard.run(watch_table(spark, str(tmp_path / "in"), "sensor_messages"))
+    assert dashboard.recent.shown().count() == 30
+    assert 60 <= spark.read.parquet(dashboard.recent.folder.path).count() < 65

@@ -12,11 +12,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from tastewatch.operators import evaluation
+from tastewatch.operators import evaluation, training
 from tastewatch.operators.model import FactorModel, ModelStore
+from tastewatch.operators.ratings import RatingColumns
 from tastewatch.operators.splits import with_fold
 from tastewatch.operators.training import AlsSettings, TrainingSet
-from tastewatch.operators.tuning import Trial, best_trial, cross_validate, settings_grid
+from tastewatch.operators.tuning import Trial, best_trial, settings_grid
 from tastewatch.plans import end_to_end, recommender
 from tastewatch.queries import models
 from tastewatch.queries.inputs_sql import USABLE_FEED
@@ -112,7 +113,7 @@ def test_the_leaderboard_agrees_with_the_cross_validator_of_mllib(spark, shop):
 
 
 def test_equal_errors_go_to_the_simpler_setting():
-    trials = [Trial(settings, (1.0, 2.0)) for settings in settings_grid([20, 10], [1.0, 0.1])]
+    trials = [Trial(settings, (1.0, 2.0)) for settings in settings_grid([20, 10], [1.0, 0.1], [20, 10])]
     assert best_trial([Trial(AlsSettings(5), (None, None)), *trials]).settings == AlsSettings(10, 0.1)
 
 
@@ -123,15 +124,53 @@ def test_the_exported_vectors_minimise_the_loss(spark, shop):
     assert sum(row.n_ratings for row in entities) == 2 * len(PAST)
 
 
-@pytest.mark.parametrize("hot", [{"user": "u0"}, {"user": "u0", "item": "i0"}], ids=["a user", "a user and an item"])
-def test_oversized_keys_are_trained_in_pieces_and_still_solved_exactly(spark, slice_rows, hot):
-    slice_rows(20)
-    repeated = [row for row in PAST if row[1] == hot["user"] or row[2] == hot.get("item")] * 40
+def test_the_model_is_the_same_however_the_work_is_divided(spark, slice_rows, configure, monkeypatch):
+    monkeypatch.setattr(training, "SINGLE_BLOCK_RATINGS", 1_000)
+    repeated = [row for row in PAST if row[1] == "u0" or row[2] == "i0"] * 40
     ratings = PAST + [(10**6 + n, *row[1:]) for n, row in enumerate(repeated)]
-    data, settings = TrainingSet.of(frame(spark, ratings, "ratings")), AlsSettings(rank=4, iterations=5)
-    assert data.oversized.keys() == hot.keys()
-    assert_fits(data.fit(settings).entities().collect(), ratings)
-    assert cross_validate(data, [settings])[0].error <= 0.8 * SPREAD
+    settings, pairs = AlsSettings(rank=4, iterations=5), frame(spark, LATER, "new_ratings")
+    usual = TrainingSet.of(frame(spark, ratings, "ratings")).fit(settings)
+    slice_rows(20)
+    configure("spark.sql.shuffle.partitions", 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    divided = TrainingSet.of(frame(spark, ratings[::-1], "ratings").repartition(5)).fit(settings)
+    assert_same_rows(divided.predict(pairs), usual.predict(pairs), tolerance=1e-4)
+    assert_fits(divided.entities().collect(), ratings)
+
+
+@pytest.mark.parametrize(("user_step", "n_id_maps"), [(7, 0), (2**32, 1)], ids=["32 bits", "64 bits"])
+def test_integer_ids_are_kept_and_only_wide_ones_are_mapped(spark, tmp_path, written_plans, user_step, n_id_maps):
+    rows = [((int(user[1:]) - 60) * user_step, -int(item[1:]), rating) for _, user, item, rating, _ in ALL_RATINGS]
+    table = frame(spark, [*rows, (None, 1, 3.0), (1, 1, math.inf)], "who long, what int, stars double")
+    entities = recommender.export_on_ids(table, tmp_path, RatingColumns("who", "what", "stars")).table.read().collect()
+    assert_fits(entities, [(None, str(user), str(item), rating, None) for user, item, rating in rows])
+    assert all(str(row.entity_id) == row.entity_key for row in entities)
+    assert sum(row.n_ratings for row in entities) == 2 * len(rows)
+    assert sum("monotonically_increasing_id" in plan for plan in written_plans) == n_id_maps
+
+
+def test_text_keys_are_refused_as_integer_ids(spark, tmp_path):
+    with pytest.raises(ValueError, match="user_key does not hold integers"):
+        recommender.export_on_ids(frame(spark, PAST, "ratings"), tmp_path, RatingColumns())
+
+
+@pytest.mark.parametrize(("items", "ids"), [(("a", "b"), [97, 98]), (("Aa", "BB"), [0, 1])], ids=["safe", "colliding"])
+def test_hashed_ids_are_used_only_without_collisions(spark, items, ids):
+    ratings = frame(spark, [(n, "ann", item, 3.0, None) for n, item in enumerate(items)], "ratings")
+    data = TrainingSet.of(ratings, hashed=True)
+    assert sorted(row.item_id for row in data.rows.collect()) == ids
+    assert_same_rows(data.fit(AlsSettings(iterations=1)).items.select("item_key", "item_id"), zip(items, ids))
+
+
+def test_tuning_the_iterations_saves_the_best_setting_refitted(spark, tmp_path):
+    data = TrainingSet.of(frame(spark, PAST, "ratings"))
+    board = recommender.tune_and_export(data, tmp_path, settings_grid([4], [0.1], [1, 20]))
+    short, long = sorted(board.read().collect())
+    assert (short.is_best, short.refit_rmse, long.is_best) == (False, None, True)
+    assert long.refit_rmse < long.mean_rmse < short.mean_rmse
+    store = ModelStore(spark, tmp_path / "model")
+    assert store.table.version().notes["settings"]["iterations"] == 20
+    assert_fits(store.table.read().collect(), PAST)
 
 
 def test_a_reloaded_model_predicts_the_same_and_a_new_one_replaces_it_whole(spark, tmp_path):
