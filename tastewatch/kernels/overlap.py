@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastewatch.kernels.arrays import expand_ranges, flat_values, list_lengths, place_in_run, values
 
-MAX_HEAVY_RATERS = 8
+MAX_HEAVY_RATERS = 31
 SPLIT_BIT = 1 << MAX_HEAVY_RATERS
 ID_UNIT = SPLIT_BIT << 1
 # Item-neighbour meetings counted at one time.
@@ -34,8 +35,8 @@ class RaterCounts(NamedTuple):
 def count_common_raters(k: int, min_common: int, raters: RaterCounts, visits: pa.Table) -> pa.Table:
     """Count how often each ``own`` item meets each of the ``others`` in the rows, which are raters' baskets.
 
-    An item yields only its ``k`` best neighbours, unless it is split: then it yields all its partial counts for
-    Spark to add up. ``n_both`` is the sum of the two items' numbers of raters.
+    An item yields only its ``k`` best neighbours, unless it is split: then it yields partial counts for Spark to
+    add up, for every neighbour that could still beat the ``k`` best here. ``n_both`` sums the two items' raters.
     """
     found = []
     for code, other_code, n_light in _meetings(visits):
@@ -45,9 +46,14 @@ def count_common_raters(k: int, min_common: int, raters: RaterCounts, visits: pa
         item, neighbour = code[kept] // ID_UNIT, other_code[kept] // ID_UNIT
         n_light, n_heavy, is_split = n_light[kept], n_heavy[kept], is_split[kept]
 
-        n_common, n_both = n_light + n_heavy, raters.of(item) + raters.of(neighbour)
-        ranked = np.lexsort((neighbour, -n_common, -n_common / (n_both - n_common), item))
-        best = ranked[(place_in_run(item[ranked]) < k) | is_split[ranked]]
+        n_raters, n_others = raters.of(item), raters.of(neighbour)
+        n_common, n_both = n_light + n_heavy, n_raters + n_others
+        similarity = np.where(n_common >= min_common, n_common / (n_both - n_common), 0)
+        ranked = np.lexsort((neighbour, -n_common, -similarity, item))
+        beyond_k = np.maximum(place_in_run(item[ranked]) - (k - 1), 0)
+        kth_best = similarity[ranked[np.arange(len(ranked)) - beyond_k]]
+        at_most = np.minimum(n_raters, n_others) / np.maximum(n_raters, n_others)
+        best = ranked[(beyond_k == 0) | (is_split[ranked] & (at_most[ranked] >= kth_best))]
         found.append((item[best], neighbour[best], n_light[best], n_heavy[best], n_both[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["id", "neighbour_id", "n_light", "n_heavy", "n_both"])
 
@@ -57,8 +63,9 @@ def _meetings(visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     basket_sizes = list_lengths(visits["others"])
     basket_starts = np.cumsum(basket_sizes) - basket_sizes
     # A meeting is one sortable number: the item, then the neighbour, then a bit for whether the basket counts.
-    neighbours = flat_values(visits["others"]) * 2 + np.repeat(values(visits["counts"]), basket_sizes)
-    shift = int(neighbours.max()).bit_length()
+    others = pc.dictionary_encode(pa.array(flat_values(visits["others"])))
+    neighbours = values(others.indices).astype(np.int64) * 2 + np.repeat(values(visits["counts"]), basket_sizes)
+    other_codes, shift = values(others.dictionary), int(neighbours.max()).bit_length()
 
     codes, item = np.unique(flat_values(visits["own"]), return_inverse=True)
     by_item = np.argsort(item)
@@ -71,4 +78,4 @@ def _meetings(visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         meetings.sort()
         firsts = np.flatnonzero(np.diff(meetings >> 1, prepend=-1))
         pairs, n_baskets = meetings[firsts], np.add.reduceat(meetings & 1, firsts)
-        yield codes[first_item + (pairs >> shift)], (pairs & ((1 << shift) - 1)) >> 1, n_baskets
+        yield codes[first_item + (pairs >> shift)], other_codes[(pairs & ((1 << shift) - 1)) >> 1], n_baskets

@@ -4,7 +4,7 @@ A basket is all that one user has rated. Items are dealt into buckets, a basket
 that holds one of its items, and the bucket's task counts overlaps and keeps each item's best. Large keys get
 special care:
 
-- The few heaviest raters have no basket. Each is one bit on the items, and bits are compared instead.
+- The 31 heaviest raters have no basket. Each is one bit on the items, and bits are compared instead.
 - Other large baskets travel in pages.
 - An item whose raters' baskets would overflow a bucket is split over several, and its counts are summed.
 """
@@ -46,7 +46,7 @@ def co_rated_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 3) ->
     entries = entries.withColumn("n_pages", F.ceil(F.col("basket_size") / page_size))
     visits = _visits(entries, entries, n_buckets).withColumn("counts", F.lit(1))
     if n_heavy_raters >= min_common:
-        introductions = _visits(*_heavy_only_entries(items, k, min_common), n_buckets)
+        introductions = _visits(*_heavy_only_entries(items, k, min_common, page_size), n_buckets)
         visits = visits.union(introductions.withColumn("counts", F.lit(0)))
 
     buckets = visits.repartitionById(n_buckets, "bucket").groupBy("bucket")
@@ -65,7 +65,7 @@ def _links_with_raters(links: DataFrame, heavy_above: int) -> tuple[DataFrame, i
 def _bit_of(heavy_keys: list[str]) -> Column:
     """1, 2, 4 and so on for the users in the list, and 0 for all others."""
     place = F.array_position(F.lit(heavy_keys).cast("array<string>"), F.col("user_key")).cast("int")
-    return F.shiftright(F.call_function("shiftleft", F.lit(1), place), 1)
+    return F.shiftright(F.call_function("shiftleft", F.lit(1).cast("long"), place), 1)
 
 
 def _coded_items(links: DataFrame, min_common: int, page_size: int, bucket_work: int) -> DataFrame:
@@ -73,10 +73,11 @@ def _coded_items(links: DataFrame, min_common: int, page_size: int, bucket_work:
 
     Neighbours that tie have equally many raters, and among those the ids follow the keys, so ids can break ties.
     """
+    heavy_work = 1 + page_size // MAX_HEAVY_RATERS
     items = links.groupBy("item_key").agg(
         F.count("*").alias("n_raters"),
         F.bit_or("bit").alias("heavy_bits"),
-        F.sum(F.when(F.col("bit") == 0, F.col("basket_size")).otherwise(page_size)).alias("work"),
+        F.sum(F.when(F.col("bit") == 0, F.col("basket_size")).otherwise(heavy_work)).alias("work"),
     )
     n_pieces = F.ceil(F.col("work") / bucket_work)
     code = F.col("id") * ID_UNIT + F.when(n_pieces > 1, SPLIT_BIT).otherwise(0) + F.col("heavy_bits")
@@ -101,15 +102,16 @@ def _visits(owners: DataFrame, neighbours: DataFrame, n_buckets: int) -> DataFra
     return own_by_page.join(pages, ["user_key", "page"]).select("bucket", "own", "others")
 
 
-def _heavy_only_entries(items: DataFrame, k: int, min_common: int) -> tuple[DataFrame, DataFrame]:
+def _heavy_only_entries(items: DataFrame, k: int, min_common: int, page_size: int) -> tuple[DataFrame, DataFrame]:
     """Items that could qualify through heavy raters alone, and the only neighbours they could gain that way.
 
     Among items with the same bits, those with the fewest raters are the most similar to any other item,
-    so the first ``k + 1`` of each of the few bit patterns are enough. They form one basket that counts nothing.
+    so the first ``k + 1`` of each bit pattern are enough. They form one basket that counts nothing.
     """
-    sharing = items.where(F.bit_count("heavy_bits") >= min_common)
-    sharing = sharing.withColumns({"user_key": F.lit(""), "n_pages": F.lit(1)})
-    return sharing, top_k(sharing, ["heavy_bits"], ["id"], k + 1)
+    sharing = items.where(F.bit_count("heavy_bits") >= min_common).withColumn("user_key", F.lit(""))
+    firsts = materialize(top_k(sharing, ["heavy_bits"], ["id"], k + 1))
+    n_pages = F.lit(1 + firsts.count() // page_size)
+    return sharing.withColumn("n_pages", n_pages), firsts.withColumn("n_pages", n_pages)
 
 
 def _best_neighbours(counts: DataFrame, items: DataFrame, k: int, min_common: int) -> DataFrame:
