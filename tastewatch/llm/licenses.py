@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions.columns import computed_once
 from tastewatch.functions.hashing import shard_of
-from tastewatch.llm.documents import KEY, attach, doc_id, indexes, texts, words, words_at
+from tastewatch.llm.documents import KEY, attach, doc_id, indexes, keyed, texts, words, words_at
 from tastewatch.llm.license_notices import CUE_WORDS, LOOKALIKES, NOTICES
+from tastewatch.llm.sampling import draw
 from tastewatch.llm.steps import stored
 from tastewatch.workspace import materialize, scratch_scope
 
@@ -104,7 +105,7 @@ def _confirmed(docs: DataFrame, model: LicenseModel, min_containment: float) ->
 
 
 def _findings(docs: DataFrame, model: LicenseModel, min_containment: float) -> DataFrame:
-    paragraphs = _paragraphs(docs).select(*KEY, "paragraph", words("text").alias("words"))
+    paragraphs = _paragraphs(texts(docs)).select(*KEY, "paragraph", words("text").alias("words"))
     label, templates = F.col("label"), F.col("templates")
 
     def share_of(template: Column, number: Column) -> Column:
@@ -125,8 +126,8 @@ def _findings(docs: DataFrame, model: LicenseModel, min_containment: float) -> D
     )
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    return texts(docs).select(*KEY, F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph", "text"))
+def _paragraphs(rows: DataFrame) -> DataFrame:
+    return rows.select(*KEY, F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph", "text"))
 
 
 def _grams_at(all_words: str, position: Column) -> Column:
@@ -173,8 +174,9 @@ def _with_probabilities(rows: DataFrame, temperature: Column, unknown_offset: Co
 
 
 def _ordinary_paragraphs(docs: DataFrame, limit: int) -> DataFrame:
-    drawn = _paragraphs(docs).select(F.xxhash64(*KEY, "paragraph").alias("example"), "text").orderBy("example")
-    plain = drawn.limit(limit).where(~F.col("text").rlike(CUE_WORDS))
+    paragraphs = _paragraphs(draw(keyed(docs), limit, *KEY))
+    drawn = paragraphs.select(F.xxhash64(*KEY, "paragraph").alias("example"), "text").orderBy("example").limit(limit)
+    plain = drawn.where(~F.col("text").rlike(CUE_WORDS))
     return plain.select("example", F.lit(0).alias("label"), words("text").alias("words"))
 
 

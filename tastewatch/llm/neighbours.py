@@ -26,6 +26,7 @@ from tastewatch.kernels.arrays import matrix, values
 from tastewatch.llm.kernels import broadcast
 from tastewatch.llm.kernels.forest import Forest
 from tastewatch.llm.kernels.reranking import Layout, place_vectors, rerank_cell, route_queries, scan_all
+from tastewatch.llm.sampling import draw
 from tastewatch.llm.steps import stored
 from tastewatch.operators.ordered import top_k
 from tastewatch.workspace import core_count, literal_table, materialize
@@ -88,10 +89,6 @@ def _by_id(rows: DataFrame, n_dimensions: int) -> DataFrame:
     return _usable(rows).where(F.size("vector") == n_dimensions).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _draw(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("id", F.lit(seed))).limit(n_rows)
-
-
 def _norm(vector: str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda norm, number: F.hypot(norm, number))
 
@@ -99,8 +96,7 @@ def _norm(vector: str) -> Column:
 def _grow(held: DataFrame, n_dimensions: int, settings: ForestSettings) -> Layout:
     n_rows, longest = held.agg(F.count("*"), F.max(_norm("vector"))).first()
     n_wanted = max(MIN_SAMPLES_PER_LEAF, settings.sample_numbers // n_dimensions)
-    thinned = held.where(shard_of(max(1, n_rows // (2 * n_wanted)), "id") == 0)
-    sample = matrix(_draw(thinned, n_wanted, settings.seed).select("vector").toArrow()["vector"])
+    sample = matrix(draw(held, n_wanted, "id", F.lit(settings.seed)).select("vector").toArrow()["vector"])
     n_leaves = min(2 * n_rows / settings.leaf_size, len(sample) / MIN_SAMPLES_PER_LEAF)
     forest = Forest.grow(sample, longest, settings.n_trees, int(math.log2(max(1, n_leaves))), settings.seed)
     return Layout.of(forest, settings.task_numbers / n_dimensions * len(sample) / n_rows)
@@ -108,7 +104,7 @@ def _grow(held: DataFrame, n_dimensions: int, settings: ForestSettings) -> Layou
 
 def _leaves_to_search(forest: Forest, asked: DataFrame, held: DataFrame, k: int, settings: ForestSettings) -> int:
     """The number of leaves within which the probe queries meet the wanted share of their true neighbours."""
-    probes = _draw(asked, settings.n_probes, settings.seed + 1).toArrow()
+    probes = draw(asked, settings.n_probes, "id", F.lit(settings.seed + 1)).toArrow()
     exact = _merged(held.mapInArrow(partial(scan_all, k, probes), PARTIAL_SCHEMA), k)
     truth = held.join(F.broadcast(exact), F.col("id") == F.col("vec_id")).select("query_id", "vector").toArrow()
     if not truth.num_rows:

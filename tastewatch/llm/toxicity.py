@@ -24,6 +24,7 @@ from tastewatch.functions.hashing import shard_of
 from tastewatch.kernels.arrays import flat_values, list_lengths, values
 from tastewatch.llm.documents import spread
 from tastewatch.llm.kernels.chain import Chain, fit_links, score_texts, sparse_columns, term_features, term_frequencies
+from tastewatch.llm.sampling import draw
 from tastewatch.llm.steps import prompt_shuffle_cleanup
 from tastewatch.workspace import core_count, materialize, scratch_scope
 
@@ -101,8 +102,8 @@ def _examples(
     given = [name for name in (*categories, TOXIC) if name in labels.columns]
     merged = [F.zeroifnull(F.max((F.col(name).cast("int") > 0).cast("int"))).alias(name) for name in given]
     by_id = labels.dropna(subset=["doc_id", TOXIC]).groupBy("doc_id").agg(*merged)
-    present = by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
+    present = materialize(by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sample = draw(present, settings.max_examples, "doc_id")
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
     distinct = labelled.groupBy("text").agg(*merged).repartition(core_count(docs.sparkSession))
     targets = [F.col(name) if name in given else _seeded(seeds) for name, seeds in categories.items()]
