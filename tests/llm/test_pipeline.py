@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tastewatch.llm import queries
+from tastewatch.llm.__main__ import main
 from tastewatch.llm.steps import SHUFFLE_CLEANUP_SETTING, stored
 from tastewatch.workspace import materialize
 from tests.compare import assert_same_rows
@@ -64,6 +65,13 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
 
 
+def test_the_command_line_writes_a_querys_result(spark, data_dir, tmp_path):
+    main(["embedding_neighbours", str(data_dir / "sf0.001"), str(tmp_path / "out")])
+    queried = spark.read.parquet(str(data_dir / "sf0.001" / "embeddings.parquet")).where("vec_id % 20 = 0")
+    lists = spark.read.parquet(str(tmp_path / "out")).groupBy("query_id").count()
+    assert_same_rows(lists, queried.selectExpr("vec_id", "20"))
+
+
 def test_a_step_keeps_only_its_result(spark):
     scratch = []
 
