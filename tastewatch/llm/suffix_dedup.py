@@ -57,30 +57,31 @@ def rank_windows(tiles: DataFrame, window: int) -> DataFrame:
     """One row per window of ``tiles`` with its ``offset`` and ``rank``; sorted by rank, a bucket's suffix array.
 
     Equal windows have equal ranks, and ``first_id`` is the first document with that rank. A suffix leaves as soon
-    as its rank is unique to its document, unless other parts of its salted bucket may still match it.
+    as its rank is unique, unless other parts of its salted bucket may still match it. Only those keep ``bytes``.
     """
-    lengths = _prefix_lengths(window)
-    offset, by_pair = F.col("offset"), Window.partitionBy("bucket").orderBy("rank", "further")
-    equals = by_pair.rangeBetween(Window.currentRow, Window.currentRow)
-    in_tile = Window.partitionBy("bucket", *KEY, "start").orderBy("offset")
-    holders = {"first_id": F.min("id").over(equals), "last_id": F.max("id").over(equals)}
-
-    def rerank(pairs: DataFrame) -> DataFrame:
-        ranked = pairs.withColumns({"rank": F.rank().over(by_pair), **holders})
-        return ranked.where("first_id < last_id OR salted").drop("further", "last_id")
-
-    half = lengths[0] // 2
-    suffixes = rerank(
+    lengths, offset = _prefix_lengths(window), F.col("offset")
+    by_pair, half = Window.partitionBy("bucket").orderBy("rank", "further"), lengths[0] // 2
+    pairs = (
         tiles.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - lengths[0])))
         .where(_is_needed(lengths))
         .withColumns({"rank": _bytes_at(offset, half), "further": _bytes_at(offset + half, lengths[0] - half)})
-        .withColumn("bytes", F.when(F.col("salted") & _is_needed([window]), _bytes_at(offset, window)))
+        .withColumn("bytes", F.when(F.col("salted"), F.col("bytes")))
     )
     for done in range(1, len(lengths)):
+        ranked = pairs.withColumns({"rank": F.rank().over(by_pair), "last_place": F.count("*").over(by_pair)})
         step = lengths[done] - lengths[done - 1]
-        paired = suffixes.withColumn("further", F.max("rank").over(in_tile.rangeBetween(step, step)))
-        suffixes = rerank(paired.where(F.col("further").isNotNull() & _is_needed(lengths[done:])))
-    return suffixes
+        here, further = (F.max(F.when(F.col("shift") == shift, F.col("rank"))) for shift in (0, step))
+        pairs = (
+            ranked.where("last_place > rank OR salted")
+            .withColumn("shift", F.explode(F.lit([0, step])))
+            .withColumn("offset", offset - F.col("shift"))
+            .where(_is_needed(lengths[done:]))
+            .groupBy(*tiles.columns, "offset")
+            .agg(here.alias("rank"), further.alias("further"))
+            .dropna(subset=["rank", "further"])
+        )
+    first_id = F.min("id").over(Window.partitionBy("bucket", "rank", "further"))
+    return pairs.withColumns({"rank": F.rank().over(by_pair), "first_id": first_id}).drop("further")
 
 
 def _prefix_lengths(window: int) -> list[int]:
@@ -97,7 +98,8 @@ def _is_needed(lengths: list[int]) -> Column:
 
 
 def _bytes_at(offset: Column, n_bytes: int) -> Column:
-    return F.substring("bytes", offset + 1, n_bytes)
+    """The bytes as a string, which Spark compares like binary but without copying. They need not be valid UTF-8."""
+    return F.substring("bytes", offset + 1, n_bytes).cast("string")
 
 
 def _tiles(rows: DataFrame, window: int) -> DataFrame:
@@ -159,7 +161,8 @@ def _repeated_ranges(docs: DataFrame, window: int, bucket_tiles: int) -> DataFra
     ranges = materialize(
         rank_windows(originals.repartition(n_tasks, "bucket"), window)
         .where(is_repeat | F.col("salted"))
-        .groupBy("bucket", *KEY, F.col("start").alias("tile"), F.when(~is_repeat, F.col("bytes")).alias("bytes"))
+        .withColumn("bytes", F.when(~is_repeat, F.substring("bytes", offset + 1, window)))
+        .groupBy("bucket", *KEY, F.col("start").alias("tile"), "bytes")
         .agg(F.min(F.col("start") + offset).alias("start"), (F.max(offset) - F.min(offset) + window).alias("size"))
         .drop("bucket", "tile")
     )
