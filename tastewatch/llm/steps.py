@@ -28,7 +28,7 @@ def stored[**P](step: Step[P]) -> Step[P]:
         path = f"{scratch_folder(spark, step.__name__.strip('_'))}/rows"
         with scratch_scope(), prompt_shuffle_cleanup(spark):
             result = step(rows, *args, **kwargs)
-            result.write.parquet(path)
+            result.write.parquet(path, compression="zstd")
         return spark.read.schema(result.schema).parquet(path)
 
     return run
