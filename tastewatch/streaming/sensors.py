@@ -13,6 +13,7 @@ from tastewatch.functions import moments
 from tastewatch.functions.clock import MICROS, minute_start
 from tastewatch.functions.numbers import finite_or_null
 from tastewatch.operators.anomalies import Band, is_punctual, measured, with_latency
+from tastewatch.sources.batches import BatchLog
 from tastewatch.sources.tables import READING_ARRIVAL, READING_SCHEMA
 from tastewatch.streaming.copies import first_deliveries
 from tastewatch.streaming.job import Batch, StreamJob, each_batch, upserts
@@ -40,7 +41,7 @@ class LatencyFlagger(StreamJob):
     def __init__(self, spark: SparkSession, output: str, band: Band = Band(), arrival: Sequence[str] = READING_ARRIVAL):
         super().__init__(spark, output)
         self.arrival = arrival
-        self.flags = self.log("flags", FLAGS)
+        self.flags = BatchLog.found_at(spark, (self.output / "flags").path) or self.log("flags", FLAGS)
         self.histories = SensorHistories(self, band)
 
     def warm_up(self, readings: DataFrame) -> None:

@@ -9,6 +9,7 @@ from tastewatch.operators.training import AlsSettings
 from tastewatch.plans.recommender import train
 from tastewatch.sources.external import Connector
 from tastewatch.sources.store import Table
+from tastewatch.streaming.ratings import RatingFileLoader
 from tests.compare import assert_same_rows, wait_until
 from tests.shop import at, deliver, frame, ratings_with_tastes, readings_of
 
@@ -91,11 +92,11 @@ def test_the_monitor_reads_what_the_publisher_sent(spark, tmp_path, capsys):
 
 
 def test_an_interrupt_stops_a_streaming_command_cleanly(spark, shop, tmp_path):
-    loaded = Table(spark, tmp_path / "ratings")
+    loaded = RatingFileLoader(spark, tmp_path).ratings
 
     def interrupt_once_loaded():
         try:
-            wait_until(loaded.exists)
+            wait_until(loaded.batch_ids)
         finally:
             os.kill(os.getpid(), signal.SIGINT)
 
