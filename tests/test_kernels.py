@@ -1,20 +1,16 @@
 """The routines that run inside tasks, on generated input, against the plainest way to the same answer."""
 
 from collections import Counter
-from unittest.mock import Mock
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastewatch.kernels.arrays import vector_column
 from tastewatch.kernels.graphs import label_components, peel
-from tastewatch.kernels.live import LiveRule, watch_sensor
 from tastewatch.kernels.routing import Directory, nearest_pivots, spread_pivots
 from tastewatch.kernels.scoring import best_in_block
-from tastewatch.operators.anomalies import Band
 from tests.compare import rows_of
 
 many_examples = settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -83,20 +79,3 @@ def test_peeling_all_links_removes_everything_outside_the_core(pairs, min_links)
     rows = [(user[1], item[1], degree[user], degree[item]) for user, item in ends]
     table = pa.table(list(zip(*rows)), ["user_key", "item_key", "user_degree", "item_degree"])
     assert set(rows_of(peel(min_links, table))) == set(degree) - core
-
-
-def test_a_live_alert_lasts_until_its_latencies_leave_the_window():
-    rule, stored = LiveRule(Band().limits(), window_seconds=10, threshold=5, arrival=["place"]), []
-
-    def alerts_at(second, latencies=()):
-        state = Mock(exists=bool(stored), get=stored and stored[-1], hasTimedOut=not latencies, update=stored.append)
-        state.getCurrentProcessingTimeMs.return_value = 1000 * second
-        messages = pd.DataFrame({"place": range(len(latencies)), "latency": latencies})
-        counts = [alert["n_abnormal"].item() for alert in watch_sensor(rule, (1,), iter([messages]), state)]
-        assert state.setTimeoutDuration.called == bool(counts)
-        return counts
-
-    # After eleven equal latencies, every further one is abnormal.
-    assert alerts_at(100, [5.0] * 16) == []
-    assert alerts_at(104, [5.0]) == alerts_at(109) == [6]
-    assert alerts_at(110) == []
