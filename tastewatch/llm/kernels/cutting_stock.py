@@ -14,6 +14,8 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
+ROUNDINGS = 4
+ROUNDED_UP_SHARE = 0.6
 PRICINGS = 32
 STEPS_PER_PRICING = 60
 # Good configurations differ little in worth, so uses react strongly to prices, and prices move slowly.
@@ -25,15 +27,27 @@ ENTRY_SHARE, EXIT_SHARE = 1e-2, 1e-3
 def plan_bins(counts: np.ndarray) -> Counter[Configuration]:
     """How many bins to fill with each configuration, so that exactly ``counts[length]`` places have each length.
 
-    The capacity is the last index of ``counts``.
+    The capacity is the last index of ``counts``. Uses are rounded down, and those with the largest fractions up. The
+    program is then solved again for the pieces left over, and the last few go where they fit best.
     """
     bins: Counter[Configuration] = Counter()
     left = counts.copy()
-    for configuration, use in sorted(solve_relaxation(counts).items(), key=lambda entry: -entry[1]):
+
+    def fill(configuration: Configuration, n_wanted: int) -> int:
         lengths, copies = np.unique(configuration, return_counts=True)
-        if n_bins := min(int(use), int((left[lengths] // copies).min())):
-            bins[configuration] = n_bins
+        if n_bins := min(n_wanted, int((left[lengths] // copies).min())):
+            bins[configuration] += n_bins
             left[lengths] -= n_bins * copies
+        return n_bins
+
+    for _ in range(ROUNDINGS):
+        uses = solve_relaxation(left)
+        for configuration in sorted(uses, key=uses.get, reverse=True):
+            fill(configuration, int(uses[configuration]))
+        fractions = {configuration: use % 1 for configuration, use in uses.items()}
+        n_more = int(ROUNDED_UP_SHARE * sum(fractions.values()))
+        for configuration in sorted(fractions, key=fractions.get, reverse=True):
+            n_more -= fill(configuration, min(1, n_more))
     return best_fit(left, bins)
 
 
