@@ -124,7 +124,7 @@ class _Page:
         return blocks
 
     def _outside_furniture(self) -> list[int]:
-        """Whatever its name, a wrapper of the marked article, or of a headline and most of the text, is no furniture."""
+        """A wrapper of the marked article, or of a headline and most of the text, is never furniture."""
         if not self.lines:
             return []
         chars_before = list(accumulate(map(_own_chars, self.lines), initial=0))
