@@ -13,6 +13,7 @@ from tastewatch.sources.store import Table, in_key_ranges
 from tastewatch.workspace import scratch_scope
 
 CATALOG = "table"
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,11 @@ class Connector:
         """The rows at a path or under a table name. A folder that a job of this library wrote is recognised."""
         if self.format == CATALOG:
             return spark.read.options(**self.options).table(location)
-        if (written := Table(spark, location, format=self.format, options=self.options)).exists():
-            return written.read()
-        if log := BatchLog.found_at(spark, location):
-            return log.read()
+        if self.format in FILE_FORMATS:
+            if (written := Table(spark, location, format=self.format, options=self.options)).exists():
+                return written.read()
+            if log := BatchLog.found_at(spark, location):
+                return log.read()
         return spark.read.format(self.format).options(**self.options).load(location)
 
     def append(self, rows: DataFrame, location: str | None = None) -> None:
@@ -50,8 +52,10 @@ class Connector:
         path = options.pop("path", None)
         if self.format == CATALOG:
             _replace_in_catalog(rows, location, key, path, options)
-        elif location or path:
+        elif self.format in FILE_FORMATS:
             Table(rows.sparkSession, location or path, key, self.format, options).replace(rows)
+        elif location or path:
+            raise ValueError(f"overwriting a path as {self.format} might delete its files; append to it instead")
         else:
             rows.write.format(self.format).options(**options).mode("overwrite").save()
 

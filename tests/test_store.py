@@ -111,8 +111,10 @@ def test_a_repeated_export_replaces_the_earlier_one_even_after_a_failure(spark,
         assert_same_rows(found(), new)
 
 
-def test_an_export_never_replaces_a_managed_table(spark):
+def test_an_export_is_refused_where_it_could_delete_files(spark, tmp_path):
     rows = frame(spark, [("a", 1)], SCHEMA)
     Connector(CATALOG).append(rows, "managed")
     with pytest.raises(ValueError, match="not an external table"):
         Connector(CATALOG).replace(rows, "managed")
+    with pytest.raises(ValueError, match="might delete"):
+        Connector("libsvm").replace(rows, str(tmp_path))
