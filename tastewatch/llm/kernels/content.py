@@ -7,24 +7,23 @@ keeps its headings and short paragraphs, and leaves out dense text elsewhere, su
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from tastewatch.llm.kernels.markup import HEADINGS, Element, Line, LineReader
+from tastewatch.llm.kernels.furniture import LANDMARKS, LEAD_LINES, candidates
+from tastewatch.llm.kernels.markup import Element
+from tastewatch.llm.kernels.outline import Outline
 from tastewatch.llm.kernels.strings import portions
 
 PORTION_BYTES = 2**20
 SMOOTHING_RADIUS = 2
 GAUSSIAN = np.exp(-0.5 * np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1) ** 2)
-# Elements that may hold an article, and those of them that say so.
+# Elements that may hold an article, and those that hold the whole page.
 CONTAINERS = frozenset("article body center div form html main section td".split())
-LANDMARKS = ("article", "main")
-ARTICLE_CLASS = re.compile(r"\b(article|entry|post|story)")
+WHOLE_PAGE = ("", "html", "body")
 # How much more a vote counts for the element that has the page's headline or follows it.
 HEADLINE_BONUS = 3
 
@@ -37,11 +36,13 @@ def extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def main_text(html: str) -> str:
-    page = _Page(html)
-    if not page.candidates:
+    page = Outline(html)
+    numbers, headline = candidates(page)
+    if not numbers:
         return ""
-    is_dense = dense_lines(page.ratios())
-    return "\n".join(page.lines[number].text for number in page.region(is_dense))
+    is_dense = dense_lines(_ratios(page, numbers))
+    region = _region(page, numbers, headline, is_dense)
+    return "\n".join(page.lines[number].text for number in _running_text(page, region, headline, is_dense))
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
@@ -57,147 +58,113 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return is_dense
 
 
-def _own_chars(line: Line) -> int:
-    return len(line.text) - line.n_linked_chars
-
-
-def _is_link(line: Line) -> bool:
-    return line.n_linked_chars > 4 * _own_chars(line) and line.block.tag not in HEADINGS
-
-
-class _Page:
-    """A page's lines, the range of lines in each block, and the ``candidates``: the lines that are not furniture."""
-
-    def __init__(self, html: str):
-        reader = LineReader(html)
-        self.lines, self.blocks = reader.lines, reader.blocks
-        self.spans: dict[Element, range] = {}
-        for number, line in enumerate(self.lines):
-            self._widen(line.block, range(number, number + 1))
-        for block in reversed(self.blocks[1:]):
-            if block in self.spans:
-                self._widen(block.outer_block, self.spans[block])
-        self.blocks = [block for block in self.blocks if block in self.spans]
-        self.candidates = self._outside_furniture()
-
-    def ratios(self) -> np.ndarray:
-        """Characters per tag. The text of links and of furniture counts as markup."""
-        ratios = np.zeros(len(self.lines))
-        ratios[self.candidates] = [_own_chars(self.lines[n]) / max(1, self.lines[n].n_tags) for n in self.candidates]
-        return ratios
-
-    def region(self, is_dense: np.ndarray) -> list[int]:
-        """The numbers of the article's lines."""
-        landmark, eligible = self._within_landmarks()
-        voters = [number for number in eligible if is_dense[number]] or eligible
-        headline = self._headline(eligible, voters)
-        winner = self._elect(voters, headline)
-        holder = next((block for block in winner.lineage() if block.tag == "article"), None) or self._with_parts(winner)
-        inside = [number for number in eligible if number in self.spans[holder]]
-        if not landmark and holder.tag in ("", "html", "body"):
-            inside = self._around(voters, inside)
-        if headline is not None and self._is_headline_of(headline, inside):
-            inside = [number for number in eligible if headline <= number < inside[0]] + inside
-        # A line that is only a link stays where it is part of the running text.
-        prose = [number for number in inside if not _is_link(self.lines[number])]
-        running = range(prose[0], prose[-1]) if prose else ()
-        return sorted({*prose, *(n for n in inside if n in running and is_dense[n] and self.lines[n].block.tag == "p")})
-
-    def _widen(self, block: Element, lines: range) -> None:
-        known = self.spans.get(block, lines)
-        self.spans[block] = range(min(known.start, lines.start), max(known.stop, lines.stop))
-
-    def _inherited(self, chosen: Iterable[Element]) -> set[Element]:
-        """``chosen`` and all blocks inside them."""
-        blocks = set(chosen)
-        for block in self.blocks:
-            if block.outer_block in blocks:
-                blocks.add(block)
-        return blocks
-
-    def _enclosing(self, chosen: Iterable[Element]) -> set[Element]:
-        """All blocks around ``chosen``."""
-        blocks = {block.outer_block for block in chosen}
-        for block in reversed(self.blocks):
-            if block in blocks:
-                blocks.add(block.outer_block)
-        return blocks
-
-    def _outside_furniture(self) -> list[int]:
-        """A wrapper of the marked article, or of a headline and most of the text, is never furniture."""
-        if not self.lines:
-            return []
-        chars_before = list(accumulate(map(_own_chars, self.lines), initial=0))
-
-        def has_most_text(block: Element) -> bool:
-            span = self.spans[block]
-            return len(span) > 1 and 2 * (chars_before[span.stop] - chars_before[span.start]) > chars_before[-1]
-
-        around_headline = self._enclosing(self._tagged("h1")) - {None}
-        around_main = self._enclosing([*self._tagged("main"), *around_headline.intersection(self._tagged("article"))])
-        wrappers = around_main | set(filter(has_most_text, around_headline))
-        furniture = {block for block in self.blocks if block.is_furniture} - wrappers
-        # An article's own header is furniture too, but for the headline in it.
-        articles = (block for block in self.blocks if block.tag in LANDMARKS or ARTICLE_CLASS.search(block.classes))
-        titles = self._inherited(block for block in articles if block.tag != "body") & around_headline
-        excluded, untitled = self._inherited(furniture), self._inherited(furniture - titles)
-        blocks = (line.block for line in self.lines)
-        return [n for n, block in enumerate(blocks) if block not in (untitled if block.tag == "h1" else excluded)]
-
-    def _tagged(self, *tags: str) -> list[Element]:
-        return [block for block in self.blocks if block.tag in tags]
-
-    def _within_landmarks(self) -> tuple[str | None, list[int]]:
-        """The candidates in an ``<article>``, else those in ``<main>``, else all. Mere teasers do not count."""
-        for tag in LANDMARKS:
-            marked = self._inherited(self._tagged(tag))
-            inside = [number for number in self.candidates if self.lines[number].block in marked]
-            headlines = [self.lines[n].block in marked for n in self.candidates if self.lines[n].block.tag == "h1"]
-            n_inside, n_all = (sum(_own_chars(self.lines[n]) for n in lines) for lines in (inside, self.candidates))
-            if any(headlines) or n_inside > (n_all / 4 if headlines else n_all / 10):
-                return tag, sorted({*inside, *(n for n in self.candidates if self.lines[n].block.tag == "h1")})
-        return None, self.candidates
-
-    def _headline(self, eligible: list[int], voters: list[int]) -> int | None:
-        """The last ``<h1>`` before the longest dense line; earlier ones tend to name the site."""
-        longest = max(voters, key=lambda number: _own_chars(self.lines[number]))
-        headlines = [number for number in eligible if self.lines[number].block.tag == "h1"]
-        return max((number for number in headlines if number <= longest), default=min(headlines, default=None))
-
-    def _is_headline_of(self, headline: int, inside: list[int]) -> bool:
-        """Whether the headline stands before these lines, with no more than a short lead between."""
-        return bool(inside) and 0 < sum(headline <= number < inside[0] for number in self.candidates) <= 3
-
-    def _elect(self, voters: list[int], headline: int | None) -> Element:
-        """The block with the most dense text directly in it. A block of one line is a paragraph of the next outer."""
-        container: dict[Element, Element] = {}
-        for block in self.blocks:
-            holds_lines = block.tag in LANDMARKS or (block.tag in CONTAINERS and len(self.spans[block]) > 1)
-            container[block] = block if holds_lines else container.get(block.outer_block, block)
-        votes: Counter[Element] = Counter()
-        for number in voters:
-            votes[container[self.lines[number].block]] += _own_chars(self.lines[number])
-        if headline is not None and (opening := next((n for n in voters if n > headline), None)) is not None:
-            votes[container[self.lines[opening].block]] *= HEADLINE_BONUS
-        return max(votes, key=votes.get)
-
-    def _with_parts(self, winner: Element) -> Element:
-        """The block around ``winner`` if that is a section, or one of several like blocks of running text."""
-        while (outer := winner.outer_block) is not None and winner.tag not in LANDMARKS:
-            kind = (outer, winner.tag, winner.classes)
-            alike = (block for block in self.blocks if (block.outer_block, block.tag, block.classes) == kind)
-            n_parts = sum(not any(_is_link(self.lines[n]) for n in self.spans[block]) for block in alike)
-            if not ((winner.tag == "section" and outer.tag != "body") or (winner.classes and n_parts > 1)):
-                break
-            winner = outer
-        return winner
-
-    def _around(self, voters: list[int], inside: list[int]) -> list[int]:
-        """Without an element to go by: from the first dense line to the last, and the prose that adjoins them."""
-        prose = {n for n in inside if self.lines[n].block.tag in HEADINGS | {"p"} and not _is_link(self.lines[n])}
-        first, last = voters[0], voters[-1]
-        while first - 1 in prose:
-            first -= 1
-        while last + 1 in prose:
-            last += 1
-        return [number for number in inside if first <= number <= last]
+def _ratios(page: Outline, numbers: list[int]) -> np.ndarray:
+    """Characters per tag. The text of links and of furniture counts as markup."""
+    ratios = np.zeros(len(page.lines))
+    ratios[numbers] = [page.lines[n].n_own_chars / max(1, page.lines[n].n_tags) for n in numbers]
+    return ratios
+
+
+def _region(page: Outline, numbers: list[int], headline: int | None, is_dense: np.ndarray) -> list[int]:
+    """The lines of the element that the dense ones elect, with the headline and the other parts of the article."""
+    marked = _within_landmarks(page, numbers)
+    eligible = marked or numbers
+    voters = [number for number in eligible if is_dense[number]] or eligible
+    winner = _elect(page, voters, headline)
+    n_links = page.total(lambda line: line.is_link, numbers)
+    holder = next((block for block in winner.lineage() if block.tag == "article"), None)
+    holder = holder or _with_parts(page, winner, n_links)
+    span, sequel = page.spans[holder], set(_sequel(page, holder, headline, n_links, is_dense))
+    inside = [number for number in eligible if number in span or number in sequel]
+    if not marked and holder.tag in WHOLE_PAGE:
+        inside = _dense_stretch(page, voters, inside, headline)
+    if headline is not None and inside:
+        lead = [number for number in numbers if headline <= number < inside[0]]
+        if len(lead) <= LEAD_LINES:
+            inside = [number for number in lead if number in eligible] + inside
+    return inside
+
+
+def _within_landmarks(page: Outline, numbers: list[int]) -> list[int]:
+    """The lines in an ``<article>``, else those in ``<main>``, with every ``<h1>``. Mere teasers do not count."""
+    headlines = [number for number in numbers if page.lines[number].block.tag == "h1"]
+    for tag in LANDMARKS:
+        marked = page.within(page.tagged(tag))
+        inside = {number for number in numbers if page.lines[number].block in marked}
+        n_inside, n_all = (sum(page.lines[n].n_own_chars for n in lines) for lines in (inside, numbers))
+        if not inside.isdisjoint(headlines) or n_inside > (n_all / 4 if headlines else n_all / 10):
+            return sorted(inside.union(headlines))
+    return []
+
+
+def _elect(page: Outline, voters: list[int], headline: int | None) -> Element:
+    """The block with the most dense text directly in it. A block of one line is a paragraph of the next outer."""
+    container: dict[Element, Element] = {}
+    for block in page.blocks:
+        holds_lines = block.tag in LANDMARKS or (block.tag in CONTAINERS and len(page.spans[block]) > 1)
+        container[block] = block if holds_lines else container.get(block.outer_block, block)
+    votes: Counter[Element] = Counter()
+    for number in voters:
+        votes[container[page.lines[number].block]] += page.lines[number].n_own_chars
+    if headline is not None and (opening := next((n for n in voters if n > headline), None)) is not None:
+        votes[container[page.lines[opening].block]] *= HEADLINE_BONUS
+    return max(votes, key=votes.get)
+
+
+def _with_parts(page: Outline, winner: Element, n_links: Callable[[range], int]) -> Element:
+    """The block around ``winner`` if that is a section, or one of several like blocks of running text."""
+    while (outer := winner.outer_block) is not None and winner.tag not in LANDMARKS:
+        n_parts = sum(block.is_like(winner) and not n_links(page.spans[block]) for block in page.children[outer])
+        if not ((winner.tag == "section" and outer.tag != "body") or (winner.classes and n_parts > 1)):
+            break
+        winner = outer
+    return winner
+
+
+def _sequel(
+    page: Outline, holder: Element, headline: int | None, n_links: Callable[[range], int], is_dense: np.ndarray
+) -> Iterator[int]:
+    """The running text beside ``holder``, if the block around both has the headline and is thus the article."""
+    outer = holder.outer_block
+    if headline is None or holder.tag in LANDMARKS or outer is None or outer.tag in WHOLE_PAGE:
+        return
+    if page.spans[outer].start <= headline < page.spans[holder].start:
+        for block in page.children[outer]:
+            span = page.spans[block]
+            first = page.lines[span.start].block
+            goes_on = first.tag == "p" and first.outer_block is block and (len(span) > 1 or block.is_like(holder))
+            is_part = block.tag not in CONTAINERS or (goes_on and is_dense[span.start : span.stop].any())
+            if is_part and span.start > headline and not n_links(span):
+                yield from span
+
+
+def _dense_stretch(page: Outline, voters: list[int], inside: list[int], headline: int | None) -> list[int]:
+    """Without an element to go by: the dense lines of the usual kind, what is between, and the prose that adjoins."""
+    voters = [number for number in voters if number >= (headline or 0)] or voters
+    chars: Counter[str] = Counter()
+    for number in voters:
+        chars[page.lines[number].block.tag] += page.lines[number].n_own_chars
+    usual_tag = max(chars, key=chars.get)
+    usual = [number for number in voters if page.lines[number].block.tag in (usual_tag, "p")]
+    lines = ((number, page.lines[number]) for number in inside)
+    prose = {number for number, line in lines if line.block.tag not in CONTAINERS and not line.is_link}
+    first, last = usual[0], usual[-1]
+    while first - 1 in prose:
+        first -= 1
+    while last + 1 in prose:
+        last += 1
+    return [number for number in inside if first <= number <= last]
+
+
+def _running_text(page: Outline, region: list[int], headline: int | None, is_dense: np.ndarray) -> list[int]:
+    """``region`` without mere links, unless they are paragraphs amid the text, and without headings over nothing."""
+    kept = [number for number in region if not page.lines[number].is_link]
+    while len(kept) > 1 and kept[-1] != headline and _heads_more(page, kept[-1]):
+        kept.pop()
+    running = range(kept[0], kept[-1]) if kept else ()
+    return sorted({*kept, *(n for n in region if n in running and is_dense[n] and page.lines[n].block.tag == "p")})
+
+
+def _heads_more(page: Outline, number: int) -> bool:
+    line = page.lines[number]
+    return line.is_heading and number + 1 in page.spans[line.block.outer_block]

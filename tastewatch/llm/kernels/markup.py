@@ -20,6 +20,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset(
     "audio button canvas iframe noscript object option script select style svg template textarea title video".split()
 )
+FORMATTING = frozenset("b big em font i small strong u".split())
+CONTROLS = frozenset("button input select textarea".split())
+ATTRIBUTIONS = frozenset("cite time".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
@@ -32,7 +35,9 @@ FURNITURE_WORDS = frozenset(
     side sidebar signup skip social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 # Class names that describe a state or a topic, such as "has-sidebar" or "tag-social", not the element itself.
-DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+DESCRIBING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled)(?!\S))"
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A start tag ends these open elements, whose end tags are optional.
@@ -51,11 +56,15 @@ class Element:
     is_furniture: bool = False
     is_unseen: bool = False
     is_link: bool = False
+    has_control: bool = False
 
     @property
     def block(self) -> Element:
         return self if self.tag in BLOCKS or self.outer_block is None else self.outer_block
 
+    def is_like(self, other: Element) -> bool:
+        return (self.tag, self.classes) == (other.tag, other.classes)
+
     def lineage(self) -> Iterator[Element]:
         """The element and those around it, from the inside out."""
         element = self
@@ -71,6 +80,23 @@ class Line(NamedTuple):
     n_linked_chars: int
     n_tags: int
     block: Element
+    is_attributed: bool
+
+    @property
+    def n_own_chars(self) -> int:
+        return len(self.text) - self.n_linked_chars
+
+    @property
+    def is_heading(self) -> bool:
+        return self.block.tag in HEADINGS
+
+    @property
+    def is_link(self) -> bool:
+        return 5 * self.n_linked_chars > 4 * len(self.text) and not self.is_heading
+
+    @property
+    def is_prose(self) -> bool:
+        return not (self.is_heading or self.is_link)
 
 
 class LineReader(HTMLParser):
@@ -84,7 +110,7 @@ class LineReader(HTMLParser):
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._n_linked_chars = self._n_tags = 0
-        self._after_break = False
+        self._after_break = self._is_attributed = False
         self.feed(html)
         self.close()
         self._end_line()
@@ -96,6 +122,9 @@ class LineReader(HTMLParser):
             while (block := self._inside.block).tag == "p" or block.tag in ENDED_BY.get(tag, ()):
                 self.handle_endtag(block.tag)
         self._n_tags += 1
+        self._is_attributed |= tag in ATTRIBUTIONS
+        if tag in CONTROLS:
+            self._inside.block.has_control = True
         if tag == "br":
             self._break_line()
         elif tag not in VOID:
@@ -124,7 +153,12 @@ class LineReader(HTMLParser):
         # Syntax highlighters name parts of a program "comment" and the like.
         in_code = self._n_open["pre"] or self._n_open["code"]
         is_furniture = tag in FURNITURE or (not in_code and _is_named_furniture(tag, attributes))
+        # A top heading that leads to the home page is the name of the site.
+        is_furniture |= tag == "a" and attributes.get("href") == "/" and parent.block.tag == "h1"
         is_unseen = parent.is_unseen or tag in UNSEEN or _is_hidden(attributes) or (is_furniture and tag not in BLOCKS)
+        # Mere formatting is not tracked, so that its end tag in the wrong place closes no block.
+        if tag in FORMATTING and not is_unseen:
+            return
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
         self._inside = Element(tag, parent, parent.block, attributes.get("class", ""), is_furniture, is_unseen, is_link)
         self._n_open[tag] += 1
@@ -140,9 +174,10 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._n_linked_chars, len(text)), self._n_tags, self._inside.block))
+            n_linked_chars = min(self._n_linked_chars, len(text))
+            self.lines.append(Line(text, n_linked_chars, self._n_tags, self._inside.block, self._is_attributed))
             self._n_tags = 0
-        self._parts, self._n_linked_chars = [], 0
+        self._parts, self._n_linked_chars, self._is_attributed = [], 0, False
 
 
 def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:

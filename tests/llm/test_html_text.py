@@ -12,6 +12,7 @@ from tastewatch.llm.kernels.content import dense_lines, main_text
 from tests.compare import assert_same_rows
 from tests.explain import count_shuffles
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.pages import RandomPage
 from tests.shop import frame
 
 RANDOM = Random(9)
@@ -29,6 +30,8 @@ PARAGRAPHS = wrapped("p", BLOCKS[1:])
 LINKS = "<ul>" + '<li><a href="/">Somewhere else</a>' * 6 + "</ul>"
 REMARKS = f'<div class="k9"><div><a href="/u">reader</a></div><p>{OTHER}</p></div>' * 9
 SMALL_PRINT = "<div>© Someone, some year</div>"
+LESSER_HEADLINE = f"<h2>{BLOCKS[0]}</h2>"
+START, REST = wrapped("p", BLOCKS[1:3]), wrapped("p", BLOCKS[3:])
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEADLINE}<p>By me</p>
@@ -53,6 +56,23 @@ LAYOUTS = {
     "named wrapper": f'<div class="sidebar-right"><article>{HEADLINE}{PARAGRAPHS}</article></div><div>{REMARKS}</div>',
     "teasers": f"<div>{HEADLINE}{PARAGRAPHS}</div><div><article><p>Also worth a read.</p></article></div>",
     "columns": f'<div class="col">{HEADLINE}{PARAGRAPHS}</div><div class="col"><p>About us.</p>{LINKS}</div>',
+    "nested article": f"<article>{HEADLINE}{PARAGRAPHS}<h2>Said</h2><article><p>{OTHER}</p></article></article>",
+    "remarks inside": f"{LINKS}<div>{HEADLINE}{PARAGRAPHS}<div><h3>Said</h3>{REMARKS}</div></div>",
+    "remarks on a flat page": f"{LINKS}{HEADLINE}{PARAGRAPHS}<div>{REMARKS}</div>{SMALL_PRINT}",
+    "announced remarks": f"<div>{HEADLINE}{PARAGRAPHS}<h3>2 Comments</h3><ol><li>{OTHER}<li>{OTHER}</ol></div>",
+    "notices on a flat page": f"<div>{OTHER}</div>{LINKS}{HEADLINE}{PARAGRAPHS}{LINKS}<div>{OTHER}</div>",
+    "unlike parts": f'{LINKS}<div>{HEADLINE}<div class="a1">{START}</div><div class="b2">{REST}</div></div>',
+    "paragraphs after the body": f"{LINKS}<div>{HEADLINE}<div>{START}</div>{REST}</div>{SMALL_PRINT}",
+    "unnamed advert": f'<article>{HEADLINE}{START}<div><a href="/buy">Buy this now</a> today</div>{REST}</article>',
+    "box of links": f"<article>{HEADLINE}{START}<div><h3>Read more</h3>{LINKS}</div>{REST}</article>",
+    "links at the end": f"<div>{HEADLINE}{PARAGRAPHS}<h3>Read more</h3>{LINKS}</div>",
+    "prompt": f"<div>{HEADLINE}{PARAGRAPHS}<div><h3>Stay</h3><p>We write weekly.</p><form><input></form></div></div>",
+    "state class": f'<div>{HEADLINE}<div class="entry-content comments-open">{PARAGRAPHS}</div></div>{SMALL_PRINT}',
+    "misnested": f"{LINKS}<font><div>{HEADLINE}{START}</font>{REST}</div>{SMALL_PRINT}",
+    "lesser headline outside": f"{LINKS}<div>{LESSER_HEADLINE}<div>{PARAGRAPHS}</div></div>{SMALL_PRINT}",
+    "lesser headline in a header": f"<article><header>{LESSER_HEADLINE}</header>{PARAGRAPHS}</article>",
+    "lesser headline in a form": f"<form><nav>{LINKS}</nav><div>{LESSER_HEADLINE}{PARAGRAPHS}</div></form>",
+    "site name": f'<div><h1><a href="/">Site</a></h1></div><div>{LESSER_HEADLINE}{PARAGRAPHS}</div>',
 }
 
 
@@ -62,6 +82,29 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(("style", "exact_share"), [("semantic", 1), ("named", 1), ("opaque", 0.95)])
+def test_random_layouts_lose_no_block_and_rarely_gain_one(style, exact_share):
+    pages = [RandomPage(seed, style) for seed in range(1_000, 1_300)]
+    found = [(page.blocks, main_text(page.html).splitlines()) for page in pages]
+    assert all(set(blocks) <= set(lines) for blocks, lines in found)
+    assert np.mean([blocks == lines for blocks, lines in found]) >= exact_share
+
+
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        ('<div class="k1">Step<p>Stir well.</p></div>' * 2, ["Step", "Stir well."] * 2),
+        ("<div><button>Copy</button><pre>x = 1</pre></div>", ["x = 1"]),
+        ("<blockquote><p>So it is.</p><cite>Someone</cite></blockquote>" * 2, ["So it is.", "Someone"] * 2),
+        ("<h2>Comments on the method</h2>", ["Comments on the method"]),
+    ],
+    ids=["steps", "listing", "quotations", "heading"],
+)
+def test_parts_of_the_article_that_resemble_furniture_stay(html, lines):
+    text = main_text(f"{LINKS}<div>{HEADLINE}{START}{html}{REST}</div>")
+    assert text.splitlines() == [*BLOCKS[:3], *lines, *BLOCKS[3:]]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -73,8 +116,9 @@ def test_the_article_is_found_in_any_layout(layout):
         ("no markup", "no markup"),
         (f"<nav>{OTHER}</nav>{LINKS}", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<section>" * 20_000 + PARAGRAPHS, "\n".join(BLOCKS[1:])),
     ],
-    ids=["references", "lists", "code", "short", "bad section", "plain", "no article", "deep"],
+    ids=["references", "lists", "code", "short", "bad section", "plain", "no article", "deep", "deep sections"],
 )
 def test_text_is_decoded_and_spaced(html, text):
     assert main_text(html) == text
@@ -86,6 +130,7 @@ def test_smoothing_keeps_a_short_line_between_dense_ones_but_not_among_links():
 
 
 PARTS = "<p> </p> <div> </div> <h1> <article> </article> <main> <nav> <header> <section> <td> <li> <svg> <br>".split()
+PARTS += "<h2> </h2> </h1> <form> <input> <time> <b> </b> </a> </section> Comments".split()
 
 
 @settings(deadline=None, max_examples=500)
