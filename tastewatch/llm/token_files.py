@@ -42,7 +42,9 @@ class TokenFiles:
 
     def write(self, docs: DataFrame, tokenizer: TokenizerFile, shard_bytes: int = 2 * 2**20) -> None:
         """Write ``docs``, with a grammar for about every ``shard_bytes`` of text. The folder must be new."""
-        ordered = keyed(docs).drop("row").repartitionByRange(*KEY).sortWithinPartitions(*KEY).select("id", "text")
+        # Repeated rows are parted by where they were read, which is the same when a lost task runs again.
+        rows = keyed(docs).select(*KEY, "text", F.spark_partition_id().alias("origin"))
+        ordered = rows.repartitionByRange(*KEY, "origin").sortWithinPartitions(*KEY).select("id", "text")
         shards = ordered.mapInArrow(partial(compress, tokenizer.broadcast(self.spark), shard_bytes), SHARD_SCHEMA)
         shards = shards.withColumn("part", F.spark_partition_id())
         with prompt_shuffle_cleanup(self.spark):

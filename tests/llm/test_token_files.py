@@ -90,6 +90,16 @@ def test_files_hold_every_row_in_order_and_answer_from_any_position(spark, confi
         assert list(chain.from_iterable(ids_in(share.ids) for share in shares)) == stream[start:stop]
 
 
+def test_a_mass_of_repeated_rows_is_written_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    files, file = TokenFiles(spark, tmp_path / "ids"), TokenizerFile.named(FILE_TOKENIZER, 2)
+    files.write(spark.range(400, numPartitions=4).selectExpr("7L AS doc_id", "'the same' AS text"), file)
+    assert len(list(Path(tmp_path, "ids").glob("*.parquet"))) == 4
+    (ids,) = token_ids(file, ["the same"])
+    stored = files.documents().orderBy("start").collect()
+    assert [(row.start, ids_in(row.ids)) for row in stored] == [(n * len(ids), ids) for n in range(400)]
+
+
 def test_files_can_be_empty_but_are_neither_missing_nor_overwritten(spark, tmp_path):
     files, file = TokenFiles(spark, tmp_path / "ids"), TokenizerFile.named(FILE_TOKENIZER, 2)
     with pytest.raises(FileNotFoundError):
