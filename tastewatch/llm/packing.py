@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are passed through.
     """
-    rows = materialize(pieces.select("length", F.struct("*").alias("row")))
+    rows = materialize(pieces.select("length", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n")))
     counts = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     for length, count in rows.groupBy(valid_length).count().collect():
@@ -56,8 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(counts)))
     place = F.col("number") - F.col("first_number")
-    # The order is a hash, so that a sequence mixes documents from all over the corpus.
-    numbered = number_rows(rows, ["length", F.xxhash64("row.doc_id", "row.piece")], "number")
+    # The order is a hash, so that a sequence mixes documents from all over the corpus. ``n`` parts repeated rows.
+    numbered = number_rows(rows, ["length", F.xxhash64("row.doc_id", "row.piece"), "n"], "number")
     placed = numbered.join(slots, "length").where((place >= 0) & (place < F.col("n_pieces")))
     row = F.col("row").withField("sequence_id", F.expr("first_sequence + (number - first_number) div copies"))
     row = row.withField("offset", F.col("first_offset") + place % F.col("copies") * F.col("length"))

@@ -86,3 +86,11 @@ def test_pieces_that_cannot_be_placed_are_refused(spark, length):
 def test_an_empty_table(spark):
     pieces = document_pieces(documents(spark, []), TokenizerFile.named(PACKING_TOKENIZER, 2), 64)
     assert pack_pieces(pieces, 64).isEmpty()
+
+
+def test_a_mass_of_repeated_pieces_is_numbered_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    packed = pack_pieces(spark.range(400).selectExpr("7L AS doc_id", "0 AS piece", "5L AS length"), capacity=10)
+    assert len(packed.inputFiles()) > 4
+    places = sorted((row.sequence_id, row.offset) for row in packed.collect())
+    assert places == [(sequence, offset) for sequence in range(200) for offset in (0, 5)]
