@@ -25,7 +25,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastewatch.llm.documents import KEY, attach, doc_id, texts
+from tastewatch.llm.documents import KEY, attach, doc_id, keyed, texts
 from tastewatch.llm.kernels.tiles import cut_tiles, find_tiles, remove_ranges
 from tastewatch.llm.steps import stored
 from tastewatch.workspace import core_count, materialize
@@ -36,6 +36,8 @@ TILES_PER_TASK = 20_000
 SAMPLES_PER_BUCKET = 16
 # A bound on the broadcast. An anchor beyond these has less than one in 100,000 tiles.
 MAX_SALTED_ANCHORS = 100_000
+# Rows that stand up to this often are cheaper to process each time than to merge, which shuffles all texts.
+FEW_REPEATS = 16
 
 TILE_TYPE = "struct<bucket: long, salted: boolean, start: int, size: int>"
 
@@ -106,6 +108,13 @@ def _tiles(rows: DataFrame, window: int) -> DataFrame:
     return rows.mapInArrow(partial(find_tiles, window), "id long, digest long, anchor long, start int, size int")
 
 
+def _without_mass_repeats(docs: DataFrame) -> DataFrame:
+    """``docs``, with each row once if some stand very often. The tiles of all its repeats would meet in one task."""
+    if keyed(docs).groupBy(*KEY).count().where(F.col("count") > FEW_REPEATS).isEmpty():
+        return docs
+    return materialize(docs.select("doc_id", "text").distinct())
+
+
 def _salt_counts(docs: DataFrame, window: int, bucket_tiles: int) -> DataFrame:
     """``(anchor, n_salts)`` for the anchors that, going by a sample, have more tiles than a bucket should."""
     fraction = min(1.0, SAMPLES_PER_BUCKET / bucket_tiles)
@@ -153,7 +162,7 @@ def _tiles_to_rank(docs: DataFrame, window: int, bucket_tiles: int) -> DataFrame
 @stored
 def _repeated_ranges(docs: DataFrame, window: int, bucket_tiles: int) -> DataFrame:
     """Per document, overlapping ``ranges`` of bytes that together cover its repeated windows."""
-    tiles = _tiles_to_rank(docs, window, bucket_tiles)
+    tiles = _tiles_to_rank(_without_mass_repeats(docs), window, bucket_tiles)
     originals = tiles.where("NOT is_copy").drop("is_copy")
     n_tasks = max(core_count(docs.sparkSession), math.ceil(originals.count() / TILES_PER_TASK))
     is_repeat, offset = F.col("id") > F.col("first_id"), F.col("offset")

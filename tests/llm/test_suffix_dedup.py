@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastewatch.llm.kernels.tiles import find_tiles
-from tastewatch.llm.suffix_dedup import drop_repeated_substrings, rank_windows
+from tastewatch.llm.suffix_dedup import _repeated_ranges, drop_repeated_substrings, rank_windows
 from tests.compare import assert_same_rows
 from tests.explain import count_shuffles
 from tests.llm.corpus import documents, odd_documents, prose, rank_of
@@ -46,6 +46,13 @@ def test_removed_bytes_are_those_found_by_brute_force(spark, window, bucket_tile
     assert_same_rows(result, by_brute_force(ROWS, window))
 
 
+def test_a_mass_of_repeated_rows_is_searched_once_and_each_gets_the_result(spark):
+    rows = [(1, ASCII[:120]), *[(2, ASCII[40:])] * 200]
+    assert_same_rows(drop_repeated_substrings(documents(spark, rows)).collect(), by_brute_force(rows, 50))
+    ranges = _repeated_ranges(documents(spark, rows), 50, 2_000).first().ranges
+    assert len(ranges) == len(set(ranges))
+
+
 def test_ranks_order_a_buckets_windows_like_their_bytes_after_one_shuffle(spark):
     contents = [bytes(RANDOM.choices(b"ab", weights=(25, 1), k=70)) for _ in range(12)]
     rows = [(doc, 0, 1, True, 0, 70, content) for doc, content in enumerate(contents)]
