@@ -1,17 +1,16 @@
-"""Removing runs of lines that the corpus repeats, by content-defined chunks. Only Spark SQL functions run.
+"""Removing runs of lines that the corpus repeats, by overlapping chunks. Only Spark SQL functions run.
 
-A rolling hash runs over the hashes of a document's lines, and a chunk starts wherever it is lower than at all
-lines nearby. Boundaries thus depend on the lines around them alone: a passage is cut alike wherever it stands. The
-first occurrence of a chunk, by ``doc_id`` and then by place, stays. Later ones go if they are equal byte for byte.
+A chunk of a few lines starts at every line, so a passage has the same chunks whatever stands around it. Hashes find
+the chunks that may be repeated. A chunk's lines go if it stands byte for byte in an earlier place, by ``doc_id`` and
+then by line. A repeated passage thus goes from its first line to its last, and every line stays where it first occurs.
 
-Blank lines belong to the line before them. A single line is never removed on its own, and the lines at the ends of
-a shared passage stay if their chunk reaches beyond it. See :mod:`tastewatch.llm.documents` for odd rows.
+Blank lines belong to the line before them, but those after a chunk's last line are not compared, nor is its line
+break. A single line is never removed on its own. See :mod:`tastewatch.llm.documents` for odd rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,23 +22,24 @@ from tastewatch.operators.skew import lookup
 from tastewatch.workspace import materialize
 
 BREAK_BEFORE_TEXT = r"\n(?=[^\S\n]*\S)"
-ROTATION_BITS = 7
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """The rolling hash covers ``hashed_lines``. Chunks have ``min_lines`` or more, about twice that on average."""
+    """Chunks have ``min_lines``, which makes that the length of the shortest passage that is removed."""
 
-    hashed_lines: int = 2
     min_lines: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.hashed_lines <= 64 // ROTATION_BITS or self.min_lines < 2:
-            raise ValueError("the hash covers 1 to 9 lines, and a chunk has at least 2")
+        if self.min_lines < 2:
+            raise ValueError("a chunk has at least 2 lines")
 
 
 def repeated_chunk_report(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """``(doc_id, text, n_chunks_removed, n_chars_removed)`` for every row, with what is left of its text."""
+    """``(doc_id, text, n_chunks_removed, n_chars_removed)`` for every row, with what is left of its text.
+
+    Removed chunks that overlap or touch count as one.
+    """
     return _cleaned(docs, chunking).select(
         doc_id(),
         F.col("kept").alias("text"),
@@ -50,33 +50,18 @@ def repeated_chunk_report(docs: DataFrame, chunking: Chunking = Chunking()) -> D
 
 def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``docs`` without the repeated chunks. A document that had nothing else goes; a null text stays null."""
-    left = _cleaned(docs, chunking).where(F.col("spans").isNull() | (F.col("kept") != ""))
+    left = _cleaned(docs, chunking).where(F.col("spans").isNull() | F.col("kept").rlike(r"\S"))
     return left.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
 
 
 def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The document's key, the ``span`` of lines (``start``, ``size``) and the text ``chunk`` of every chunk."""
-    n_lines, reach = F.size("lines"), chunking.min_lines - 1
-
-    def rolling_hash(line: Column) -> Column:
-        turned = (_rotated(F.get("hashes", line - back), back * ROTATION_BITS) for back in range(chunking.hashed_lines))
-        return reduce(Column.bitwiseXOR, map(F.zeroifnull, turned))
-
-    def starts_chunk(line: Column) -> Column:
-        nearby = F.least(*(F.get("rolling", line + step) for step in range(-reach, reach + 1) if step))
-        return (line == 0) | ((line > reach) & (line < n_lines - reach) & (F.get("rolling", line) < nearby))
-
-    def span_from(start: Column, number: Column) -> Column:
-        return F.struct(start.alias("start"), (F.coalesce(F.get("starts", number + 1), n_lines) - start).alias("size"))
-
+    """The document's key, the line ``start`` and the text ``chunk`` of every chunk."""
     return (
         texts(docs)
         .select(*KEY, computed_once(_lines("text")).alias("lines"))
-        .withColumn("hashes", computed_once(F.transform("lines", lambda line: F.xxhash64(line))))
-        .withColumn("rolling", computed_once(F.transform(indexes(n_lines), rolling_hash)))
-        .withColumn("starts", computed_once(F.filter(indexes(n_lines), starts_chunk)))
-        .select(*KEY, _chunks_at(F.transform("starts", span_from)))
-        .where(F.col("chunk").rlike(r"\S[^\S\n]*\n\s*\S") & (F.col("span.size") >= chunking.min_lines))
+        .select(*KEY, _chunks_at(indexes(F.size("lines") - (chunking.min_lines - 1)), chunking))
+        # Blank lines at the top of a text have no line to belong to, and start no chunk.
+        .where((F.col("start") > 0) | F.col("chunk").rlike(r"\A[^\S\n]*\S"))
     )
 
 
@@ -84,46 +69,58 @@ def _lines(text: str) -> Column:
     return F.split(text, BREAK_BEFORE_TEXT)
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+def _chunks_at(starts: Column | str, chunking: Chunking) -> Column:
+    def cut(start: Column) -> Column:
+        *lines, last = (F.get("lines", start + step) for step in range(chunking.min_lines))
+        without_breaks = F.rtrim(F.substring_index(last, "\n", 1), F.lit("\r"))
+        return F.struct(start.alias("start"), F.concat_ws("\n", *lines, without_breaks).alias("chunk"))
+
+    return F.inline(F.transform(starts, cut))
+
+
+def _starts_by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy(*KEY).agg(F.sort_array(F.collect_set("start")).alias("starts"))
+
 
+def _merged(found: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per document, the longest ``spans`` of lines (``start``, ``stop``) that the chunks at its ``starts`` cover."""
 
-def _chunks_at(spans: Column | str) -> Column:
-    def cut(span: Column) -> Column:
-        lines = F.slice("lines", span["start"] + 1, span["size"])
-        return F.struct(span.alias("span"), F.array_join(lines, "\n").alias("chunk"))
+    def without_neighbour(side: int) -> Column:
+        def is_apart(start: Column, number: Column) -> Column:
+            return F.coalesce(F.abs(F.get("starts", number + side) - start) > chunking.min_lines, F.lit(True))
 
-    return F.inline(F.transform(spans, cut))
+        return F.filter("starts", is_apart)
 
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + chunking.min_lines).alias("stop"))
 
-def _spans_by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy(*KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    return found.select(*KEY, F.zip_with(without_neighbour(-1), without_neighbour(1), span).alias("spans"))
 
 
 @stored
-def _suspect_spans(docs: DataFrame, chunking: Chunking) -> DataFrame:
+def _suspect_starts(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document, the chunks whose hash occurs more than once. Only hashes are shuffled."""
-    hashed = materialize(chunks(docs, chunking).select(*KEY, "span", F.xxhash64("chunk").alias("hash")))
+    hashed = materialize(chunks(docs, chunking).select(*KEY, "start", F.xxhash64("chunk").alias("hash")))
     repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    return _spans_by_document(lookup(hashed, (repeated, "hash"), how="left_semi"))
+    return _starts_by_document(lookup(hashed, (repeated, "hash"), how="left_semi"))
 
 
 @stored
 def _repeated_spans(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document, the chunks whose very bytes also stand in an earlier place."""
-    touched = attach(docs, _suspect_spans(docs, chunking), "inner").withColumn("lines", _lines("text"))
-    suspects = materialize(touched.select(*KEY, _chunks_at("spans")))
-    place = F.struct(*KEY, "span")
+    """Per document, the lines of the chunks whose very bytes also stand in an earlier place."""
+    touched = attach(docs, _suspect_starts(docs, chunking), "inner").withColumn("lines", computed_once(_lines("text")))
+    suspects = materialize(touched.select(*KEY, _chunks_at("starts", chunking)))
+    place = F.struct(*KEY, "start")
     firsts = materialize(suspects.groupBy("chunk").agg(F.min(place).alias("first")))
-    return _spans_by_document(lookup(suspects, (firsts, "chunk"), how="inner").where(place != F.col("first")))
+    later = lookup(suspects, (firsts, "chunk"), how="inner").where(place != F.col("first"))
+    return _merged(_starts_by_document(later), chunking)
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Every ``row`` with its removed ``spans``, null if there are none, and the text that is ``kept``."""
 
     def lines_before(number: Column) -> Column:
-        previous = F.get("spans", number - 1)
-        start = F.zeroifnull(previous["start"] + previous["size"])
+        start = F.zeroifnull(F.get("spans", number - 1)["stop"])
         return F.slice("lines", start + 1, F.coalesce(F.get("spans", number)["start"], F.size("lines")) - start)
 
     is_touched = F.col("spans").isNotNull()

@@ -27,21 +27,58 @@ def chunks_by_document(spark, rows, chunking):
     return found
 
 
-@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 4)], ids=["short", "long"])
+def try_every_run(rows, min_lines=2, max_lines=8):
+    """The report, from comparing runs of each length. Longer runs are made up of these."""
+    seen = set()
+    for doc_id, text in rows:
+        parts, gone = text.split("\n"), set()
+        filled = [n for n, line in enumerate(parts) if line.strip()]
+        stops = [*filled[1:], len(parts)]
+        for first, start in enumerate(filled):
+            for last in range(first + min_lines - 1, min(first + max_lines, len(filled))):
+                run = "\n".join(parts[start : filled[last] + 1]).rstrip("\r")
+                if run in seen:
+                    gone.update(range(start, stops[last]))
+                seen.add(run)
+        kept = "\n".join(line for n, line in enumerate(parts) if n not in gone)
+        yield doc_id, kept, sum(n - 1 not in gone for n in gone), len(text) - len(kept)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=4)], ids=["short", "long"])
 def test_chunks_make_up_the_text_and_a_passage_is_cut_alike_wherever_it_stands(spark, chunking):
     found = chunks_by_document(spark, enumerate(SHIFTED), chunking).values()
-    assert ["\n".join(some) for some in found] == SHIFTED
+    assert ["\n".join([*(chunk.split("\n")[0] for chunk in some[:-1]), some[-1]]) for some in found] == SHIFTED
     assert min(chunk.count("\n") + 1 for some in found for chunk in some) >= chunking.min_lines
-    assert sum(map(len, set.intersection(*map(set, found)))) > 0.6 * len(PASSAGE)
+    shared = set.intersection(*map(set, found))
+    assert {line for chunk in shared for line in chunk.split("\n")} == set(PASSAGE.split("\n"))
+
+
+def test_passages_of_a_few_lines_go_whole_whatever_stands_around_them(spark):
+    cases = []
+    for passage in map(lines, range(2, 7)):
+        first, (a, b, c, d, e, f) = f"{lines(2)}\n{passage}\n{lines(2)}", map(lines, (1, 2, 3, 1, 2, 3))
+        cases += [(first, first), (f"{a}\n{passage}\n{b}", f"{a}\n{b}"), (f"{passage}\n{c}", c)]
+        cases += [(f"{d}\n{passage}", d), (f"{e}\n\n{passage}\n \n{f}", f"{e}\n\n{f}")]
+    given, kept = zip(*cases)
+    assert_same_rows(drop_repeated_chunks(documents(spark, enumerate(given))), whole_rows(enumerate(kept)))
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_overlapping_repeats_and_blank_lines_agree_with_trying_every_run(spark, min_lines):
+    random, pool = Random(5), lines(7).split("\n")
+    breaks = ["\n"] * 6 + ["\n\n", "\n \n", "\r\n"]
+
+    def text():
+        body = "".join(random.choice(pool) + random.choice(breaks) for _ in range(random.randint(0, 12)))
+        return random.choice(["", "", "\n", " \n\n"]) + body + random.choice(["", *pool])
+
+    rows = list(enumerate(text() for _ in range(150)))
+    report = repeated_chunk_report(documents(spark, rows), Chunking(min_lines=min_lines))
+    assert_same_rows(report, try_every_run(rows, min_lines))
 
 
 def test_every_chunk_stays_only_where_it_comes_first(spark, assert_native):
-    found, seen, expected = chunks_by_document(spark, ROWS, Chunking()), set(), []
-    for doc_id, text in ROWS:
-        fresh = [chunk for chunk in dict.fromkeys(found.get(doc_id, ())) if chunk not in seen]
-        seen.update(fresh)
-        kept = "\n".join(fresh) if doc_id in found else text
-        expected.append((doc_id, kept, len(found.get(doc_id, ())) - len(fresh), len(text) - len(kept)))
+    expected = list(try_every_run(ROWS))
     assert_same_rows(repeated_chunk_report(documents(spark, ROWS)), expected)
     assert_native()
 
@@ -53,9 +90,9 @@ def test_every_chunk_stays_only_where_it_comes_first(spark, assert_native):
 
 def test_bytes_decide_where_hashes_collide(spark, monkeypatch):
     def suspect_all(docs, chunking):
-        return line_dedup._spans_by_document(chunks(docs, chunking))
+        return line_dedup._starts_by_document(chunks(docs, chunking))
 
-    monkeypatch.setattr(line_dedup, "_suspect_spans", suspect_all)
+    monkeypatch.setattr(line_dedup, "_suspect_starts", suspect_all)
     rows = list(enumerate(["a\nb", "a\nB", "a \nb", "a\nb"]))
     assert_same_rows(drop_repeated_chunks(documents(spark, rows)), whole_rows(rows[:3]))
 
@@ -67,5 +104,10 @@ def test_odd_rows_pass_through_and_a_mass_of_copies_leaves_one(spark, slice_rows
     assert_same_rows(drop_repeated_chunks(documents(spark, odd + copies)), whole_rows(expected))
 
 
+def test_a_copy_goes_with_the_blank_lines_at_its_top(spark):
+    rows = [(n, f" \n\n{PASSAGE}") for n in range(2)]
+    assert_same_rows(drop_repeated_chunks(documents(spark, rows)), whole_rows(rows[:1]))
+
+
 def test_an_empty_table(spark):
     assert repeated_chunk_report(documents(spark, [])).isEmpty()
