@@ -1,13 +1,14 @@
-"""Finding benchmark items inside documents, with SimHash over item-sized windows. Only Spark SQL functions run.
+"""Finding benchmark items inside documents, by comparing item-sized windows. Only Spark SQL functions run.
 
 Texts are compared as lower-case words, so case, spacing and punctuation do not matter. A window has as many words as
 an item, or is the whole document if that is shorter, and may start at any word.
 
 1. Windows with too few benchmark shingles to reach the similarity are passed over. That loses no match, and it
    means that clean text is read once and never shuffled.
-2. Every other window gets a SimHash fingerprint.
-3. A multi-index finds *all* items of that size within the Hamming radius (Norouzi, Punjani and Fleet, "Fast search in
-   Hamming space with multi-index hashing"): of ``radius // 2 + 1`` blocks, one differs in at most one bit.
+2. Every other window gets a SimHash fingerprint, which gives its Hamming distance to an item.
+3. A window is paired with the items of its size of whose rarest shingles it holds one. That loses no match either.
+   If the rule sets a radius, a multi-index finds all items within it instead (Norouzi, Punjani and Fleet, "Fast search
+   in Hamming space with multi-index hashing"): of ``radius // 2 + 1`` blocks, one differs in at most one bit.
 4. The weighted Jaccard similarity of the shingles themselves, weighted by how often they occur, decides.
 
 An item shorter than a shingle must occur exactly. Items without words match nothing, repeated items count once, and
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastewatch.functions.columns import computed_once, long_array
@@ -35,22 +36,23 @@ from tastewatch.workspace import materialize
 class MatchRule:
     """When a window counts as an item.
 
-    Windows right at a similarity of 0.8 differ in about 10 bits, and 97% of them in 15 or fewer. A benchmark
-    with more than ``broadcast_bytes`` of text is broadcast in parts of that size, with one scan for each.
+    The similarity alone decides, unless a ``radius`` also bounds the distance of the fingerprints. Any radius under 64
+    can lose similar windows: about 3% of those right at 0.8 differ in more than 15 bits. A benchmark with more than
+    ``broadcast_bytes`` of text is broadcast in parts of that size, with one scan for each.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 15
+    radius: int | None = None
     broadcast_bytes: int = 8 * 2**20
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 0 <= self.radius <= 64:
+        if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 0 <= (self.radius or 0) <= 64:
             raise ValueError("need at least one word per shingle, a similarity in (0, 1] and a radius of 0 to 64")
 
     @property
     def blocks(self) -> list[range]:
-        """The bits of each block of the multi-index."""
+        """The bits of each block of the multi-index, for a rule with a radius."""
         n_blocks = max(2, self.radius // 2 + 1)
         return [range(*ends) for ends in pairwise(64 * block // n_blocks for block in range(n_blocks + 1))]
 
@@ -89,11 +91,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFram
     n_bytes, widths = items.agg(F.sum("n_bytes"), F.collect_set("width")).first()
     n_parts = math.ceil((n_bytes or 1) / rule.broadcast_bytes)
     corpus = texts(docs).select(*KEY, words("text").alias("words"))
+    paired = _with_rare_shingle if rule.radius is None else _within_radius
     found = []
     for width in widths or [rule.shingle_words]:
         for number in range(n_parts):
             part = items.where((F.col("width") == width) & (shard_of(n_parts, "item_id", "item_shingles") == number))
-            candidates = _within_radius(_windows(corpus, part, width, rule.similarity), part, rule)
+            candidates = paired(_windows(corpus, part, width, rule.similarity), part, rule)
             found.append(_verified(candidates, part, rule.similarity))
     best = F.min(F.struct(-F.col("similarity"), "first_word", "similarity", "distance"))
     pairs = reduce(DataFrame.union, found).groupBy(*KEY, "item_id").agg(best.alias("best"))
@@ -101,12 +104,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFram
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's shingles, their number ``size`` and their ``width`` in words, and its fingerprint."""
+    """Each item's shingles, their number ``size`` and ``width`` in words, its fingerprint and a unique ``serial``."""
     items = benchmark.select("item_id", words("text").alias("words")).where(F.size("words") > 0).distinct()
     width = F.least(F.size("words"), F.lit(shingle_words))
     size = F.size("words") - width + 1
     shingled = items.select(
         "item_id",
+        F.monotonically_increasing_id().alias("serial"),
         width.alias("width"),
         size.alias("size"),
         F.octet_length(F.array_join("words", " ")).alias("n_bytes"),
@@ -131,6 +135,11 @@ def _with_fingerprint(rows: DataFrame, shingles: str, name: str) -> DataFrame:
     return hashed.withColumn(name, computed_once(fingerprint)).drop("hashes")
 
 
+def _needed(similarity: float) -> Column:
+    """How many shingles a window has to share at least with an item of this ``size``."""
+    return F.greatest(F.floor(F.col("size") * similarity).cast("int"), F.lit(1))
+
+
 def _windows(corpus: DataFrame, items: DataFrame, width: int, similarity: float) -> DataFrame:
     """The windows that share enough shingles with the items of their size, with ``shingles`` and ``fingerprint``."""
     sizes_by_hash = (
@@ -146,7 +155,7 @@ def _windows(corpus: DataFrame, items: DataFrame, width: int, similarity: float)
         .withColumn("size", F.explode("sizes"))
     )
     # A window may have only ``slack`` foreign shingles, so all of it lies that close to a hit.
-    needed = F.greatest(F.floor(F.col("size") * similarity).cast("int"), F.lit(1))
+    needed = _needed(similarity)
     slack, position = F.col("size") - needed, F.col("position")
     around = F.sequence(F.greatest(hit - slack, F.lit(0)), F.least(hit + slack, n_shingles - 1))
     stretches = (
@@ -164,11 +173,34 @@ def _windows(corpus: DataFrame, items: DataFrame, width: int, similarity: float)
         .withColumn("window", computed_once(F.slice("stretch", F.col("first") + 1, span)))
         .select(*KEY, "size", "span", "window")
         .where(is_unbroken & (F.size(F.array_remove(window["is_hit"], False)) >= needed))
-        .select(*KEY, "size", window[0]["position"].alias("first_word"), window["shingle"].alias("shingles"))
+        .select(*KEY, "size", "span", window[0]["position"].alias("first_word"), window["shingle"].alias("shingles"))
     )
     return _with_fingerprint(windows, "shingles", "fingerprint")
 
 
+def _with_rare_shingle(windows: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each window once with the ``item_fingerprint`` of every item that it may be similar to, and the ``distance``.
+
+    An item is indexed by one shingle more than a similar window can lack. Taking the rarest keeps a phrase that many
+    items share from pairing a window with all of them.
+    """
+    shingled = items.select("serial", "size", "item_fingerprint", F.explode("item_shingles").alias("shingle"))
+    index = (
+        shingled.join(F.broadcast(shingled.groupBy("size", "shingle").count()), ["size", "shingle"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("serial").orderBy("count", "shingle")))
+        .where(F.col("rank") <= F.col("size") - _needed(rule.similarity) + 1)
+        .select("size", "shingle", "item_fingerprint")
+        .distinct()
+    )
+    return (
+        windows.withColumn("shingle", F.explode(F.array_distinct("shingles")))
+        .join(F.broadcast(index), ["size", "shingle"])
+        .drop("shingle")
+        .distinct()
+        .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))))
+    )
+
+
 def _block(fingerprint: Column | str, bits: range) -> Column:
     return F.shiftrightunsigned(fingerprint, bits.start).bitwiseAND(2 ** len(bits) - 1)
 

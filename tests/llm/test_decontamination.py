@@ -64,17 +64,28 @@ def try_every_window(rule):
                 similarity = (Counter(window) & Counter(wanted)).total() / (Counter(window) | Counter(wanted)).total()
                 if similarity >= rule.similarity:
                     found.append((start, similarity, (simhash(window) ^ simhash(wanted)).bit_count()))
-            if close := [match for match in found if match[2] <= rule.radius]:
+            if close := [match for match in found if rule.radius is None or match[2] <= rule.radius]:
                 yield doc_id, item_id, *max(close, key=lambda match: match[1])
 
 
 @pytest.mark.parametrize(
-    "rule", [MatchRule(), MatchRule(3, 0.5, radius=9, broadcast_bytes=1_200)], ids=["usual", "loose and in parts"]
+    "rule",
+    [MatchRule(), MatchRule(radius=15), MatchRule(3, 0.5), MatchRule(3, 0.5, radius=9, broadcast_bytes=1_200)],
+    ids=["usual", "within a radius", "loose", "loose and in parts"],
 )
 def test_matches_are_those_of_trying_every_window(spark, rule):
     assert_same_rows(benchmark_matches(documents(spark, ROWS), benchmark(spark), rule), try_every_window(rule))
 
 
+def test_every_edit_that_is_similar_enough_is_found_however_far_its_fingerprint(spark):
+    # One changed word leaves at least 40 of these items' 45 shingles, which is a similarity of 0.8.
+    items = [(n, prose(Random(n), 49)) for n in range(8)]
+    rows = [(100 * n + place, edited(text, place)) for n, text in items for place in range(49)]
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, items)).collect()
+    assert_same_rows([row[:2] for row in found], [(doc_id, doc_id // 100) for doc_id, _ in rows])
+    assert max(row.distance for row in found) > 15
+
+
 def test_the_report_has_every_row_and_lists_its_items(spark, assert_native):
     report = contamination_report(documents(spark, ROWS), benchmark(spark)).collect()
     assert_same_rows([row[:2] for row in report], [(row[0], row not in CLEAN_ROWS) for row in ROWS])
