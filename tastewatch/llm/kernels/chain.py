@@ -16,11 +16,13 @@ import pyarrow as pa
 
 from tastewatch.kernels.arrays import matrix, vector_column
 from tastewatch.llm.kernels.strings import portions
-from tastewatch.llm.kernels.terms import count_terms
+from tastewatch.llm.kernels.terms import TermCounts, count_passage_terms, count_terms
 
 PORTION_BYTES = 2 * 2**20
 # A term counts fully from this share of a text's words on. A rarer one counts with the square root of its share.
 FULL_SHARE = 0.02
+# Longer texts are also scored in overlapping windows, so that the text around an abusive passage cannot dilute it.
+WINDOW_WORDS, WINDOW_STEP = 200, 50
 # Penalties on the weights. The first leaves out terms that a few texts share by chance.
 LASSO, RIDGE = 0.2, 0.005
 MAX_SWEEPS, TOLERANCE = 30, 0.02
@@ -42,14 +44,15 @@ class Chain:
     weights: tuple[np.ndarray, ...]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text, with a probability for each category."""
-        doc, term, value = _term_values(texts, self.terms)
-        probabilities = np.empty((len(texts), 0))
+        """A row for each text, with each category's highest probability in the whole text or in any window."""
+        counts, firsts = count_passage_terms(texts, pa.array(self.terms, pa.string()), WINDOW_WORDS, WINDOW_STEP)
+        passage, term, value = _term_values(counts)
+        probabilities = np.empty((len(counts.n_words), 0))
         for link in self.weights:
-            from_terms = np.bincount(doc, value * link[1 + term], len(texts))
+            from_terms = np.bincount(passage, value * link[1 + term], len(probabilities))
             margin = link[0] + from_terms + (probabilities * link[1 + len(self.terms) :]).sum(axis=1)
             probabilities = np.column_stack([probabilities, _sigmoid(margin)])
-        return probabilities
+        return np.maximum.reduceat(probabilities, firsts)
 
 
 def score_texts(chain: Chain, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,15 +73,14 @@ def term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def term_features(terms: tuple[str, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows with the numbers of their ``terms`` and those terms' ``values`` in place of the text."""
     for docs in portions(batches, PORTION_BYTES):
-        doc, term, value = _term_values(docs["text"], terms)
+        doc, term, value = _term_values(count_terms(docs["text"], pa.array(terms, pa.string())))
         offsets = np.searchsorted(doc, np.arange(docs.num_rows + 1)).astype(np.int32)
         rows = docs.drop_columns("text")
         rows = rows.append_column("terms", pa.ListArray.from_arrays(offsets, term.astype(np.int32)))
         yield rows.append_column("values", pa.ListArray.from_arrays(offsets, value.astype(np.float32)))
 
 
-def _term_values(texts: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    counts = count_terms(texts, pa.array(terms, pa.string()))
+def _term_values(counts: TermCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return counts.doc, counts.term, np.sqrt(np.minimum(counts.count / counts.n_words[counts.doc] / FULL_SHARE, 1))
 
 

@@ -28,8 +28,44 @@ class TermCounts(NamedTuple):
     n_words: np.ndarray
 
 
+class TermPlaces(NamedTuple):
+    """Each ``term`` of ``vocabulary`` with its ``word``, numbered through all texts, and the length of every text."""
+
+    vocabulary: pa.Array
+    word: np.ndarray
+    term: np.ndarray
+    n_words: np.ndarray
+
+    def count(self, first_word: np.ndarray, n_words: np.ndarray) -> TermCounts:
+        """The counts with each of these runs of words as a document. They may overlap."""
+        start, stop = np.searchsorted(self.word, [first_word, first_word + n_words])
+        doc, term = np.repeat(np.arange(len(start)), stop - start), self.term[expand_ranges(start, stop - start)]
+        cell, count = np.unique(doc * len(self.vocabulary) + term, return_counts=True)
+        return TermCounts(self.vocabulary, *np.divmod(cell, max(len(self.vocabulary), 1)), count, n_words)
+
+
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
-    """Count the terms of ``vocabulary``, or all terms. Each distinct spelling is taken apart only once."""
+    """Count the terms of ``vocabulary``, or all terms, in whole texts."""
+    places = _find_terms(texts, vocabulary)
+    return places.count(offsets_of(places.n_words)[:-1], places.n_words)
+
+
+def count_passage_terms(texts: pa.Array, vocabulary: pa.Array, width: int, step: int) -> tuple[TermCounts, np.ndarray]:
+    """The counts in each passage, and the number of each text's first passage, which is the text itself.
+
+    In a text of over ``width`` words, a passage of that width also starts every ``step`` words, and one ends with it.
+    """
+    places = _find_terms(texts, vocabulary)
+    excess = np.maximum(places.n_words - width, 0)
+    n_windows = np.where(excess > 0, -(-excess // step) + 1, 0)
+    doc, firsts = np.repeat(np.arange(len(texts)), n_windows + 1), offsets_of(n_windows + 1)[:-1]
+    window = np.arange(len(doc)) - firsts[doc] - 1
+    first_word = offsets_of(places.n_words)[doc] + np.clip(window * step, 0, excess[doc])
+    return places.count(first_word, np.where(window < 0, places.n_words[doc], width)), firsts
+
+
+def _find_terms(texts: pa.Array, vocabulary: pa.Array | None) -> TermPlaces:
+    """Each distinct spelling is taken apart only once."""
     spaced = pc.ascii_split_whitespace(texts)
     spellings = pc.dictionary_encode(pc.ascii_trim(pc.list_flatten(spaced), PUNCTUATION))
     terms, source = _terms_of(spellings.dictionary)
@@ -41,9 +77,7 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
 
     spelling, n_words = values(spellings.indices), list_lengths(spaced)
     term = number[known][expand_ranges(offsets_of(n_terms)[spelling], n_terms[spelling])]
-    doc = np.repeat(np.repeat(np.arange(len(texts)), n_words), n_terms[spelling])
-    cell, count = np.unique(doc * len(vocabulary) + term, return_counts=True)
-    return TermCounts(vocabulary, *np.divmod(cell, max(len(vocabulary), 1)), count, n_words)
+    return TermPlaces(vocabulary, np.repeat(np.arange(len(spelling)), n_terms[spelling]), term, n_words)
 
 
 def _terms_of(spellings: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,7 +1,8 @@
 """Scoring documents for toxicity with a classifier chain: first each category of abuse, last ``toxic`` itself.
 
 Spark draws a bounded sample of labelled texts, counts their terms and picks those that go with a label. The chain is
-fitted on the sample's small sparse matrix. Scoring is one pass over whole texts, without a shuffle.
+fitted on the sample's small sparse matrix. Scoring is one pass over whole texts, without a shuffle. A long text is
+also scored in overlapping windows and gets the highest score, so an abusive passage counts however much surrounds it.
 
 Every row is scored on its own, whatever its id and however often it is repeated. A null or empty text has no terms
 and gets the lowest scores. Null labels are ignored, and a text with conflicting labels counts as positive. Without

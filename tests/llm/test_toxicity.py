@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tastewatch.llm.kernels.chain import fit_links, sparse_columns
-from tastewatch.llm.kernels.terms import count_terms
+from tastewatch.llm.kernels.terms import count_passage_terms, count_terms
 from tastewatch.llm.toxicity import ChainSettings, drop_toxic, toxicity_report, train_chain
 from tests.compare import assert_same_rows
 from tests.llm.corpus import WORDS, documents, odd_documents, prose, whole_rows, with_clashing_columns
@@ -71,6 +71,23 @@ def test_the_filter_keeps_odd_rows_and_reads_long_texts_to_their_end(spark, chai
     assert_same_rows(drop_toxic(documents(spark, rows), chain), whole_rows(odd_documents()))
 
 
+def test_a_short_abusive_passage_is_found_anywhere_in_a_long_text(spark, chain):
+    words = prose(Random(2), 20_030).split()
+    places = (0, 199, 10_049, len(words))
+    rows = [(place, " ".join([*words[:place], "idiot moron stupid", *words[place:]])) for place in places]
+    clean = [(-n, prose(Random(n), 20_000)) for n in range(1, 11)]
+    report = toxicity_report(documents(spark, rows + clean), chain).selectExpr("doc_id", "toxic", "p_insult > 0.5")
+    assert_same_rows(report, [(doc_id, doc_id >= 0, doc_id >= 0) for doc_id, _ in rows + clean])
+
+
+def test_passages_are_the_whole_text_and_full_windows_up_to_its_end():
+    texts = pa.array(["a b c d e f g", "", "a b c d", "b c d e f g"])
+    counts, firsts = count_passage_terms(texts, pa.array([f"{word} " for word in "abcdefg"]), width=4, step=2)
+    found = ["".join("abcdefg"[term] for term in counts.term[counts.doc == n]) for n in range(len(counts.n_words))]
+    assert found == ["abcdefg", "abcd", "cdef", "defg", "", "abcd", "bcdefg", "bcde", "defg"]
+    assert firsts.tolist() == [0, 4, 5, 6]
+
+
 def test_terms_are_lower_case_words_and_their_beginnings():
     counts = count_terms(pa.array(["Éclat, éclat-ab", "", "ab"]))
     found = zip(counts.doc, counts.vocabulary.take(counts.term).to_pylist(), counts.count)
