@@ -14,12 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastewatch.kernels.arrays import expand_ranges, flat_values, list_lengths, place_in_run, values
+from tastewatch.kernels.baskets import unpack_codes
 
 MAX_HEAVY_RATERS = 31
 SPLIT_BIT = 1 << MAX_HEAVY_RATERS
 ID_UNIT = SPLIT_BIT << 1
 # Item-neighbour meetings counted at one time.
 TILE_MEETINGS = 1 << 17
+# Baskets unpacked at one time.
+TILE_BASKETS = 1 << 10
 
 
 class RaterCounts(NamedTuple):
@@ -33,7 +36,7 @@ class RaterCounts(NamedTuple):
 
 
 def count_common_raters(k: int, min_common: int, raters: RaterCounts, visits: pa.Table) -> pa.Table:
-    """Count how often each ``own`` item meets each of the ``others`` in the rows, which are raters' baskets.
+    """Count how often each ``own`` item meets each of the ``others`` in the rows, which are packed baskets.
 
     An item yields only its ``k`` best neighbours, unless it is split: then it yields partial counts for Spark to
     add up, for every neighbour that could still beat the ``k`` best here. ``n_both`` sums the two items' raters.
@@ -58,14 +61,21 @@ def count_common_raters(k: int, min_common: int, raters: RaterCounts, visits: pa
     return pa.table(list(map(np.concatenate, zip(*found))), ["id", "neighbour_id", "n_light", "n_heavy", "n_both"])
 
 
+def _unpacked_baskets(visits: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of the baskets, their items as places in a list of distinct codes, and that list."""
+    baskets = pa.chunked_array([unpack_codes(tile["others"]) for tile in visits.to_batches(TILE_BASKETS)])
+    tiles = pc.dictionary_encode(pc.list_flatten(baskets)).chunks
+    return list_lengths(baskets), np.concatenate([values(tile.indices) for tile in tiles]), values(tiles[-1].dictionary)
+
+
 def _meetings(visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For a few own items at a time: the code of the item, that of a neighbour, and the baskets they share."""
-    basket_sizes = list_lengths(visits["others"])
+    basket_sizes, neighbours, other_codes = _unpacked_baskets(visits)
     basket_starts = np.cumsum(basket_sizes) - basket_sizes
     # A meeting is one sortable number: the item, then the neighbour, then a bit for whether the basket counts.
-    others = pc.dictionary_encode(pa.array(flat_values(visits["others"])))
-    neighbours = values(others.indices).astype(np.int64) * 2 + np.repeat(values(visits["counts"]), basket_sizes)
-    other_codes, shift = values(others.dictionary), int(neighbours.max()).bit_length()
+    neighbours *= 2
+    neighbours += np.repeat(values(visits["counts"]).astype(bool), basket_sizes)
+    shift = int(neighbours.max()).bit_length()
 
     codes, item = np.unique(flat_values(visits["own"]), return_inverse=True)
     by_item = np.argsort(item)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tastewatch.functions.hashing import every_shard, shard_of
 from tastewatch.kernels.arrays import values
+from tastewatch.kernels.baskets import pack_codes
 from tastewatch.kernels.overlap import ID_UNIT, MAX_HEAVY_RATERS, SPLIT_BIT, RaterCounts, count_common_raters
 from tastewatch.operators.graph import rating_links
 from tastewatch.operators.ordered import number_rows, top_k
@@ -26,6 +27,9 @@ from tastewatch.workspace import core_count, materialize, slice_rows
 
 # Work is counted in meetings of an item with a neighbour, which cost far less than rows.
 SLICES_PER_BUCKET = 32
+# More buckets mean more copies of each basket. Once there are enough, they grow by up to this factor instead.
+ENOUGH_BUCKETS = 24
+MAX_BUCKET_GROWTH = 4
 
 COUNTS = "id bigint, neighbour_id bigint, n_light bigint, n_heavy bigint, n_both bigint"
 
@@ -40,7 +44,9 @@ def co_rated_neighbours(ratings: DataFrame, k: int = 10, min_common: int = 3) ->
     links, n_heavy_raters = _links_with_raters(rating_links(ratings), heavy_above=page_size // 4)
     items = _coded_items(links, min_common, page_size, bucket_work)
     raters, total_work = _rater_counts(items)
-    n_buckets = max(core_count(ratings.sparkSession), math.ceil(total_work / bucket_work))
+    filled = total_work / bucket_work
+    wanted = max(min(filled, ENOUGH_BUCKETS), filled / MAX_BUCKET_GROWTH)
+    n_buckets = max(core_count(ratings.sparkSession), math.ceil(wanted))
 
     entries = lookup(links.where("bit = 0"), (items.select("item_key", "code", "n_pieces"), "item_key"), how="inner")
     entries = entries.withColumn("n_pages", F.ceil(F.col("basket_size") / page_size))
@@ -59,7 +65,7 @@ def _links_with_raters(links: DataFrame, heavy_above: int) -> tuple[DataFrame, i
     raters = materialize(links.groupBy("user_key").agg(F.count("*").alias("basket_size")))
     heaviest = raters.where(F.col("basket_size") > heavy_above).orderBy(F.desc("basket_size")).limit(MAX_HEAVY_RATERS)
     heavy_keys = [rater.user_key for rater in heaviest.collect()]
-    return lookup(links, (raters.withColumn("bit", _bit_of(heavy_keys)), "user_key")), len(heavy_keys)
+    return materialize(lookup(links, (raters.withColumn("bit", _bit_of(heavy_keys)), "user_key"))), len(heavy_keys)
 
 
 def _bit_of(heavy_keys: list[str]) -> Column:
@@ -93,11 +99,15 @@ def _rater_counts(items: DataFrame) -> tuple[RaterCounts, int]:
 
 
 def _visits(owners: DataFrame, neighbours: DataFrame, n_buckets: int) -> DataFrame:
-    """One row per bucket and page of a basket: the basket's ``own`` items in the bucket, and the page's ``others``."""
+    """One row per bucket and page of a basket: the basket's ``own`` items in the bucket, and the page's ``others``.
+
+    The copies of the pages are most of what is shuffled, so each is packed first.
+    """
     bucket = shard_of(n_buckets, "code", shard_of(F.col("n_pieces"), "user_key"))
     page = shard_of(F.col("n_pages"), "code")
     own = owners.groupBy("user_key", "n_pages", bucket.alias("bucket")).agg(F.collect_list("code").alias("own"))
     pages = neighbours.groupBy("user_key", page.alias("page")).agg(F.collect_list("code").alias("others"))
+    pages = pages.withColumn("others", F.arrow_udf(pack_codes, "binary")(F.sort_array("others")))
     own_by_page = own.withColumn("page", every_shard(F.col("n_pages")))
     return own_by_page.join(pages, ["user_key", "page"]).select("bucket", "own", "others")
 

@@ -1,13 +1,20 @@
 from random import Random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tastewatch.kernels import overlap
+from tastewatch.kernels.baskets import pack_codes, unpack_codes
 from tastewatch.queries.recommendations import co_rated_items
 from tastewatch.queries.recommendations_sql import CO_RATED_ITEMS
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import write_shop
 
+FLAGS = st.integers(0, 1) | st.integers(0, overlap.ID_UNIT - 1)
+CODES = st.builds(lambda number, flags: number * overlap.ID_UNIT + flags, st.integers(0, 2**31 - 1), FLAGS)
+
 
 def shop_with_thirty_heavy_raters(folder, n_items, coverage):
     random = Random(n_items)
@@ -39,3 +46,16 @@ def test_twice_the_items_take_about_twice_the_work(spark, slice_rows, tmp_path,
         co_rated_items(spark, shop_with_thirty_heavy_raters(tmp_path / str(n_items), n_items, 1.0)).collect()
         work.append(n_pairs.value - sum(work))
     assert 1.5 < work[1] / work[0] < 2.5
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(CODES, min_size=1).map(sorted), min_size=1))
+def test_packed_baskets_give_back_every_code(baskets):
+    packed = pack_codes(pa.array(baskets, pa.list_(pa.int64())))
+    assert unpack_codes(packed).to_pylist() == baskets
+    assert unpack_codes(packed[1:]).to_pylist() == baskets[1:]
+
+
+def test_a_packed_basket_takes_under_three_bytes_an_item():
+    basket = [number * overlap.ID_UNIT + number % 2 for number in sorted(Random(0).sample(range(10**6), 200))]
+    assert len(pack_codes(pa.array([basket]))[0].as_py()) < 3 * len(basket)
