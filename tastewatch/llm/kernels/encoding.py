@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,12 @@ from tastewatch.llm.kernels.strings import binary_column, offsets_of, utf8
 REMEMBERED_BYTES = 24 * 2**20
 WORDS_PER_CALL = 200
 SPACE_AND_WORD = r"^ [\x21-\x7E\xC3-\xDF]"
+PLAIN_WORD = r"^ [a-z]{1,40}$"
+# Steps of a normalizer that leave a space and lower-case ASCII letters as they are.
+PLAIN_NORMALIZERS = [
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 # Has every kind of place at which texts are cut, to tell whether a tokenizer minds.
 PROBE = "It's so, isn't it.\nYes...  déjà vu   été\n\n\tA1 (b), 2.5 e.g., x \n y's.\n'tis 漢字 ! "
 
@@ -55,14 +64,30 @@ class Encoder:
         number = np.full(len(coded.dictionary), -1, np.int32)
         number[found[found >= 0]] = np.flatnonzero(found >= 0)
         unknown = np.flatnonzero(number < 0)
-        is_spaced = values(pc.match_substring_regex(coded.dictionary.take(unknown), SPACE_AND_WORD))
-        for new, tokenize in ((unknown[is_spaced], self._tokenize_together), (unknown[~is_spaced], self._tokenize)):
-            number[new], new_words = len(self._words) + np.arange(len(new)), coded.dictionary.take(new)
-            new_ids = map(tokenize, batched(new_words.cast(pa.string()).to_pylist(), WORDS_PER_CALL))
-            self._ids = pa.concat_arrays([self._ids, *new_ids])
-            self._words = pa.concat_arrays([self._words, new_words])
+        new_words = coded.dictionary.take(unknown)
+        kind = sum(values(pc.match_substring_regex(new_words, pattern)) for pattern in (SPACE_AND_WORD, PLAIN_WORD))
+        all_words, all_ids = [self._words], [self._ids]
+        for index, tokenize in enumerate((self._tokenize, self._tokenize_together, self._tokenize_plain)):
+            new = unknown[kind == index]
+            number[new] = sum(map(len, all_words)) + np.arange(len(new))
+            all_words.append(coded.dictionary.take(new))
+            all_ids += map(tokenize, batched(all_words[-1].cast(pa.string()).to_numpy(False), WORDS_PER_CALL))
+        self._words, self._ids = pa.concat_arrays(all_words), pa.concat_arrays(all_ids)
         return self._ids.take(number[values(coded.indices)])
 
+    def _tokenize_plain(self, words: Sequence[str]) -> pa.Array:
+        """Lower-case words go straight to the tokenizer's model where they can. The steps before it take longer."""
+        if self._space_for_model is None:
+            return self._tokenize_together(words)
+        return self._ask_model(words, self._space_for_model)
+
+    def _ask_model(self, words: Sequence[str], space: str) -> pa.Array:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(space + word[1:])]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.uint32))
+
     def _tokenize_together(self, words: Sequence[str]) -> pa.Array:
         """Words that begin with a space make one text with a boundary before each, which takes half the time."""
         if not self._takes_words:
@@ -93,6 +118,20 @@ class Encoder:
         words = binary_column(data, _word_boundaries(data, offsets)).cast(pa.string()).to_pylist()
         return self._tokenize(words).flatten() == self._tokenize([probe]).flatten()
 
+    @cached_property
+    def _space_for_model(self) -> str | None:
+        """What the model gets for the space before a lower-case word; None if more than that may happen to one."""
+        normalizer = json.loads(self.definition).get("normalizer") or {"normalizers": []}
+        if any(step not in PLAIN_NORMALIZERS for step in normalizer.get("normalizers", [normalizer])):
+            return None
+        added = (token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values())
+        if not self._takes_words or any(re.fullmatch(r" |\s*[a-z]+", token) for token in added):
+            return None
+        pairs = map("".join, product(ascii_lowercase, repeat=2))
+        words = [f" {word}" for word in chain(pairs, ((ascii_lowercase * 2)[:length] for length in range(1, 41)))]
+        expected = self._tokenize(words)
+        return next((space for space in ("", "Ġ") if self._ask_model(words, space) == expected), None)
+
 
 def _word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and the places that no token spans. Runs of white space are cut as tokenizers do."""

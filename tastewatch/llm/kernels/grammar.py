@@ -54,7 +54,8 @@ class Grammar:
             counted[places - 1] = True
             stays = np.ones(len(symbols), dtype=bool)
             stays[places + 1] = False
-            symbols, counted = np.compress(stays, symbols), np.compress(stays, counted)
+            kept = np.flatnonzero(stays)
+            symbols, counted = symbols.take(kept), counted.take(kept)
         return cls(n_terminals, rules, lengths, symbols)
 
     def __len__(self) -> int:

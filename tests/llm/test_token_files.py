@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tastewatch.llm.kernels import encoding
 from tastewatch.llm.kernels.encoding import Encoder
@@ -43,6 +43,22 @@ def test_remembering_words_gives_the_ids_of_whole_texts(tokenizer, texts):
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == expected
 
 
+@pytest.mark.parametrize("name", [FILE_TOKENIZER, PACKING_TOKENIZER])
+@pytest.mark.parametrize("change", [None, "added word", "replaced word"])
+def test_lower_case_words_go_straight_to_the_model_unless_that_could_change_their_ids(name, change, monkeypatch):
+    whole = Tokenizer.from_file(str(TokenizerFile.named(name, 2).path))
+    if change == "added word":
+        whole.add_tokens(["zorb"])
+    elif change == "replaced word":
+        whole.normalizer = normalizers.Replace("zorb", "ball")
+    else:
+        monkeypatch.setattr(Encoder, "_tokenize_together", None)
+    random = Random(1)
+    text = " zorbing" + "".join(" " + "".join(random.choices("aeioustrdlmvq", k=1 + n % 40)) for n in range(2_000))
+    ids, _ = Encoder(whole.to_str(), 2).encode(pa.array([text]))
+    assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=9), st.integers(1, 12))), st.data())
 def test_a_grammar_leaves_no_frequent_pair_and_gives_back_any_range(phrases, data):
